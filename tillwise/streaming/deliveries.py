@@ -17,7 +17,7 @@ def delay(happened_at: str) -> Column:
 
 def delivery_log(name: str, columns: str) -> Table:
     """A table of the rows seen so far, divided by the week in which they happened."""
-    return Table(name, f"{columns}, week int", partition_by=("week",))
+    return Table(name, f"{columns}, day int, week int", partition_by=("week",))
 
 
 def day_number(moment: str) -> Column:
@@ -30,9 +30,9 @@ def days_of(rows: DataFrame, moment: str) -> list[int]:
 
 
 def logged_near(store: BatchStore, log: Table, days: list[int], margin_days: int = 0) -> DataFrame:
-    """The log's rows in the weeks that lie within a margin of these days. Other weeks are not read."""
-    weeks = {(day + offset) // 7 for day in days for offset in range(-margin_days, margin_days + 1)}
-    return store.read(log).where(F.col("week").isin(sorted(weeks)))
+    """The log's rows on, or within a margin of, these days. Other weeks are not read."""
+    near = {day + offset for day in days for offset in range(-margin_days, margin_days + 1)}
+    return store.read(log).where(F.col("week").isin({day // 7 for day in near}) & F.col("day").isin(near))
 
 
 def log_new_rows(store: BatchStore, log: Table, rows: DataFrame, key: str, moment: str, days: list[int]) -> DataFrame:
@@ -42,4 +42,4 @@ def log_new_rows(store: BatchStore, log: Table, rows: DataFrame, key: str, momen
     therefore does not grow with the age of the stream, and yet no copy is ever too late to be recognised.
     """
     fresh = rows.distinct().join(logged_near(store, log, days), key, "left_anti")
-    return store.write(log, fresh.withColumn("week", F.floor(day_number(moment) / 7)))
+    return store.write(log, fresh.withColumn("day", day_number(moment)).withColumn("week", F.floor(F.col("day") / 7)))

@@ -125,7 +125,8 @@ def stream_order_line_match(
         orders = materialize(union_all([new_lines, new_updates]).select("order_id").distinct())
         # New updates affect lines up to an hour away, whose other matches lie up to another hour away.
         lines, updates = (
-            logged_near(store, log, days, margin_days=1).join(orders, "order_id", "left_semi") for log in logs.values()
+            logged_near(store, log, days, margin_days).join(orders, "order_id", "left_semi")
+            for log, margin_days in ((SEEN_LINES, 1), (SEEN_UPDATES, 2))
         )
         store.write(MATCHES, match_lines(union_all([lines, new_lines.where(F.col("order_id").isNull())]), updates))
 
