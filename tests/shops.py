@@ -56,7 +56,8 @@ NAMES = ["Ada", " padded ", 'say "hi"', "a,b", "back\\slash", "two\nlines", "cr\
 COUNTRIES = ["Norland", "Norland", "norland", " Norland", "Éire", "ÉIRE", "", " ", "ｗide", "🏝"]
 SEGMENTS = ["Gold", "Gold", "Silver", "gold ", ""]
 CATEGORIES = ["Toys", "Toys", "toys", "Tools, Big", "Café"]
-STATUSES = ["completed"] * 12 + ["Completed", "COMPLETED", " completed", "returned", "Returned", "cancelled", "pending", ""]
+STATUSES = ["completed"] * 12 + ["Completed", "COMPLETED", " completed"]
+STATUSES += ["returned", "Returned", "cancelled", "pending", ""]
 EDGE_DAYS = ["2022-06-15", "2022-12-31", "2023-01-01", "2024-02-29", "2024-07-03", "2024-07-04", "2024-10-02"]
 EDGE_DAYS += ["2024-10-03", "2024-12-31", "2025-01-01", "1999-12-31", "2999-01-01"]
 DELAYS = [timedelta(0)] * 4 + [timedelta(minutes=-5), timedelta(hours=1), timedelta(hours=1, microseconds=1)]

@@ -82,11 +82,10 @@ def test_offers_are_the_exact_best_of_the_whole_catalogue(spark, monkeypatch):
         rules = [shared[other, product] / sold[other] for other in owned[customer] if shared[other, product] >= 2]
         return round(sum(round(rule, 7) for rule in rules if rule >= 0.2), 7) or 0.2 * buyers[product] / buyers.total()
 
-    expected = [
-        (customer, product, score(customer, product), rank)
-        for customer in owned
-        for rank, product in enumerate(sorted(sold.keys() - owned[customer], key=lambda p: (-score(customer, p), p))[:5], 1)
-    ]
+    expected = []
+    for customer, products in owned.items():
+        ranked = sorted((-score(customer, product), product) for product in sold.keys() - products)
+        expected += [(customer, product, -negated, rank) for rank, (negated, product) in enumerate(ranked[:5], 1)]
     lines = [(number, customer, product) for number, (customer, basket) in enumerate(orders) for product in basket]
     history = materialize(spark.createDataFrame(lines, "order_id long, customer_id long, product_id long"))
     assert_same_rows(rows(recommend(history, 5, 0.2)), expected)

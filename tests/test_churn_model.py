@@ -34,7 +34,7 @@ def trained(spark, awkward_shop, tmp_path_factory):
 
 def test_the_default_forest_beats_ranking_by_lifetime_on_held_out_buyers(spark, large_shop):
     scores = scoring.train_and_score_churn(spark, large_shop).where("is_test").toPandas()
-    test = scores.merge(churn_feature_matrix(spark, large_shop).select("customer_id", "customer_lifetime_days").toPandas())
+    test = scores.merge(churn_feature_matrix(spark, large_shop).toPandas())
     assert len(test) > 1_000
     assert pairwise_auc(test.churned, test.churn_probability) > pairwise_auc(test.churned, -test.customer_lifetime_days)
 
@@ -43,7 +43,8 @@ def test_every_buyer_is_scored_and_stored_despite_missing_values(spark, awkward_
     warehouse, scores = trained
     facts = ("customer_id", "total_orders", "total_spent", "days_since_last_order", "churned")
     assert_same_rows(rows(scores, *facts), rows(churn_features(spark, awkward_shop), *facts))
-    assert_same_rows(rows(scores, "customer_id", "churned", "is_test"), rows(churn_stratified_split(spark, awkward_shop)))
+    split = churn_stratified_split(spark, awkward_shop)
+    assert_same_rows(rows(scores, *split.columns), rows(split))
     assert_same_rows(rows(warehouse.read(scoring.PREDICTIONS_TABLE)), rows(scores.drop("is_test")))
     assert all(0 <= p <= 1 and guess == (p > 0.5) for p, guess in rows(scores, "churn_probability", "churn_prediction"))
 
@@ -93,7 +94,8 @@ def test_a_saved_model_scores_as_before_and_takes_new_buyers(spark, awkward_shop
     expected = f"""
         SELECT customer_id, segment, count(DISTINCT order_id), sum(subtotal)
         FROM (FROM (FROM shop_customers UNION ALL BY NAME FROM customer_updates) {latest.format("customer_id")})
-        JOIN (FROM (FROM shop_orders UNION ALL BY NAME FROM order_updates) {latest.format("order_id")}) USING (customer_id)
+        JOIN (FROM (FROM shop_orders UNION ALL BY NAME FROM order_updates) {latest.format("order_id")})
+            USING (customer_id)
         JOIN (FROM shop_order_items ANTI JOIN order_item_feed USING (item_id)
               UNION ALL BY NAME SELECT DISTINCT * FROM order_item_feed) USING (order_id)
         WHERE status = 'completed' GROUP BY ALL"""
@@ -102,7 +104,8 @@ def test_a_saved_model_scores_as_before_and_takes_new_buyers(spark, awkward_shop
     assert warehouse.read(scoring.PREDICTIONS_TABLE).count() == current.count()
 
     again = scoring.score_buyers(spark, awkward_shop, warehouse.root.path)
-    assert dict(rows(again, "customer_id", "churn_probability")) == dict(rows(scores, "customer_id", "churn_probability"))
+    columns = ("customer_id", "churn_probability")
+    assert dict(rows(again, *columns)) == dict(rows(scores, *columns))
 
 
 def test_a_half_saved_model_is_never_loaded(spark, worked_example, tmp_path):

@@ -17,7 +17,8 @@ def test_options_reach_the_job(spark, worked_example, tmp_path):
 
 
 def test_grouped_settings_become_options(worked_example, tmp_path, capsys):
-    cli.main(["stream_monthly_revenue", "--source", worked_example, "--destination", str(tmp_path), "--replay-batches", "2"])
+    options = ["--destination", str(tmp_path), "--replay-batches", "2"]
+    cli.main(["stream_monthly_revenue", "--source", worked_example, *options])
     assert "Electronics" in capsys.readouterr().out
     assert len(list(tmp_path.glob("*/commits/*.json"))) == 2
 

@@ -43,7 +43,8 @@ def test_values_at_the_edge_of_their_type_are_accepted(spark):
     found = parsed(spark, "products", [record], "product_id", "price", "cost", "stock", "reason")
     assert found == [(-(2**63), Decimal("-9999999999999999.99"), Decimal("0.50"), 7, None)]
     days = ["0001-01-01", "1582-10-10", "2024-02-29", "9999-12-31"]
-    assert parsed(spark, "orders", [f"1,,{day},," for day in days], "order_date") == [(date.fromisoformat(d),) for d in days]
+    found = parsed(spark, "orders", [f"1,,{day},," for day in days], "order_date")
+    assert found == [(date.fromisoformat(day),) for day in days]
 
 
 def test_the_first_reason_that_applies_is_given(spark):
@@ -92,7 +93,7 @@ def test_an_export_replaces_the_last_and_survives_the_round_trip(spark, small_sh
     for table, schema in BASE_TABLES.items():
         original = read_shop(awkward_shop)[table]
         records = []
-        for path in (exported / f"{table}.csv").glob("*.csv"):
+        for path in (exported / "csv_export" / "000002" / f"{table}.csv").glob("*.csv"):
             with path.open(newline="", encoding="utf-8") as file:
                 header, *body = csv.reader(file, strict=True)
             assert header == schema.names
@@ -129,5 +130,6 @@ def test_extreme_values_are_exported_in_plain_notation(spark, tmp_path):
         orders=[(1, None, date(1, 1, 1), None, None)],
     )
     export_csv_tables(spark, shop, str(tmp_path))
-    written = [next((tmp_path / name).glob("*.csv")).read_text().splitlines()[1] for name in ("products.csv", "orders.csv")]
+    files = (next(tmp_path.rglob(f"{table}.csv/*.csv")) for table in ("products", "orders"))
+    written = [file.read_text().splitlines()[1] for file in files]
     assert written == ["1,x,y,0.00,9999999999999999.99,-1", "1,,0001-01-01,,"]

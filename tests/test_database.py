@@ -6,9 +6,12 @@ from datetime import date
 import pytest
 
 from tests.support import assert_job_matches_sql, assert_matches_sql, assert_same_rows, read_shop, rows
-from tillwise.plans.database_exchange import extract_orders, load_tables_into_database
+from tillwise.models.mart import MART_TABLE, build_revenue_models
+from tillwise.plain_sql import plain_sql
+from tillwise.plans.database_exchange import copy_results_to_database, extract_orders, load_tables_into_database
 from tillwise.sources.database import Database, open_database, read_jdbc_table, write_jdbc_table
 from tillwise.sources.schemas import BASE_TABLES
+from tillwise.sources.shop import open_shop
 
 
 @pytest.fixture(scope="module")
@@ -29,13 +32,33 @@ def test_tables_come_back_unchanged(spark, awkward_shop, database, table):
     assert_same_rows(rows(stored), read_shop(awkward_shop)[table])
 
 
+def test_tables_too_large_to_sort_in_memory_are_verified(spark, large_shop):
+    assert_job_matches_sql(spark, load_tables_into_database, large_shop)
+
+
+def test_jobs_read_loosely_typed_tables_from_a_database_and_publish_back(spark, worked_example, tmp_path):
+    loose = {"date": "string", "decimal(18,2)": "double"}
+    shop = open_shop(spark, worked_example)
+    with open_database(spark, None) as database:
+        for name in BASE_TABLES:
+            table = shop.table(name)
+            columns = [table[column].cast(loose.get(kind, kind)) for column, kind in table.dtypes]
+            write_jdbc_table(table.select(columns), database, name)
+        mart = build_revenue_models(spark, database.url, str(tmp_path))
+        assert_matches_sql(mart, worked_example, plain_sql(build_revenue_models))
+        copy_results_to_database(spark, str(tmp_path), url=database.url, tables=(MART_TABLE,))
+        assert_same_rows(rows(read_jdbc_table(spark, database, "mart_revenue_summary")), rows(mart))
+
+
 def test_very_long_text_survives(spark, database):
     texts = [(1, "é🛒" * 50_000), (2, ""), (3, None)]
     write_jdbc_table(spark.createDataFrame(texts, "id long, text string"), database, "notes")
     assert sorted(rows(read_jdbc_table(spark, database, "notes"))) == texts
 
 
-@pytest.mark.parametrize(("start", "end"), [(date(2024, 2, 29), date(2024, 10, 2)), (date(1980, 1, 1), date(1980, 1, 2))])
+@pytest.mark.parametrize(
+    ("start", "end"), [(date(2024, 2, 29), date(2024, 10, 2)), (date(1980, 1, 1), date(1980, 1, 2))]
+)
 def test_the_extract_includes_both_ends(spark, awkward_shop, database, start, end):
     expected = f"""SELECT o.*, name AS customer_name FROM shop_orders o LEFT JOIN shop_customers USING (customer_id)
                    WHERE order_date BETWEEN '{start}' AND '{end}'"""

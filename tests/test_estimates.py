@@ -35,10 +35,12 @@ def test_unique_buyers(spark, shop):
 
 
 def test_order_value_quantiles(spark, shop):
-    orders = f"SELECT strftime(order_date, '%Y-%m') AS month, order_id, sum(subtotal) AS total FROM {LINES} GROUP BY ALL"
+    orders = f"""SELECT strftime(order_date, '%Y-%m') AS month, order_id, sum(subtotal) AS total
+                 FROM {LINES} GROUP BY ALL"""
     values = dict(sql_rows(shop, f"SELECT month, list(total) FROM ({orders}) WHERE total IS NOT NULL GROUP BY month"))
     found = rows(estimates.approx_order_value_quantiles(spark, shop))
-    assert_same_rows([row[:3] for row in found], [(m, p, len(values[m])) for m in values for p in estimates.PERCENTILES])
+    expected = [(month, percentile, len(values[month])) for month in values for percentile in (25, 50, 75, 90, 99)]
+    assert_same_rows([row[:3] for row in found], expected)
     for month, percentile, count, estimate in found:
         assert estimate in values[month]
         assert sum(value < estimate for value in values[month]) <= (percentile / 100 + 0.005) * count
@@ -111,4 +113,5 @@ def test_the_standard_error_follows_from_the_drawn_orders_in_any_row_order(spark
         for layout in (orders, orders.repartition(7))
     )
     assert_same_rows(found, reordered)
-    assert_same_rows(found, [(month, count, drawn, 20 * drawn, math.sqrt(360 * drawn)) for month, count, drawn, _, _ in found])
+    for _, _, drawn, estimate, error in found:
+        assert (estimate, error) == (20 * drawn, pytest.approx(math.sqrt(360 * drawn)))

@@ -1,5 +1,6 @@
 """Models without an exact result are held to accuracy on what they have not seen."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
@@ -42,7 +43,8 @@ def test_lapse_predictions_beat_recency_alone(spark, large_shop, tmp_path):
     predicted = churn_forward_backtest(spark, large_shop, str(tmp_path)).toPandas()
     auc = {name: pairwise_auc(predicted.lapsed, predicted[name]) for name in ("lapse_probability", "recency_days")}
     assert auc["lapse_probability"] > auc["recency_days"]
-    assert dict(rows(Warehouse(spark, str(tmp_path)).read(BACKTEST_TABLE), "predictor", "roc_auc")) == pytest.approx(auc)
+    stored = Warehouse(spark, str(tmp_path)).read(BACKTEST_TABLE)
+    assert dict(rows(stored, "predictor", "roc_auc")) == pytest.approx(auc)
 
 
 def test_spend_forecasts_cover_all_buyers_and_ignore_the_future(spark, awkward_shop):
@@ -65,26 +67,27 @@ def test_spend_forecasts_beat_the_mean(spark, large_shop):
 
 
 def test_revenue_forecasts_beat_repeating_last_month(spark, large_shop):
-    backtest = revenue_forecast_next_month(spark, large_shop).where("month < '2025'")
-    errors = (F.sum(F.abs(F.col("actual_revenue") - F.col(name))) for name in ("forecast_revenue", "prev_month_revenue"))
-    model, naive = backtest.agg(*errors).first()
-    assert model < 0.8 * float(naive)
+    backtest = revenue_forecast_next_month(spark, large_shop).where("month < '2025'").toPandas()
+    actual, last_month = backtest.actual_revenue.astype(float), backtest.prev_month_revenue.astype(float)
+    assert (actual - backtest.forecast_revenue).abs().sum() < 0.8 * (actual - last_month).abs().sum()
 
 
 def test_revenue_forecasts_cover_all_markets_and_ignore_their_own_month(spark, awkward_shop):
     forecasts = revenue_forecast_next_month(spark, awkward_shop)
     sales = f"""SELECT country, strftime(order_date, '%Y-%m'), sum(subtotal) {KNOWN_LINES}
                 AND year(order_date) IN (2023, 2024) GROUP BY ALL"""
-    revenue = {(country, month): amount or 0 for country, month, amount in sql_rows(awkward_shop, sales)}
+    revenue = Counter({(country, month): amount or 0 for country, month, amount in sql_rows(awkward_shop, sales)})
     months = [f"2024-{number:02d}" for number in range(6, 13)] + ["2025-01"]
     expected = [
-        (country, month, revenue.get((country, month), 0) if month < "2025" else None, revenue.get((country, before), 0))
+        (country, month, revenue[country, month] if month < "2025" else None, revenue[country, before])
         for country in {country for country, _ in revenue}
         for before, month in zip(months, months[1:])
     ]
     assert_same_rows(rows(forecasts.drop("forecast_revenue")), expected)
     blind = revenue_forecast_next_month(spark, until(spark, awkward_shop, date(2024, 9, 30)))
-    seeing, unseeing = (dict(rows(each.where("month = '2024-10'"), "country", "forecast_revenue")) for each in (forecasts, blind))
+    seeing, unseeing = (
+        dict(rows(each.where("month = '2024-10'"), "country", "forecast_revenue")) for each in (forecasts, blind)
+    )
     assert seeing == dict.fromkeys(seeing, 0) | unseeing
 
 

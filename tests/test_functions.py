@@ -20,7 +20,8 @@ def half_away_from_zero(value, places):
 
 def test_ratios_are_rounded_once_and_away_from_zero(spark):
     rng = random.Random(0)
-    cents = [(rng.randint(-(10**6), 10**6), rng.choice([-800, 200, 400, 1600, rng.randint(1, 10**5)])) for _ in range(500)]
+    divisors = [-800, 200, 400, 1600] * 100 + rng.sample(range(1, 10**5), 100)
+    cents = [(rng.randint(-(10**6), 10**6), divisor) for divisor in divisors]
     cents += [(1, 200), (-1, 200), (10**4, 2_000_100), (10**15 - 1, 2 * 10**17), (10**18 - 1, 10**4)]
     pairs = [(Decimal(part).scaleb(-2), Decimal(whole).scaleb(-2)) for part, whole in cents]
     frame = spark.createDataFrame(pairs, "part decimal(28,2), whole decimal(28,2)")

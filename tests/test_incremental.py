@@ -1,12 +1,21 @@
 """Stopping, repeating or dividing the work differently must end in the same tables as a full rebuild."""
 
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_job_matches_sql, assert_same_rows, read_shop, rows, stopping_before_commit, write_shop
+from tests.support import (
+    Stopped,
+    assert_job_matches_sql,
+    assert_same_rows,
+    read_shop,
+    rows,
+    stopping_before_commit,
+    write_shop,
+)
 from tillwise.incremental import totals
 from tillwise.incremental.backfill import backfill_daily_sales
 from tillwise.incremental.orders import merge_order_updates, upsert_orders
@@ -29,7 +38,10 @@ def test_a_stopped_job_resumes_with_other_batches_and_a_rerun_changes_nothing(sp
 
 @pytest.mark.parametrize(
     ("job", "merge", "feed"),
-    [(upsert_orders, merge_order_updates, "order_updates"), (customer_profile_history, merge_profile_updates, "customer_updates")],
+    [
+        (upsert_orders, merge_order_updates, "order_updates"),
+        (customer_profile_history, merge_profile_updates, "customer_updates"),
+    ],
 )
 def test_merging_old_updates_again_changes_nothing(spark, awkward_shop, tmp_path, job, merge, feed):
     job(spark, awkward_shop, str(tmp_path), batches=1)
@@ -57,24 +69,21 @@ def test_only_touched_months_are_recomputed_and_emptied_ones_vanish(spark, worke
     assert mart[1] == ("2024-03", 48, Decimal("-91.1"))
 
 
-def month_files(destination):
-    return {path.parent.name: path.name for path in (destination / "daily_sales" / "table").glob("*/*.parquet")}
+def times_written(destination):
+    return Counter(path.name.removeprefix("month=") for path in destination.rglob("month=*"))
 
 
 def test_a_stopped_backfill_skips_its_finished_months(spark, awkward_shop, tmp_path):
     with pytest.raises(Stopped), stopping_before_commit(2):
         backfill_daily_sales(spark, awkward_shop, str(tmp_path), first_month="2023-03", months_per_step=2)
-    before = month_files(tmp_path)
     assert_job_matches_sql(spark, backfill_daily_sales, awkward_shop, str(tmp_path))
-    untouched = {month for month, name in month_files(tmp_path).items() if before.get(month) == name}
-    assert untouched == {"month=2023-03", "month=2023-04"}
+    assert [times_written(tmp_path)[f"2023-0{month}"] for month in range(2, 8)] == [1, 1, 1, 2, 2, 1]
 
 
 def test_redoing_months_replaces_only_those(spark, worked_example, tmp_path):
     backfill_daily_sales(spark, worked_example, str(tmp_path))
-    before = month_files(tmp_path)
     shop = open_shop(spark, worked_example)
     only_one_order = shop.with_tables(orders=shop.orders.where("order_id = 103"))
     table = backfill_daily_sales(spark, only_one_order, str(tmp_path), first_month="2024-01", redo=True)
     assert_same_rows(rows(table.select("order_date").distinct()), [(date(2023, 12, 31),), (date(2024, 7, 4),)])
-    assert month_files(tmp_path)["month=2023-12"] == before["month=2023-12"]
+    assert times_written(tmp_path) == {"2023-12": 1, "2024-02": 2, "2024-07": 2}

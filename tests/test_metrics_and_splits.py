@@ -18,7 +18,8 @@ def scored(spark):
     probabilities = [1.0, 0.9, 0.8, 0.8, 0.7, 0.6, 0.5, 0.3, 0.1, 0.0]
     return spark.createDataFrame(
         [(key, label, p, int(p > 0.5), 0, 0) for key, (label, p) in enumerate(zip(labels, probabilities), 1)],
-        "customer_id long, churned int, churn_probability double, guess int, total_spent int, days_since_last_order int",
+        "customer_id long, churned int, churn_probability double, guess int, total_spent int, "
+        "days_since_last_order int",
     )
 
 
@@ -62,7 +63,13 @@ def test_histogram_separates_an_edge_from_the_value_just_below(spark, bins):
 
 @pytest.mark.parametrize(
     ("sizes", "test"),
-    [({0: 7, 1: 8}, {0: 1, 1: 2}), ({1: 2, 0: 2}, {0: 1, 1: 0}), ({1: 1}, {1: 1}), ({0: 10, 1: 6}, {0: 3, 1: 1}), ({}, {})],
+    [
+        ({0: 7, 1: 8}, {0: 1, 1: 2}),
+        ({1: 2, 0: 2}, {0: 1, 1: 0}),
+        ({0: 10, 1: 6}, {0: 3, 1: 1}),
+        ({1: 1}, {1: 1}),
+        ({}, {}),
+    ],
 )
 def test_places_in_the_test_set_go_by_largest_remainder(sizes, test):
     assert SplitSizes.divide(sizes, 0.2).test == test

@@ -1,5 +1,6 @@
 """Every job whose result can be stated in SQL is held to that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -25,10 +26,19 @@ def test_every_statement_belongs_to_a_job():
     assert {path.stem for path in Path(tillwise.__file__).parent.rglob("*.sql")} == set(STATED)
 
 
+@pytest.fixture(scope="module")
+def sessions(spark, small_shop, awkward_shop, empty_shop):
+    """A session for each shop, so that the three can be checked at once without sharing view names."""
+    return {shop: spark.newSession() for shop in (small_shop, awkward_shop, empty_shop)}
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("shop", ["small_shop", "awkward_shop", "empty_shop"])
-def test_job_returns_what_its_sql_states(spark, request, shop, name):
-    assert_job_matches_sql(spark, STATED[name], request.getfixturevalue(shop))
+def test_job_returns_what_its_sql_states(sessions, subtests, name):
+    with ThreadPoolExecutor() as pool:
+        checks = {shop: pool.submit(assert_job_matches_sql, sessions[shop], STATED[name], shop) for shop in sessions}
+    for shop, check in checks.items():
+        with subtests.test(Path(shop).name):
+            check.result()
 
 
 @pytest.fixture(scope="module")

@@ -5,10 +5,11 @@ import pytest
 from tests.support import Stopped, assert_job_matches_sql, assert_same_rows, rows
 from tillwise.models.mart import MART_TABLE, build_revenue_models
 from tillwise.operators.frames import small_table
+from tillwise.plans.housekeeping import superseded_folders
 from tillwise.sources import batch_store
 from tillwise.sources.batch_store import BatchStore, Table
 from tillwise.sources.folders import Folder
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, short_lived_scratch
 from tillwise.sources.warehouse import Warehouse
 
 COUNTS = Table("counts", "name string, amount int", keys=("name",))
@@ -22,7 +23,8 @@ def test_upserts_and_removals_behave_like_a_dictionary_across_rewrites(spark, tm
     monkeypatch.setattr(batch_store, "MAX_PARTS", 3)
     rng, names, expected = random.Random(0), [None, *"abcde"], {}
     for _ in range(8):
-        removed, written = dict.fromkeys(rng.sample(names, 2)), {name: rng.randrange(9) for name in rng.sample(names, 2)}
+        removed = dict.fromkeys(rng.sample(names, 2))
+        written = {name: rng.randrange(9) for name in rng.sample(names, 2)}
         store = BatchStore(Folder(spark, tmp_path))
         with store.batch():
             store.write(COUNTS, counts(spark, written), remove=counts(spark, removed))
@@ -63,6 +65,36 @@ def test_the_mart_is_replaced_in_a_namespace_of_its_own(spark, small_shop, worke
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_failed_rebuild_leaves_the_last_version_current(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.materialize_table(spark.range(2), "reports.numbers")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.materialize_table(spark.range(5).selectExpr("1 div id AS id"), "reports.numbers")
+    assert warehouse.read("reports.numbers").count() == 2
+    assert spark.table(warehouse.catalog_name("reports.numbers")).count() == 2
+
+
+def test_only_replaced_folders_are_listed_as_superseded(spark, tmp_path):
+    warehouse, store = Warehouse(spark, str(tmp_path)), BatchStore(Folder(spark, tmp_path / "live"))
+    for change in (store.replace, store.replace, store.write):
+        warehouse.materialize_table(spark.range(2), "reports.numbers")
+        with store.batch():
+            change(COUNTS, counts(spark, {"a": 1}))
+    with store.batch():
+        store.write(COUNTS, counts(spark, {"in progress": 1}))
+        listed = [path.removeprefix(f"{tmp_path}/") for (path,) in rows(superseded_folders(spark, str(tmp_path)))]
+    expected = ["live/counts/000000000001", "reports/numbers/000001", "reports/numbers/000002"]
+    assert [path.partition("-")[0] for path in listed] == expected
+
+
+def test_a_step_frees_its_own_scratch_tables_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        freed = materialize(spark.range(3)).inputFiles()
+    assert freed and not any(Folder(spark, file).exists() for file in freed)
+    assert kept.count() == 3
+
+
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -54,6 +54,11 @@ def land_shuffled(shop, landing, tables):
     return Intake(landing=str(landing), files_per_batch=1)
 
 
+def catch_up(spark, job, shop, landing, **options):
+    """Run a job until it has read everything in the landing folder."""
+    return job(spark, shop, str(landing / "results"), intake=Intake(str(landing)), **options)
+
+
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_shuffled_arrival_and_a_stop_change_nothing(spark, awkward_shop, tmp_path, job):
     intake = land_shuffled(awkward_shop, tmp_path / "landing", STREAMED_TABLES[job])
@@ -80,7 +85,7 @@ def test_lines_that_come_too_late_are_stored_apart(spark, awkward_shop, tmp_path
 def test_a_match_across_midnight_survives_later_news_of_the_same_order(spark, empty_shop, tmp_path):
     def deliver(table, key, record, moment):
         write_table(tmp_path / table / f"{key}.parquet", table, [(key, *record, moment, moment)])
-        matches = stream_order_line_match(spark, empty_shop, str(tmp_path / "out"), intake=Intake(str(tmp_path)))
+        matches = catch_up(spark, stream_order_line_match, empty_shop, tmp_path)
         return rows(matches, "matching_updates", "first_update_id")
 
     (tmp_path / "order_updates").mkdir()
@@ -95,7 +100,7 @@ def test_an_alert_is_raised_by_time_alone_then_closed_then_withdrawn(spark, empt
     def alerts(as_of, *ordered_on):
         for day in ordered_on:
             write_table(tmp_path / "orders" / f"{day}.parquet", "orders", [(day.toordinal(), 9, day, "completed")])
-        return rows(stream_churn_alerts(spark, empty_shop, str(tmp_path / "out"), intake=Intake(str(tmp_path)), as_of=as_of))
+        return rows(catch_up(spark, stream_churn_alerts, empty_shop, tmp_path, as_of=as_of))
 
     first, lapse, back = date(2024, 1, 1), date(2024, 6, 30), date(2024, 8, 1)
     assert alerts(date(2024, 6, 29), first, back) == []
@@ -109,7 +114,7 @@ def test_csv_files_are_ingested_once_as_they_land(spark, empty_shop, tmp_path):
         (tmp_path / "orders_csv").mkdir(exist_ok=True)
         header = "order_id,customer_id,order_date,status,shipping_country"
         (tmp_path / "orders_csv" / name).write_text("\n".join([header, *records, ""]))
-        return sorted(rows(stream_csv_order_ingest(spark, empty_shop, str(tmp_path / "out"), intake=Intake(str(tmp_path)))))
+        return sorted(rows(catch_up(spark, stream_csv_order_ingest, empty_shop, tmp_path)))
 
     # The open quote is made up for the test; it must not swallow the record after it.
     first = ("a.csv", 2, 1, date(2024, 1, 2), date(2024, 3, 4))
@@ -144,8 +149,7 @@ def test_a_customer_who_loses_their_last_order_loses_their_score(spark, small_sh
         moment = datetime(2025, 1, key)
         update = (key, order, owner, moment.date(), status, None, moment, moment)
         write_table(tmp_path / "order_updates" / f"{key}.parquet", "order_updates", [update])
-        options = {"intake": Intake(str(tmp_path)), "settings": SMALL_FOREST}
-        return rows(stream_churn_scoring(spark, small_shop, str(tmp_path / "out"), **options), "customer_id")
+        return rows(catch_up(spark, stream_churn_scoring, small_shop, tmp_path, settings=SMALL_FOREST), "customer_id")
 
     assert scored_after(1, "completed") == [(owner,)]
     assert scored_after(2, "returned") == []

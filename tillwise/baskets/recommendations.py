@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import fraction
-from tillwise.models.facts import orders_with_status, of_known_customers
+from tillwise.models.facts import of_known_customers, orders_with_status
 from tillwise.operators.cooccurrence import frequent_pairs
 from tillwise.operators.frames import union_all
 from tillwise.operators.graphs import both_directions
@@ -56,7 +56,8 @@ def _best_sellers_for(owned: DataFrame, offered: DataFrame, count: int) -> DataF
         .where(F.col("offers") < count)
         .withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(STRETCH))))
         .repartition("customer_id", "first")
-        .select("customer_id", F.explode(F.sequence("first", F.least("last", F.col("first") + STRETCH - 1))).alias("place"))
+        .withColumn("last", F.least("last", F.col("first") + STRETCH - 1))
+        .select("customer_id", F.explode(F.sequence("first", "last")).alias("place"))
     )
     return places.join(materialize(chart), "place").join(taken, OFFER, "left_anti").drop("place")
 

@@ -10,8 +10,8 @@ WITH buyers AS (
     GROUP BY churned
 ), split AS (
     SELECT churned, buyers, buyers / everyone AS share,
-           (whole + if(row_number() OVER (ORDER BY remainder DESC, churned) <= places - sum(whole) OVER (), 1, 0))::BIGINT
-               AS test_rows,
+           if(row_number() OVER (ORDER BY remainder DESC, churned) <= places - sum(whole) OVER (),
+              whole + 1, whole)::BIGINT AS test_rows,
            buyers - test_rows AS train_rows
     FROM classes
 )

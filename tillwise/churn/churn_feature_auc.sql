@@ -8,9 +8,11 @@ WITH buyers AS (
     WHERE status = 'completed'
     GROUP BY ALL
 ), derived AS (
-    SELECT age, total_orders, total_spent, avg_order_value, last_order_date - first_order_date AS customer_lifetime_days,
+    SELECT age, total_orders, total_spent, avg_order_value,
+           last_order_date - first_order_date AS customer_lifetime_days,
            30 * total_orders / if(customer_lifetime_days < 30, 30, customer_lifetime_days) AS orders_per_month,
-           DATE '2024-12-31' - last_order_date AS days_since_last_order, if(days_since_last_order > 180, 1, 0) AS churned
+           DATE '2024-12-31' - last_order_date AS days_since_last_order,
+           if(days_since_last_order > 180, 1, 0) AS churned
     FROM buyers
 ), ranked AS (
     SELECT feature, churned,

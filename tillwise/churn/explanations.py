@@ -19,6 +19,9 @@ from tillwise.sources.shop import Source
 
 CREDITS = [f"{name}_credit" for name in FEATURES]
 
+# The leaves of 100 trees of depth 10 take at most 9 MB.
+BROADCAST_BYTES = 64 * 2**20
+
 
 def _nodes(spark: SparkSession, model: ChurnModel) -> dict[str, np.ndarray]:
     """The forest's nodes in preorder, read from its saved form. The settings, not the data, bound their number."""
@@ -54,7 +57,9 @@ def leaf_credits(spark: SparkSession, model: ChurnModel) -> DataFrame:
     leaves_before = np.cumsum(is_leaf) - is_leaf
     columns = {"tree": nodes["tree"], "leaf": leaves_before - leaves_before[root], "base": probability[root]}
     columns |= dict(zip(CREDITS, credits.T))
-    return spark.createDataFrame(pa.table({name: values[is_leaf] for name, values in columns.items()}))
+    leaves = pa.table({name: values[is_leaf] for name, values in columns.items()})
+    table = spark.createDataFrame(leaves)
+    return F.broadcast(table) if leaves.nbytes <= BROADCAST_BYTES else table
 
 
 def explain_scores(model: ChurnModel, features: DataFrame) -> DataFrame:

@@ -80,27 +80,23 @@ class ChurnModel:
 
     def save(self, folder: Folder) -> None:
         """Add a version to ``folder``. It takes over only once it is whole, so scoring never sees half a model."""
-        version = folder / f"{len(folder.names()) + 1:06d}"
-        self.forest.save((version / "forest").path)
-        self.codes.write.parquet((version / "codes").path)
         description = {"missing_value": self.missing_value, "settings": asdict(self.settings)}
-        version.write_marker("model.json", json.dumps(description, default=date.isoformat))
-
-    @classmethod
-    def versions(cls, folder: Folder) -> list[Folder]:
-        return [folder / name for name in folder.names() if (folder / name / "model.json").exists()]
+        with folder.new_version() as version:
+            self.forest.save((version / "forest").path)
+            self.codes.write.parquet((version / "codes").path)
+            version.write_marker("model.json", json.dumps(description, default=date.isoformat))
 
     @classmethod
     def load(cls, folder: Folder) -> "ChurnModel":
         """The newest whole version in ``folder``."""
-        versions = cls.versions(folder)
-        if not versions:
+        version = folder.current_version()
+        if version is None:
             raise FileNotFoundError(f"No churn model has been saved in {folder}; train one first.")
-        description = json.loads(versions[-1].read_marker("model.json"))
+        description = json.loads(version.read_marker("model.json"))
         settings = description["settings"]
         return cls(
-            RandomForestClassificationModel.load((versions[-1] / "forest").path),
-            folder.spark.read.parquet((versions[-1] / "codes").path),
+            RandomForestClassificationModel.load((version / "forest").path),
+            folder.spark.read.parquet((version / "codes").path),
             ChurnSettings(**settings | {"as_of": date.fromisoformat(settings["as_of"])}),
             description["missing_value"],
         )

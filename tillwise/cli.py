@@ -77,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         _add_options(command, job)
-        command.add_argument("--output", help="a new folder for the returned rows, as Parquet; otherwise some are shown")
+        command.add_argument("--output", help="write the returned rows to this new folder instead of showing some")
         command.set_defaults(job=job)
     return parser
 

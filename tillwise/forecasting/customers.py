@@ -53,10 +53,9 @@ def _snapshot(cutoff: date, horizon: int) -> Column:
 def customer_snapshots(shop: Shop, cutoff: date, horizon: int) -> tuple[DataFrame, DataFrame]:
     """The customers who had bought by one horizon before the cutoff, and by the cutoff, in one pass."""
     cutoffs = (cutoff - timedelta(horizon), cutoff)
-    both = purchases(shop).groupBy("customer_id").agg(F.array(*(_snapshot(day, horizon) for day in cutoffs)).alias("at"))
-    stored = materialize(
-        of_known_customers(shop, both).select("customer_id", F.inline("at")).where(F.col("total_orders") > 0)
-    )
+    both = F.array(*(_snapshot(day, horizon) for day in cutoffs))
+    per_customer = of_known_customers(shop, purchases(shop).groupBy("customer_id").agg(both.alias("both")))
+    stored = materialize(per_customer.select("customer_id", F.inline("both")).where(F.col("total_orders") > 0))
     snapshots = stored.withColumn("features", array_to_vector(F.array(*(F.log1p(name) for name in HISTORY))))
     earlier, latest = (snapshots.where(F.col("cutoff") == day) for day in cutoffs)
     return earlier, latest
@@ -113,8 +112,11 @@ def customer_spend_forecast(
     pace = horizon * F.col("total_orders") / (F.col("tenure_days") + horizon)
     kept = F.lit(1.0)
     if size := training.count():
-        examples = in_training_layout(training, ["customer_id"], size).withColumn("label", F.col("future_orders") / pace)
-        forest = RandomForestRegressor(numTrees=20, maxDepth=6, minInstancesPerNode=25, featureSubsetStrategy="0.5", seed=seed)
+        labelled = training.withColumn("label", F.col("future_orders") / pace)
+        examples = in_training_layout(labelled, ["customer_id"], size)
+        forest = RandomForestRegressor(
+            numTrees=20, maxDepth=6, minInstancesPerNode=25, featureSubsetStrategy="0.5", seed=seed
+        )
         current, kept = forest.fit(examples).transform(current), F.col("prediction")
     typical = current.agg(fraction(F.sum("past_spend"), F.sum("total_orders"))).first()[0] or 0.0
     order_value = (F.col("past_spend") + PRIOR_ORDERS * typical) / (F.col("total_orders") + PRIOR_ORDERS)

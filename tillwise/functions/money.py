@@ -1,12 +1,15 @@
 """Exact money arithmetic.
 
-Amounts stay decimals throughout, because floating-point sums depend on how rows are partitioned.
+Amounts are never floating-point numbers, whose sums depend on how the rows are partitioned.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
+CENT = Decimal("0.01")
 
 
 def _column(value: Column | str) -> Column:
@@ -23,13 +26,16 @@ def or_zero(amount: Column | str) -> Column:
 
 
 def total(amount: Column | str) -> Column:
-    """Aggregate: the sum of the non-null amounts, or null if there is none."""
-    return money(F.sum(amount))
+    """Aggregate: the sum of the non-null amounts, or null if there is none.
+
+    It adds whole cents, because a decimal sum of this width is kept as a byte array and is much slower.
+    """
+    return money(F.sum((_column(amount) * 100).cast("long")) * CENT)
 
 
 def total_or_zero(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, or 0 if there is none."""
-    return money(or_zero(F.sum(amount)))
+    return money(or_zero(total(amount)))
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:

@@ -1,5 +1,6 @@
 """Filling a table of daily category sales, a range of months at a time."""
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import batched
 
@@ -9,22 +10,16 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_label, month_start
 from tillwise.functions.money import total
 from tillwise.models.facts import category_orders, orders_with_status
-from tillwise.sources.batch_store import BatchStore
-from tillwise.sources.folders import Folder
-from tillwise.sources.scratch import materialize, output_folder
+from tillwise.sources.batch_store import BatchStore, Table
+from tillwise.sources.scratch import output_folder
 from tillwise.sources.shop import Shop, Source, open_shop
 
-SCHEMA = "order_date date, category string, orders bigint, units_sold bigint, revenue decimal(18,2), month string"
-
-
-def daily_category_sales(shop: Shop) -> DataFrame:
-    """Completed orders, units and revenue per day and category."""
-    return (
-        category_orders(shop)
-        .where(F.col("order_date").isNotNull())
-        .groupBy("order_date", "category")
-        .agg(F.count("*").alias("orders"), F.sum("units_sold").alias("units_sold"), total("revenue").alias("revenue"))
-    )
+DAILY_SALES = Table(
+    "daily_sales",
+    "order_date date, category string, orders bigint, units_sold bigint, revenue decimal(18,2), month string",
+    keys=("month", "order_date", "category"),
+    partition_by=("month",),
+)
 
 
 def _order_id_spans(shop: Shop) -> dict[str, tuple[int, int]]:
@@ -38,22 +33,20 @@ def _order_id_spans(shop: Shop) -> dict[str, tuple[int, int]]:
     return {month: (low, high) for month, low, high in spans.collect() if month}
 
 
-def _replace_months(table: Folder, shop: Shop, months: tuple[str, ...], spans: dict[str, tuple[int, int]]) -> None:
-    """Recompute these months' partitions, leaving all others as they are."""
-    first_day, last_month = (date.fromisoformat(f"{month}-01") for month in (months[0], months[-1]))
-    ids = [end for month in months for end in spans.get(month, ())] or [0]
-    # Item rows have no date, but order ids rise over time, so their span lets the scan skip most files.
-    narrowed = shop.with_tables(
-        orders=shop.orders.where(F.col("order_date").between(F.lit(first_day), F.last_day(F.lit(last_month)))),
-        order_items=shop.order_items.where(F.col("order_id").between(min(ids), max(ids))),
+def _daily_sales(shop: Shop, months: Sequence[str], spans: dict[str, tuple[int, int]]) -> DataFrame:
+    """Completed orders, units and revenue per day and category in these ascending months."""
+    starts = [F.lit(f"{month}-01").cast("date") for month in months]
+    in_months = F.col("order_date").between(starts[0], F.last_day(starts[-1])) & month_start("order_date").isin(starts)
+    # Item rows have no date, but order ids rise over time, so their span lets the scan skip other files.
+    ids = [end for month in months for end in spans.get(month, ())]
+    in_span = F.col("order_id").between(min(ids, default=0), max(ids, default=0))
+    narrowed = shop.with_tables(orders=shop.orders.where(in_months), order_items=shop.order_items.where(in_span))
+    return (
+        category_orders(narrowed)
+        .groupBy("order_date", "category")
+        .agg(F.count("*").alias("orders"), F.sum("units_sold").alias("units_sold"), total("revenue").alias("revenue"))
+        .withColumn("month", month_label("order_date"))
     )
-    days = daily_category_sales(narrowed).withColumn("month", month_label("order_date"))
-    days = materialize(days.where(F.col("month").isin(*months)))
-    days.write.option("partitionOverwriteMode", "dynamic").parquet(table.path, mode="overwrite", partitionBy="month")
-    # A dynamic overwrite passes over a month that has no sales any more.
-    for month in set(months) - {row.month for row in days.select("month").distinct().collect()}:
-        if (partition := table / f"month={month}").exists():
-            days.drop("month").limit(0).write.parquet(partition.path, mode="overwrite")
 
 
 def backfill_daily_sales(
@@ -68,23 +61,21 @@ def backfill_daily_sales(
 ) -> DataFrame:
     """Fill the stored daily category sales for a range of months (``yyyy-MM``), and return the whole table.
 
-    Finished months are recorded after every step and skipped by later runs, unless ``redo`` asks for the
-    range to be computed again.
+    Finished months are recorded with every step and skipped by later runs, unless ``redo`` asks for the
+    range to be computed again. A month that is redone is replaced, even by nothing.
     """
     if date.fromisoformat(f"{first_month}-01") > date.fromisoformat(f"{last_month}-01"):
         raise ValueError(f"The first month, {first_month}, lies after the last, {last_month}.")
     shop = open_shop(spark, source)
-    folder = output_folder(spark, destination) / "daily_sales"
-    table, journal = folder / "table", BatchStore(folder)
+    store = BatchStore(output_folder(spark, destination) / "backfill")
     spans = _order_id_spans(shop)
-    finished = set(journal.progress.get("finished", []))
-    stored = {name.removeprefix("month=") for name in table.names()}
-    wanted = {month for month in spans.keys() | stored if first_month <= month <= last_month}
+    finished, outdated = (set(store.progress.get(state, [])) for state in ("finished", "outdated"))
+    wanted = {month for month in spans.keys() | finished | outdated if first_month <= month <= last_month}
     if redo:
-        with journal.batch(finished=sorted(finished - wanted)):
-            finished -= wanted
+        finished, outdated = finished - wanted, outdated | wanted
     for months in batched(sorted(wanted - finished), months_per_step):
         finished |= set(months)
-        with journal.batch(finished=sorted(finished)):
-            _replace_months(table, shop, months, spans)
-    return spark.read.schema(SCHEMA).parquet(*([table.path] if table.exists() else [])).drop("month")
+        with store.batch(finished=sorted(finished), outdated=sorted(outdated - finished)):
+            earlier = store.read(DAILY_SALES).where(F.col("month").isin(*months))
+            store.write(DAILY_SALES, _daily_sales(shop, months, spans), remove=earlier)
+    return store.read(DAILY_SALES).drop("month")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.frames import union_all
 from tillwise.operators.ranges import equal_ranges
 from tillwise.sources.batch_store import BatchStore
+from tillwise.sources.scratch import short_lived_scratch
 
 BATCHES = 3
 
@@ -23,5 +24,5 @@ def apply_feeds(store: BatchStore, feeds: Sequence[DataFrame], batches: int, app
     if done := store.progress.get("received_until"):
         pending = pending.where(received > F.lit(done).cast("timestamp_ntz"))
     for until, in_batch in equal_ranges(pending, received, batches).items():
-        with store.batch(received_until=until):
+        with short_lived_scratch(store.spark), store.batch(received_until=until):
             apply(*(feed.where(in_batch) for feed in feeds))

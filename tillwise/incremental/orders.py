@@ -22,7 +22,8 @@ ORDERS = Table(
 
 def as_unchanged(exported: DataFrame) -> DataFrame:
     """Give exported rows an empty change time and id, which come before those of any update."""
-    return exported.withColumns({"changed_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("long")})
+    nothing = F.lit(None)
+    return exported.withColumns({"changed_at": nothing.cast("timestamp_ntz"), "update_id": nothing.cast("long")})
 
 
 def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:

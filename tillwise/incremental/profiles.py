@@ -16,7 +16,9 @@ from tillwise.sources.shop import Source, open_shop
 TRAITS = ("country", "segment")
 
 # Edits that changed nothing are kept too: a late edit before one of them can turn it into a change.
-STATES = Table("states", "customer_id bigint, changed_at timestamp_ntz, update_id bigint, country string, segment string")
+STATES = Table(
+    "states", "customer_id bigint, changed_at timestamp_ntz, update_id bigint, country string, segment string"
+)
 HISTORY = Table(
     "history",
     "customer_id bigint, version int, country string, segment string, valid_from timestamp_ntz, valid_to timestamp_ntz",
@@ -33,12 +35,10 @@ def profile_versions(states: DataFrame) -> DataFrame:
         .where(~profile.eqNullSafe(F.col("before")))
         .select("customer_id", *TRAITS, F.col("changed_at").alias("valid_from"), F.lit(1).alias("versions"))
     )
-    numbered = with_running_sums(materialize(openings), ["customer_id"], ["valid_from"], ["versions"])
+    numbered = with_running_sums(openings, ["customer_id"], ["valid_from"], ["versions"])
     endings = numbered.select("customer_id", "versions_before", "valid_from").toDF("customer_id", "version", "valid_to")
-    return (
-        numbered.select("customer_id", (F.col("versions_before") + 1).alias("version"), *TRAITS, "valid_from")
-        .join(endings, ["customer_id", "version"], "left")
-    )
+    versions = numbered.select("customer_id", (F.col("versions_before") + 1).alias("version"), *TRAITS, "valid_from")
+    return versions.join(endings, ["customer_id", "version"], "left")
 
 
 def merge_profile_updates(store: BatchStore, updates: DataFrame) -> None:

@@ -25,11 +25,7 @@ from tillwise.sources.batch_store import BatchStore, Table
 from tillwise.sources.scratch import materialize, output_folder
 from tillwise.sources.shop import Shop, Source, open_shop
 
-FEED_ITEMS = Table(
-    "feed_items",
-    "item_id bigint, order_id bigint, subtotal decimal(18,2)",
-    keys=("item_id",),
-)
+FEED_ITEMS = Table("feed_items", "item_id bigint, order_id bigint, subtotal decimal(18,2)", keys=("item_id",))
 MART = Table(
     "mart_revenue_summary",
     "month string, total_orders bigint, unique_customers bigint, revenue decimal(18,2), "
@@ -85,9 +81,8 @@ class OrderLedger:
 
 
 def _in_months(months: Sequence[str | None]) -> Column:
-    return F.col("month").isNotNull() & F.col("month").isin([month for month in months if month]) | (
-        F.col("month").isNull() & F.lit(None in months)
-    )
+    """A filter that is never null, since null is a month too and the filter is also negated."""
+    return F.coalesce("month", F.lit("")).isin([month or "" for month in months])
 
 
 def refresh_mart_incrementally(
@@ -133,7 +128,7 @@ def refresh_churn_status_incrementally(
     """Roll the stored customer totals forward from the feeds, and show who lapsed or came back by ``as_of``.
 
     Totals are recomputed only for customers whose orders changed, former owners included. Every customer's
-    flag is judged anew, since time alone can make someone churn.
+    flag is set anew, since time alone can make someone churn.
     """
     shop = open_shop(spark, source)
     store = BatchStore(output_folder(spark, destination) / "current_churn_status")

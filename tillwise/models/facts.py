@@ -21,13 +21,19 @@ def count_ids(shop: Shop, column: str) -> Column:
     return F.count(column) if shop.unique_ids else F.count_distinct(column)
 
 
-def merge_repeats(shop: Shop, rows: DataFrame, *amounts: str) -> DataFrame:
-    """Merge the rows that a repeated record has caused. Every copy counts, so their ``amounts`` add up."""
+def join_records(
+    shop: Shop, records: DataFrame, facts: DataFrame, key: str, amounts: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join customer, product or order ``records`` to facts about them.
+
+    Where records can repeat, every copy counts. Copies are merged first and multiply the facts' ``amounts``,
+    so that they do not multiply the rows.
+    """
     if shop.unique_ids:
-        return rows
-    identity = [name for name in rows.columns if name not in amounts]
-    sums = (F.sum(name).cast(rows.schema[name].dataType).alias(name) for name in amounts)
-    return rows.groupBy(*identity).agg(*sums).select(*rows.columns)
+        return records.join(facts, key, how)
+    merged = records.groupBy(*records.columns).agg(F.count("*").alias("_copies"))
+    weighted = {name: (F.col(name) * F.col("_copies")).cast(facts.schema[name].dataType) for name in amounts}
+    return merged.join(facts, key, how).withColumns(weighted).drop("_copies")
 
 
 def order_totals(items: DataFrame) -> DataFrame:
@@ -45,22 +51,21 @@ def order_totals(items: DataFrame) -> DataFrame:
 
 def orders_with_status(shop: Shop, status: str = COMPLETED) -> DataFrame:
     """Orders with exactly this status. The staging models, unlike the reports, ignore its case."""
-    return shop.orders.where(F.col("status") == status)
+    return shop.orders.where(F.col("status") == status).drop("status")
 
 
 def sold_lines(shop: Shop, status: str = COMPLETED) -> DataFrame:
     """The item rows of orders with this status, each with its order's customer and date."""
-    items = shop.order_items
-    return items.join(orders_with_status(shop, status), "order_id").select(
-        *items.columns, "customer_id", "order_date"
-    )
+    orders = orders_with_status(shop, status).select("order_id", "customer_id", "order_date")
+    return shop.order_items.join(orders, "order_id").select(*shop.order_items.columns, "customer_id", "order_date")
 
 
 def sold_orders(shop: Shop, status: str = COMPLETED) -> DataFrame:
     """The orders with this status that have item rows, each with its ``order_totals``."""
     if status in shop.stored_sales:
         return shop.stored_sales[status]
-    return orders_with_status(shop, status).join(order_totals(shop.order_items), "order_id").drop("status", "item_count")
+    orders, totals = orders_with_status(shop, status), order_totals(shop.order_items).drop("item_count")
+    return join_records(shop, orders, totals, "order_id", ["priced_lines", "revenue"])
 
 
 def with_stored_sales(shop: Shop, status: str = COMPLETED) -> Shop:
@@ -75,15 +80,18 @@ def purchases(shop: Shop) -> DataFrame:
 
 def category_orders(shop: Shop, status: str = COMPLETED) -> DataFrame:
     """One row for each category that a sold order touches. Lines of unknown products drop out."""
-    lines = shop.order_items.join(shop.products.select("product_id", "category", "price"), "product_id")
+    amounts = ["quantity", "subtotal", "lines"]
+    products = shop.products.select("product_id", "category", "price")
+    items = shop.order_items.withColumn("lines", F.lit(1).cast("long"))
+    lines = join_records(shop, products, items, "product_id", amounts)
     return (
-        lines.join(orders_with_status(shop, status), "order_id")
+        join_records(shop, orders_with_status(shop, status), lines, "order_id", amounts)
         .groupBy("order_id", "customer_id", "order_date", "category")
         .agg(
             F.sum("quantity").alias("units_sold"),
             total("subtotal").alias("revenue"),
-            total("price").alias("list_prices"),
-            F.count("price").alias("listed_lines"),
+            total(F.col("price") * F.col("lines")).alias("list_prices"),
+            F.sum(F.when(F.col("price").isNotNull(), F.col("lines"))).alias("listed_lines"),
         )
     )
 
@@ -104,10 +112,9 @@ def buyers(shop: Shop, orders: DataFrame, profile: Sequence[str] = ()) -> DataFr
 
     ``avg_order_value`` is, as in every report, the mean subtotal of a line and not of a whole order.
     """
-    known = customer_totals(shop, orders).join(shop.customers.select("customer_id", *profile), "customer_id")
-    return merge_repeats(shop, known, "total_spent", "priced_lines").withColumn(
-        "avg_order_value", rounded_ratio("total_spent", "priced_lines")
-    )
+    profiles, totals = shop.customers.select("customer_id", *profile), customer_totals(shop, orders)
+    known = join_records(shop, profiles, totals, "customer_id", ["total_spent", "priced_lines"])
+    return known.withColumn("avg_order_value", rounded_ratio("total_spent", "priced_lines"))
 
 
 def of_known_customers(shop: Shop, rows: DataFrame) -> DataFrame:
@@ -124,12 +131,12 @@ def sales_by_profile(shop: Shop, orders: DataFrame, attribute: str, **periods: C
     else:
         rows, order_count = orders, F.count_distinct("order_id")
     return (
-        rows.join(profiles, "customer_id")
+        join_records(shop, profiles, rows, "customer_id", ["revenue", "priced_lines"])
         .groupBy(*periods, attribute)
         .agg(
             count_ids(shop, "customer_id").alias("customers"),
             order_count.alias("total_orders"),
             total("revenue").alias("total_revenue"),
-            rounded_ratio(F.sum("revenue"), F.sum("priced_lines")).alias("avg_order_value"),
+            rounded_ratio(total("revenue"), F.sum("priced_lines")).alias("avg_order_value"),
         )
     )

@@ -13,7 +13,7 @@ Two measures avoid that without dropping anything.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.frames import union_all
@@ -36,18 +36,22 @@ class Cooccurrence:
 
 
 def _meetings(members: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """One row per basket and pair of items that both take part in it, with the basket to check afterwards."""
+    """One row per basket and pair of its items, where neither has set that basket aside.
+
+    The pair shares one more basket if ``open_basket`` holds ``open_item``.
+    """
     tiles = F.coalesce(F.ceil(F.col("size") / TILE_SIZE), F.lit(1))
     paired = members.where(~F.col("basket").eqNullSafe(F.col("aside.basket")))
-    own_tile = F.pmod(F.xxhash64("item"), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    first, second = (
-        paired.select(*scope, "basket", tile.alias("tile"), F.col("item").alias(side), F.col("aside").alias(f"{side}_aside"))
-        for side, tile in (("first", own_tile), ("second", every_tile))
-    )
+
+    def side(name: str, tile: Column) -> DataFrame:
+        placed = paired.select(*scope, "basket", tile.alias("tile"), "item", "aside")
+        return placed.withColumnsRenamed({"item": name, "aside": f"{name}_aside"})
+
+    first = side("first", F.pmod(F.xxhash64("item"), tiles))
+    second = side("second", F.explode(F.sequence(F.lit(0), tiles - 1)))
     first_aside, second_aside = F.col("first_aside"), F.col("second_aside")
     return (
-        first.join(second.hint("shuffle_hash"), [*scope, "basket", "tile"])
+        first.join(second.hint("merge"), [*scope, "basket", "tile"])
         .where(F.col("first") < F.col("second"))
         .select(
             *scope,

@@ -14,6 +14,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def summed(keys: Sequence[str], *totals: DataFrame) -> DataFrame:
+    """Add up frames of totals by their keys. A total stays null while all its parts are null."""
+    stacked = union_all(totals)
+    return stacked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in stacked.columns if name not in keys))
+
+
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """Put one-row frames with different columns into one row."""
     stacked = union_all(single_rows)
@@ -27,7 +33,12 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def added_up(terms: Iterable[Column]) -> Column:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hand rows to every task before work that is heavy per row, which Spark would size by bytes alone."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def row_sum(terms: Iterable[Column]) -> Column:
     """The sum of several columns within a row; 0 if there are none."""
     return reduce(operator.add, terms, F.lit(0).cast("long"))
 

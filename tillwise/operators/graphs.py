@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.draws import shuffled
@@ -29,8 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for step in count():
-        lowest = F.least(*(F.struct(shuffled(step, end).alias("draw"), F.col(end).alias("id")) for end in ("node", "neighbour")))
-        merge = materialize(both_directions(edges).groupBy("node").agg(F.min(lowest).id.alias("component")))
+        draws = (F.struct(shuffled(step, end), F.col(end).alias("id")) for end in ("node", "neighbour"))
+        lowest = F.min(F.least(*draws))["id"]
+        merge = materialize(both_directions(edges).groupBy("node").agg(lowest.alias("component")))
         merges.append(merge)
         ends = ("first_component", "second_component")
         edges = materialize(
@@ -44,8 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     labels = merges.pop()
     for merge in reversed(merges):
-        final = labels.toDF("component", "final")
-        labels = merge.join(final, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        followed = merge.join(labels.toDF("component", "final"), "component", "left")
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
@@ -77,7 +78,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     scores = linked.select("node", "parts", F.lit(alone_score).alias("score"))
     for iteration in range(1, iterations + 1):
         alone_score = (1 - damping + damping * alone * alone_score) / everyone
-        received: Column = F.sum(F.col("score") * F.col("share"))
+        received = F.sum(F.col("score") * F.col("share"))
         scores = (
             scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
             .join(links, ["node", "part"])

@@ -13,7 +13,7 @@ from tillwise.functions.money import fraction
 from tillwise.operators.ordered import with_running_sums
 
 # A training set gets one task per SMALL_TASK_ROWS up to FEW_TASKS, and beyond that one per FULL_TASK_ROWS.
-SMALL_TASK_ROWS = 1_000
+SMALL_TASK_ROWS = 5_000
 FEW_TASKS = 8
 FULL_TASK_ROWS = 250_000
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import or_zero
-from tillwise.operators.frames import added_up, small_table, table_row_counts, union_all
+from tillwise.operators.frames import row_sum, small_table, table_row_counts, union_all
 from tillwise.reports.quality import dataset_profile
 from tillwise.rules import SEED
 from tillwise.session import concurrently
 from tillwise.sources.csv_files import read_csv_records, read_csv_table, write_csv_table
 from tillwise.sources.csv_records import parse_records, record_lines
+from tillwise.sources.folders import Folder
 from tillwise.sources.schemas import BASE_TABLES, CSV_LINES, TEXT
 from tillwise.sources.scratch import output_folder
 from tillwise.sources.shop import RAW, Shop, Source, export_name, open_shop, source_folder
@@ -24,6 +25,7 @@ from tillwise.sources.synthetic import (
 from tillwise.sources.warehouse import Warehouse
 
 QUARANTINE_TABLE = "quality.rejected_records"
+EXPORTS = "csv_export"
 
 
 def _rejected(parsed: Mapping[str, DataFrame]) -> DataFrame:
@@ -35,17 +37,21 @@ def _rejected(parsed: Mapping[str, DataFrame]) -> DataFrame:
 
 def _measures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: its rows, its null cells, and the characters in its text columns."""
-    return union_all(
-        rows.agg(
+
+    def measure(name: str, rows: DataFrame) -> DataFrame:
+        texts = [field.name for field in rows.schema if field.dataType == TEXT]
+        return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            added_up(F.count_if(F.col(column).isNull()) for column in rows.columns).alias("null_cells"),
-            added_up(or_zero(F.sum(F.length(field.name))) for field in rows.schema if field.dataType == TEXT).alias(
-                "text_chars"
-            ),
+            row_sum(F.count_if(F.col(column).isNull()) for column in rows.columns).alias("null_cells"),
+            row_sum(or_zero(F.sum(F.length(column))) for column in texts).alias("text_chars"),
         )
-        for name, rows in tables.items()
-    )
+
+    return union_all(measure(name, rows) for name, rows in tables.items())
+
+
+def _csv_paths(folder: Folder) -> dict[str, Folder]:
+    return {name: folder / f"{name}.csv" for name in BASE_TABLES}
 
 
 def _read_datasets(spark: SparkSession, source: Source) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
@@ -56,7 +62,8 @@ def _read_datasets(spark: SparkSession, source: Source) -> tuple[dict[str, DataF
             {name: record_lines(lines, name) for name in BASE_TABLES},
             {name: parse_records(lines, name) for name in BASE_TABLES},
         )
-    files = {name: source_folder(spark, source) / f"{name}.csv" for name in BASE_TABLES}
+    folder = source_folder(spark, source)
+    files = _csv_paths((folder / EXPORTS).current_version() or folder)
     if missing := [str(file) for file in files.values() if not file.exists()]:
         raise FileNotFoundError(f"The source holds no table of raw CSV lines, and lacks {', '.join(missing)}.")
     parsed = {name: read_csv_records(spark, file.path, name) for name, file in files.items()}
@@ -101,26 +108,23 @@ def load_csv_tables(spark: SparkSession, source: Source, destination: str | None
         if rows != expected - rejected:
             raise RuntimeError(f"{name}: {expected - rejected} records were accepted but {rows} rows are stored.")
         summary.append((name, expected, rows, rejected, null_cells))
-    return small_table(
-        spark, summary, "table_name string, records bigint, loaded_rows bigint, rejected_rows bigint, null_cells bigint"
-    )
+    schema = "table_name string, records bigint, loaded_rows bigint, rejected_rows bigint, null_cells bigint"
+    return small_table(spark, summary, schema)
 
 
 def export_csv_tables(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Export each base table without loss as a folder ``<table>.csv``, replacing the last export.
 
-    Returns rows, empty fields and text length as read back from the files.
+    The four folders become the current version of ``csv_export`` together, once they have been read back.
+    Returns the rows, empty fields and text length found in the files.
     """
     shop = open_shop(spark, source)
-    root = output_folder(spark, destination)
-    paths = {name: (root / f"{name}.csv").path for name in BASE_TABLES}
-    concurrently(spark, lambda name: write_csv_table(shop.table(name), paths[name]), paths)
-    written = {name: read_csv_table(spark, path, BASE_TABLES[name]) for name, path in paths.items()}
-    return small_table(
-        spark,
-        _measures(written).collect(),
-        "table_name string, row_count bigint, empty_fields bigint, text_chars bigint",
-    )
+    with (output_folder(spark, destination) / EXPORTS).new_version() as export:
+        files = _csv_paths(export)
+        concurrently(spark, lambda name: write_csv_table(shop.table(name), files[name].path), files)
+        written = {name: read_csv_table(spark, file.path, BASE_TABLES[name]) for name, file in files.items()}
+        found = _measures(written).collect()
+    return small_table(spark, found, "table_name string, row_count bigint, empty_fields bigint, text_chars bigint")
 
 
 def generate_sample_shop(

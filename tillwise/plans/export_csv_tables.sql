@@ -12,7 +12,8 @@ WITH cells (table_name, id, texts, others) AS (
     FROM shop_orders
     UNION ALL
     SELECT 'order_items', item_id, []::VARCHAR[],
-           [item_id::VARCHAR, order_id::VARCHAR, product_id::VARCHAR, quantity::VARCHAR, unit_price::VARCHAR, subtotal::VARCHAR]
+           [item_id::VARCHAR, order_id::VARCHAR, product_id::VARCHAR, quantity::VARCHAR,
+            unit_price::VARCHAR, subtotal::VARCHAR]
     FROM shop_order_items
 ), names AS (
     SELECT unnest(['customers', 'products', 'orders', 'order_items']) AS table_name

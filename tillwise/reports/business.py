@@ -17,9 +17,9 @@ from tillwise.models.facts import (
     category_orders,
     count_ids,
     customer_totals,
-    merge_repeats,
+    join_records,
+    orders_with_status,
     sales_by_profile,
-    sold_lines,
     sold_orders,
 )
 from tillwise.models.mart import with_growth
@@ -34,7 +34,7 @@ def sales_overview(spark: SparkSession, source: Source, *, status: str = COMPLET
         total("revenue").alias("total_revenue"),
         count_ids(shop, "order_id").alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        rounded_ratio(F.sum("revenue"), F.sum("priced_lines")).alias("avg_item_value"),
+        rounded_ratio(total("revenue"), F.sum("priced_lines")).alias("avg_item_value"),
     )
 
 
@@ -51,7 +51,7 @@ def sales_by_category(spark: SparkSession, source: Source, *, status: str = COMP
             count_ids(shop, "order_id").alias("total_orders"),
             F.sum("units_sold").alias("units_sold"),
             total("revenue").alias("revenue"),
-            rounded_ratio(F.sum("list_prices"), F.sum("listed_lines")).alias("avg_price"),
+            rounded_ratio(total("list_prices"), F.sum("listed_lines")).alias("avg_price"),
         )
         .withColumn("revenue_pct", percent("revenue", F.sum("revenue").over(Window.partitionBy())))
         .orderBy(F.desc_nulls_first("revenue"), "category")
@@ -92,8 +92,9 @@ def top_customers(spark: SparkSession, source: Source, *, status: str = COMPLETE
 def product_profitability(spark: SparkSession, source: Source, *, status: str = COMPLETED) -> DataFrame:
     """Margin and total profit, at today's list price, of every product that sold."""
     shop = open_shop(spark, source)
-    units = sold_lines(shop, status).groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
-    sold = merge_repeats(shop, units.join(shop.products.drop("stock"), "product_id"), "units_sold")
+    lines = join_records(shop, orders_with_status(shop, status), shop.order_items, "order_id", ["quantity"])
+    units = lines.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
+    sold = join_records(shop, shop.products.drop("stock"), units, "product_id", ["units_sold"])
     unit_profit = F.col("price") - F.col("cost")
     return sold.select(
         "product_id",
@@ -144,7 +145,7 @@ def repeat_vs_one_time(spark: SparkSession, source: Source, *, status: str = COM
         .groupBy(customer_type.alias("customer_type"))
         .agg(
             F.count("*").alias("customer_count"),
-            rounded_ratio(F.sum("total_spent"), F.count("total_spent")).alias("avg_spending"),
+            rounded_ratio(total("total_spent"), F.count("total_spent")).alias("avg_spending"),
         )
         .orderBy("customer_type")
     )

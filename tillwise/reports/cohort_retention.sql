@@ -4,7 +4,8 @@ WITH purchases AS (
     WHERE status = 'completed' AND order_date IS NOT NULL
     GROUP BY ALL
 ), cohorts AS (
-    SELECT customer_id, date_trunc('month', min(order_date)) AS cohort, count(*) OVER (PARTITION BY cohort) AS cohort_size
+    SELECT customer_id, date_trunc('month', min(order_date)) AS cohort,
+           count(*) OVER (PARTITION BY cohort) AS cohort_size
     FROM purchases JOIN shop_customers USING (customer_id)
     GROUP BY customer_id
 )

@@ -1,5 +1,6 @@
 WITH sales AS (
-    SELECT product_id, sum(quantity) FILTER (order_date >= DATE '2024-10-03') AS units, max(order_date) AS last_sold_date
+    SELECT product_id, sum(quantity) FILTER (order_date >= DATE '2024-10-03') AS units,
+           max(order_date) AS last_sold_date
     FROM shop_orders JOIN shop_order_items USING (order_id)
     WHERE status = 'completed' AND order_date <= DATE '2024-12-31'
     GROUP BY product_id

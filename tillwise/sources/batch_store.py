@@ -71,7 +71,8 @@ class BatchStore:
             return small_table(self.spark, [], table.schema).limit(0)
         rows = union_all(parts).where(~F.col("_removed"))
         if table.keys and len(parts) > 1:
-            changes = union_all(parts[1:]).select(*(F.col(name).alias(f"_new{name}") for name in (*table.keys, "_age")))
+            identity = [*table.keys, "_age"]
+            changes = union_all(parts[1:]).select(*(F.col(name).alias(f"_new{name}") for name in identity))
             same_key = [F.col(key).eqNullSafe(F.col(f"_new{key}")) for key in table.keys]
             rows = rows.join(changes, [*same_key, F.col("_new_age") < F.col("_age")], "left_anti")
         return rows.drop("_removed", "_age")
@@ -89,6 +90,15 @@ class BatchStore:
         """Make ``rows`` the whole table, and return the stored copy of them."""
         return self._add_part(table, [], rows, None)
 
+    def superseded_parts(self) -> list[Folder]:
+        """The folders of past and abandoned batches that no table uses any more."""
+        return [
+            self.folder / table / part
+            for table, in_use in self._parts.items()
+            for part in (self.folder / table).names()
+            if part not in in_use and int(part.partition("-")[0]) <= self.version
+        ]
+
     def _add_part(self, table: Table, kept: list[str], rows: DataFrame, remove: DataFrame | None) -> DataFrame:
         columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema))
         changes = rows.select(*columns, F.lit(False).alias("_removed"))

@@ -21,12 +21,12 @@ RECORDS_PER_FILE = 2_000_000
 
 
 def write_csv_table(rows: DataFrame, path: str) -> None:
-    """Replace the folder's files with ``rows``. Null and empty text both become an empty field.
+    """Write ``rows`` to a new folder. Null and empty text both become an empty field.
 
     Records end in a line feed: with CRLF, Spark would also rewrite the line feeds inside values.
     """
     writer = rows.write.options(**DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.csv(path, mode="overwrite")
+    writer.csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,7 +1,7 @@
 """Strict, typed reading of raw RFC 4180 records, one whole record per row.
 
 Spark's CSV reader forgives stray quotes and padded or rounded numbers, and cannot say which field it
-disliked. Here every record is judged alone with built-in string functions, so a broken one affects no other
+disliked. Here every record is checked alone with built-in string functions, so a broken one affects no other
 and gets a reason.
 """
 
@@ -41,9 +41,9 @@ def _typed(text: Column, kind: DataType) -> Column:
     return F.when(text.rlike(rf"\A{VALUE_FORMATS[kind]}\z"), text.try_cast(kind))
 
 
-def _computed_once(**columns: Column) -> Column:
+def _computed_once(*columns: Column | str) -> Column:
     """Yield the columns from a generator, which keeps later filters from repeating their expressions."""
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def record_lines(lines: DataFrame, dataset: str) -> DataFrame:
@@ -75,6 +75,6 @@ def parse_records(lines: DataFrame, dataset: str) -> DataFrame:
         .withColumn("_fields", _split(F.col("raw_line")))
         .withColumns(texts)
         .withColumns(values)
-        .select(*lines.columns, _computed_once(**{name: F.col(name) for name in values}, reason=reason, column_name=unreadable))
+        .select(*lines.columns, _computed_once(*values, reason.alias("reason"), unreadable.alias("column_name")))
         .withColumn("column_name", F.when(F.col("reason") == "bad_value", F.col("column_name")))
     )

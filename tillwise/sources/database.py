@@ -3,7 +3,7 @@
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -48,7 +48,9 @@ def read_jdbc_table(spark: SparkSession, database: Database, table: str, split_b
         bounds = f"SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {table}"
         low, high = read_jdbc_query(spark, database, bounds).first()
         if low is not None:
-            reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=database.connections)
+            reader = reader.options(
+                partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=database.connections
+            )
     return reader.load()
 
 
@@ -59,7 +61,9 @@ def write_jdbc_table(rows: DataFrame, database: Database, table: str, mode: str
     ).save(mode=mode)
 
 
-def _require_connection(spark: SparkSession, database: Database) -> None:
+def connect(spark: SparkSession, url: str) -> Database:
+    """The database at this address, once it has answered."""
+    database = Database(url)
     try:
         read_jdbc_query(spark, database, "SELECT answer FROM (VALUES (1)) AS probe (answer)")
     except (Py4JJavaError, PySparkException):
@@ -68,6 +72,7 @@ def _require_connection(spark: SparkSession, database: Database) -> None:
             "The database cannot be reached. Check its address, that its JDBC jar is on the classpath, and "
             f"the variables {' and '.join(CREDENTIAL_VARIABLES.values())}."
         ) from None
+    return database
 
 
 @contextmanager
@@ -77,7 +82,7 @@ def _embedded_database(spark: SparkSession) -> Iterator[Database]:
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:tillwise_{uuid.uuid4().hex}"
-    _require_connection(spark, Database(f"{url};create=true"))
+    connect(spark, f"{url};create=true")
     try:
         yield Database(url, connections=2)
     finally:
@@ -86,12 +91,6 @@ def _embedded_database(spark: SparkSession) -> Iterator[Database]:
             java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
-@contextmanager
-def open_database(spark: SparkSession, url: str | None) -> Iterator[Database]:
+def open_database(spark: SparkSession, url: str | None) -> AbstractContextManager[Database]:
     """A database that answers. Without an address, one in this process's memory for the length of the block."""
-    if url is None:
-        with _embedded_database(spark) as database:
-            yield database
-    else:
-        _require_connection(spark, Database(url))
-        yield Database(url)
+    return _embedded_database(spark) if url is None else nullcontext(connect(spark, url))

@@ -1,9 +1,13 @@
-"""Folders and small marker files on whatever file system the Spark session reads."""
+"""Folders, marker files and numbered versions, on whatever file system the Spark session reads."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+COMPLETE = "_COMPLETE"
+
 
 class Folder:
     """A location on HDFS, an object store or a local disk, reached with the session's own credentials."""
@@ -18,28 +22,29 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    def on_file_system(self):
+        """Hadoop's ``FileSystem`` for this location, and its ``Path``."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
         """The absolute form, which means the same to the catalog as to readers and writers."""
-        file_system, path = self._locate()
+        file_system, path = self.on_file_system()
         return file_system.makeQualified(path).toString()
 
     def exists(self) -> bool:
-        file_system, path = self._locate()
+        file_system, path = self.on_file_system()
         return file_system.exists(path)
 
     def names(self) -> list[str]:
         """The entries directly inside, sorted, without the hidden ones that Spark skips too."""
-        file_system, path = self._locate()
-        entries = file_system.listStatus(path) if file_system.exists(path) else []
+        file_system, path = self.on_file_system()
+        entries = file_system.listStatus(path) if file_system.isDirectory(path) else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_marker(self, name: str) -> str:
-        file_system, path = (self / name)._locate()
+        file_system, path = (self / name).on_file_system()
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -48,8 +53,8 @@ class Folder:
 
     def write_marker(self, name: str, text: str = "") -> None:
         """Create a small file that appears whole or not at all. A marker is never replaced."""
-        file_system, final = (self / name)._locate()
-        _, draft = (self / f".{name}.{uuid.uuid4().hex}")._locate()
+        file_system, final = (self / name).on_file_system()
+        _, draft = (self / f".{name}.{uuid.uuid4().hex}").on_file_system()
         stream = file_system.create(draft, False)
         try:
             stream.write(text.encode())
@@ -57,3 +62,23 @@ class Folder:
             stream.close()
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise FileExistsError(f"{self / name} exists already; is another run writing there?")
+
+    def versions(self) -> list[str]:
+        """The numbered sub-folders, oldest first, complete or not."""
+        return [name for name in self.names() if name.isdigit()]
+
+    def current_version(self) -> "Folder | None":
+        """The newest complete version."""
+        newest_first = (self / name for name in reversed(self.versions()))
+        return next((version for version in newest_first if (version / COMPLETE).exists()), None)
+
+    @contextmanager
+    def new_version(self) -> Iterator["Folder"]:
+        """Replace the folder's content by what the block writes, at the moment the block ends.
+
+        Overwriting would delete first, so that readers and failed runs find nothing. Here the last version
+        stays current until the next is whole, and nothing is deleted.
+        """
+        version = self / f"{max(map(int, self.versions()), default=0) + 1:06d}"
+        yield version
+        version.write_marker(COMPLETE)

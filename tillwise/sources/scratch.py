@@ -1,13 +1,22 @@
-"""Intermediate tables in the cluster's shared checkpoint folder."""
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+The only folders that the library ever removes are the randomly named ones that this module has just made.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import is_single_process
 from tillwise.sources.folders import Folder
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -15,15 +24,38 @@ def _shared_root(spark: SparkSession) -> str:
     if root:
         return root
     if not is_single_process(spark):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
     return context.getCheckpointDir()
 
 
+@cache
+def _session_folder(spark: SparkSession, root: str) -> str:
+    """A new folder for this session's scratch tables, which goes when the application ends."""
+    folder = Folder(spark, root) / f"tillwise-{uuid.uuid4().hex}"
+    file_system, path = folder.on_file_system()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder.path
+
+
 def scratch_folder(spark: SparkSession, purpose: str = "table") -> Folder:
-    """A new, unused location inside this application's own part of the shared folder."""
-    application = Folder(spark, _shared_root(spark)) / f"tillwise-{spark.sparkContext.applicationId}"
-    return application / f"{purpose}_{uuid.uuid4().hex}"
+    """A new, unused location that every executor can reach."""
+    parent = _step_folder.get() or _session_folder(spark, _shared_root(spark))
+    return Folder(spark, parent) / f"{purpose}_{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that the block makes when it ends, so a long-running job does not pile them up."""
+    folder = scratch_folder(spark, "step")
+    outer = _step_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        file_system, path = folder.on_file_system()
+        file_system.delete(path, True)
 
 
 def output_folder(spark: SparkSession, destination: str | None) -> Folder:

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import split_skewed_joins
+from tillwise.sources.database import connect, read_jdbc_table
 from tillwise.sources.folders import Folder
 from tillwise.sources.schemas import BASE_TABLES, TABLES
 
@@ -66,18 +68,35 @@ def export_name(table: str) -> str:
     return f"shop_{table}.parquet" if table in BASE_TABLES else f"{table}.parquet"
 
 
-def open_shop(spark: SparkSession, source: Source) -> Shop:
-    """Resolve a job's source: a ``Shop``, a Parquet export, or a warehouse that CSV was loaded into."""
-    split_skewed_joins(spark)
-    if isinstance(source, Shop):
-        return source
-    folder = source_folder(spark, source)
+def _stored_shop(folder: Folder) -> Shop:
     loaded = (folder / RAW / "orders").exists()
 
     def read(table: str) -> DataFrame:
-        location = folder / RAW / table if loaded and table in BASE_TABLES else folder / export_name(table)
+        version = (folder / RAW / table).current_version() if loaded else None
+        location = version or folder / export_name(table)
         if not location.exists():
             raise FileNotFoundError(f"The source has no {table} table: {location} does not exist.")
-        return spark.read.schema(TABLES[table]).parquet(location.path)
+        return folder.spark.read.schema(TABLES[table]).parquet(location.path)
 
-    return Shop(read, unique_ids=not loaded)
+    return Shop(cache(read), unique_ids=not loaded)
+
+
+def _database_shop(spark: SparkSession, url: str) -> Shop:
+    """Columns are cast to the declared types, since loaders often leave dates as text and money as floats."""
+    database = connect(spark, url)
+
+    def read(table: str) -> DataFrame:
+        rows = read_jdbc_table(spark, database, table, split_by=TABLES[table].names[0])
+        return rows.select(*(rows[column.name].cast(column.dataType) for column in TABLES[table]))
+
+    return Shop(cache(read), unique_ids=False)
+
+
+def open_shop(spark: SparkSession, source: Source) -> Shop:
+    """Resolve a job's source: a ``Shop``, a JDBC address, a Parquet export, or a destination of a CSV load."""
+    split_skewed_joins(spark)
+    if isinstance(source, Shop):
+        return source
+    if str(source).startswith("jdbc:"):
+        return _database_shop(spark, source)
+    return _stored_shop(source_folder(spark, source))

@@ -19,8 +19,9 @@ def materialize_view(rows: DataFrame, name: str) -> DataFrame:
 class Warehouse:
     """The tables under one destination folder, named ``namespace.table``.
 
-    With the destination ``/data/shop``, the table ``analytics.mart`` lies in ``/data/shop/analytics/mart``
-    and is ``shop_analytics.mart`` in Spark's catalog. The prefix keeps trial runs and other shops apart.
+    With the destination ``/data/shop``, the versions of ``analytics.mart`` lie in ``/data/shop/analytics/mart``
+    and the current one is ``shop_analytics.mart`` in Spark's catalog. The prefix keeps trial runs and other
+    shops apart.
     """
 
     def __init__(self, spark: SparkSession, destination: str | None):
@@ -36,14 +37,18 @@ class Warehouse:
 
     def materialize_table(self, rows: DataFrame, name: str) -> DataFrame:
         """Store ``rows`` in place of the table's last version, and return what was stored."""
+        with self.location(name).new_version() as version:
+            rows.write.parquet(version.path)
+        stored = self.spark.read.schema(rows.schema).parquet(version.path)
         namespace = name.partition(".")[0]
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :folder",
             args={"database": self.catalog_name(namespace), "folder": self.location(namespace).uri()},
         )
-        path = self.location(name).uri()
-        rows.write.saveAsTable(self.catalog_name(name), format="parquet", mode="overwrite", path=path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        # The table is external, so this changes where the name points and leaves all files alone.
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": self.catalog_name(name)})
+        self.spark.catalog.createTable(self.catalog_name(name), version.uri(), "parquet", stored.schema)
+        return stored
 
     def materialize_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several tables at the same time."""
@@ -51,7 +56,7 @@ class Warehouse:
         return dict(zip(tables, stored))
 
     def read(self, name: str) -> DataFrame:
-        location = self.location(name)
-        if not location.exists():
+        version = self.location(name).current_version()
+        if version is None:
             raise FileNotFoundError(f"The table {name} has not been stored under {self.root} yet.")
-        return self.spark.read.parquet(location.path)
+        return self.spark.read.parquet(version.path)

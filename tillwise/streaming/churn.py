@@ -10,7 +10,7 @@ from tillwise.churn.forest import ChurnModel, ChurnSettings, score_churn
 from tillwise.churn.scoring import ensure_saved_model
 from tillwise.incremental.orders import ORDERS, merge_order_updates
 from tillwise.models.current import replace_rows
-from tillwise.operators.frames import union_all
+from tillwise.operators.frames import spread, union_all
 from tillwise.rules import AS_OF, CHURN_DAYS, COMPLETED
 from tillwise.sources.batch_store import BatchStore, Table
 from tillwise.sources.scratch import materialize
@@ -27,7 +27,8 @@ ALERTS = Table(
 )
 SCORES = Table(
     "scores",
-    "customer_id bigint, total_orders bigint, total_spent decimal(18,2), churn_probability double, churn_prediction int",
+    "customer_id bigint, total_orders bigint, total_spent decimal(18,2), churn_probability double, "
+    "churn_prediction int",
     keys=("customer_id",),
 )
 
@@ -123,7 +124,8 @@ def stream_churn_scoring(
             .join(owners, "customer_id", "left_semi")
             .join(totals, "order_id")
         )
-        store.write(SCORES, score_churn(model, labelled_buyers(shop, orders)), remove=owners)
+        features = spread(labelled_buyers(shop, orders), "customer_id")
+        store.write(SCORES, score_churn(model, features), remove=owners)
 
     job.run(job.read("order_updates", arrival=F.col("received_at")), rescore)
     return store.read(SCORES)

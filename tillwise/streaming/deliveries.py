@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.sources.batch_store import BatchStore, Table
 
-# Lateness is judged from the row's own two times, so it does not depend on when the job saw the row.
+# Lateness follows from the row's own two times, so it does not depend on when the job saw the row.
 MAX_DELAY = timedelta(hours=168)
 
 

@@ -9,7 +9,7 @@ from tillwise.functions.money import or_zero
 from tillwise.incremental.orders import winning_updates
 from tillwise.models.current import current_items
 from tillwise.models.facts import order_totals
-from tillwise.operators.frames import union_all
+from tillwise.operators.frames import summed, union_all
 from tillwise.operators.ordered import with_running_sums
 from tillwise.session import concurrently
 from tillwise.sources.batch_store import Table
@@ -17,7 +17,6 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop, Source
 from tillwise.streaming.deliveries import MAX_DELAY, days_of, delay, delivery_log, log_new_rows, logged_near
 from tillwise.streaming.runner import Intake, StreamJob
-from tillwise.streaming.sales import summed
 
 BOARD = Table("board", "status string, shipping_country string, orders bigint, order_value decimal(18,2)")
 BOARD_ORDERS = Table(
@@ -80,15 +79,16 @@ def match_lines(lines: DataFrame, updates: DataFrame) -> DataFrame:
     updates before it. The difference is the number of matches and the first count locates the first match,
     so a busy order's lines are never paired with its updates.
     """
-    marks = F.array(*(F.struct((F.col("at") + side * MATCH_WITHIN).alias("at"), F.lit(side).alias("side")) for side in (-1, 1)))
-    timeline = union_all(
-        [
-            lines.select("item_id", "order_id", F.col("at").alias("created_at"), F.inline(marks)),
-            updates.select("update_id", "order_id", "customer_id", "at", F.lit(0).alias("side"), F.lit(1).alias("updates")),
-        ]
+    # At equal times, side puts an update after an opening mark and before a closing one: both ends count.
+    marks = (
+        lines.select("item_id", "order_id", F.col("at").alias("created_at"))
+        .withColumn("side", F.explode(F.lit([-1, 1])))
+        .withColumn("at", F.col("created_at") + F.col("side") * MATCH_WITHIN)
     )
+    events = updates.select("update_id", "order_id", "customer_id", "at")
+    timeline = union_all([marks, events.withColumns({"side": F.lit(0), "updates": F.lit(1)})])
     counted = with_running_sums(timeline, ["order_id"], ["at", "side", "update_id", "item_id"], ["updates"])
-    counted = materialize(counted.select("item_id", "order_id", "created_at", "update_id", "customer_id", "updates_before"))
+    counted = materialize(counted.drop("at", "side", "updates", "updates_total"))
     ranges = (
         counted.where(F.col("item_id").isNotNull())
         .groupBy("item_id", "order_id", "created_at")
@@ -130,6 +130,7 @@ def stream_order_line_match(
         )
         store.write(MATCHES, match_lines(union_all([lines, new_lines.where(F.col("order_id").isNull())]), updates))
 
-    streams = [in_time("order_item_feed", "created_at", "item_id"), in_time("order_updates", "changed_at", "update_id", "customer_id")]
-    job.run(union_all(streams), match)
+    line_stream = in_time("order_item_feed", "created_at", "item_id")
+    update_stream = in_time("order_updates", "changed_at", "update_id", "customer_id")
+    job.run(union_all([line_stream, update_stream]), match)
     return store.read(MATCHES)

@@ -5,9 +5,9 @@ results would depend on the order of arrival; here any order, batching or restar
 """
 
 import math
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from statistics import mean
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ from tillwise.operators.ranges import equal_ranges
 from tillwise.sources.batch_store import BatchStore
 from tillwise.sources.folders import Folder
 from tillwise.sources.schemas import TABLES
-from tillwise.sources.scratch import output_folder
+from tillwise.sources.scratch import output_folder, short_lived_scratch
 from tillwise.sources.shop import Source, open_shop
 
 
@@ -44,23 +44,25 @@ class StreamJob:
 
     def read(self, table: str, arrival: Column) -> DataFrame:
         """The table as a stream of Parquet files. A replay delivers its rows in order of ``arrival``."""
-        reader = self.spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)
         if self.intake.landing:
-            return reader.option("maxFilesPerTrigger", self.intake.files_per_batch).parquet(f"{self.intake.landing}/{table}")
-        folder = self._replay_folder(table, arrival)
-        deliveries = [len((folder / name).names()) for name in folder.names()]
-        return reader.option("maxFilesPerTrigger", math.ceil(sum(deliveries) / len(deliveries))).parquet(folder.path)
+            folder, files = Folder(self.spark, self.intake.landing) / table, self.intake.files_per_batch
+        else:
+            folder = self._replay_folder(table, arrival)
+            files = math.ceil(mean(len((folder / delivery).names()) for delivery in folder.names()))
+        reader = self.spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files)
+        return reader.parquet(folder.path, recursiveFileLookup=True)
 
     def _replay_folder(self, table: str, arrival: Column) -> Folder:
         """Lay the table out as consecutive deliveries of files, once: a restart must meet the same files."""
         replays = self.store.folder / "replay" / table
-        if not (replays / "ready").exists():
-            attempt, rows = uuid.uuid4().hex, self.shop.table(table)
-            ranges = equal_ranges(rows, arrival, self.intake.replay_batches)
+        if ready := replays.current_version():
+            return ready
+        rows = self.shop.table(table)
+        ranges = equal_ranges(rows, arrival, self.intake.replay_batches)
+        with replays.new_version() as folder:
             for number, delivery in enumerate([rows.where(each) for each in ranges.values()] or [rows]):
-                delivery.write.parquet((replays / attempt / f"{number:04d}").path)
-            replays.write_marker("ready", attempt)
-        return replays / replays.read_marker("ready")
+                delivery.write.parquet((folder / f"delivery-{number:04d}").path)
+        return folder
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame], None]) -> None:
         """Commit the writes of ``apply`` together with each micro-batch's number.
@@ -70,7 +72,7 @@ class StreamJob:
 
         def commit(rows: DataFrame, number: int) -> None:
             if number > self.store.progress.get("batch", -1):
-                with self.store.batch(batch=number):
+                with short_lived_scratch(self.spark), self.store.batch(batch=number):
                     apply(rows)
 
         poll = self.intake.poll_seconds

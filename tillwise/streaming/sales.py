@@ -1,14 +1,14 @@
 """Live sales figures from streams of order lines."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import hour_start, month_label, month_start
+from tillwise.functions.money import total
 from tillwise.models.facts import sold_lines
-from tillwise.operators.frames import join_groups, union_all
+from tillwise.operators.frames import join_groups, summed
 from tillwise.operators.groups import top_per_group
 from tillwise.sources.batch_store import Table
 from tillwise.sources.shop import Source
@@ -48,12 +48,6 @@ TOO_LATE_LINES = Table("too_late_lines", _LINE, keys=("item_id",))
 LATE_AFTER = timedelta(hours=1)
 
 
-def summed(keys: Sequence[str], *totals: DataFrame) -> DataFrame:
-    """Add up frames of totals by their keys. A total stays null while all its parts are null."""
-    stacked = union_all(totals)
-    return stacked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in stacked.columns if name not in keys))
-
-
 def stream_monthly_revenue(
     spark: SparkSession, source: Source, destination: str | None = None, *, intake: Intake = Intake()
 ) -> DataFrame:
@@ -67,7 +61,11 @@ def stream_monthly_revenue(
         added = (
             sold_lines(job.shop.with_tables(order_items=items))
             .groupBy(month_start("order_date").alias("month"), "product_id")
-            .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units_sold"), F.sum("subtotal").alias("revenue"))
+            .agg(
+                F.count("*").alias("line_count"),
+                F.sum("quantity").alias("units_sold"),
+                total("subtotal").alias("revenue"),
+            )
             .join(job.shop.products.select("product_id", "category"), "product_id")
             .withColumn("month", month_label("month"))
             .drop("product_id")
@@ -99,7 +97,7 @@ def stream_hourly_category_sales(
             .agg(
                 F.count("*").alias("line_count"),
                 F.sum("quantity").alias("units"),
-                F.sum("subtotal").alias("ordered_value"),
+                total("subtotal").alias("ordered_value"),
                 F.count_if(delay("created_at") > LATE_AFTER).alias("late_lines"),
             )
         )
@@ -138,7 +136,8 @@ def stream_trending_products(
             .groupBy("window_start", "product_id")
             .agg(F.sum("units").alias("units"))
         )
-        store.write(RANKINGS, top_per_group(units, ["window_start"], [F.desc("units"), "product_id"], count, "product_rank"))
+        best = top_per_group(units, ["window_start"], [F.desc("units"), "product_id"], count, "product_rank")
+        store.write(RANKINGS, best)
 
     counts = F.col("product_id").isNotNull() & (F.col("quantity") > 0) & (delay("created_at") <= MAX_DELAY)
     job.run(job.read("order_item_feed", arrival=F.col("received_at")).where(counts), add_lines)
