@@ -96,13 +96,14 @@ def exact_medians(rows: DataFrame, by: Sequence[str], value: str, name: str) ->
 
 
 def with_bands(rows: DataFrame, bands: int, **measures: Column) -> DataFrame:
-    """For each non-null measure add its exact quantile band: ``1 + floor(bands * smaller rows / all rows)``.
+    """For each measure add its exact quantile band: ``1 + floor(bands * smaller rows / all rows)``.
 
-    Equal values share a band. Only the ``bands - 1`` cut values of each measure are collected; comparing
-    with them replaces a join on the value, which a very common value would skew. ``rows`` is read twice.
+    Equal values share a band; nulls have none and do not count. Only the ``bands - 1`` cut values of each
+    measure are collected. Comparing with them replaces a join on the value, which a very common value would
+    skew. ``rows`` is read twice.
     """
     values = rows.select(*(value.alias(name) for name, value in measures.items()))
-    ranks = value_ranks(values.unpivot([], list(measures), "measure", "value"), ["measure"], "value")
+    ranks = value_ranks(values.unpivot([], list(measures), "measure", "value").dropna(), ["measure"], "value")
     last_of_band = F.call_function("div", F.col("band") * F.col("rows_total") + (bands - 1), F.lit(bands))
     cuts = (
         ranks.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
@@ -113,6 +114,6 @@ def with_bands(rows: DataFrame, bands: int, **measures: Column) -> DataFrame:
 
     def band(name: str) -> Column:
         passed = ((measures[name] > cut.value).cast("int") for cut in cuts if cut.measure == name)
-        return sum(passed, F.lit(1))
+        return sum(passed, F.when(measures[name].isNotNull(), 1))
 
     return rows.withColumns({name: band(name) for name in measures})
