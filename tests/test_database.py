@@ -28,7 +28,7 @@ def test_tables_come_back_unchanged(spark, awkward_shop, database, table):
     schema = BASE_TABLES[table]
     stored = read_jdbc_table(spark, database, table, split_by=schema.names[0])
     assert stored.schema.simpleString() == schema.simpleString()
-    assert stored.rdd.getNumPartitions() == database.connections
+    assert stored.rdd.getNumPartitions() == database.readers
     assert_same_rows(rows(stored), read_shop(awkward_shop)[table])
 
 

@@ -1,7 +1,7 @@
 """Relational databases, reached over JDBC."""
 
 import os
-import uuid
+import tempfile
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
@@ -23,7 +23,8 @@ class Database:
     """A JDBC address, and how many connections one table may use at a time."""
 
     url: str = field(repr=False)
-    connections: int = 8
+    readers: int = 8
+    writers: int = 8
 
     def options(self) -> dict[str, str]:
         given = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
@@ -49,7 +50,7 @@ def read_jdbc_table(spark: SparkSession, database: Database, table: str, split_b
         low, high = read_jdbc_query(spark, database, bounds).first()
         if low is not None:
             reader = reader.options(
-                partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=database.connections
+                partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=database.readers
             )
     return reader.load()
 
@@ -57,7 +58,7 @@ def read_jdbc_table(spark: SparkSession, database: Database, table: str, split_b
 def write_jdbc_table(rows: DataFrame, database: Database, table: str, mode: str = "overwrite") -> None:
     """Drop, recreate and fill a table, or add to it with the mode ``append``."""
     rows.write.format("jdbc").options(
-        **database.options(), dbtable=table, batchsize=ROWS_PER_TRIP, numPartitions=database.connections
+        **database.options(), dbtable=table, batchsize=ROWS_PER_TRIP, numPartitions=database.writers
     ).save(mode=mode)
 
 
@@ -81,16 +82,18 @@ def _embedded_database(spark: SparkSession) -> Iterator[Database]:
         raise ValueError("Executors cannot see an embedded database; on a cluster, give a JDBC address.")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:tillwise_{uuid.uuid4().hex}"
-    connect(spark, f"{url};create=true")
-    try:
-        yield Database(url, connections=2)
-    finally:
-        # Derby reports a successful drop as an error.
-        with suppress(Py4JJavaError):
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
+    with tempfile.TemporaryDirectory(prefix="tillwise-") as folder:
+        url = f"jdbc:derby:{folder}/database"
+        connect(spark, f"{url};create=true")
+        try:
+            # Several writers to one Derby table only slow each other down.
+            yield Database(url, writers=1)
+        finally:
+            # Derby reports a successful shutdown as an error.
+            with suppress(Py4JJavaError):
+                java.sql.DriverManager.getConnection(f"{url};shutdown=true")
 
 
 def open_database(spark: SparkSession, url: str | None) -> AbstractContextManager[Database]:
-    """A database that answers. Without an address, one in this process's memory for the length of the block."""
+    """A database that answers. Without an address, one inside this process that lasts as long as the block."""
     return _embedded_database(spark) if url is None else nullcontext(connect(spark, url))
