@@ -59,8 +59,22 @@ def test_spend_forecasts_cover_all_buyers_and_ignore_the_future(spark, awkward_s
     assert_same_rows(rows(predicted.drop("actual_spend")), rows(blind.drop("actual_spend")))
 
 
-def test_spend_forecasts_beat_the_mean(spark, large_shop):
-    predicted = customer_spend_forecast(spark, large_shop).toPandas()
+def with_one_off_events(shop):
+    """Move a third of the orders to one day before the cutoff, and a third of the lines into one of those orders."""
+    promoted = F.col("order_id") % 3 == 0
+    bulk_order = shop.orders.where(promoted & (F.col("status") == "completed")).join(shop.customers, "customer_id")
+    order_date = F.when(promoted, date(2024, 8, 15)).otherwise(F.col("order_date"))
+    order_id = F.when(F.col("item_id") % 3 == 0, max(rows(bulk_order, "order_id"))[0]).otherwise(F.col("order_id"))
+    return shop.with_tables(
+        orders=shop.orders.withColumn("order_date", order_date),
+        order_items=shop.order_items.withColumn("order_id", order_id),
+    )
+
+
+@pytest.mark.parametrize("disturbed", [False, True])
+def test_spend_forecasts_beat_the_mean(spark, large_shop, disturbed):
+    shop = open_shop(spark, large_shop)
+    predicted = customer_spend_forecast(spark, with_one_off_events(shop) if disturbed else shop).toPandas()
     actual, forecast = predicted.actual_spend.astype(float), predicted.predicted_spend
     assert (actual - forecast).abs().mean() < 0.8 * (actual - actual.mean()).abs().mean()
     assert forecast[actual > 0].mean() > 2 * forecast[actual <= 0].mean()

@@ -10,12 +10,12 @@ from datetime import date, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.learning import binary_label, positive_probability
-from tillwise.functions.money import fraction, total_or_zero
-from tillwise.models.facts import of_known_customers, purchases
+from tillwise.functions.money import fraction, or_zero, total_or_zero
+from tillwise.models.facts import of_known_customers, orders_with_status, purchases
 from tillwise.operators.metrics import roc_auc
 from tillwise.operators.splits import in_training_layout
 from tillwise.rules import AS_OF, CHURN_DAYS, SEED
@@ -28,24 +28,47 @@ log = logging.getLogger(__name__)
 BACKTEST_TABLE = "churn.forward_backtest_auc"
 SPEND_HORIZON = 90
 RECENT_SPANS = (30, 90, 180)
-HISTORY = ("recency_days", "tenure_days", "total_orders", *(f"orders_{span}d" for span in RECENT_SPANS))
+HISTORY = ("recency_days", "tenure_days", "usual_orders", *(f"orders_{span}d" for span in RECENT_SPANS))
 
-# A customer's mean order value is blended with the shop's as if they had this many typical orders more.
+# A day with more than this many times the median day's orders was a promotion.
+PROMOTION_FACTOR = 3
+
+# A customer's order values are blended with the shop's as if they had this many typical orders more.
 PRIOR_ORDERS = 3
 
 
+def _promotion_weights(shop: Shop, cutoff: date) -> DataFrame:
+    """``order_date, weight`` for promotion days, whose orders say less about a customer's habits."""
+    days = orders_with_status(shop).where(F.col("order_date") <= cutoff).groupBy("order_date").count()
+    weight = PROMOTION_FACTOR * F.median("count").over(Window.partitionBy()) / F.col("count")
+    return materialize(days.select("order_date", weight.alias("weight")).where(F.col("weight") < 1))
+
+
 def _snapshot(cutoff: date, horizon: int) -> Column:
     """Aggregate: a customer's ``HISTORY`` up to the cutoff, and their purchases in the horizon after it."""
     age = F.datediff(F.lit(cutoff), "order_date")
     past, future = age >= 0, age.between(-horizon, -1)
+    log_value = F.when(past, F.log1p(F.greatest("revenue", F.lit(0))))
+
+    def exact_sum(value: Column) -> Column:
+        """Summed as decimals, so that the order of the rows cannot change a feature."""
+        return or_zero(F.sum(value.cast("decimal(8,4)"))).cast("double")
+
+    def usual_orders(counted: Column) -> Column:
+        return exact_sum(F.when(counted, F.coalesce("weight", F.lit(1.0))))
+
     return F.struct(
         F.lit(cutoff).alias("cutoff"),
         F.min(F.when(past, age)).alias("recency_days"),
         F.max(F.when(past, age)).alias("tenure_days"),
         F.count_if(past).alias("total_orders"),
-        *(F.count_if(past & (age < span)).alias(f"orders_{span}d") for span in RECENT_SPANS),
+        usual_orders(past).alias("usual_orders"),
+        *(usual_orders(past & (age < span)).alias(f"orders_{span}d") for span in RECENT_SPANS),
+        exact_sum(log_value).alias("log_values"),
+        exact_sum(log_value * log_value).alias("squared_log_values"),
         total_or_zero(F.when(past, F.col("revenue"))).alias("past_spend"),
-        F.count_if(future).alias("future_orders"),
+        (F.count_if(future) == 0).cast("int").alias("lapsed"),
+        usual_orders(future).alias("future_orders"),
         total_or_zero(F.when(future, F.col("revenue"))).alias("future_spend"),
     )
 
@@ -54,7 +77,8 @@ def customer_snapshots(shop: Shop, cutoff: date, horizon: int) -> tuple[DataFram
     """The customers who had bought by one horizon before the cutoff, and by the cutoff, in one pass."""
     cutoffs = (cutoff - timedelta(horizon), cutoff)
     both = F.array(*(_snapshot(day, horizon) for day in cutoffs))
-    per_customer = of_known_customers(shop, purchases(shop).groupBy("customer_id").agg(both.alias("both")))
+    weighted = purchases(shop).join(_promotion_weights(shop, cutoff), "order_date", "left")
+    per_customer = of_known_customers(shop, weighted.groupBy("customer_id").agg(both.alias("both")))
     stored = materialize(per_customer.select("customer_id", F.inline("both")).where(F.col("total_orders") > 0))
     snapshots = stored.withColumn("features", array_to_vector(F.array(*(F.log1p(name) for name in HISTORY))))
     earlier, latest = (snapshots.where(F.col("cutoff") == day) for day in cutoffs)
@@ -74,11 +98,8 @@ def churn_forward_backtest(
     The ROC AUC of this logistic regression and of recency alone are stored in
     ``churn.forward_backtest_auc``. With no earlier customers to learn from, every probability is 0.5.
     """
-    lapsed = (F.col("future_orders") == 0).cast("int")
-    training, current = (
-        snapshot.where(F.col("recency_days") <= churn_days).withColumn("lapsed", lapsed)
-        for snapshot in customer_snapshots(open_shop(spark, source), cutoff, churn_days)
-    )
+    snapshots = customer_snapshots(open_shop(spark, source), cutoff, churn_days)
+    training, current = (snapshot.where(F.col("recency_days") <= churn_days) for snapshot in snapshots)
     probability = F.lit(0.5)
     if size := training.count():
         examples = in_training_layout(training, ["customer_id"], size).select("features", binary_label("lapsed"))
@@ -94,6 +115,14 @@ def churn_forward_backtest(
     return predicted
 
 
+def _expected_order_value(snapshot: DataFrame) -> Column:
+    """The mean of a log-normal fitted to each customer's orders, which a single huge order hardly moves."""
+    moments = (fraction(F.sum(name), F.sum("total_orders")) for name in ("log_values", "squared_log_values"))
+    mean, mean_square = snapshot.agg(*map(or_zero, moments)).first()
+    own_mean = (F.col("log_values") + PRIOR_ORDERS * mean) / (F.col("total_orders") + PRIOR_ORDERS)
+    return F.expm1(own_mean + max(mean_square - mean**2, 0) / 2)
+
+
 def customer_spend_forecast(
     spark: SparkSession,
     source: Source,
@@ -109,8 +138,8 @@ def customer_spend_forecast(
     serve a one-time buyer and a marketplace alike. With nothing to learn from, the pace is simply kept.
     """
     training, current = customer_snapshots(open_shop(spark, source), cutoff, horizon)
-    pace = horizon * F.col("total_orders") / (F.col("tenure_days") + horizon)
-    kept = F.lit(1.0)
+    pace = horizon * F.col("usual_orders") / (F.col("tenure_days") + horizon)
+    order_value, kept = _expected_order_value(current), F.lit(1.0)
     if size := training.count():
         labelled = training.withColumn("label", F.col("future_orders") / pace)
         examples = in_training_layout(labelled, ["customer_id"], size)
@@ -118,11 +147,9 @@ def customer_spend_forecast(
             numTrees=20, maxDepth=6, minInstancesPerNode=25, featureSubsetStrategy="0.5", seed=seed
         )
         current, kept = forest.fit(examples).transform(current), F.col("prediction")
-    typical = current.agg(fraction(F.sum("past_spend"), F.sum("total_orders"))).first()[0] or 0.0
-    order_value = (F.col("past_spend") + PRIOR_ORDERS * typical) / (F.col("total_orders") + PRIOR_ORDERS)
     return current.select(
         "customer_id",
         "past_spend",
         F.col("future_spend").alias("actual_spend"),
-        (pace * kept * F.greatest(order_value, F.lit(0.0))).alias("predicted_spend"),
+        (pace * kept * order_value).alias("predicted_spend"),
     )
