@@ -19,10 +19,10 @@ def counts(spark, values):
     return small_table(spark, values.items(), COUNTS.schema)
 
 
-def test_upserts_and_removals_behave_like_a_dictionary_across_rewrites(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_store, "MAX_PARTS", 3)
+def test_upserts_and_removals_behave_like_a_dictionary_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_store, "PARTS_PER_MERGE", 2)
     rng, names, expected = random.Random(0), [None, *"abcde"], {}
-    for _ in range(8):
+    for _ in range(12):
         removed = dict.fromkeys(rng.sample(names, 2))
         written = {name: rng.randrange(9) for name in rng.sample(names, 2)}
         store = BatchStore(Folder(spark, tmp_path))
@@ -30,6 +30,7 @@ def test_upserts_and_removals_behave_like_a_dictionary_across_rewrites(spark, tm
             store.write(COUNTS, counts(spark, written), remove=counts(spark, removed))
         expected = {name: amount for name, amount in expected.items() if name not in removed} | written
         assert_same_rows(rows(store.read(COUNTS)), expected.items())
+    assert len({file.rpartition("/")[0] for file in store.read(COUNTS).inputFiles()}) == 4
 
 
 def test_an_unfinished_batch_is_invisible(spark, tmp_path):

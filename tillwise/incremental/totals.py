@@ -67,13 +67,13 @@ class OrderLedger:
         # A correction can move a line to another order, which changes the total of the order it leaves.
         corrected = exported.join(lines, "item_id", "left_semi")
         touched = materialize(union_all(rows.select("order_id") for rows in (updates, lines, corrected)).distinct())
-        items = replace_rows(
-            exported.join(touched, "order_id", "left_semi"), self.store.read(FEED_ITEMS), "item_id"
-        )
+        items = replace_rows(exported.join(touched, "order_id", "left_semi"), self.store.read(FEED_ITEMS), "item_id")
         before = materialize(self.read().join(touched, "order_id", "left_semi"))
-        versions = union_all([before.drop("order_total"), updates.withColumn("status", F.lower("status"))])
+        versions = union_all([before, updates]).select(
+            "order_id", "customer_id", "order_date", F.lower("status").alias("status"), *CHANGE_ORDER
+        )
         after = (
-            latest_per_key(versions.drop("month", "shipping_country", "received_at"), ["order_id"], CHANGE_ORDER)
+            latest_per_key(versions, ["order_id"], CHANGE_ORDER)
             .join(order_totals(items).withColumnRenamed("revenue", "order_total"), "order_id", "left")
             .withColumn("month", month_label("order_date"))
         )

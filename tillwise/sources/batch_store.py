@@ -1,7 +1,7 @@
 """Parquet tables that change batch by batch, where a batch takes effect whole or not at all.
 
-A write adds a new folder holding only the changed rows, and touches nothing that exists. A batch ends by
-writing a small file that lists each table's folders and how far the job has got. Readers follow the newest
+A write adds a part, a new folder with only the changed rows, and touches nothing that exists. A batch ends by
+writing a small file that lists each table's parts and how far the job has got. Readers follow the newest
 such file, so a stop in the middle of a batch leaves the last complete version readable.
 """
 
@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from pyspark.sql.types import StructType
 from tillwise.operators.frames import small_table, union_all
 from tillwise.sources.folders import Folder
 
-# A table in more folders than this is rewritten as one, which keeps reading it cheap.
-MAX_PARTS = 24
+# This many parts that have been merged equally often become one. After n batches a table then has about
+# log n parts, and no row has been rewritten more than log n times.
+PARTS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,15 @@ class Table:
     partition_by: tuple[str, ...] = ()
 
 
+class _Part(NamedTuple):
+    name: str
+    merges: int
+
+
+def _without_removals(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col("_removed")).drop("_removed")
+
+
 class BatchStore:
     """The tables of one job, and in ``progress`` its notes on how far it has got. One writer at a time."""
 
@@ -46,7 +57,7 @@ class BatchStore:
         commit = json.loads(self._commits.read_marker(names[-1])) if names else {}
         self.version: int = commit.get("version", 0)
         self.progress: dict = commit.get("progress", {})
-        self._parts: dict[str, list[str]] = commit.get("parts", {})
+        self._parts = {table: list(map(_Part._make, parts)) for table, parts in commit.get("parts", {}).items()}
 
     @contextmanager
     def batch(self, **progress: object) -> Iterator[None]:
@@ -63,54 +74,59 @@ class BatchStore:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. The frame keeps showing this version after later writes."""
-        parts = [
-            self._read_part(table, part).withColumn("_age", F.lit(-position))
-            for position, part in enumerate(self._parts.get(table.name, []))
-        ]
-        if not parts:
+        if table.name not in self._parts:
             return small_table(self.spark, [], table.schema).limit(0)
-        rows = union_all(parts).where(~F.col("_removed"))
-        if table.keys and len(parts) > 1:
-            identity = [*table.keys, "_age"]
-            changes = union_all(parts[1:]).select(*(F.col(name).alias(f"_new{name}") for name in identity))
-            same_key = [F.col(key).eqNullSafe(F.col(f"_new{key}")) for key in table.keys]
-            rows = rows.join(changes, [*same_key, F.col("_new_age") < F.col("_age")], "left_anti")
-        return rows.drop("_removed", "_age")
+        return _without_removals(self._latest_changes(table, self._parts[table.name]))
 
     def write(self, table: Table, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
         """Upsert ``rows``, or append them to a table without keys, and return the stored copy of them.
 
         The keys of ``remove`` are deleted first.
         """
-        if len(self._parts.get(table.name, [])) >= MAX_PARTS:
-            self.replace(table, self.read(table))
-        return self._add_part(table, self._parts.get(table.name, []), rows, remove)
+        parts = self._parts.get(table.name, [])
+        while len(newest := parts[-PARTS_PER_MERGE:]) == PARTS_PER_MERGE and newest[0].merges == newest[-1].merges:
+            merged = self._new_part(table, self._latest_changes(table, newest), newest[0].merges + 1)
+            parts = [*parts[:-PARTS_PER_MERGE], merged]
+        columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema))
+        changes = rows.select(*columns, F.lit(False).alias("_removed"))
+        if remove is not None:
+            changes = union_all([changes, remove.select(*table.keys, F.lit(True).alias("_removed"))])
+        added = self._new_part(table, changes, merges=0)
+        self._parts[table.name] = [*parts, added]
+        return _without_removals(self._latest_changes(table, [added]))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return the stored copy of them."""
-        return self._add_part(table, [], rows, None)
+        self._parts.pop(table.name, None)
+        return self.write(table, rows)
 
     def superseded_parts(self) -> list[Folder]:
         """The folders of past and abandoned batches that no table uses any more."""
         return [
-            self.folder / table / part
+            self.folder / table / name
             for table, in_use in self._parts.items()
-            for part in (self.folder / table).names()
-            if part not in in_use and int(part.partition("-")[0]) <= self.version
+            for name in (self.folder / table).names()
+            if name not in {part.name for part in in_use} and int(name.partition("-")[0]) <= self.version
         ]
 
-    def _add_part(self, table: Table, kept: list[str], rows: DataFrame, remove: DataFrame | None) -> DataFrame:
-        columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema))
-        changes = rows.select(*columns, F.lit(False).alias("_removed"))
-        if remove is not None:
-            changes = union_all([changes, remove.select(*table.keys, F.lit(True).alias("_removed"))])
+    def _new_part(self, table: Table, changes: DataFrame, merges: int) -> _Part:
         if table.partition_by:
             changes = changes.hint("rebalance", *table.partition_by)
-        part = f"{self.version + 1:012d}-{uuid.uuid4().hex}"
-        changes.write.partitionBy(*table.partition_by).parquet((self.folder / table.name / part).path)
-        self._parts[table.name] = [*kept, part]
-        return self._read_part(table, part).where(~F.col("_removed")).drop("_removed")
+        name = f"{self.version + 1:012d}-{uuid.uuid4().hex}"
+        changes.write.partitionBy(*table.partition_by).parquet((self.folder / table.name / name).path)
+        return _Part(name, merges)
 
-    def _read_part(self, table: Table, part: str) -> DataFrame:
+    def _latest_changes(self, table: Table, parts: list[_Part]) -> DataFrame:
+        """The rows and removals in these parts, oldest first, that no later part among them overrides."""
         schema = StructType.fromDDL(f"{table.schema}, _removed boolean")
-        return self.spark.read.schema(schema).parquet((self.folder / table.name / part).path).select(*schema.names)
+        reader, folder = self.spark.read.schema(schema), self.folder / table.name
+        frames = [
+            reader.parquet((folder / part.name).path).withColumn("_position", F.lit(position))
+            for position, part in enumerate(parts)
+        ]
+        changes = union_all(frames)
+        if table.keys and len(parts) > 1:
+            later = union_all(frames[1:]).select(F.struct(*table.keys, "_position").alias("_later"))
+            same_key = [F.col(key).eqNullSafe(F.col(f"_later.{key}")) for key in table.keys]
+            changes = changes.join(later, [*same_key, F.col("_position") < F.col("_later._position")], "left_anti")
+        return changes.select(*schema.names)

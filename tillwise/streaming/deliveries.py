@@ -38,7 +38,7 @@ def logged_near(store: BatchStore, log: Table, days: list[int], margin_days: int
 def log_new_rows(store: BatchStore, log: Table, rows: DataFrame, key: str, moment: str, days: list[int]) -> DataFrame:
     """Add the rows not seen before to the log, and return them. ``days`` are those of ``rows``.
 
-    Copies are equal in every column, so an earlier copy can only be in the same week. The work per batch
+    Copies are equal in every column, so an earlier copy can only be on the same day. What a batch reads
     therefore does not grow with the age of the stream, and yet no copy is ever too late to be recognised.
     """
     fresh = rows.distinct().join(logged_near(store, log, days), key, "left_anti")

@@ -71,7 +71,10 @@ class StreamJob:
         """
 
         def commit(rows: DataFrame, number: int) -> None:
-            if number > self.store.progress.get("batch", -1):
+            last = self.store.progress.get("batch", -1)
+            if number < last:
+                raise RuntimeError(f"The checkpoint in {self.store.folder} is older than the tables beside it.")
+            if number > last:
                 with short_lived_scratch(self.spark), self.store.batch(batch=number):
                     apply(rows)
 
