@@ -71,27 +71,31 @@ def test_offers_are_the_exact_best_of_the_whole_catalogue(spark, monkeypatch):
     rng = random.Random(4)
     orders = [(rng.randrange(25), set(rng.sample(range(30), rng.randint(1, 4)))) for _ in range(90)]
     orders += [(98, {product}) for product in range(28)] + [(99, {product}) for product in range(30)]
-    owned = defaultdict(set)
+    owned = defaultdict(Counter)
     for customer, basket in orders:
-        owned[customer] |= basket
+        owned[customer].update(basket)
     sold = Counter(product for _, basket in orders for product in basket)
     shared = Counter(pair for _, basket in orders for pair in permutations(basket, 2))
     buyers = Counter(product for products in owned.values() for product in products)
 
     def score(customer, product):
-        rules = [shared[other, product] / sold[other] for other in owned[customer] if shared[other, product] >= 2]
-        return round(sum(round(rule, 7) for rule in rules if rule >= 0.2), 7) or 0.2 * buyers[product] / buyers.total()
+        taste = 0
+        for other, purchases in owned[customer].items():
+            gain = shared[other, product] / sold[other] - sold[product] / len(orders)
+            if shared[other, product] >= 2 and gain >= 0.2:
+                taste += round(purchases * gain, 6)
+        return buyers[product] / buyers.total() + recommendations.TASTE_WEIGHT * round(taste, 6)
 
     expected = []
     for customer, products in owned.items():
-        ranked = sorted((-score(customer, product), product) for product in sold.keys() - products)
+        ranked = sorted((-score(customer, product), product) for product in sold.keys() - products.keys())
         expected += [(customer, product, -negated, rank) for rank, (negated, product) in enumerate(ranked[:5], 1)]
     lines = [(number, customer, product) for number, (customer, basket) in enumerate(orders) for product in basket]
     history = materialize(spark.createDataFrame(lines, "order_id long, customer_id long, product_id long"))
     assert_same_rows(rows(recommend(history, 5, 0.2)), expected)
 
 
-def test_recommendations_are_bought_far_more_often_than_random_products(spark, large_shop):
+def test_recommendations_are_bought_more_often_than_random_products_and_best_sellers(spark, large_shop):
     offers = product_recommendations(spark, large_shop).toPandas()
     bought = duck(large_shop).sql(
         f"""SELECT customer_id, product_id, min(order_date) > DATE '2024-09-30' AS later {KNOWN_LINES}
@@ -103,6 +107,8 @@ def test_recommendations_are_bought_far_more_often_than_random_products(spark, l
     assert offers.bought_later.sum() == offers.merge(bought).bought_later.sum() == len(offers.merge(bought))
     by_chance = bought.later.sum() / (history.customer_id.nunique() * history.product_id.nunique())
     assert offers.bought_later.mean() > 10 * by_chance
+    without_rules = product_recommendations(spark, large_shop, min_gain=1.0)
+    assert offers.bought_later.sum() > 1.1 * without_rules.where("bought_later").count()
 
 
 def test_later_orders_change_no_recommendation(spark, awkward_shop):

@@ -1,5 +1,6 @@
 """Arrival order, batch boundaries and restarts must not change what the streaming jobs store."""
 
+import os
 import random
 from datetime import date, datetime
 
@@ -114,6 +115,8 @@ def test_csv_files_are_ingested_once_as_they_land(spark, empty_shop, tmp_path):
         (tmp_path / "orders_csv").mkdir(exist_ok=True)
         header = "order_id,customer_id,order_date,status,shipping_country"
         (tmp_path / "orders_csv" / name).write_text("\n".join([header, *records, ""]))
+        if name == "b.csv":
+            os.utime(tmp_path / "orders_csv" / name, (10**9, 10**9))  # as if moved in from an old archive
         return sorted(rows(catch_up(spark, stream_csv_order_ingest, empty_shop, tmp_path)))
 
     # The open quote is made up for the test; it must not swallow the record after it.

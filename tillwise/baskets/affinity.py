@@ -21,27 +21,32 @@ def basket_members(lines: DataFrame) -> DataFrame:
     return materialize(members.dropna().distinct())
 
 
-def _basket_count(members: DataFrame) -> int:
+def basket_count(members: DataFrame) -> int:
     return members.select("basket").distinct().count()
 
 
+def with_confidence(pairs: DataFrame, items: DataFrame, baskets: int) -> DataFrame:
+    """Add how often ``neighbour`` is in the baskets of ``node`` (``confidence``) and in all (``base_rate``)."""
+    return (
+        pairs.join(items.toDF("node", "node_baskets"), "node")
+        .join(items.toDF("neighbour", "neighbour_baskets"), "neighbour")
+        .withColumn("confidence", fraction("shared", "node_baskets"))
+        .withColumn("base_rate", fraction("neighbour_baskets", F.lit(baskets)))
+    )
+
+
 def product_pair_affinity(spark: SparkSession, source: Source, *, count: int = 5, min_shared: int = 2) -> DataFrame:
     """For every product, those most often in the same completed order, with confidence and lift."""
     members = basket_members(sold_lines(open_shop(spark, source)))
     found = frequent_pairs(members, min_shared)
     best = top_per_group(both_directions(found.pairs), ["node"], [F.desc("shared"), "neighbour"], count, "pair_rank")
-    confidence = fraction("shared", "baskets")
-    return (
-        best.join(found.items.toDF("node", "baskets"), "node")
-        .join(found.items.toDF("neighbour", "other_baskets"), "neighbour")
-        .select(
-            F.col("node").alias("product_id"),
-            F.col("neighbour").alias("other_product_id"),
-            "pair_rank",
-            F.col("shared").alias("shared_baskets"),
-            confidence.alias("confidence"),
-            (confidence / fraction("other_baskets", F.lit(_basket_count(members)))).alias("lift"),
-        )
+    return with_confidence(best, found.items, basket_count(members)).select(
+        F.col("node").alias("product_id"),
+        F.col("neighbour").alias("other_product_id"),
+        "pair_rank",
+        F.col("shared").alias("shared_baskets"),
+        "confidence",
+        fraction("confidence", "base_rate").alias("lift"),
     )
 
 
@@ -61,7 +66,7 @@ def frequent_product_bundles(
     if not 2 <= min_size <= max_size:
         raise ValueError(f"Bundle sizes must rise from at least 2, not run from {min_size} to {max_size}.")
     members = basket_members(sold_lines(open_shop(spark, source)))
-    baskets = _basket_count(members)
+    baskets = basket_count(members)
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * baskets))
     return (
         frequent_itemsets(members, needed, max_size)

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import fraction
+from tillwise.baskets.affinity import basket_count, with_confidence
+from tillwise.functions.money import fraction, or_zero
 from tillwise.models.facts import of_known_customers, orders_with_status
 from tillwise.operators.cooccurrence import frequent_pairs
-from tillwise.operators.frames import union_all
+from tillwise.operators.frames import spread, union_all
 from tillwise.operators.graphs import both_directions
 from tillwise.operators.groups import top_per_group
 from tillwise.operators.ordered import with_running_sums
@@ -18,77 +19,74 @@ from tillwise.sources.shop import Source, open_shop
 HISTORY_END = date(2024, 9, 30)
 OFFER = ["customer_id", "product_id"]
 
+# What a customer's own purchases count for, against general popularity.
+TASTE_WEIGHT = 0.02
+
 # A customer who owns much of the catalogue walks down the best-seller list in stretches of this length.
 STRETCH = 1_000
 
 
-def _best(offers: DataFrame, count: int) -> DataFrame:
-    return top_per_group(offers, ["customer_id"], [F.desc("score"), "product_id"], count, "offer_rank")
-
-
-def association_rules(history: DataFrame, min_confidence: float) -> DataFrame:
-    """``owned, product_id, confidence``: how often an order with the one product also holds the other."""
+def association_rules(history: DataFrame, min_gain: float) -> DataFrame:
+    """``owned, product_id, gain``: how much likelier the product is in an order that holds the owned one."""
     members = history.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
     found = frequent_pairs(members, min_shared=2)
     return (
-        both_directions(found.pairs)
-        .join(found.items.toDF("node", "baskets"), "node")
-        .select("node", "neighbour", fraction("shared", "baskets"))
-        .toDF("owned", "product_id", "confidence")
-        .where(F.col("confidence") >= min_confidence)
+        with_confidence(both_directions(found.pairs), found.items, basket_count(members))
+        .select("node", "neighbour", F.col("confidence") - F.col("base_rate"))
+        .toDF("owned", "product_id", "gain")
+        .where(F.col("gain") >= min_gain)
     )
 
 
-def _best_sellers_for(owned: DataFrame, offered: DataFrame, count: int) -> DataFrame:
-    """For customers with fewer than ``count`` offers, enough new best sellers, scored by their share of buyers.
-
-    Whoever owns ``n`` products finds ``count`` others among the first ``n + count``, so the work follows the
-    size of the history and not that of the catalogue.
-    """
+def _best_seller_chart(owned: DataFrame) -> DataFrame:
+    """Every product's ``place``, from 0, and its ``popularity``: its share of everything that customers own."""
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"), F.lit(1).alias("products"))
-    chart = with_running_sums(buyers, [], [F.desc("buyers"), "product_id"], ["buyers", "products"]).select(
-        F.col("products_before").alias("place"), "product_id", fraction("buyers", "buyers_total").alias("score")
+    return with_running_sums(buyers, [], [F.desc("buyers"), "product_id"], ["buyers", "products"]).select(
+        F.col("products_before").alias("place"), "product_id", fraction("buyers", "buyers_total").alias("popularity")
     )
-    taken = union_all([owned, offered])
-    places = (
-        taken.groupBy("customer_id")
-        .agg(F.count("score").alias("offers"), (F.count_if(F.col("score").isNull()) + count - 1).alias("last"))
-        .where(F.col("offers") < count)
+
+
+def _chart_places(owned: DataFrame, count: int) -> DataFrame:
+    """Whoever owns ``n`` products finds their ``count`` most popular others in the first ``n + count`` places."""
+    return (
+        owned.groupBy("customer_id")
+        .agg((F.count("*") + count - 1).alias("last"))
         .withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(STRETCH))))
-        .repartition("customer_id", "first")
+        .transform(spread, "customer_id", "first")
         .withColumn("last", F.least("last", F.col("first") + STRETCH - 1))
         .select("customer_id", F.explode(F.sequence("first", "last")).alias("place"))
     )
-    return places.join(materialize(chart), "place").join(taken, OFFER, "left_anti").drop("place")
 
 
-def recommend(history: DataFrame, count: int, min_confidence: float) -> DataFrame:
-    """Each customer's ``count`` best products among those they have not bought, with ``offer_rank`` and ``score``.
+def recommend(history: DataFrame, count: int, min_gain: float) -> DataFrame:
+    """Each customer's ``count`` best products among those they have not bought, with ``score`` and ``offer_rank``.
 
     ``history`` has distinct rows of ``order_id, customer_id, product_id`` and should be stored. A product's
-    score is the summed confidence of all rules that lead to it from what the customer owns. Products that
-    no rule leads to rank below those, by popularity, so the ranking is exact over the whole catalogue.
+    score is its popularity, raised by every purchase of the customer from which a rule leads to it. Only
+    products so raised and the top of the chart can win, so the ranking is exact over the whole catalogue
+    although no other product is ever scored.
     """
-    owned = materialize(history.select(*OFFER).distinct())
-    suggested = (
-        owned.withColumnRenamed("product_id", "owned")
-        .join(materialize(association_rules(history, min_confidence)), "owned")
+    owned = materialize(history.groupBy(*OFFER).agg(F.count("*").alias("orders")))
+    chart = materialize(_best_seller_chart(owned))
+    rules = materialize(association_rules(history, min_gain).join(chart, "product_id"))
+    # A decimal, so that equal scores stay equal in whatever order the rules are added.
+    taste = (F.col("orders") * F.col("gain")).cast("decimal(18,6)")
+    raised = owned.withColumnRenamed("product_id", "owned").join(rules, "owned").withColumn("taste", taste)
+    scores = (
+        union_all([raised, _chart_places(owned, count).join(chart, "place")])
         .groupBy(*OFFER)
-        # Summed as decimals, so that equal scores stay equal in whatever order the rules are added.
-        .agg(F.sum(F.col("confidence").cast("decimal(8,7)")).cast("double").alias("score"))
+        .agg((F.max("popularity") + TASTE_WEIGHT * or_zero(F.sum("taste"))).alias("score"))
         .join(owned, OFFER, "left_anti")
     )
-    offered = materialize(_best(suggested, count).drop("offer_rank"))
-    popular = _best_sellers_for(owned, offered, count).withColumn("score", F.col("score") * min_confidence)
-    return _best(union_all([offered, popular]), count)
+    return top_per_group(scores, ["customer_id"], [F.desc("score"), "product_id"], count, "offer_rank")
 
 
 def product_recommendations(
-    spark: SparkSession, source: Source, *, cutoff: date = HISTORY_END, count: int = 5, min_confidence: float = 0.05
+    spark: SparkSession, source: Source, *, cutoff: date = HISTORY_END, count: int = 5, min_gain: float = 0.05
 ) -> DataFrame:
     """Recommend products that each buyer has not bought by the cutoff, and mark those they bought later."""
-    if not 0 < min_confidence <= 1:
-        raise ValueError(f"min_confidence must be above 0 and at most 1, not {min_confidence}.")
+    if min_gain <= 0:
+        raise ValueError(f"min_gain must be positive, not {min_gain}.")
     shop = open_shop(spark, source)
     orders = of_known_customers(shop, orders_with_status(shop).where(F.col("order_date").isNotNull()))
     lines = materialize(
@@ -99,7 +97,7 @@ def product_recommendations(
     )
     later = lines.where("bought_later").drop("order_id").distinct()
     return (
-        recommend(lines.where(~F.col("bought_later")), count, min_confidence)
+        recommend(lines.where(~F.col("bought_later")), count, min_gain)
         .join(later, OFFER, "left")
         .fillna({"bought_later": False})
         .select("customer_id", "offer_rank", "product_id", "score", "bought_later")

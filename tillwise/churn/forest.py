@@ -27,6 +27,7 @@ from tillwise.operators.splits import (
     stratified_split,
 )
 from tillwise.rules import AS_OF, CHURN_DAYS, SEED
+from tillwise.session import concurrently
 from tillwise.sources.folders import Folder
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Source
@@ -107,8 +108,8 @@ def split_buyers(features: DataFrame, settings: ChurnSettings) -> TrainingData:
     features = materialize(features)
     sizes = SplitSizes.of(features, LABEL, settings.test_size)
     buyers = stratified_split(features, LABEL, BUYER_KEY, sizes, settings.seed)
-    spread = in_training_layout(buyers, BUYER_KEY, sum(sizes.train.values()))
-    return TrainingData(materialize(spread), materialize(category_codes(features, CATEGORIES)), sizes)
+    tables = [in_training_layout(buyers, BUYER_KEY, sum(sizes.train.values())), category_codes(features, CATEGORIES)]
+    return TrainingData(*concurrently(features.sparkSession, materialize, tables), sizes)
 
 
 def training_data(spark: SparkSession, source: Source, settings: ChurnSettings) -> TrainingData:

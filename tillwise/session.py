@@ -21,6 +21,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     SPLIT_SKEWED_JOINS: "true",
+    # Inputs of a few megabytes then use several cores too. Large ones are not affected.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Generated code is then compiled once, and shared with the sessions that streams clone.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

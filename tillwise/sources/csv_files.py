@@ -1,6 +1,6 @@
 """CSV files with a header, in UTF-8 and with RFC 4180 quoting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -29,21 +29,25 @@ def write_csv_table(rows: DataFrame, path: str) -> None:
     writer.csv(path)
 
 
+def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """Only text can hold a line break, so the files of a table without any are read in parallel pieces."""
+    has_text = any(field.dataType == TEXT for field in schema)
+    return spark.read.options(**DIALECT, multiLine=has_text, enforceSchema=False)
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a file or a folder of files as a typed table, failing on a wrong header or an unreadable record."""
-    return spark.read.options(**DIALECT).csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return _reader(spark, schema).csv(path, schema, mode="FAILFAST")
 
 
 def read_csv_records(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """Read CSV files into the columns of ``parse_records``, keeping unreadable records instead of failing."""
+    """Read CSV files into the columns of ``parse_records``, keeping unreadable records instead of failing.
+
+    Spark's reader decides what is readable. A quote that is never closed makes one record of all that follows.
+    """
     schema = BASE_TABLES[dataset]
-    records = spark.read.options(**DIALECT).csv(
-        path,
-        StructType([*schema, StructField("raw_line", TEXT)]),
-        multiLine=True,
-        enforceSchema=False,
-        columnNameOfCorruptRecord="raw_line",
-    )
+    with_raw_line = StructType([*schema, StructField("raw_line", TEXT)])
+    records = _reader(spark, schema).csv(path, with_raw_line, columnNameOfCorruptRecord="raw_line")
     # Spark checks only the columns that a query reads, so all of them are read and stored once.
     stored = materialize(records.select("*", "_metadata.file_name"))
     reason = F.when(F.col("raw_line").isNotNull(), "malformed").when(F.col(schema.names[0]).isNull(), "missing_id")

@@ -55,11 +55,11 @@ def _advance_alerts(store: BatchStore, new_days: DataFrame, until: date, churn_d
     store.progress["today"] = max(last_run, until.isoformat())
     before, today = (F.lit(day).cast("date") for day in (last_run, store.progress["today"]))
 
-    def has_come(day: Column) -> Column:
-        return (day > before) & (day <= today)
+    def has_turned(days_old: int) -> Column:
+        return F.col("order_date").between(F.date_sub(before, days_old - 1), F.date_sub(today, days_old))
 
     all_days = store.read(ORDER_DAYS)
-    due = all_days.where(has_come(F.col("order_date")) | has_come(F.date_add("order_date", churn_days + 1)))
+    due = all_days.where(has_turned(0) | has_turned(churn_days + 1))
     affected = materialize(union_all([new_days, due]).select("customer_id").distinct())
     alerts = silence_alerts(all_days.join(affected, "customer_id", "left_semi"), today, churn_days)
     store.write(ALERTS, alerts, remove=affected)

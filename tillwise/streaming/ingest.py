@@ -21,8 +21,8 @@ def _order_lines(job: StreamJob) -> DataFrame:
     if not job.intake.landing:
         job.shop = job.shop.with_tables(csv_lines=job.shop.csv_lines.where(F.col("dataset") == "orders"))
         return job.read("csv_lines", arrival=F.hash("file_name"))
-    files = job.spark.readStream.option("maxFilesPerTrigger", job.intake.files_per_batch)
-    return files.text(f"{job.intake.landing}/orders_csv").select(
+    lines = job.file_reader(job.intake.files_per_batch).text(f"{job.intake.landing}/orders_csv")
+    return lines.select(
         F.lit(None).cast("long").alias("line_id"),
         F.lit("orders").alias("dataset"),
         "_metadata.file_name",

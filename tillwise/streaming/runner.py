@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from statistics import mean
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.operators.ranges import equal_ranges
 from tillwise.sources.batch_store import BatchStore
@@ -49,8 +50,12 @@ class StreamJob:
         else:
             folder = self._replay_folder(table, arrival)
             files = math.ceil(mean(len((folder / delivery).names()) for delivery in folder.names()))
-        reader = self.spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files)
-        return reader.parquet(folder.path, recursiveFileLookup=True)
+        return self.file_reader(files).schema(TABLES[table]).parquet(folder.path)
+
+    def file_reader(self, files_per_batch: int) -> DataStreamReader:
+        """By default Spark would ignore a file that lands with a modification time over a week old."""
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
+        return self.spark.readStream.options(**options)
 
     def _replay_folder(self, table: str, arrival: Column) -> Folder:
         """Lay the table out as consecutive deliveries of files, once: a restart must meet the same files."""
