@@ -28,7 +28,7 @@ def test_the_top_deciles_of_held_out_buyers_hold_more_churners(spark, medium_sho
     assert (gains[-1].cumulative_recall, gains[-1].cumulative_lift) == (1, 1)
 
 
-def test_drift_equals_the_index_computed_in_pandas(spark, awkward_shop):
+def test_drift_equals_the_index_computed_in_pandas(spark, awkward_shop, many_partitions):
     shop = open_shop(spark, awkward_shop)
     sides = [frequency_features(churn_features(spark, each)).toPandas() for each in (shop, current_shop(shop))]
     both = pd.concat(sides, keys=[0, 1], names=["side"]).reset_index()

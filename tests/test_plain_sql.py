@@ -29,7 +29,10 @@ def test_every_statement_belongs_to_a_job():
 @pytest.fixture(scope="module")
 def sessions(spark, small_shop, awkward_shop, empty_shop):
     """A session for each shop, so that the three can be checked at once without sharing view names."""
-    return {shop: spark.newSession() for shop in (small_shop, awkward_shop, empty_shop)}
+    own = {shop: spark.newSession() for shop in (small_shop, awkward_shop, empty_shop)}
+    # One shop gets the plans of a cluster, where no table is small enough to broadcast.
+    own[awkward_shop].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return own
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -11,16 +11,20 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# By default Spark leaves a skewed join partition whole if splitting it costs the next step a shuffle.
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# What the jobs' plans rely on, in whatever session they run.
+PLAN_SETTINGS = {
+    # By default Spark leaves a skewed join partition whole if splitting it costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark 4.1 can plan a join on a union without a shuffle, and then fail to keep the union's partitioning.
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
-SETTINGS = {
+SETTINGS = PLAN_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    SPLIT_SKEWED_JOINS: "true",
     # Inputs of a few megabytes then use several cores too. Large ones are not affected.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -38,10 +42,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have adaptive execution split hot join keys, unless the session's owner has decided otherwise."""
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+def apply_plan_settings(spark: SparkSession) -> None:
+    """Give a session those ``PLAN_SETTINGS`` that its owner has not set."""
+    for key, value in PLAN_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def is_single_process(spark: SparkSession) -> bool:

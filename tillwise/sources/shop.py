@@ -6,7 +6,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.session import split_skewed_joins
+from tillwise.session import apply_plan_settings
 from tillwise.sources.database import connect, read_jdbc_table
 from tillwise.sources.folders import Folder
 from tillwise.sources.schemas import BASE_TABLES, TABLES
@@ -94,7 +94,7 @@ def _database_shop(spark: SparkSession, url: str) -> Shop:
 
 def open_shop(spark: SparkSession, source: Source) -> Shop:
     """Resolve a job's source: a ``Shop``, a JDBC address, a Parquet export, or a destination of a CSV load."""
-    split_skewed_joins(spark)
+    apply_plan_settings(spark)
     if isinstance(source, Shop):
         return source
     if str(source).startswith("jdbc:"):
