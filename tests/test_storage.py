@@ -75,6 +75,15 @@ def test_a_failed_rebuild_leaves_the_last_version_current(spark, tmp_path):
     assert spark.table(warehouse.catalog_name("reports.numbers")).count() == 2
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    spark.sql(f"CREATE DATABASE {warehouse.catalog_name('reports')}")
+    spark.range(7).write.saveAsTable(warehouse.catalog_name("reports.numbers"))
+    with pytest.raises(ValueError, match="is taken"):
+        warehouse.materialize_table(spark.range(2), "reports.numbers")
+    assert spark.table(warehouse.catalog_name("reports.numbers")).count() == 7
+
+
 def test_only_replaced_folders_are_listed_as_superseded(spark, tmp_path):
     warehouse, store = Warehouse(spark, str(tmp_path)), BatchStore(Folder(spark, tmp_path / "live"))
     for change in (store.replace, store.replace, store.write):

@@ -2,7 +2,10 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,6 +23,7 @@ from tests.support import (
 from tillwise.churn import scoring
 from tillwise.churn.forest import ChurnSettings
 from tillwise.models.current import current_shop
+from tillwise.sources import batch_store
 from tillwise.sources.batch_store import BatchStore
 from tillwise.sources.folders import Folder
 from tillwise.sources.shop import open_shop
@@ -28,6 +32,7 @@ from tillwise.streaming.ingest import stream_csv_order_ingest
 from tillwise.streaming.orders import stream_order_line_match, stream_order_status_board
 from tillwise.streaming.runner import Intake
 from tillwise.streaming.sales import (
+    MONTHLY_REVENUE,
     TOO_LATE_LINES,
     stream_hourly_category_sales,
     stream_monthly_revenue,
@@ -61,7 +66,8 @@ def catch_up(spark, job, shop, landing, **options):
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_shuffled_arrival_and_a_stop_change_nothing(spark, awkward_shop, tmp_path, job):
+def test_shuffled_arrival_and_a_stop_change_nothing(spark, awkward_shop, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(batch_store, "PARTS_PER_MERGE", 2)
     intake = land_shuffled(awkward_shop, tmp_path / "landing", STREAMED_TABLES[job])
     with pytest.raises(StreamingQueryException, match="Stopped"), stopping_before_commit(2):
         job(spark, awkward_shop, str(tmp_path), intake=intake)
@@ -75,6 +81,29 @@ def test_a_batch_that_was_stored_but_not_checkpointed_is_not_applied_twice(spark
     assert_job_matches_sql(spark, job, awkward_shop, str(tmp_path))
 
 
+def test_a_polling_job_keeps_its_table_current_until_it_is_stopped(spark, worked_example, tmp_path):
+    def revenue_after(number, subtotal):
+        write_table(tmp_path / "draft.parquet", "order_items", [(number, 101, 1, 1, None, Decimal(subtotal))])
+        (tmp_path / "draft.parquet").rename(tmp_path / "order_items" / f"{number}.parquet")
+        deadline = time.monotonic() + 120
+        while (store := BatchStore(Folder(spark, tmp_path / "live_monthly_revenue"))).version < number:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+        return rows(store.read(MONTHLY_REVENUE), "revenue")
+
+    (tmp_path / "order_items").mkdir()
+    intake = Intake(str(tmp_path), poll_seconds=1)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_monthly_revenue, spark, worked_example, str(tmp_path), intake=intake)
+        try:
+            assert revenue_after(1, 5) == [(5,)]
+            assert revenue_after(2, 7) == [(12,)]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows(job.result(), "line_count") == [(2,)]
+
+
 def test_lines_that_come_too_late_are_stored_apart(spark, awkward_shop, tmp_path):
     stream_hourly_category_sales(spark, awkward_shop, str(tmp_path))
     store = BatchStore(Folder(spark, tmp_path / "live_hourly_sales"))

@@ -77,5 +77,5 @@ def backfill_daily_sales(
         finished |= set(months)
         with store.batch(finished=sorted(finished), outdated=sorted(outdated - finished)):
             earlier = store.read(DAILY_SALES).where(F.col("month").isin(*months))
-            store.write(DAILY_SALES, _daily_sales(shop, months, spans), remove=earlier)
+            store.write(DAILY_SALES, _daily_sales(shop, months, spans), remove=earlier, bulk=True)
     return store.read(DAILY_SALES).drop("month")

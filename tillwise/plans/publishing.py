@@ -12,6 +12,7 @@ from tillwise.models.mart import MART_TABLE, build_revenue_models
 from tillwise.operators.frames import union_all
 from tillwise.reports import business, dashboard
 from tillwise.rules import AS_OF, CHURN_DAYS, COMPLETED
+from tillwise.session import together
 from tillwise.sources.shop import Source, open_shop
 from tillwise.sources.warehouse import Warehouse
 
@@ -68,12 +69,14 @@ def refresh_dashboard_datasets(
 
     The months are read from the stored mart, which is rebuilt first unless the caller just did so.
     """
-    shop = with_stored_sales(open_shop(spark, source))
     warehouse = Warehouse(spark, destination)
-    if rebuild_mart:
-        build_revenue_models(spark, shop, warehouse.root.path)
+
+    def stored_mart() -> DataFrame:
+        return build_revenue_models(spark, source, warehouse.root.path) if rebuild_mart else warehouse.read(MART_TABLE)
+
+    mart, shop = together(spark, stored_mart, lambda: with_stored_sales(open_shop(spark, source)))
     charts = {
-        "month": dashboard.revenue_trend(warehouse.read(MART_TABLE)),
+        "month": dashboard.revenue_trend(mart),
         "category": dashboard.category_revenue_share(spark, shop),
         "country": dashboard.country_revenue(spark, shop),
         "segment": dashboard.segment_revenue(spark, shop),

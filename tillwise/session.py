@@ -3,7 +3,8 @@
 import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+CONCURRENT_ACTIONS = 5
+
 # What the jobs' plans rely on, in whatever session they run.
 PLAN_SETTINGS = {
     # By default Spark leaves a skewed join partition whole if splitting it costs the next step a shuffle.
@@ -54,10 +57,13 @@ def is_single_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 4
-) -> list[Result]:
-    """Submit one Spark action per item from several threads, so that their stages share the cluster."""
-    with ThreadPoolExecutor(workers) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions from several threads, so that their stages share the cluster."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """The same action for each item, ``together``."""
+    return together(spark, *(partial(action, item) for item in items))

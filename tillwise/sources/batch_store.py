@@ -78,27 +78,28 @@ class BatchStore:
             return small_table(self.spark, [], table.schema).limit(0)
         return _without_removals(self._latest_changes(table, self._parts[table.name]))
 
-    def write(self, table: Table, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
+    def write(self, table: Table, rows: DataFrame, remove: DataFrame | None = None, bulk: bool = False) -> DataFrame:
         """Upsert ``rows``, or append them to a table without keys, and return the stored copy of them.
 
-        The keys of ``remove`` are deleted first.
+        The keys of ``remove`` are deleted first. Only a ``bulk`` write is divided into the table's partitions
+        at once; a small batch would become many tiny files, so it is divided when it is merged.
         """
         parts = self._parts.get(table.name, [])
         while len(newest := parts[-PARTS_PER_MERGE:]) == PARTS_PER_MERGE and newest[0].merges == newest[-1].merges:
-            merged = self._new_part(table, self._latest_changes(table, newest), newest[0].merges + 1)
-            parts = [*parts[:-PARTS_PER_MERGE], merged]
+            merged = self._store(table, self._latest_changes(table, newest), table.partition_by)
+            parts = [*parts[:-PARTS_PER_MERGE], _Part(merged, newest[0].merges + 1)]
         columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema))
         changes = rows.select(*columns, F.lit(False).alias("_removed"))
         if remove is not None:
             changes = union_all([changes, remove.select(*table.keys, F.lit(True).alias("_removed"))])
-        added = self._new_part(table, changes, merges=0)
+        added = _Part(self._store(table, changes, table.partition_by if bulk else ()), merges=0)
         self._parts[table.name] = [*parts, added]
         return _without_removals(self._latest_changes(table, [added]))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return the stored copy of them."""
         self._parts.pop(table.name, None)
-        return self.write(table, rows)
+        return self.write(table, rows, bulk=True)
 
     def superseded_parts(self) -> list[Folder]:
         """The folders of past and abandoned batches that no table uses any more."""
@@ -109,12 +110,12 @@ class BatchStore:
             if name not in {part.name for part in in_use} and int(name.partition("-")[0]) <= self.version
         ]
 
-    def _new_part(self, table: Table, changes: DataFrame, merges: int) -> _Part:
-        if table.partition_by:
-            changes = changes.hint("rebalance", *table.partition_by)
+    def _store(self, table: Table, changes: DataFrame, partition_by: tuple[str, ...]) -> str:
+        if partition_by:
+            changes = changes.hint("rebalance", *partition_by)
         name = f"{self.version + 1:012d}-{uuid.uuid4().hex}"
-        changes.write.partitionBy(*table.partition_by).parquet((self.folder / table.name / name).path)
-        return _Part(name, merges)
+        changes.write.partitionBy(*partition_by).parquet((self.folder / table.name / name).path)
+        return name
 
     def _latest_changes(self, table: Table, parts: list[_Part]) -> DataFrame:
         """The rows and removals in these parts, oldest first, that no later part among them overrides."""

@@ -61,7 +61,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 def output_folder(spark: SparkSession, destination: str | None) -> Folder:
     """Where a job stores its results: ``destination``, or scratch space for a trial run without one."""
     if destination is None:
-        return scratch_folder(spark, "trial")
+        return scratch_folder(spark, "run") / "trial"
     if not str(destination).strip("/ "):
         raise ValueError("The destination is missing: name a folder for the job's results.")
     return Folder(spark, destination)

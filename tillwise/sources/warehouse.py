@@ -1,14 +1,18 @@
 """Named results: views that store nothing, and Parquet tables that are rebuilt in full."""
 
 import re
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwise.session import concurrently
 from tillwise.sources.folders import Folder
 from tillwise.sources.scratch import output_folder
 
+_catalog_lock = threading.Lock()
+
 
 def materialize_view(rows: DataFrame, name: str) -> DataFrame:
     """Publish ``rows`` to the session's SQL under ``name``. The view is recomputed whenever it is read."""
@@ -40,15 +44,22 @@ class Warehouse:
         with self.location(name).new_version() as version:
             rows.write.parquet(version.path)
         stored = self.spark.read.schema(rows.schema).parquet(version.path)
-        namespace = name.partition(".")[0]
+        with _catalog_lock:
+            self._register(name, version, stored.schema)
+        return stored
+
+    def _register(self, name: str, version: Folder, schema: StructType) -> None:
+        """Point the catalog's name at this version. Dropping an external table leaves its files alone."""
+        catalog, table, namespace = self.spark.catalog, self.catalog_name(name), name.partition(".")[0]
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :folder",
             args={"database": self.catalog_name(namespace), "folder": self.location(namespace).uri()},
         )
-        # The table is external, so this changes where the name points and leaves all files alone.
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": self.catalog_name(name)})
-        self.spark.catalog.createTable(self.catalog_name(name), version.uri(), "parquet", stored.schema)
-        return stored
+        if catalog.tableExists(table):
+            if catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"The catalog name {table} is taken by a table that no job here has stored.")
+            self.spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})
+        catalog.createTable(table, version.uri(), "parquet", schema)
 
     def materialize_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several tables at the same time."""

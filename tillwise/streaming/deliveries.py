@@ -30,7 +30,7 @@ def days_of(rows: DataFrame, moment: str) -> list[int]:
 
 
 def logged_near(store: BatchStore, log: Table, days: list[int], margin_days: int = 0) -> DataFrame:
-    """The log's rows on, or within a margin of, these days. Other weeks are not read."""
+    """The log's rows on, or within a margin of, these days. The files of other weeks are skipped."""
     near = {day + offset for day in days for offset in range(-margin_days, margin_days + 1)}
     return store.read(log).where(F.col("week").isin({day // 7 for day in near}) & F.col("day").isin(near))
 
