@@ -136,6 +136,12 @@ def test_every_buyer_gets_a_cluster(spark, request, shop):
     assert_same_rows(rows(clustered, *columns), rows(customer_rfm_scores(spark, folder), *columns))
 
 
+def test_buyers_who_are_all_alike_share_one_cluster(spark, worked_example):
+    shop = open_shop(spark, worked_example)
+    twins = shop.orders.where("order_id IN (103, 104)").withColumn("order_date", F.lit(date(2024, 7, 4)))
+    assert rows(customer_behaviour_clusters(spark, shop.with_tables(orders=twins)), "cluster") == [(0,), (0,)]
+
+
 @pytest.mark.parametrize(("shop", "counts"), [("worked_example", [3, 3, 14]), ("empty_shop", [0, 0, 0])])
 def test_forecasts_work_with_next_to_no_history(spark, request, shop, counts):
     models = (churn_forward_backtest, customer_spend_forecast, revenue_forecast_next_month)

@@ -27,13 +27,14 @@ def customer_behaviour_clusters(
     standardized so that each has the same say.
     """
     buyers = materialize(rfm_measures(open_shop(spark, source), as_of))
-    size = buyers.count()
-    if not size:
+    point = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES))
+    size, points_differ = buyers.agg(F.count("*"), F.min(point) != F.max(point)).first()
+    if not points_differ:
         return buyers.withColumn("cluster", F.lit(0))
-    point = array_to_vector(F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES)))
-    points = in_training_layout(buyers, ["customer_id"], size).withColumn("point", point)
+    points = buyers.withColumn("point", array_to_vector(point))
     stages = [
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
         KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005, predictionCol="cluster"),
     ]
-    return Pipeline(stages=stages).fit(points).transform(buyers.withColumn("point", point)).drop("point", "features")
+    model = Pipeline(stages=stages).fit(in_training_layout(points, ["customer_id"], size))
+    return model.transform(points).select(*buyers.columns, "cluster")
