@@ -13,14 +13,6 @@ from tillwise.sources import synthetic
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
 
-# Spark's thresholds, scaled down until a test table counts as large.
-MINIATURE_CLUSTER = {
-    "spark.sql.shuffle.partitions": "64",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-}
-
 
 def plan(frame, capsys):
     with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
@@ -30,10 +22,14 @@ def plan(frame, capsys):
 
 @pytest.mark.parametrize("report", CONTROL_COLUMNS)
 def test_reports_filter_in_the_scan_and_read_no_needless_column(spark, small_shop, capsys, report):
-    with session_settings(spark, MINIATURE_CLUSTER):
-        text = plan(report(spark, small_shop), capsys)
+    text = plan(report(spark, small_shop), capsys)
     assert "EqualTo(status,completed)" in text
-    assert not re.search("email|unit_price|stock|item_id|Broadcast|Cartesian|Python", text)
+    assert not re.search("email|unit_price|stock|item_id|NestedLoop|Cartesian|Python", text)
+
+
+@pytest.mark.parametrize("report", CONTROL_COLUMNS)
+def test_reports_force_no_base_table_into_a_broadcast(spark, worked_example, many_partitions, capsys, report):
+    assert "Broadcast" not in plan(report(spark, worked_example), capsys)
 
 
 @pytest.mark.parametrize(
@@ -64,11 +60,10 @@ def skewed_shop(spark):
 
 
 @pytest.mark.parametrize("job", [completed_order_lines, business.sales_by_category, products.stock_cover])
-def test_a_hot_order_is_joined_in_several_tasks(spark, skewed_shop, capsys, job):
-    with session_settings(spark, MINIATURE_CLUSTER | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
-        result = job(spark, skewed_shop)
-        result.toArrow()
-    assert re.search(r"Join\(skew=true\) \[order_id", plan(result, capsys))
+def test_a_hot_order_bypasses_the_shuffle_join(spark, skewed_shop, many_partitions, capsys, job):
+    text = plan(job(spark, skewed_shop), capsys)
+    assert "SortMergeJoin [order_id" in text and "Not(EqualTo(order_id,1))" in text
+    assert "BroadcastHashJoin [order_id" in text
 
 
 def test_copies_in_every_table_are_counted_without_being_multiplied_out(spark):

@@ -5,17 +5,12 @@ from pyspark.sql import functions as F
 
 from tillwise.baskets.affinity import basket_members
 from tillwise.functions.money import or_zero
-from tillwise.models.facts import sold_lines
-from tillwise.operators.cooccurrence import Cooccurrence, frequent_pairs
+from tillwise.models.facts import catalogue_lines
+from tillwise.operators.cooccurrence import frequent_pairs
 from tillwise.operators.graphs import both_directions, connected_components, pagerank
 from tillwise.operators.groups import with_group_aggregates
 from tillwise.sources.scratch import materialize
-from tillwise.sources.shop import Shop, Source, open_shop
-
-
-def _catalogue_pairs(shop: Shop, min_shared: int) -> Cooccurrence:
-    lines = sold_lines(shop.with_tables(order_items=shop.order_items.join(shop.products, "product_id", "left_semi")))
-    return frequent_pairs(basket_members(lines), min_shared)
+from tillwise.sources.shop import Source, open_shop
 
 
 def product_families(
@@ -27,7 +22,7 @@ def product_families(
     the orders holding either. A family is named after its smallest product id.
     """
     shop = open_shop(spark, source)
-    found = _catalogue_pairs(shop, min_shared)
+    found = frequent_pairs(basket_members(catalogue_lines(shop)), min_shared)
     either = F.col("first_baskets") + F.col("second_baskets") - F.col("shared")
     links = materialize(
         found.pairs.join(found.items.toDF("first", "first_baskets"), "first")
@@ -59,6 +54,7 @@ def product_centrality(
     A link's weight is the number of completed orders that hold both products. The scores sum to 1.
     """
     shop = open_shop(spark, source)
-    edges = _catalogue_pairs(shop, min_shared).pairs.withColumnRenamed("shared", "weight")
+    found = frequent_pairs(basket_members(catalogue_lines(shop)), min_shared)
+    edges = found.pairs.withColumnRenamed("shared", "weight")
     nodes = shop.products.select(F.col("product_id").alias("node"))
     return pagerank(nodes, edges, iterations, damping).withColumnRenamed("node", "product_id")

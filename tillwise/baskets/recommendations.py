@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillwise.baskets.affinity import basket_count, with_confidence
 from tillwise.functions.money import fraction, or_zero
-from tillwise.models.facts import of_known_customers, orders_with_status
+from tillwise.models.facts import catalogue_lines
 from tillwise.operators.cooccurrence import frequent_pairs
 from tillwise.operators.frames import spread, union_all
 from tillwise.operators.graphs import both_directions
 from tillwise.operators.groups import top_per_group
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.ordered import with_running_sums
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Source, open_shop
@@ -88,10 +89,10 @@ def product_recommendations(
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, not {min_gain}.")
     shop = open_shop(spark, source)
-    orders = of_known_customers(shop, orders_with_status(shop).where(F.col("order_date").isNotNull()))
+    dated = shop.orders.where(F.col("order_date").isNotNull())
+    orders = lookup_join(dated, shop.customers.select("customer_id"), "customer_id", "left_semi")
     lines = materialize(
-        shop.order_items.join(shop.products, "product_id", "left_semi")
-        .join(orders, "order_id")
+        catalogue_lines(shop.with_tables(orders=orders))
         .select("order_id", *OFFER, (F.col("order_date") > cutoff).alias("bought_later"))
         .distinct()
     )

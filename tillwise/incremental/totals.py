@@ -20,6 +20,7 @@ from tillwise.models.mart import in_month_order, monthly_totals, with_growth
 from tillwise.models.staging import order_history, staged_orders
 from tillwise.operators.frames import union_all
 from tillwise.operators.groups import latest_per_key
+from tillwise.operators.joins import lookup_join
 from tillwise.rules import AS_OF, CHURN_DAYS, FEEDS_AS_OF
 from tillwise.sources.batch_store import BatchStore, Table
 from tillwise.sources.scratch import materialize, output_folder
@@ -65,9 +66,10 @@ class OrderLedger:
         exported = self.shop.order_items.select("item_id", "order_id", "subtotal")
         lines = self.store.write(FEED_ITEMS, lines.select(*exported.columns).distinct())
         # A correction can move a line to another order, which changes the total of the order it leaves.
-        corrected = exported.join(lines, "item_id", "left_semi")
+        corrected = lookup_join(exported, lines.select("item_id"), "item_id", "left_semi")
         touched = materialize(union_all(rows.select("order_id") for rows in (updates, lines, corrected)).distinct())
-        items = replace_rows(exported.join(touched, "order_id", "left_semi"), self.store.read(FEED_ITEMS), "item_id")
+        current = replace_rows(exported, self.store.read(FEED_ITEMS), "item_id")
+        items = lookup_join(current, touched, "order_id", "left_semi", origin=exported)
         before = materialize(self.read().join(touched, "order_id", "left_semi"))
         versions = union_all([before, updates]).select(
             "order_id", "customer_id", "order_date", F.lower("status").alias("status"), *CHANGE_ORDER

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillwise.operators.groups import latest_per_key
+from tillwise.operators.joins import lookup_join
 from tillwise.sources.shop import Shop
 
 # Changes are ordered by when they happened, then by id. When they were received has no say.
@@ -11,7 +12,7 @@ CHANGE_ORDER = ("changed_at", "update_id")
 
 def replace_rows(rows: DataFrame, newer: DataFrame, key: str) -> DataFrame:
     """Put ``newer`` in the place of all rows with the same key, and add those whose key is new."""
-    return rows.join(newer, key, "left_anti").unionByName(newer.select(*rows.columns))
+    return lookup_join(rows, newer.select(key), key, "left_anti").unionByName(newer.select(*rows.columns))
 
 
 def with_updates(exported: DataFrame, updates: DataFrame, key: str) -> DataFrame:

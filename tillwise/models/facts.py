@@ -1,7 +1,8 @@
 """The sales facts that reports start from, at the grain of a line, an order or a customer.
 
 Each grain is aggregated before it is joined. A bulk order, a marketplace account or a best seller then
-reaches the join as one row, however many rows it had.
+reaches the join as one row, however many rows it had. Where single lines are needed, ``lookup_join`` keeps
+the hot keys out of the shuffle.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import rounded_ratio, total
+from tillwise.operators.joins import lookup_join
 from tillwise.rules import COMPLETED
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
@@ -21,19 +23,32 @@ def count_ids(shop: Shop, column: str) -> Column:
     return F.count(column) if shop.unique_ids else F.count_distinct(column)
 
 
-def join_records(
-    shop: Shop, records: DataFrame, facts: DataFrame, key: str, amounts: Sequence[str], how: str = "inner"
+def _merged_copies(shop: Shop, records: DataFrame) -> DataFrame:
+    return records if shop.unique_ids else records.groupBy(*records.columns).agg(F.count("*").alias("_copies"))
+
+
+def _times_copies(shop: Shop, rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    if shop.unique_ids:
+        return rows
+    weighted = {name: (F.col(name) * F.col("_copies")).cast(rows.schema[name].dataType) for name in amounts}
+    return rows.withColumns(weighted).drop("_copies")
+
+
+def join_totals(
+    shop: Shop, records: DataFrame, totals: DataFrame, key: str, amounts: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join customer, product or order ``records`` to facts about them.
+    """Join customer, product or order ``records`` to totals per key.
 
-    Where records can repeat, every copy counts. Copies are merged first and multiply the facts' ``amounts``,
-    so that they do not multiply the rows.
+    Where records can repeat, every copy counts. Copies are merged first and multiply the ``amounts``, so
+    that they do not multiply the rows.
     """
-    if shop.unique_ids:
-        return records.join(facts, key, how)
-    merged = records.groupBy(*records.columns).agg(F.count("*").alias("_copies"))
-    weighted = {name: (F.col(name) * F.col("_copies")).cast(facts.schema[name].dataType) for name in amounts}
-    return merged.join(facts, key, how).withColumns(weighted).drop("_copies")
+    return _times_copies(shop, _merged_copies(shop, records).join(totals, key, how), amounts)
+
+
+def join_lines(shop: Shop, records: DataFrame, lines: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:
+    """Like ``join_totals``, but for item rows, of which one key can have any number."""
+    joined = lookup_join(lines, _merged_copies(shop, records), key, origin=shop.order_items)
+    return _times_copies(shop, joined, amounts)
 
 
 def order_totals(items: DataFrame) -> DataFrame:
@@ -54,10 +69,21 @@ def orders_with_status(shop: Shop, status: str = COMPLETED) -> DataFrame:
     return shop.orders.where(F.col("status") == status).drop("status")
 
 
+def order_heads(shop: Shop, status: str = COMPLETED) -> DataFrame:
+    """What a line takes from its order."""
+    return orders_with_status(shop, status).select("order_id", "customer_id", "order_date")
+
+
 def sold_lines(shop: Shop, status: str = COMPLETED) -> DataFrame:
     """The item rows of orders with this status, each with its order's customer and date."""
-    orders = orders_with_status(shop, status).select("order_id", "customer_id", "order_date")
-    return shop.order_items.join(orders, "order_id").select(*shop.order_items.columns, "customer_id", "order_date")
+    lines = lookup_join(shop.order_items, order_heads(shop, status), "order_id")
+    return lines.select(*shop.order_items.columns, "customer_id", "order_date")
+
+
+def catalogue_lines(shop: Shop, *product_columns: str) -> DataFrame:
+    """The ``sold_lines`` of known products, with these columns of the product."""
+    products = shop.products.select("product_id", *product_columns)
+    return lookup_join(sold_lines(shop), products, "product_id", origin=shop.order_items)
 
 
 def sold_orders(shop: Shop, status: str = COMPLETED) -> DataFrame:
@@ -65,7 +91,7 @@ def sold_orders(shop: Shop, status: str = COMPLETED) -> DataFrame:
     if status in shop.stored_sales:
         return shop.stored_sales[status]
     orders, totals = orders_with_status(shop, status), order_totals(shop.order_items).drop("item_count")
-    return join_records(shop, orders, totals, "order_id", ["priced_lines", "revenue"])
+    return join_totals(shop, orders, totals, "order_id", ["priced_lines", "revenue"])
 
 
 def with_stored_sales(shop: Shop, status: str = COMPLETED) -> Shop:
@@ -83,9 +109,9 @@ def category_orders(shop: Shop, status: str = COMPLETED) -> DataFrame:
     amounts = ["quantity", "subtotal", "lines"]
     products = shop.products.select("product_id", "category", "price")
     items = shop.order_items.withColumn("lines", F.lit(1).cast("long"))
-    lines = join_records(shop, products, items, "product_id", amounts)
+    lines = join_lines(shop, products, items, "product_id", amounts)
     return (
-        join_records(shop, orders_with_status(shop, status), lines, "order_id", amounts)
+        join_lines(shop, order_heads(shop, status), lines, "order_id", amounts)
         .groupBy("order_id", "customer_id", "order_date", "category")
         .agg(
             F.sum("quantity").alias("units_sold"),
@@ -113,7 +139,7 @@ def buyers(shop: Shop, orders: DataFrame, profile: Sequence[str] = ()) -> DataFr
     ``avg_order_value`` is, as in every report, the mean subtotal of a line and not of a whole order.
     """
     profiles, totals = shop.customers.select("customer_id", *profile), customer_totals(shop, orders)
-    known = join_records(shop, profiles, totals, "customer_id", ["total_spent", "priced_lines"])
+    known = join_totals(shop, profiles, totals, "customer_id", ["total_spent", "priced_lines"])
     return known.withColumn("avg_order_value", rounded_ratio("total_spent", "priced_lines"))
 
 
@@ -131,7 +157,7 @@ def sales_by_profile(shop: Shop, orders: DataFrame, attribute: str, **periods: C
     else:
         rows, order_count = orders, F.count_distinct("order_id")
     return (
-        join_records(shop, profiles, rows, "customer_id", ["revenue", "priced_lines"])
+        join_totals(shop, profiles, rows, "customer_id", ["revenue", "priced_lines"])
         .groupBy(*periods, attribute)
         .agg(
             count_ids(shop, "customer_id").alias("customers"),

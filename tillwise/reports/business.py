@@ -17,8 +17,9 @@ from tillwise.models.facts import (
     category_orders,
     count_ids,
     customer_totals,
-    join_records,
-    orders_with_status,
+    join_lines,
+    join_totals,
+    order_heads,
     sales_by_profile,
     sold_orders,
 )
@@ -92,9 +93,9 @@ def top_customers(spark: SparkSession, source: Source, *, status: str = COMPLETE
 def product_profitability(spark: SparkSession, source: Source, *, status: str = COMPLETED) -> DataFrame:
     """Margin and total profit, at today's list price, of every product that sold."""
     shop = open_shop(spark, source)
-    lines = join_records(shop, orders_with_status(shop, status), shop.order_items, "order_id", ["quantity"])
+    lines = join_lines(shop, order_heads(shop, status), shop.order_items, "order_id", ["quantity"])
     units = lines.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
-    sold = join_records(shop, shop.products.drop("stock"), units, "product_id", ["units_sold"])
+    sold = join_totals(shop, shop.products.drop("stock"), units, "product_id", ["units_sold"])
     unit_profit = F.col("price") - F.col("cost")
     return sold.select(
         "product_id",

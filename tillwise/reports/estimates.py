@@ -7,6 +7,7 @@ from tillwise.functions.dates import month_label, month_start
 from tillwise.functions.draws import uniform
 from tillwise.functions.money import or_zero, rounded_ratio
 from tillwise.models.facts import (
+    catalogue_lines,
     customer_totals,
     order_totals,
     orders_with_status,
@@ -104,12 +105,9 @@ def approx_category_buyer_overlap(spark: SparkSession, source: Source) -> DataFr
     Every category's audience becomes one theta sketch, so customers are never paired with anything. Only
     the sketches meet, once for each row of the result.
     """
-    shop = open_shop(spark, source)
-    categories = shop.products.select("product_id", "category").dropna()
     audiences = materialize(
-        sold_lines(shop)
-        .where(F.col("customer_id").isNotNull())
-        .join(categories, "product_id")
+        catalogue_lines(open_shop(spark, source), "category")
+        .dropna(subset=["customer_id", "category"])
         .groupBy("category")
         .agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("audience"))
         .withColumn("position", F.row_number().over(Window.orderBy("category")))

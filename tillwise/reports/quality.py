@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_label, month_start
 from tillwise.functions.money import or_zero, rounded_ratio, total, total_or_zero
 from tillwise.operators.frames import side_by_side, small_table, table_row_counts, union_all
+from tillwise.operators.joins import lookup_join
 from tillwise.rules import COMPLETED, FINAL_STATUSES
 from tillwise.sources.schemas import BASE_TABLES
 from tillwise.sources.shop import Shop, Source, open_shop
@@ -45,6 +46,10 @@ def dataset_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _unmatched(rows: DataFrame, targets: DataFrame, key: str) -> DataFrame:
+    return lookup_join(rows, targets.select(key), key, "left_anti")
+
+
 def _failing_rows(shop: Shop) -> dict[str, dict[str, DataFrame]]:
     """For each table and rule, the rows that break it. ``copies``, where present, counts equal rows."""
     items, orders, products = shop.order_items, shop.orders, shop.products
@@ -52,13 +57,13 @@ def _failing_rows(shop: Shop) -> dict[str, dict[str, DataFrame]]:
     return {
         "order_items": {
             "repeated_item": extra_copies.where(F.col("copies") > 0),
-            "unknown_order": items.join(orders, "order_id", "left_anti"),
-            "unknown_product": items.join(products, "product_id", "left_anti"),
+            "unknown_order": _unmatched(items, orders, "order_id"),
+            "unknown_product": _unmatched(items, products, "product_id"),
             "nonpositive_quantity": items.where(F.col("quantity") <= 0),
             "subtotal_mismatch": items.where(F.col("subtotal") != F.col("quantity") * F.col("unit_price")),
         },
         "orders": {
-            "unknown_customer": orders.join(shop.customers, "customer_id", "left_anti"),
+            "unknown_customer": _unmatched(orders, shop.customers, "customer_id"),
             "missing_date": orders.where(F.col("order_date").isNull()),
             "unexpected_status": orders.where(F.col("status").isNull() | ~F.col("status").isin(*FINAL_STATUSES)),
             "no_items": orders.join(items.select("order_id").distinct(), "order_id", "left_anti"),
@@ -111,7 +116,7 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     per_order = (
         shop.order_items.groupBy("item_id", "order_id", "product_id", "subtotal")
         .agg(total("subtotal").alias("revenue"))
-        .join(shop.products.select("product_id", known), "product_id", "left")
+        .transform(lookup_join, shop.products.select("product_id", known), "product_id", "left", shop.order_items)
         .groupBy("order_id")
         .agg(
             total_or_zero("revenue").alias("revenue"),
@@ -122,7 +127,7 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     exact = F.col("status") == COMPLETED
     return (
         shop.orders.where(F.lower("status") == COMPLETED)
-        .join(shop.customers.select("customer_id", known), "customer_id", "left")
+        .transform(lookup_join, shop.customers.select("customer_id", known), "customer_id", "left")
         .join(per_order, "order_id", "left")
         .groupBy(month_start("order_date").alias("month"))
         .agg(

@@ -10,6 +10,7 @@ from tillwise.functions.money import total
 from tillwise.models.facts import sold_lines
 from tillwise.operators.frames import join_groups, summed
 from tillwise.operators.groups import top_per_group
+from tillwise.operators.joins import lookup_join
 from tillwise.sources.batch_store import Table
 from tillwise.sources.shop import Source
 from tillwise.streaming.deliveries import (
@@ -92,7 +93,7 @@ def stream_hourly_category_sales(
         in_time = lines.where(~too_late)
         added = (
             log_new_rows(store, COUNTED_LINES, in_time, "item_id", "created_at", days_of(in_time, "created_at"))
-            .join(job.shop.products, "product_id", "left")
+            .transform(lookup_join, job.shop.products.select("product_id", "category"), "product_id", "left")
             .groupBy(hour_start("created_at").alias("hour_start"), "category")
             .agg(
                 F.count("*").alias("line_count"),
