@@ -72,9 +72,9 @@ def recommend(history: DataFrame, count: int, min_gain: float) -> DataFrame:
     rules = materialize(association_rules(history, min_gain).join(chart, "product_id"))
     # A decimal, so that equal scores stay equal in whatever order the rules are added.
     taste = (F.col("orders") * F.col("gain")).cast("decimal(18,6)")
-    raised = owned.withColumnRenamed("product_id", "owned").join(rules, "owned").withColumn("taste", taste)
+    raised = lookup_join(owned.withColumnRenamed("product_id", "owned"), rules, "owned").withColumn("taste", taste)
     scores = (
-        union_all([raised, _chart_places(owned, count).join(chart, "place")])
+        union_all([raised, lookup_join(_chart_places(owned, count), chart, "place")])
         .groupBy(*OFFER)
         .agg((F.max("popularity") + TASTE_WEIGHT * or_zero(F.sum("taste"))).alias("score"))
         .join(owned, OFFER, "left_anti")

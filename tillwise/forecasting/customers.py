@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.learning import binary_label, positive_probability
 from tillwise.functions.money import fraction, or_zero, total_or_zero
 from tillwise.models.facts import of_known_customers, orders_with_status, purchases
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.metrics import roc_auc
 from tillwise.operators.splits import in_training_layout
 from tillwise.rules import AS_OF, CHURN_DAYS, SEED
@@ -77,7 +78,7 @@ def customer_snapshots(shop: Shop, cutoff: date, horizon: int) -> tuple[DataFram
     """The customers who had bought by one horizon before the cutoff, and by the cutoff, in one pass."""
     cutoffs = (cutoff - timedelta(horizon), cutoff)
     both = F.array(*(_snapshot(day, horizon) for day in cutoffs))
-    weighted = purchases(shop).join(_promotion_weights(shop, cutoff), "order_date", "left")
+    weighted = lookup_join(purchases(shop), _promotion_weights(shop, cutoff), "order_date", "left", shop.orders)
     per_customer = of_known_customers(shop, weighted.groupBy("customer_id").agg(both.alias("both")))
     stored = materialize(per_customer.select("customer_id", F.inline("both")).where(F.col("total_orders") > 0))
     snapshots = stored.withColumn("features", array_to_vector(F.array(*(F.log1p(name) for name in HISTORY))))

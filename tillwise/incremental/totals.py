@@ -144,7 +144,7 @@ def refresh_churn_status_incrementally(
     def refresh_customers(updates: DataFrame, lines: DataFrame) -> None:
         touched = materialize(ledger.apply(updates, lines).select("customer_id").distinct())
         customers = store.read(CUSTOMER_TOTALS).join(touched, "customer_id", "left_semi")
-        orders = ledger.read().join(touched, "customer_id", "left_semi")
+        orders = lookup_join(ledger.read(), touched, "customer_id", "left_semi", origin=shop.orders)
         store.write(CUSTOMER_TOTALS, _with_history(customers.select("customer_id", "was_churned"), shop, orders))
 
     apply_feeds(store, [shop.order_updates, shop.order_item_feed], batches, refresh_customers)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.frames import union_all
+from tillwise.operators.joins import lookup_join
 from tillwise.sources.scratch import materialize
 
 # A basket with more items than one tile holds is a bulk basket.
@@ -74,17 +75,17 @@ def frequent_pairs(members: DataFrame, min_shared: int, scope: Sequence[str] = (
     """
     if min_shared < 2:
         raise ValueError(f"A pair must share at least two baskets, not {min_shared}.")
-    basket, item, pair = [*scope, "basket"], [*scope, "item"], [*scope, "first", "second"]
+    basket, item, pair = ["basket", *scope], ["item", *scope], [*scope, "first", "second"]
     bulk = materialize(members.groupBy(*basket).agg(F.count("*").alias("size")).where(F.col("size") > TILE_SIZE))
-    sized = members.join(bulk, basket, "left")
+    sized = lookup_join(members, bulk, basket, "left")
     largest_bulk = F.max(F.when(F.col("size").isNotNull(), F.struct("size", "basket")))
     items = materialize(
         sized.groupBy(*item)
         .agg(F.count("*").alias("baskets"), largest_bulk.alias("aside"))
         .where(F.col("baskets") >= min_shared)
     )
-    meetings = _meetings(sized.join(items, item), scope)
-    bulk_members = members.join(bulk, basket).select(
+    meetings = _meetings(lookup_join(sized, items, item, origin=members), scope)
+    bulk_members = sized.where(F.col("size").isNotNull()).select(
         *scope, F.col("basket").alias("open_basket"), F.col("item").alias("open_item"), "basket"
     )
     pairs = materialize(

@@ -32,19 +32,21 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", origin: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", origin: DataFrame | None = None
 ) -> DataFrame:
-    """The same rows as an inner, left, semi or anti ``rows.join(lookup, key)``, with no task taking a hot key.
+    """The same rows as an inner, left, semi or anti ``rows.join(lookup, on)``, with no task taking a hot key.
 
     A small lookup is left for Spark to broadcast. Of a large one, only the entries of hot keys are broadcast,
-    and the other rows are joined by a shuffle. Hot keys are looked for in ``origin``, the table that ``rows``
-    come from, if that is cheaper to read. The sample only steers the plan; it never affects the result.
+    and the other rows are joined by a shuffle. Hot keys are values of the first join column, and are looked
+    for in ``origin``, the table that ``rows`` come from, if that is cheaper to read. The sample only steers
+    the plan; it never affects the result.
     """
+    key = on if isinstance(on, str) else on[0]
     hot = [] if _spark_would_broadcast(lookup) else hot_keys(rows if origin is None else origin, key)
     if not hot:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, on, how)
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
     entries = materialize(lookup.where(is_hot))
     if _size_in_bytes(entries) <= MAX_BROADCAST_BYTES:
         entries = F.broadcast(entries)
-    return rows.where(~is_hot).join(lookup, key, how).unionByName(rows.where(is_hot).join(entries, key, how))
+    return rows.where(~is_hot).join(lookup, on, how).unionByName(rows.where(is_hot).join(entries, on, how))

@@ -11,6 +11,7 @@ from tillwise.churn.scoring import ensure_saved_model
 from tillwise.incremental.orders import ORDERS, merge_order_updates
 from tillwise.models.current import replace_rows
 from tillwise.operators.frames import spread, union_all
+from tillwise.operators.joins import lookup_join
 from tillwise.rules import AS_OF, CHURN_DAYS, COMPLETED
 from tillwise.sources.batch_store import BatchStore, Table
 from tillwise.sources.scratch import materialize
@@ -121,7 +122,7 @@ def stream_churn_scoring(
         orders = (
             replace_rows(shop.orders, store.read(ORDERS), "order_id")
             .where(F.col("status") == COMPLETED)
-            .join(owners, "customer_id", "left_semi")
+            .transform(lookup_join, owners, "customer_id", "left_semi", origin=shop.orders)
             .join(totals, "order_id")
         )
         features = spread(labelled_buyers(shop, orders), "customer_id")
