@@ -26,9 +26,7 @@ SETTINGS = PLAN_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Inputs of a few megabytes then use several cores too. Large ones are not affected.
+    # Inputs of a few megabytes then use several cores too.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Generated code is then compiled once, and shared with the sessions that streams clone.

@@ -19,8 +19,8 @@ QUARANTINE = Table("quarantine", "line_id bigint, file_name string, raw_line str
 def _order_lines(job: StreamJob) -> DataFrame:
     """Raw lines from ``<landing>/orders_csv``, one record per line, or else the source's, file by file."""
     if not job.intake.landing:
-        job.shop = job.shop.with_tables(csv_lines=job.shop.csv_lines.where(F.col("dataset") == "orders"))
-        return job.read("csv_lines", arrival=F.hash("file_name"))
+        order_files = job.shop.csv_lines.where(F.col("dataset") == "orders")
+        return job.read("csv_lines", arrival=F.hash("file_name"), replayed=order_files)
     lines = job.file_reader(job.intake.files_per_batch).text(f"{job.intake.landing}/orders_csv")
     return lines.select(
         F.lit(None).cast("long").alias("line_id"),

@@ -43,12 +43,15 @@ class StreamJob:
         self.root = output_folder(spark, destination)
         self.store = BatchStore(self.root / name)
 
-    def read(self, table: str, arrival: Column) -> DataFrame:
-        """The table as a stream of Parquet files. A replay delivers its rows in order of ``arrival``."""
+    def read(self, table: str, arrival: Column, replayed: DataFrame | None = None) -> DataFrame:
+        """The table as a stream of Parquet files.
+
+        A replay delivers the source's table, or just its ``replayed`` rows, in order of ``arrival``.
+        """
         if self.intake.landing:
             folder, files = Folder(self.spark, self.intake.landing) / table, self.intake.files_per_batch
         else:
-            folder = self._replay_folder(table, arrival)
+            folder = self._replay_folder(table, self.shop.table(table) if replayed is None else replayed, arrival)
             files = math.ceil(mean(len((folder / delivery).names()) for delivery in folder.names()))
         return self.file_reader(files).schema(TABLES[table]).parquet(folder.path)
 
@@ -57,12 +60,11 @@ class StreamJob:
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
         return self.spark.readStream.options(**options)
 
-    def _replay_folder(self, table: str, arrival: Column) -> Folder:
+    def _replay_folder(self, table: str, rows: DataFrame, arrival: Column) -> Folder:
         """Lay the table out as consecutive deliveries of files, once: a restart must meet the same files."""
         replays = self.store.folder / "replay" / table
         if ready := replays.current_version():
             return ready
-        rows = self.shop.table(table)
         ranges = equal_ranges(rows, arrival, self.intake.replay_batches)
         with replays.new_version() as folder:
             for number, delivery in enumerate([rows.where(each) for each in ranges.values()] or [rows]):
