@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.session import shuffle_partitions
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -35,7 +37,7 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hand rows to every task before work that is heavy per row, which Spark would size by bytes alone."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def row_sum(terms: Iterable[Column]) -> Column:

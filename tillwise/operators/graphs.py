@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.draws import shuffled
+from tillwise.operators.salting import aggregate_per_salt, salt, salted_join
 from tillwise.sources.scratch import materialize
 
 # A node with more edges than this has them joined in several parts.
@@ -25,19 +26,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of itself and
     its neighbours hashes lowest, until no edge is left. Each step removes a constant share of the nodes, so
-    even a long chain needs only logarithmically many, and no component is ever gathered in one place.
+    even a long chain needs only logarithmically many, and no component is ever gathered in one place. The
+    edges of a hub and the members of a giant component are spread by salts.
     """
+    spark = edges.sparkSession
     merges = []
     for step in count():
         draws = (F.struct(shuffled(step, end), F.col(end).alias("id")) for end in ("node", "neighbour"))
-        lowest = F.min(F.least(*draws))["id"]
-        merge = materialize(both_directions(edges).groupBy("node").agg(lowest.alias("component")))
-        merges.append(merge)
+        lowest = aggregate_per_salt(both_directions(edges), "node", ["neighbour"], "component", F.min, F.least(*draws))
+        merge = materialize(lowest.withColumn("component", F.col("component.id")))
+        merges.append(merge.select("node", "component").distinct())
+        for end, other in (("first", "second"), ("second", "first")):
+            merged = merge.toDF(end, "salt", f"{end}_component")
+            edges = edges.withColumn("salt", salt(spark, other)).join(merged, [end, "salt"])
         ends = ("first_component", "second_component")
         edges = materialize(
-            edges.join(merge.toDF("first", ends[0]), "first")
-            .join(merge.toDF("second", ends[1]), "second")
-            .select(F.least(*ends).alias("first"), F.greatest(*ends).alias("second"))
+            edges.select(F.least(*ends).alias("first"), F.greatest(*ends).alias("second"))
             .where(F.col("first") != F.col("second"))
             .distinct()
         )
@@ -45,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     labels = merges.pop()
     for merge in reversed(merges):
-        followed = merge.join(labels.toDF("component", "final"), "component", "left")
+        followed = salted_join(merge, labels.toDF("component", "final"), "component", ["node"], "left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 

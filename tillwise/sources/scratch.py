@@ -5,7 +5,7 @@ The only folders that the library ever removes are the randomly named ones that
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -77,3 +77,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``materialize(compute())``, but frees the scratch tables that were made on the way."""
+    path = scratch_folder(spark).path
+    with short_lived_scratch(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
