@@ -93,7 +93,7 @@ def _choices(data: np.ndarray, settings: Repeats) -> tuple[np.ndarray, ...]:
 def _fold_periods(data: np.ndarray, pieces: dict[str, np.ndarray], min_length: int) -> np.ndarray:
     """Which pieces stay. Of a row of equal ones, as in ``-----``, two do, and the second stands for the rest."""
     start, windows = pieces["start"], pieces["windows"]
-    bounds = run_bounds(pieces["bucket"], pieces["lead"], windows, start + windows - np.cumsum(windows))
+    bounds = run_bounds(pieces["document"], pieces["bucket"], pieces["lead"], windows)
     stays = np.ones(len(start), bool)
     for row in np.flatnonzero(np.diff(bounds) > 2):
         first, last = bounds[row], bounds[row + 1] - 1
@@ -118,6 +118,7 @@ def _anchors(block: pa.RecordBatch, settings: Repeats) -> Iterator[pa.RecordBatc
     start, document = cuts[:-1][inside], document[inside]
     choice = np.searchsorted(starts, start, "right") - 1
     pieces = {
+        "document": document,
         "bucket": hashes[choice],
         "start": start,
         "lead": anchors[choice] - start,
