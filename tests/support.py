@@ -9,6 +9,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise.plain_sql import plain_sql
@@ -109,14 +110,22 @@ def assert_job_matches_sql(spark, job, folder, *args, **options):
 
 @contextmanager
 def session_settings(spark, settings):
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def largest_task(frame):
+    """The most rows that one task of the frame's last stage produces."""
+    return max(count for _, count in rows(frame.groupBy(F.spark_partition_id()).count()))
 
 
 def pairwise_auc(labels, scores):

@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, largest_task, rows
 from tillwise.operators import joins
 from tillwise.operators.joins import hot_keys, lookup_join
+from tillwise.operators.salting import salted_join, with_group_aggregate
 
 
 @pytest.fixture(scope="module")
@@ -18,11 +20,17 @@ def lookup(spark):
     return spark.range(5_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
 
 
-def test_hot_keys_are_found_in_a_sample(facts, monkeypatch):
-    monkeypatch.setattr(joins, "SAMPLE_ROWS", 2_000)
+def test_hot_keys_are_found_in_a_sample(facts):
     assert set(hot_keys(facts, "key")) == {7, None}
 
 
+def test_a_key_with_a_tiny_share_is_hot_once_it_overloads_a_task(spark, monkeypatch):
+    keys = spark.range(1_000_000).select(F.when(F.col("id") < 800, 0).otherwise(F.col("id")).alias("key"))
+    assert hot_keys(keys, "key") == []
+    monkeypatch.setattr(joins, "MAX_COLD_ROWS", 500)
+    assert hot_keys(keys, "key") == [0]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_the_result_is_that_of_a_plain_join(facts, lookup, many_partitions, how):
     assert_same_rows(rows(lookup_join(facts, lookup, "key", how)), rows(facts.join(lookup, "key", how)))
@@ -34,9 +42,6 @@ def test_entries_too_large_to_broadcast_are_joined_all_the_same(facts, lookup, m
 
 
 def test_no_task_gets_a_hot_key_whole(facts, lookup, many_partitions):
-    def largest_task(joined):
-        return max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count()))
-
     assert largest_task(facts.join(lookup, "key")) > 2_000
     assert largest_task(lookup_join(facts, lookup, "key")) < 500
 
@@ -44,3 +49,25 @@ def test_no_task_gets_a_hot_key_whole(facts, lookup, many_partitions):
 def test_a_small_lookup_costs_no_extra_pass(facts, lookup, monkeypatch):
     monkeypatch.delattr(joins, "hot_keys")
     assert lookup_join(facts, lookup, "key").columns == ["key", "value"]
+
+
+@pytest.fixture(scope="module")
+def numbered_facts(spark):
+    """Half of the rows have one key, but each has an id of its own."""
+    return spark.range(6_000).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("key"), "id")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_joins_equal_a_plain_join_and_split_the_key(numbered_facts, lookup, many_partitions, monkeypatch, how):
+    in_one_pass = lookup_join(numbered_facts, lookup, "key", how, spread_by="id")
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 0)
+    with_too_many_keys = lookup_join(numbered_facts, lookup, "key", how)
+    for joined in (in_one_pass, with_too_many_keys, salted_join(numbered_facts, lookup, "key", ["id"], how)):
+        assert_same_rows(rows(joined), rows(numbered_facts.join(lookup, "key", how)))
+        assert largest_task(joined) < 2_000
+
+
+def test_a_salted_group_aggregate_equals_a_window(numbered_facts, many_partitions):
+    found = with_group_aggregate(numbered_facts, "key", ["id"], "last", F.max, "id")
+    assert_same_rows(rows(found), rows(numbered_facts.withColumn("last", F.max("id").over(Window.partitionBy("key")))))
+    assert largest_task(found) < 2_000

@@ -4,18 +4,28 @@ Adaptive execution splits a join partition by its compressed size, and so overlo
 of equal rows. Here hot keys are found by counting, and their rows are joined where they lie.
 """
 
-from pyspark.sql import DataFrame
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from tillwise.operators.salting import salt, salted_join
 from tillwise.rules import SEED
+from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import materialize
 
-# A key is hot from HOT_ROWS rows in a sample of about SAMPLE_ROWS, so about a thousand keys at most are.
-SAMPLE_ROWS = 200_000
-HOT_ROWS = 200
+# A key is hot from half of the rows that a task gets on average, but always within these bounds.
+MIN_HOT_ROWS = 200
+MAX_COLD_ROWS = 2_000_000
+# The sample is so large that it holds this many rows of a key that is just hot.
+SAMPLED_HOT_ROWS = 200
 
+MAX_LISTED_KEYS = 1_000
 MAX_BROADCAST_BYTES = 8 * 2**20
 
+_found_hot_keys: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
+
 
 def _size_in_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -26,27 +36,63 @@ def _spark_would_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that hold a large share of the rows."""
-    sample = rows.select(key).sample(fraction=SAMPLE_ROWS / max(rows.count(), SAMPLE_ROWS), seed=SEED)
-    return [value for value, _ in sample.groupBy(key).count().where(F.col("count") >= HOT_ROWS).collect()]
+    """The values of ``key``, null included, that would overload a task; one more than ``MAX_LISTED_KEYS`` at most."""
+    count = rows.count()
+    if count < MIN_HOT_ROWS:
+        return []
+    hot_rows = min(max(count // (2 * shuffle_partitions(rows.sparkSession)), MIN_HOT_ROWS), MAX_COLD_ROWS)
+    fraction = min(SAMPLED_HOT_ROWS / hot_rows, 1.0)
+    counts = rows.select(key).sample(fraction=fraction, seed=SEED).groupBy(key).count()
+    return [value for value, _ in counts.where(F.col("count") >= fraction * hot_rows).take(MAX_LISTED_KEYS + 1)]
+
+
+def _known_hot_keys(rows: DataFrame, key: str) -> list:
+    """``hot_keys``, looked for once per frame and column, however many joins ask."""
+    found = _found_hot_keys.setdefault(rows, {})
+    if key not in found:
+        found[key] = hot_keys(rows, key)
+    return found[key]
+
+
+def _is_among(key: str, values: list) -> Column:
+    return F.col(key).isNull() | F.col(key).isin([value for value in values if value is not None])
+
+
+def _one_pass_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, is_hot: Column, by: str) -> DataFrame:
+    """Deal the rows of hot keys by another column, and give their entries to every task."""
+    salts = F.sequence(F.lit(0), F.when(is_hot, shuffle_partitions(rows.sparkSession) - 1).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot, salt(rows.sparkSession, by)).otherwise(0))
+    return salted.join(lookup.withColumn("_salt", F.explode(salts)), [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", origin: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """The same rows as an inner, left, semi or anti ``rows.join(lookup, on)``, with no task taking a hot key.
 
     A small lookup is left for Spark to broadcast. Of a large one, only the entries of hot keys are broadcast,
-    and the other rows are joined by a shuffle. Hot keys are values of the first join column, and are looked
-    for in ``origin``, the table that ``rows`` come from, if that is cheaper to read. The sample only steers
-    the plan; it never affects the result.
+    and the other rows are joined by a shuffle. If the hot keys cannot be listed or their entries are too large,
+    all rows are salted instead. Either way ``rows`` is read twice, unless ``spread_by`` names a column without
+    hot values.
+
+    Hot keys are values of the first join column, and are looked for in ``origin``, the table that ``rows`` come
+    from, if that is cheaper to read. The sample only steers the plan; it never affects the result.
     """
-    key = on if isinstance(on, str) else on[0]
-    hot = [] if _spark_would_broadcast(lookup) else hot_keys(rows if origin is None else origin, key)
+    on, origin = [on] if isinstance(on, str) else on, rows if origin is None else origin
+    hot = [] if _spark_would_broadcast(lookup) else _known_hot_keys(origin, on[0])
     if not hot:
         return rows.join(lookup, on, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    entries = materialize(lookup.where(is_hot))
-    if _size_in_bytes(entries) <= MAX_BROADCAST_BYTES:
-        entries = F.broadcast(entries)
-    return rows.where(~is_hot).join(lookup, on, how).unionByName(rows.where(is_hot).join(entries, on, how))
+    if len(hot) <= MAX_LISTED_KEYS and isinstance(rows.schema[on[0]].dataType, AtomicType):
+        is_hot = _is_among(on[0], hot)
+        if spread_by and not _known_hot_keys(origin, spread_by):
+            return _one_pass_join(rows, lookup, on, how, is_hot, spread_by)
+        entries = materialize(lookup.where(is_hot))
+        if _size_in_bytes(entries) <= MAX_BROADCAST_BYTES:
+            bypassing = rows.where(is_hot).join(F.broadcast(entries), on, how)
+            return rows.where(~is_hot).join(lookup, on, how).unionByName(bypassing)
+    return salted_join(rows, lookup, on, rows.columns, how)

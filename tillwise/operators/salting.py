@@ -21,15 +21,16 @@ def salt(spark: SparkSession, *columns: Column | str) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: str, spread_by: Sequence[Column | str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], spread_by: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:
     """The same rows as an inner, left, semi or anti ``rows.join(lookup, on)``.
 
     An entry of ``lookup`` is copied once for each salt that its key really has. ``rows`` is read twice.
     """
     salted = rows.withColumn(_SALT, salt(rows.sparkSession, *spread_by))
-    entries = salted.select(on, _SALT).distinct().join(lookup, on)
-    return salted.join(entries, [on, _SALT], how).drop(_SALT)
+    keys = [on] if isinstance(on, str) else on
+    entries = salted.select(*keys, _SALT).distinct().join(lookup, keys)
+    return salted.join(entries, [*keys, _SALT], how).drop(_SALT)
 
 
 def aggregate_per_salt(
