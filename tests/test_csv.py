@@ -3,15 +3,18 @@
 import csv
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import assert_job_matches_sql, assert_same_rows, read_shop, rows, write_shop
+from tests.support import assert_job_matches_sql, assert_same_rows, read_shop, rows, session_settings, write_shop
 from tillwise.plans.csv_exchange import QUARANTINE_TABLE, export_csv_tables, load_csv_tables
 from tillwise.reports.business import sales_overview
-from tillwise.sources.csv_files import read_csv_table
-from tillwise.sources.csv_records import parse_records
+from tillwise.sources import csv_files
+from tillwise.sources.csv_files import read_csv_table, text_lines, whole_records
+from tillwise.sources.csv_records import header_of, parse_records
 from tillwise.sources.schemas import BASE_TABLES, CSV_LINES
+from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import open_shop
 from tillwise.sources.warehouse import Warehouse
 
@@ -119,10 +122,59 @@ def test_unreadable_records_in_files_are_quarantined(spark, tmp_path):
 
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "orders.csv").write_text("customer_id,order_id,order_date,status,shipping_country\n1,2,,,\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="orders.csv does not begin with the header"):
         read_csv_table(spark, str(tmp_path / "orders.csv"), BASE_TABLES["orders"]).collect()
 
 
+@pytest.mark.parametrize("price", ['"1,5"', "1e2", "1.239", "+1"])
+def test_a_file_with_a_loosely_written_number_is_refused(spark, tmp_path, price):
+    (tmp_path / "products.csv").write_text(f"{header_of(BASE_TABLES['products'])}\n1,x,y,{price},,\n")
+    with pytest.raises(Exception, match=r"Unreadable record in products.csv \(bad_value\)"):
+        read_csv_table(spark, str(tmp_path / "products.csv"), BASE_TABLES["products"]).collect()
+
+
+def test_files_give_the_rows_and_reasons_of_the_table_of_lines(spark, medium_shop, tmp_path):
+    for _, dataset, file_name, raw_line in sorted(read_shop(medium_shop)["csv_lines"]):
+        (tmp_path / f"{dataset}.csv").mkdir(exist_ok=True)
+        with (tmp_path / f"{dataset}.csv" / file_name).open("ab") as file:
+            file.write(f"{raw_line}\r\n".encode())
+    from_files, from_table = (Warehouse(spark, str(tmp_path / name)) for name in ("from_files", "from_table"))
+    counts = rows(load_csv_tables(spark, str(tmp_path), from_files.root.path))
+    assert counts == rows(load_csv_tables(spark, medium_shop, from_table.root.path))
+    for table in [QUARANTINE_TABLE, *(f"raw.{name}" for name in BASE_TABLES)]:
+        assert_same_rows(rows(from_files.read(table).drop("line_id")), rows(from_table.read(table).drop("line_id")))
+
+
+def test_many_tasks_read_one_file_and_an_open_quote_costs_one_record(spark, tmp_path):
+    kinds = [
+        "{},1,2024-01-02,plain,x",
+        '{},1,,"open,x',
+        "{},1,2024-01-02,after an open quote,x",
+        '{},1,,"two\r\nlines","and ""three""\n\n5,1,,like a record,x\n"',
+        '{},1,,"open',
+        "{},1,,between,x",
+        '{},1,,"\n",x',
+        '{},1,,"\n",x',
+        '{},one,,"broken\nanyway",x',
+        '{},1,,x,"\n6,1,,x,"',
+        '{},1,,x,"\n6,1,,x,"',
+    ]
+    records = [kind.format(number) for number, kind in enumerate(kinds * 40)]
+    (tmp_path / "orders.csv").write_bytes("\n".join(["\ufeff" + header_of(BASE_TABLES["orders"]), *records]).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = text_lines(spark.read, str(tmp_path / "orders.csv"))
+        assert lines.rdd.getNumPartitions() > 10
+        with patch.object(csv_files, "materialize", with_normal_splits_afterwards):
+            found = whole_records(lines, BASE_TABLES["orders"])
+        assert rows(found.orderBy("line_id"), "raw_line") == [(record,) for record in records]
+
+
+def with_normal_splits_afterwards(frame):
+    stored = materialize(frame)
+    frame.sparkSession.conf.unset("spark.sql.files.maxPartitionBytes")
+    return stored
+
+
 def test_extreme_values_are_exported_in_plain_notation(spark, tmp_path):
     shop = write_shop(
         tmp_path / "shop",

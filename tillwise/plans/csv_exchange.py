@@ -1,6 +1,7 @@
 """Loading the base tables from CSV, and exporting them to it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,12 @@ from tillwise.functions.money import or_zero
 from tillwise.operators.frames import row_sum, small_table, table_row_counts, union_all
 from tillwise.reports.quality import dataset_profile
 from tillwise.rules import SEED
-from tillwise.session import concurrently
-from tillwise.sources.csv_files import read_csv_records, read_csv_table, write_csv_table
-from tillwise.sources.csv_records import parse_records, record_lines
+from tillwise.session import apply_plan_settings, concurrently
+from tillwise.sources.csv_files import text_lines, whole_records, write_csv_table
+from tillwise.sources.csv_records import parse_records
 from tillwise.sources.folders import Folder
 from tillwise.sources.schemas import BASE_TABLES, CSV_LINES, TEXT
-from tillwise.sources.scratch import output_folder
+from tillwise.sources.scratch import materialize, output_folder
 from tillwise.sources.shop import RAW, Shop, Source, export_name, open_shop, source_folder
 from tillwise.sources.synthetic import (
     generate_customers,
@@ -28,10 +29,10 @@ QUARANTINE_TABLE = "quality.rejected_records"
 EXPORTS = "csv_export"
 
 
-def _rejected(parsed: Mapping[str, DataFrame]) -> DataFrame:
+def _rejected(parsed: Iterable[DataFrame]) -> DataFrame:
     return union_all(
         records.where(F.col("reason").isNotNull()).select(*CSV_LINES.names, "reason", "column_name")
-        for records in parsed.values()
+        for records in parsed
     )
 
 
@@ -54,31 +55,28 @@ def _csv_paths(folder: Folder) -> dict[str, Folder]:
     return {name: folder / f"{name}.csv" for name in BASE_TABLES}
 
 
-def _read_datasets(spark: SparkSession, source: Source) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """Each dataset's records, unparsed and parsed, from a table of raw lines or else from ``<dataset>.csv``."""
+def _parsed(spark: SparkSession, source: Source, dataset: str) -> DataFrame:
+    """The dataset's records with their verdicts, from a table of raw lines or else from ``<dataset>.csv``."""
     if isinstance(source, Shop) or (source_folder(spark, source) / export_name("csv_lines")).exists():
-        lines = open_shop(spark, source).csv_lines
-        return (
-            {name: record_lines(lines, name) for name in BASE_TABLES},
-            {name: parse_records(lines, name) for name in BASE_TABLES},
-        )
+        return parse_records(open_shop(spark, source).csv_lines, dataset)
     folder = source_folder(spark, source)
-    files = _csv_paths((folder / EXPORTS).current_version() or folder)
-    if missing := [str(file) for file in files.values() if not file.exists()]:
-        raise FileNotFoundError(f"The source holds no table of raw CSV lines, and lacks {', '.join(missing)}.")
-    parsed = {name: read_csv_records(spark, file.path, name) for name, file in files.items()}
-    return parsed, parsed
+    file = _csv_paths((folder / EXPORTS).current_version() or folder)[dataset]
+    if not file.exists():
+        raise FileNotFoundError(f"The source holds no table of raw CSV lines, and lacks {file}.")
+    apply_plan_settings(spark)
+    records = whole_records(text_lines(spark.read, file.path), BASE_TABLES[dataset])
+    return parse_records(records.withColumn("dataset", F.lit(dataset)), dataset)
 
 
 def read_customers_csv(spark: SparkSession, source: Source) -> DataFrame:
     """The well-formed raw customer records as a typed table, with quotes, spaces and Unicode intact."""
-    parsed = parse_records(open_shop(spark, source).csv_lines, "customers")
+    parsed = _parsed(spark, source, "customers")
     return parsed.where(F.col("reason").isNull()).select("line_id", *BASE_TABLES["customers"].names)
 
 
 def csv_rejected_records(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Store every raw record that cannot be loaded, with the reason, so that the export can be repaired."""
-    _, parsed = _read_datasets(spark, source)
+    parsed = concurrently(spark, partial(_parsed, spark, source), BASE_TABLES)
     return Warehouse(spark, destination).materialize_table(_rejected(parsed), QUARANTINE_TABLE)
 
 
@@ -90,14 +88,19 @@ def load_csv_tables(spark: SparkSession, source: Source, destination: str | None
     source of other jobs.
     """
     warehouse = Warehouse(spark, destination)
-    records, parsed = _read_datasets(spark, source)
-    outputs = {QUARANTINE_TABLE: _rejected(parsed)} | {
+
+    def parse_once(dataset: str) -> DataFrame:
+        only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
+        return materialize(_parsed(spark, source, dataset).withColumn("raw_line", only_if_rejected))
+
+    parsed = dict(zip(BASE_TABLES, concurrently(spark, parse_once, BASE_TABLES)))
+    outputs = {QUARANTINE_TABLE: _rejected(parsed.values())} | {
         f"{RAW}.{name}": rows.where(F.col("reason").isNull()).select(*BASE_TABLES[name].names)
         for name, rows in parsed.items()
     }
     stored = warehouse.materialize_tables(outputs)
     counts = [
-        table_row_counts(records),
+        table_row_counts(parsed),
         stored[QUARANTINE_TABLE].groupBy("dataset").count(),
         _measures({name: stored[f"{RAW}.{name}"] for name in BASE_TABLES}).drop("text_chars"),
     ]
@@ -121,9 +124,8 @@ def export_csv_tables(spark: SparkSession, source: Source, destination: str | No
     shop = open_shop(spark, source)
     with (output_folder(spark, destination) / EXPORTS).new_version() as export:
         files = _csv_paths(export)
-        concurrently(spark, lambda name: write_csv_table(shop.table(name), files[name].path), files)
-        written = {name: read_csv_table(spark, file.path, BASE_TABLES[name]) for name, file in files.items()}
-        found = _measures(written).collect()
+        written = concurrently(spark, lambda name: write_csv_table(shop.table(name), files[name].path), files)
+        found = _measures(dict(zip(files, written))).collect()
     return small_table(spark, found, "table_name string, row_count bigint, empty_fields bigint, text_chars bigint")
 
 

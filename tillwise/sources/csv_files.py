@@ -1,10 +1,17 @@
-"""CSV files with a header, in UTF-8 and with RFC 4180 quoting."""
+"""CSV files with a header, in UTF-8 and with RFC 4180 quoting.
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+Files are read as plain lines, which any number of tasks can do. Only a line with an odd number of quotes can
+begin or end a value that holds line breaks, so only those are shuffled to find the records that span lines.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from tillwise.sources.schemas import BASE_TABLES, TEXT
+from tillwise.operators.frames import spread
+from tillwise.operators.ordered import with_previous, with_running_sums
+from tillwise.sources.csv_records import FIELD, RECORD, header_of, parse_lines
 from tillwise.sources.scratch import materialize
 
 # Quotes are escaped by doubling, so a backslash is an ordinary character. Outer spaces belong to the value.
@@ -16,47 +23,127 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may hold line breaks cannot be split, so one task reads it whole.
 RECORDS_PER_FILE = 2_000_000
+LINES_PER_STRETCH = 10_000
+
+INSIDE_QUOTES = r'\A(?:[^"]++|"")*+\z'
+# A line that begins and ends inside quotes, though perhaps not those of the same value.
+BETWEEN_QUOTED_ENDS = rf'\A(?:[^"]++|""|",(?:(?:{FIELD}),)*+")*+\z'
 
 
-def write_csv_table(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` to a new folder. Null and empty text both become an empty field.
+def write_csv_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder of files of bounded size, and return what Spark's own reader finds in them.
 
-    Records end in a line feed: with CRLF, Spark would also rewrite the line feeds inside values.
+    Null and empty text both become an empty field. Records end in a line feed: with CRLF, Spark would also
+    rewrite the line feeds inside values.
     """
-    writer = rows.write.options(**DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.csv(path)
+    rows.write.options(**DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    reader = rows.sparkSession.read.options(**DIALECT, multiLine=True, enforceSchema=False)
+    return reader.csv(path, rows.schema, mode="FAILFAST")
 
 
-def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
-    """Only text can hold a line break, so the files of a table without any are read in parallel pieces."""
-    has_text = any(field.dataType == TEXT for field in schema)
-    return spark.read.options(**DIALECT, multiLine=has_text, enforceSchema=False)
+def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of a file or a folder, each with the piece of its file that one task reads."""
+    return reader.text(path, lineSep="\n").select(
+        "_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start", F.col("value").alias("text")
+    )
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file or a folder of files as a typed table, failing on a wrong header or an unreadable record."""
-    return _reader(spark, schema).csv(path, schema, mode="FAILFAST")
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _rejoined(where: Column) -> Column:
+    """Aggregate: the chosen lines as one text."""
+    in_order = F.sort_array(F.collect_list(F.when(where, F.struct("line_id", "text"))))
+    return _without_line_end(F.array_join(in_order["text"], "\n"))
 
 
-def read_csv_records(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """Read CSV files into the columns of ``parse_records``, keeping unreadable records instead of failing.
+def _numbered(lines: DataFrame) -> DataFrame:
+    """``line_id, file_path, file_name, text, is_first``, numbered without gaps through the files in name order.
 
-    Spark's reader decides what is readable. A quote that is never closed makes one record of all that follows.
+    A task numbers its own lines, and one row per piece of a file is broadcast to say where its numbers start.
     """
-    schema = BASE_TABLES[dataset]
-    with_raw_line = StructType([*schema, StructField("raw_line", TEXT)])
-    records = _reader(spark, schema).csv(path, with_raw_line, columnNameOfCorruptRecord="raw_line")
-    # Spark checks only the columns that a query reads, so all of them are read and stored once.
-    stored = materialize(records.select("*", "_metadata.file_name"))
-    reason = F.when(F.col("raw_line").isNotNull(), "malformed").when(F.col(schema.names[0]).isNull(), "missing_id")
-    return stored.withColumns(
-        {
-            "line_id": F.lit(None).cast("long"),
-            "dataset": F.lit(dataset),
-            "raw_line": F.coalesce("raw_line", F.to_csv(F.struct(*schema.names), {"escape": '"'})),
-            "reason": reason,
-            "column_name": F.lit(None).cast("string"),
-        }
+    piece = ["file_path", "file_block_start"]
+    stored = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+    pieces = stored.groupBy(*piece).agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
+    before = F.sum("lines").over(Window.orderBy(*piece)) - F.col("lines")
+    offsets = materialize(pieces.select(*piece, "first_place", before.alias("lines_before")))
+    return stored.join(F.broadcast(offsets), piece).select(
+        (F.col("lines_before") + F.col("place") - F.col("first_place") + 1).alias("line_id"),
+        "file_path",
+        "file_name",
+        "text",
+        ((F.col("file_block_start") == 0) & (F.col("place") == F.col("first_place"))).alias("is_first"),
     )
+
+
+def _members(spans: DataFrame) -> DataFrame:
+    """Each span once for every ``line_id`` from its ``first`` to its ``last``."""
+    stretches = spans.withColumn("stretch", F.explode(F.sequence("first", "last", F.lit(LINES_PER_STRETCH))))
+    line_ids = F.sequence("stretch", F.least("last", F.col("stretch") + (LINES_PER_STRETCH - 1)))
+    return spread(stretches, "stretch").withColumn("line_id", F.explode(line_ids)).drop("stretch")
+
+
+def _plausible_spans(lines: DataFrame, odd: DataFrame, schema: StructType) -> DataFrame:
+    """``first, last, well_formed`` for neighbouring odd lines that may be the two ends of one record.
+
+    Its quoting must be valid. If it is broken in another way, it must not swallow a well-formed record.
+    """
+    neighbours = with_previous(odd, ["file_path"], ["line_id"], F.struct("line_id", "text"), "opening")
+    fit_together = _without_line_end(F.concat("opening.text", F.lit("\n"), "text")).rlike(RECORD)
+    spans = neighbours.where(fit_together).select("opening.line_id", "line_id").toDF("first", "last")
+    members = materialize(_members(spans).join(lines.select("line_id", "text"), "line_id"))
+
+    text, is_inner = F.col("text"), (F.col("first") < F.col("line_id")) & (F.col("line_id") < F.col("last"))
+    fits = ~is_inner | text.rlike(BETWEEN_QUOTED_ENDS)
+    # A line that lies wholly inside one value changes nothing about the record's form, and is not gathered.
+    outlines = members.groupBy("first", "last").agg(
+        F.bool_and(fits).alias("fits"), _rejoined(fits & ~text.rlike(INSIDE_QUOTES)).alias("raw_line")
+    )
+    judged = parse_lines(outlines.where("fits"), schema).select("first", "last", F.isnull("reason"))
+    alone = parse_lines(members.where(is_inner).select("first", _without_line_end(text).alias("raw_line")), schema)
+    swallowing = alone.where(F.isnull("reason")).select("first", F.lit(False).alias("well_formed")).distinct()
+    return materialize(judged.toDF("first", "last", "well_formed").join(swallowing, swallowing.columns, "left_anti"))
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """A line ends one record or begins the next. Well-formed spans have their way first, then earlier ones."""
+    if spans.join(spans.select(F.col("last").alias("first")), "first", "left_semi").isEmpty():
+        return spans
+    good, broken = spans.where("well_formed"), spans.where(~F.col("well_formed"))
+    for end, other in (("first", "last"), ("last", "first")):
+        broken = broken.join(good.select(F.col(other).alias(end)), end, "left_anti")
+    chained = with_previous(good.unionByName(broken), [], ["first"], F.col("last"), "previous_last")
+    counted = with_running_sums(chained.withColumn("spans", F.lit(1)), [], ["first"], ["spans"])
+    own_start = F.when(~F.col("first").eqNullSafe(F.col("previous_last")), F.col("spans_before"))
+    started = with_previous(counted, [], ["first"], own_start, "chain_start")
+    place_in_chain = F.col("spans_before") - F.coalesce(own_start, "chain_start")
+    return started.where(place_in_chain % 2 == 0).select(*spans.columns)
+
+
+def whole_records(lines: DataFrame, schema: StructType, require_header: bool = True) -> DataFrame:
+    """Turn ``text_lines``, as they come from the reader, into ``line_id, file_name, raw_line``, one per record.
+
+    ``line_id`` is the number of the record's first line. A quote that is never closed costs only its own line.
+    """
+    lines = _numbered(lines)
+    text = _without_line_end(F.col("text"))
+    unlike_header = F.col("is_first") & (F.replace(text, F.lit('"')) != header_of(schema))
+    if require_header and (stray := lines.where(unlike_header).first()):
+        raise ValueError(f"{stray.file_name} does not begin with the header {header_of(schema)}.")
+    lines = lines.where(~F.col("is_first") | unlike_header)
+    single = lines.select("line_id", "file_name", text.alias("raw_line"))
+    odd = lines.where(F.col("text").contains('"') & (F.regexp_count("text", F.lit('"')) % 2 == 1))
+    if odd.isEmpty():
+        return single
+    members = materialize(_members(_without_overlaps(_plausible_spans(lines, odd, schema))).select("first", "line_id"))
+    rejoined = lines.join(members, "line_id").groupBy("first", "file_name").agg(_rejoined(F.lit(True)))
+    return single.join(members, "line_id", "left_anti").union(rejoined)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a file or a folder of files as a typed table, failing on a wrong header or an unreadable record."""
+    parsed = parse_lines(whole_records(text_lines(spark.read, path), schema), schema)
+    failure = F.raise_error(F.format_string("Unreadable record in %s (%s): %s", "file_name", "reason", "raw_line"))
+    return parsed.where(F.when(F.isnull("reason"), True).otherwise(failure)).select(*schema.names)

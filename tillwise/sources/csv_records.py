@@ -7,7 +7,7 @@ and gets a reason.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from tillwise.sources.schemas import AMOUNT, BASE_TABLES, DAY, INTEGER
 
@@ -46,19 +46,22 @@ def _computed_once(*columns: Column | str) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def record_lines(lines: DataFrame, dataset: str) -> DataFrame:
-    """The lines of one dataset that are records: neither empty nor equal to its header."""
-    header = ",".join(BASE_TABLES[dataset].names)
-    return lines.where((F.col("dataset") == dataset) & ~F.col("raw_line").isin("", header))
+def header_of(schema: StructType) -> str:
+    return ",".join(schema.names)
 
 
 def parse_records(lines: DataFrame, dataset: str) -> DataFrame:
-    """The ``record_lines`` with the dataset's typed columns, and a ``reason`` if they cannot be loaded.
+    """``parse_lines`` for those lines that belong to the named ``dataset``."""
+    return parse_lines(lines.where(F.col("dataset") == dataset), BASE_TABLES[dataset])
+
+
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the typed columns of each ``raw_line``, and a ``reason`` if it cannot be loaded.
 
     The reason is the first that applies of ``quoting``, ``field_count``, ``missing_id`` and ``bad_value``.
     For the last, ``column_name`` is the leftmost column at fault. Empty fields are null; nothing is trimmed.
+    Empty lines and headers are not records, and are left out.
     """
-    schema = BASE_TABLES[dataset]
     texts = {f"_{name}": _unquote(F.get("_fields", index)) for index, name in enumerate(schema.names)}
     values = {field.name: _typed(F.col(f"_{field.name}"), field.dataType) for field in schema}
     unreadable = F.coalesce(
@@ -71,7 +74,7 @@ def parse_records(lines: DataFrame, dataset: str) -> DataFrame:
         .when(unreadable.isNotNull(), "bad_value")
     )
     return (
-        record_lines(lines, dataset)
+        lines.where(~F.col("raw_line").isin("", header_of(schema)))
         .withColumn("_fields", _split(F.col("raw_line")))
         .withColumns(texts)
         .withColumns(values)

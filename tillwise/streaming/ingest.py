@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.frames import union_all
 from tillwise.sources.batch_store import Table
-from tillwise.sources.csv_records import parse_records
+from tillwise.sources.csv_files import text_lines, whole_records
+from tillwise.sources.csv_records import parse_lines
+from tillwise.sources.schemas import BASE_TABLES
+from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Source
 from tillwise.streaming.runner import Intake, StreamJob
 
@@ -16,20 +19,6 @@ LOADED_ORDERS = Table(
 QUARANTINE = Table("quarantine", "line_id bigint, file_name string, raw_line string, reason string, column_name string")
 
 
-def _order_lines(job: StreamJob) -> DataFrame:
-    """Raw lines from ``<landing>/orders_csv``, one record per line, or else the source's, file by file."""
-    if not job.intake.landing:
-        order_files = job.shop.csv_lines.where(F.col("dataset") == "orders")
-        return job.read("csv_lines", arrival=F.hash("file_name"), replayed=order_files)
-    lines = job.file_reader(job.intake.files_per_batch).text(f"{job.intake.landing}/orders_csv")
-    return lines.select(
-        F.lit(None).cast("long").alias("line_id"),
-        F.lit("orders").alias("dataset"),
-        "_metadata.file_name",
-        F.col("value").alias("raw_line"),
-    )
-
-
 def stream_csv_order_ingest(
     spark: SparkSession, source: Source, destination: str | None = None, *, intake: Intake = Intake()
 ) -> DataFrame:
@@ -40,11 +29,20 @@ def stream_csv_order_ingest(
     job = StreamJob(spark, source, destination, "ingested_orders", intake)
     store = job.store
 
-    def ingest(records: DataFrame) -> None:
+    def ingest(lines: DataFrame) -> None:
+        records = materialize(parse_lines(lines, BASE_TABLES["orders"]))
         store.write(LOADED_ORDERS, records.where(F.col("reason").isNull()))
         store.write(QUARANTINE, records.where(F.col("reason").isNotNull()))
 
-    job.run(parse_records(_order_lines(job), "orders"), ingest)
+    def ingest_files(lines: DataFrame) -> None:
+        """A micro-batch holds whole files. A missing header must not stop the stream."""
+        ingest(whole_records(lines, BASE_TABLES["orders"], require_header=False))
+
+    if intake.landing:
+        job.run(text_lines(job.file_reader(intake.files_per_batch), f"{intake.landing}/orders_csv"), ingest_files)
+    else:
+        order_files = job.shop.csv_lines.where(F.col("dataset") == "orders")
+        job.run(job.read("csv_lines", arrival=F.hash("file_name"), replayed=order_files), ingest)
     return (
         union_all([store.read(LOADED_ORDERS), store.read(QUARANTINE)])
         .groupBy("file_name")
