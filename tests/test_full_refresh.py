@@ -3,8 +3,8 @@ from datetime import date
 import pytest
 
 from tests.shops import as_csv_lines, worked_example_tables
-from tests.support import Stopped, assert_job_matches_sql, rows, stopping_before_commit, write_shop
-from tillwise.churn.forest import ChurnSettings
+from tests.support import Stopped, assert_job_matches_sql, stopping_before_commit, write_shop
+from tillwise.churn.forest import ChurnSettings, NotEnoughClasses
 from tillwise.plans import full_refresh
 from tillwise.plans.csv_exchange import generate_sample_shop
 from tillwise.plans.full_refresh import refresh_from_csv_to_kpis
@@ -22,18 +22,24 @@ def test_a_stopped_refresh_resumes_at_the_unfinished_stage(spark, awkward_shop,
         raise Stopped
 
     monkeypatch.setattr(full_refresh, "load_csv_tables", no_loading)
+    # A new application with a catalog in memory knows nothing of the stopped one.
+    loaded, models = (Warehouse(spark, str(tmp_path)).catalog_name(name) for name in ("raw", "analytics"))
+    spark.sql(f"DROP VIEW {models}.stg_customers")
+    spark.sql(f"DROP TABLE {loaded}.orders")
     assert_job_matches_sql(spark, refresh_from_csv_to_kpis, awkward_shop, str(tmp_path), settings=SMALL_FOREST)
     assert len(list((tmp_path / "dashboard").iterdir())) == 6
+    assert spark.newSession().table(f"{models}.stg_customers").where("total_orders > 0").count() > 0
 
     # Once a run is complete, the next one starts from the load again.
     with pytest.raises(Stopped):
         refresh_from_csv_to_kpis(spark, awkward_shop, str(tmp_path), settings=SMALL_FOREST)
 
 
-def test_a_shop_where_everyone_churned_still_gets_its_figures(spark, tmp_path):
+def test_a_failed_churn_stage_stops_the_later_ones(spark, tmp_path):
     shop = write_shop(tmp_path, csv_lines=as_csv_lines(worked_example_tables()))
-    figures = refresh_from_csv_to_kpis(spark, shop, settings=ChurnSettings(as_of=date(2030, 1, 1)))
-    assert rows(figures, "total_orders", "scored_customers", "churn_rate") == [(6, 3, 100.0)]
+    with pytest.raises(NotEnoughClasses):
+        refresh_from_csv_to_kpis(spark, shop, str(tmp_path / "results"), settings=ChurnSettings(as_of=date(2030, 1, 1)))
+    assert {path.name for path in (tmp_path / "results").iterdir()} == {"raw", "quality", "analytics", "refresh"}
 
 
 def test_a_generated_shop_runs_from_files_to_figures(spark, tmp_path):

@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import rows, session_settings
 from tillwise.models.staging import completed_order_lines
-from tillwise.plans.publishing import CONTROL_COLUMNS
+from tillwise.plans.csv_exchange import load_csv_tables
+from tillwise.plans.publishing import CONTROL_COLUMNS, refresh_dashboard_datasets
 from tillwise.reports import business, changes, customers, products, retention
+from tillwise.reports.dashboard import kpi_summary
 from tillwise.sources import synthetic
+from tillwise.sources.schemas import BASE_TABLES
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
 
@@ -20,6 +24,20 @@ def plan(frame, capsys):
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The plan of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
 @pytest.mark.parametrize("report", CONTROL_COLUMNS)
 def test_reports_filter_in_the_scan_and_read_no_needless_column(spark, small_shop, capsys, report):
     text = plan(report(spark, small_shop), capsys)
@@ -66,6 +84,19 @@ def test_a_hot_order_bypasses_the_shuffle_join(spark, skewed_shop, many_partitio
     assert "BroadcastHashJoin [order_id" in text
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"), [(business.sales_by_category, 1), (kpi_summary, 1), (refresh_dashboard_datasets, 2)]
+)
+def test_the_item_rows_are_scanned_no_more_often_than_needed(spark, medium_shop, many_partitions, written, job, scans):
+    job(spark, medium_shop).transform(materialize)
+    assert "".join(written).count("shop_order_items.parquet") == scans
+
+
+def test_each_raw_record_is_parsed_once(spark, small_shop, written):
+    load_csv_tables(spark, small_shop)
+    assert sorted(re.findall(r"EqualTo\(dataset,(\w+)\)", "".join(written))) == sorted(BASE_TABLES)
+
+
 def test_copies_in_every_table_are_counted_without_being_multiplied_out(spark):
     def copies(table):
         return table.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10_000)))).drop("copy")

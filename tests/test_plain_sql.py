@@ -1,6 +1,7 @@
 """Every job whose result can be stated in SQL is held to that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import replace
 from pathlib import Path
 
@@ -10,7 +11,8 @@ import tillwise
 from tests.shops import awkward_tables, with_repeated_ids
 from tests.support import assert_job_matches_sql, assert_same_rows, rows, sql_rows, write_shop
 from tillwise.churn.features import churn_features
-from tillwise.cli import jobs
+from tillwise.churn.forest import NotEnoughClasses
+from tillwise.cli import JOB_PACKAGES, jobs
 from tillwise.models.mart import mart_revenue_summary
 from tillwise.models.staging import stg_customers, stg_orders
 from tillwise.plain_sql import plain_sql
@@ -23,7 +25,8 @@ CORE = [*CONTROL_COLUMNS, stg_orders, stg_customers, mart_revenue_summary, churn
 
 
 def test_every_statement_belongs_to_a_job():
-    assert {path.stem for path in Path(tillwise.__file__).parent.rglob("*.sql")} == set(STATED)
+    folders = (Path(tillwise.__file__).parent / package for package in JOB_PACKAGES)
+    assert {path.stem for folder in folders for path in folder.glob("*.sql")} == set(STATED)
 
 
 @pytest.fixture(scope="module")
@@ -36,11 +39,13 @@ def sessions(spark, small_shop, awkward_shop, empty_shop):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(sessions, subtests, name):
+def test_job_returns_what_its_sql_states(sessions, empty_shop, subtests, name):
     with ThreadPoolExecutor() as pool:
         checks = {shop: pool.submit(assert_job_matches_sql, sessions[shop], STATED[name], shop) for shop in sessions}
     for shop, check in checks.items():
-        with subtests.test(Path(shop).name):
+        # An empty shop has no buyers to train on, which must stop the full refresh.
+        must_stop = (name, shop) == ("refresh_from_csv_to_kpis", empty_shop)
+        with subtests.test(Path(shop).name), pytest.raises(NotEnoughClasses) if must_stop else nullcontext():
             check.result()
 
 

@@ -77,7 +77,7 @@ def test_a_failed_rebuild_leaves_the_last_version_current(spark, tmp_path):
 
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    spark.sql(f"CREATE DATABASE {warehouse.catalog_name('reports')}")
+    warehouse.create_namespace("reports")
     spark.range(7).write.saveAsTable(warehouse.catalog_name("reports.numbers"))
     with pytest.raises(ValueError, match="is taken"):
         warehouse.materialize_table(spark.range(2), "reports.numbers")

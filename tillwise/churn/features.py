@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import days_since, has_churned
-from tillwise.models.facts import buyers, sold_orders
+from tillwise.models.facts import customer_totals, sold_orders, with_profiles
 from tillwise.operators.encoding import category_codes, encode_categories
 from tillwise.operators.frames import small_table
 from tillwise.operators.splits import SplitSizes, balanced_class_weights, class_distribution, stratified_split
@@ -37,7 +37,12 @@ FEATURES = (*NUMERIC_FEATURES, *(f"{name}_encoded" for name in CATEGORIES))
 
 def labelled_buyers(shop: Shop, orders: DataFrame, as_of: date = AS_OF, churn_days: int = CHURN_DAYS) -> DataFrame:
     """The raw features and the label of the known customers among ``sold_orders``."""
-    return buyers(shop, orders, PROFILE).select(
+    return labelled_totals(shop, customer_totals(shop, orders), as_of, churn_days)
+
+
+def labelled_totals(shop: Shop, totals: DataFrame, as_of: date = AS_OF, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """The same for orders that have been rolled up to ``customer_totals``."""
+    return with_profiles(shop, totals, PROFILE).select(
         "customer_id",
         *PROFILE,
         "total_orders",

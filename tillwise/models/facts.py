@@ -45,9 +45,11 @@ def join_totals(
     return _times_copies(shop, _merged_copies(shop, records).join(totals, key, how), amounts)
 
 
-def join_lines(shop: Shop, records: DataFrame, lines: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:
+def join_lines(
+    shop: Shop, records: DataFrame, lines: DataFrame, key: str, amounts: Sequence[str], spread_by: str | None = None
+) -> DataFrame:
     """Like ``join_totals``, but for item rows, of which one key can have any number."""
-    joined = lookup_join(lines, _merged_copies(shop, records), key, origin=shop.order_items)
+    joined = lookup_join(lines, _merged_copies(shop, records), key, origin=shop.order_items, spread_by=spread_by)
     return _times_copies(shop, joined, amounts)
 
 
@@ -83,20 +85,26 @@ def sold_lines(shop: Shop, status: str = COMPLETED) -> DataFrame:
 def catalogue_lines(shop: Shop, *product_columns: str) -> DataFrame:
     """The ``sold_lines`` of known products, with these columns of the product."""
     products = shop.products.select("product_id", *product_columns)
-    return lookup_join(sold_lines(shop), products, "product_id", origin=shop.order_items)
+    return lookup_join(sold_lines(shop), products, "product_id", origin=shop.order_items, spread_by="order_id")
 
 
-def sold_orders(shop: Shop, status: str = COMPLETED) -> DataFrame:
-    """The orders with this status that have item rows, each with its ``order_totals``."""
-    if status in shop.stored_sales:
-        return shop.stored_sales[status]
-    orders, totals = orders_with_status(shop, status), order_totals(shop.order_items).drop("item_count")
-    return join_totals(shop, orders, totals, "order_id", ["priced_lines", "revenue"])
+def totalled_orders(shop: Shop) -> DataFrame:
+    """Every order, with its status as stored and its ``order_totals``, which are null if it has no item rows."""
+    if shop.stored_orders is not None:
+        return shop.stored_orders
+    amounts = ["item_count", "priced_lines", "revenue"]
+    return join_totals(shop, shop.orders, order_totals(shop.order_items), "order_id", amounts, "left")
 
 
-def with_stored_sales(shop: Shop, status: str = COMPLETED) -> Shop:
-    """Compute ``sold_orders`` once, so that several reports share a single pass over the item rows."""
-    return replace(shop, stored_sales={status: materialize(sold_orders(shop, status))})
+def with_stored_orders(shop: Shop) -> Shop:
+    """Compute ``totalled_orders`` once, so that several reports and models share a single pass over the item rows."""
+    return replace(shop, stored_orders=materialize(totalled_orders(shop)))
+
+
+def sold_orders(shop: Shop, status: str = COMPLETED) -> DataFrame:
+    """The orders with this status that have item rows, each with its ``order_totals``."""
+    is_sold = (F.col("status") == status) & F.col("priced_lines").isNotNull()
+    return totalled_orders(shop).where(is_sold).drop("status", "item_count")
 
 
 def purchases(shop: Shop) -> DataFrame:
@@ -109,9 +117,9 @@ def category_orders(shop: Shop, status: str = COMPLETED) -> DataFrame:
     amounts = ["quantity", "subtotal", "lines"]
     products = shop.products.select("product_id", "category", "price")
     items = shop.order_items.withColumn("lines", F.lit(1).cast("long"))
-    lines = join_lines(shop, products, items, "product_id", amounts)
+    lines = join_lines(shop, order_heads(shop, status), items, "order_id", amounts)
     return (
-        join_lines(shop, order_heads(shop, status), lines, "order_id", amounts)
+        join_lines(shop, products, lines, "product_id", amounts, spread_by="order_id")
         .groupBy("order_id", "customer_id", "order_date", "category")
         .agg(
             F.sum("quantity").alias("units_sold"),
@@ -133,16 +141,21 @@ def customer_totals(shop: Shop, orders: DataFrame, *periods: Column | str) -> Da
     )
 
 
-def buyers(shop: Shop, orders: DataFrame, profile: Sequence[str] = ()) -> DataFrame:
-    """The known customers among ``sold_orders``, with their ``profile`` columns and ``customer_totals``.
+def with_profiles(shop: Shop, totals: DataFrame, profile: Sequence[str]) -> DataFrame:
+    """The known customers among ``customer_totals``, with their ``profile`` columns.
 
     ``avg_order_value`` is, as in every report, the mean subtotal of a line and not of a whole order.
     """
-    profiles, totals = shop.customers.select("customer_id", *profile), customer_totals(shop, orders)
+    profiles = shop.customers.select("customer_id", *profile)
     known = join_totals(shop, profiles, totals, "customer_id", ["total_spent", "priced_lines"])
     return known.withColumn("avg_order_value", rounded_ratio("total_spent", "priced_lines"))
 
 
+def buyers(shop: Shop, orders: DataFrame, profile: Sequence[str] = ()) -> DataFrame:
+    """The known customers among ``sold_orders``, with their ``profile`` columns and ``customer_totals``."""
+    return with_profiles(shop, customer_totals(shop, orders), profile)
+
+
 def of_known_customers(shop: Shop, rows: DataFrame) -> DataFrame:
     return rows.join(shop.customers, "customer_id", "left_semi")
 

@@ -4,15 +4,13 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwise.churn.features import churn_features
-from tillwise.churn.forest import ChurnSettings, NotEnoughClasses
-from tillwise.churn.scoring import PREDICTIONS_TABLE, churn_predictions, train_and_score_churn
-from tillwise.models.mart import MART_TABLE, build_revenue_models
+from tillwise.churn.forest import ChurnSettings
+from tillwise.churn.scoring import train_and_score_churn
+from tillwise.models.lasting_views import publish_staging_views
+from tillwise.models.mart import build_revenue_models
 from tillwise.plans.csv_exchange import load_csv_tables
-from tillwise.plans.publishing import refresh_dashboard_datasets, refresh_risk_datasets
-from tillwise.reports.dashboard import headline_figures
+from tillwise.plans.publishing import kpis_from_stored_tables, refresh_dashboard_datasets, refresh_risk_datasets
 from tillwise.sources.batch_store import BatchStore
 from tillwise.sources.shop import Shop, Source
 from tillwise.sources.warehouse import Warehouse
@@ -20,18 +18,6 @@ from tillwise.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def _refresh_churn(warehouse: Warehouse, settings: ChurnSettings) -> None:
-    """Train and score. A shop too young to have both kinds of buyer still gets its labels, without scores."""
-    spark, root = warehouse.spark, warehouse.root.path
-    try:
-        train_and_score_churn(spark, root, root, settings=settings)
-    except NotEnoughClasses as error:
-        log.warning("Storing churn labels without probabilities. %s", error)
-        buyers = churn_features(spark, root, as_of=settings.as_of, churn_days=settings.churn_days)
-        no_score = {"churn_probability": F.lit(None).cast("double"), "churn_prediction": F.lit(None).cast("int")}
-        churn_predictions(warehouse, buyers.withColumns(no_score))
-
-
 def _run_unfinished(journal: BatchStore, request: str, stages: dict[str, Callable[[], object]]) -> None:
     """Run the stages in order, passing over those that an interrupted run of the same request finished."""
     finished = journal.progress.get("finished", []) if journal.progress.get("request") == request else []
@@ -57,13 +43,16 @@ def refresh_from_csv_to_kpis(
     """
     warehouse = Warehouse(spark, destination)
     root = warehouse.root.path
+    churn_rule = {"as_of": settings.as_of, "churn_days": settings.churn_days}
     stages = {
         "load": lambda: load_csv_tables(spark, source, root),
-        "models": lambda: build_revenue_models(spark, root, root, as_of=settings.as_of, churn_days=settings.churn_days),
-        "churn": lambda: _refresh_churn(warehouse, settings),
+        "models": lambda: build_revenue_models(spark, root, root, **churn_rule),
+        "churn": lambda: train_and_score_churn(spark, root, root, settings=settings),
         "revenue_datasets": lambda: refresh_dashboard_datasets(spark, root, root, rebuild_mart=False),
         "risk_datasets": lambda: refresh_risk_datasets(spark, root),
     }
     request = f"{'DataFrames' if isinstance(source, Shop) else source} with {settings}"
     _run_unfinished(BatchStore(warehouse.root / "refresh"), request, stages)
-    return headline_figures(warehouse.read(MART_TABLE), warehouse.read(PREDICTIONS_TABLE))
+    # A resumed run may have skipped the stage that published the views, into a catalog that did not last.
+    publish_staging_views(spark, root, root, **churn_rule)
+    return kpis_from_stored_tables(spark, root).drop("churned_customers")

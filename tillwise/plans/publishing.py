@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwise.churn.scoring import PREDICTIONS_TABLE
 from tillwise.functions.money import total
-from tillwise.models.facts import with_stored_sales
-from tillwise.models.mart import MART_TABLE, build_revenue_models
+from tillwise.models.facts import with_stored_orders
+from tillwise.models.mart import MART_TABLE, mart_months, with_growth
 from tillwise.operators.frames import union_all
 from tillwise.reports import business, dashboard
 from tillwise.rules import AS_OF, CHURN_DAYS, COMPLETED
@@ -44,7 +44,7 @@ def publish_business_reports(
 
     The item rows are totalled per order once, for the eight reports that need nothing finer.
     """
-    shop = with_stored_sales(open_shop(spark, source), status)
+    shop = with_stored_orders(open_shop(spark, source))
     options = {business.customer_churn_status: {"as_of": as_of, "churn_days": churn_days}}
     stored = Warehouse(spark, destination).materialize_tables(
         {
@@ -69,23 +69,33 @@ def refresh_dashboard_datasets(
 
     The months are read from the stored mart, which is rebuilt first unless the caller just did so.
     """
-    warehouse = Warehouse(spark, destination)
+    shop, warehouse = open_shop(spark, source), Warehouse(spark, destination)
+    charts = ("month", "category", "country", "segment")
+
+    def store(chart: str, rows: DataFrame) -> DataFrame:
+        stored = warehouse.materialize_table(rows, f"dashboard.revenue_by_{chart}")
+        return stored.withColumnRenamed(chart, "label").withColumn("chart", F.lit(chart))
+
+    def from_whole_orders() -> list[DataFrame]:
+        """One pass over the item rows serves the mart and two charts; only categories need single lines."""
+        totalled = with_stored_orders(shop)
+
+        def months() -> DataFrame:
+            if rebuild_mart:
+                return warehouse.materialize_table(with_growth(mart_months(totalled)), MART_TABLE)
+            return warehouse.read(MART_TABLE)
 
-    def stored_mart() -> DataFrame:
-        return build_revenue_models(spark, source, warehouse.root.path) if rebuild_mart else warehouse.read(MART_TABLE)
-
-    mart, shop = together(spark, stored_mart, lambda: with_stored_sales(open_shop(spark, source)))
-    charts = {
-        "month": dashboard.revenue_trend(mart),
-        "category": dashboard.category_revenue_share(spark, shop),
-        "country": dashboard.country_revenue(spark, shop),
-        "segment": dashboard.segment_revenue(spark, shop),
-    }
-    stored = warehouse.materialize_tables({f"dashboard.revenue_by_{chart}": rows for chart, rows in charts.items()})
-    points = union_all(
-        rows.withColumnRenamed(chart, "label").withColumn("chart", F.lit(chart))
-        for chart, rows in zip(charts, stored.values())
+        return together(
+            spark,
+            lambda: store("month", dashboard.revenue_trend(months())),
+            lambda: store("country", dashboard.country_revenue(spark, totalled)),
+            lambda: store("segment", dashboard.segment_revenue(spark, totalled)),
+        )
+
+    others, categories = together(
+        spark, from_whole_orders, lambda: store("category", dashboard.category_revenue_share(spark, shop))
     )
+    points = union_all([*others, categories])
     size = F.when(F.col("chart") != "month", F.col("revenue"))
     return points.select("chart", "label", "revenue", "orders", "customers", "revenue_share").orderBy(
         F.array_position(F.lit(list(charts)), F.col("chart")), size.desc_nulls_first(), F.asc_nulls_last("label")
@@ -103,3 +113,9 @@ def refresh_risk_datasets(spark: SparkSession, destination: str) -> DataFrame:
         }
     ).values()
     return dashboard.highest_risks(watchlist)
+
+
+def kpis_from_stored_tables(spark: SparkSession, source: str) -> DataFrame:
+    """The dashboard's headline figures from the mart and the predictions stored under ``source``, and nothing else."""
+    warehouse = Warehouse(spark, source)
+    return dashboard.headline_figures(warehouse.read(MART_TABLE), warehouse.read(PREDICTIONS_TABLE))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwise.churn.features import churn_features
 from tillwise.functions.money import fraction, or_zero, total_or_zero
-from tillwise.models.mart import in_month_order, monthly_totals
-from tillwise.models.staging import staged_orders
+from tillwise.models.facts import with_stored_orders
+from tillwise.models.mart import in_month_order, mart_months
 from tillwise.operators.frames import side_by_side
 from tillwise.reports.business import sales_by_category, sales_by_country, segment_performance
 from tillwise.rules import AS_OF, CHURN_DAYS, HIGH_RISK
@@ -62,7 +62,9 @@ def headline_figures(mart: DataFrame, labelled_buyers: DataFrame) -> DataFrame:
         F.max("unique_customers").alias("active_customers"),
     )
     churn = labelled_buyers.agg(
-        F.count("*").alias("scored_customers"), fraction(100 * F.sum("churned"), F.count("*")).alias("churn_rate")
+        F.count("*").alias("scored_customers"),
+        F.count_if(F.col("churned") == 1).alias("churned_customers"),
+        fraction(100 * F.sum("churned"), F.count("*")).alias("churn_rate"),
     )
     return side_by_side(sales, churn)
 
@@ -70,11 +72,10 @@ def headline_figures(mart: DataFrame, labelled_buyers: DataFrame) -> DataFrame:
 def kpi_summary(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
-    """Revenue, orders, active customers and churn rate, straight from the base tables."""
-    shop = open_shop(spark, source)
-    months = monthly_totals(shop, staged_orders(spark, shop))
+    """Revenue, orders, active customers and churn rate, from one pass over the base tables."""
+    shop = with_stored_orders(open_shop(spark, source))
     labelled = churn_features(spark, shop, as_of=as_of, churn_days=churn_days)
-    return headline_figures(months, labelled).drop("scored_customers")
+    return headline_figures(mart_months(shop), labelled).drop("scored_customers", "churned_customers")
 
 
 def churn_probability_histogram(predictions: DataFrame, bins: int = 20) -> DataFrame:

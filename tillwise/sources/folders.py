@@ -67,6 +67,11 @@ class Folder:
         """The numbered sub-folders, oldest first, complete or not."""
         return [name for name in self.names() if name.isdigit()]
 
+    def version(self, number: int) -> "Folder | None":
+        """The version with this number, if it is complete."""
+        version = self / f"{number:06d}"
+        return version if (version / COMPLETE).exists() else None
+
     def current_version(self) -> "Folder | None":
         """The newest complete version."""
         newest_first = (self / name for name in reversed(self.versions()))

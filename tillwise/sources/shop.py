@@ -1,7 +1,7 @@
 """The input of every job: a shop's base tables, its change feeds and its raw CSV records."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +24,13 @@ class Shop:
     """Hands out tables by name. A table that a job never asks for need not exist.
 
     ``unique_ids`` says that no customer, product or order id occurs twice, which lets the core reports
-    count rows instead of distinct ids. Tables loaded from CSV carry no such guarantee. ``stored_sales``
-    holds, by status, orders already joined to their totals, for jobs that run several reports.
+    count rows instead of distinct ids. Tables loaded from CSV carry no such guarantee. ``stored_orders``
+    holds all orders already joined to their totals, for jobs that run several reports.
     """
 
     table: Callable[[str], DataFrame]
     unique_ids: bool = True
-    stored_sales: Mapping[str, DataFrame] = field(default_factory=dict)
+    stored_orders: DataFrame | None = None
 
     customers = _table("customers")
     products = _table("products")
@@ -68,17 +68,27 @@ def export_name(table: str) -> str:
     return f"shop_{table}.parquet" if table in BASE_TABLES else f"{table}.parquet"
 
 
-def _stored_shop(folder: Folder) -> Shop:
-    loaded = (folder / RAW / "orders").exists()
+def is_folder(source: Source) -> bool:
+    return not isinstance(source, Shop) and not str(source).startswith("jdbc:")
+
+
+def is_loaded(folder: Folder) -> bool:
+    """Whether the folder is the destination of a load, rather than a Parquet export."""
+    return (folder / RAW / "orders").exists()
+
 
+def table_location(folder: Folder, table: str) -> Folder:
+    location = (folder / RAW / table).current_version() or folder / export_name(table)
+    if not location.exists():
+        raise FileNotFoundError(f"The source has no {table} table: {location} does not exist.")
+    return location
+
+
+def _stored_shop(folder: Folder) -> Shop:
     def read(table: str) -> DataFrame:
-        version = (folder / RAW / table).current_version() if loaded else None
-        location = version or folder / export_name(table)
-        if not location.exists():
-            raise FileNotFoundError(f"The source has no {table} table: {location} does not exist.")
-        return folder.spark.read.schema(TABLES[table]).parquet(location.path)
+        return folder.spark.read.schema(TABLES[table]).parquet(table_location(folder, table).path)
 
-    return Shop(cache(read), unique_ids=not loaded)
+    return Shop(cache(read), unique_ids=not is_loaded(folder))
 
 
 def _database_shop(spark: SparkSession, url: str) -> Shop:
@@ -97,6 +107,4 @@ def open_shop(spark: SparkSession, source: Source) -> Shop:
     apply_plan_settings(spark)
     if isinstance(source, Shop):
         return source
-    if str(source).startswith("jdbc:"):
-        return _database_shop(spark, source)
-    return _stored_shop(source_folder(spark, source))
+    return _stored_shop(source_folder(spark, source)) if is_folder(source) else _database_shop(spark, source)

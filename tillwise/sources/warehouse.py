@@ -1,5 +1,6 @@
 """Named results: views that store nothing, and Parquet tables that are rebuilt in full."""
 
+import hashlib
 import re
 import threading
 from collections.abc import Mapping
@@ -11,7 +12,9 @@ from tillwise.session import concurrently
 from tillwise.sources.folders import Folder
 from tillwise.sources.scratch import output_folder
 
-_catalog_lock = threading.Lock()
+PREFIX_SETTING = "spark.tillwise.catalogPrefix"
+
+_catalog_lock = threading.RLock()
 
 
 def materialize_view(rows: DataFrame, name: str) -> DataFrame:
@@ -24,8 +27,9 @@ class Warehouse:
     """The tables under one destination folder, named ``namespace.table``.
 
     With the destination ``/data/shop``, the versions of ``analytics.mart`` lie in ``/data/shop/analytics/mart``
-    and the current one is ``shop_analytics.mart`` in Spark's catalog. The prefix keeps trial runs and other
-    shops apart.
+    and the current one is ``shop_analytics.mart`` in Spark's catalog. A catalog namespace belongs to the folder
+    that it was created for: another destination named ``shop`` gets a digest of its path added to its prefix. A
+    prefix chosen in the session setting ``spark.tillwise.catalogPrefix`` is refused instead if it is taken.
     """
 
     def __init__(self, spark: SparkSession, destination: str | None):
@@ -35,32 +39,52 @@ class Warehouse:
     def location(self, name: str) -> Folder:
         return self.root / name.replace(".", "/")
 
+    def _may_use(self, database: str, namespace: str) -> bool:
+        if not self.spark.catalog.databaseExists(database):
+            return True
+        owner = Folder(self.spark, self.spark.catalog.getDatabase(database).locationUri)
+        return owner.uri() == self.location(namespace).uri()
+
     def catalog_name(self, name: str) -> str:
-        prefix = re.sub(r"[^a-z0-9]+", "_", self.root.path.rpartition("/")[2].lower())
-        return f"{prefix}_{name}"
+        namespace = name.partition(".")[0]
+        folder_name = re.sub(r"[^a-z0-9]+", "_", self.root.path.rpartition("/")[2].lower())
+        digest = hashlib.sha256(self.root.uri().encode()).hexdigest()[:8]
+        chosen = self.spark.conf.get(PREFIX_SETTING, None)
+        for prefix in [chosen] if chosen else [folder_name, f"{folder_name}_{digest}"]:
+            if self._may_use(f"{prefix}_{namespace}", namespace):
+                return f"{prefix}_{name}"
+        raise ValueError(f"The catalog name {prefix}_{namespace} is taken by another folder; set {PREFIX_SETTING}.")
+
+    def create_namespace(self, namespace: str) -> str:
+        """Claim the namespace in the catalog for this destination, and return what it is called there."""
+        with _catalog_lock:
+            database = self.catalog_name(namespace)
+            self.spark.sql(
+                "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :folder",
+                args={"database": database, "folder": self.location(namespace).uri()},
+            )
+        return database
+
+    def register(self, name: str, files: Folder, schema: StructType) -> str:
+        """Point the catalog at these files, and return the name. Dropping an external table leaves its files alone."""
+        catalog, (namespace, own_name) = self.spark.catalog, name.split(".")
+        with _catalog_lock:
+            table = f"{self.create_namespace(namespace)}.{own_name}"
+            if catalog.tableExists(table):
+                if catalog.getTable(table).tableType != "EXTERNAL":
+                    raise ValueError(f"The catalog name {table} is taken by a table that no job here has stored.")
+                self.spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})
+            catalog.createTable(table, files.uri(), "parquet", schema)
+        return table
 
     def materialize_table(self, rows: DataFrame, name: str) -> DataFrame:
         """Store ``rows`` in place of the table's last version, and return what was stored."""
         with self.location(name).new_version() as version:
             rows.write.parquet(version.path)
         stored = self.spark.read.schema(rows.schema).parquet(version.path)
-        with _catalog_lock:
-            self._register(name, version, stored.schema)
+        self.register(name, version, stored.schema)
         return stored
 
-    def _register(self, name: str, version: Folder, schema: StructType) -> None:
-        """Point the catalog's name at this version. Dropping an external table leaves its files alone."""
-        catalog, table, namespace = self.spark.catalog, self.catalog_name(name), name.partition(".")[0]
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :folder",
-            args={"database": self.catalog_name(namespace), "folder": self.location(namespace).uri()},
-        )
-        if catalog.tableExists(table):
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"The catalog name {table} is taken by a table that no job here has stored.")
-            self.spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})
-        catalog.createTable(table, version.uri(), "parquet", schema)
-
     def materialize_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several tables at the same time."""
         stored = concurrently(self.spark, lambda name: self.materialize_table(tables[name], name), tables)
