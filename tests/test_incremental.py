@@ -16,11 +16,12 @@ from tests.support import (
     stopping_before_commit,
     write_shop,
 )
-from tillwise.incremental import totals
 from tillwise.incremental.backfill import backfill_daily_sales
+from tillwise.incremental.ledger import OrderLedger
 from tillwise.incremental.orders import merge_order_updates, upsert_orders
 from tillwise.incremental.profiles import customer_profile_history, merge_profile_updates
 from tillwise.incremental.totals import refresh_churn_status_incrementally, refresh_mart_incrementally
+from tillwise.sources import key_ranges
 from tillwise.sources.batch_store import BatchStore
 from tillwise.sources.folders import Folder
 from tillwise.sources.shop import open_shop
@@ -28,6 +29,33 @@ from tillwise.sources.shop import open_shop
 FEED_JOBS = [upsert_orders, refresh_mart_incrementally, refresh_churn_status_incrementally, customer_profile_history]
 
 
+@pytest.fixture(autouse=True)
+def small_ranges(monkeypatch):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", 200)
+
+
+@pytest.mark.parametrize("job", FEED_JOBS)
+def test_rows_that_turn_up_at_or_before_the_last_receipt_time_are_applied(spark, worked_example, tmp_path, job):
+    early, last = datetime(2025, 1, 2), datetime(2025, 1, 9)
+    feeds = {
+        "order_updates": [(9, 103, 2, date(2024, 7, 4), "completed", None, last, last)],
+        "order_item_feed": [(90, 101, 1, 1, None, Decimal(3), last, last)],
+        "customer_updates": [(9, 1, None, None, "Norland", "Gold", None, None, last, last)],
+    }
+    job(spark, write_shop(tmp_path / "before", **read_shop(worked_example) | feeds), str(tmp_path), batches=1)
+    feeds["order_updates"] += [
+        (10, 101, 1, date(2023, 12, 31), "returned", None, last, last),
+        (2, 102, 2, date(2024, 5, 1), "completed", None, early, early),
+    ]
+    feeds["order_item_feed"].append((80, 103, 1, 1, None, Decimal(1_000), early, early))
+    feeds["customer_updates"] += [
+        (10, 2, None, None, "Sudland", None, None, None, last, last),
+        (2, 1, None, None, "Westland", "Gold", None, None, early, early),
+    ]
+    grown = write_shop(tmp_path / "after", **read_shop(worked_example) | feeds)
+    assert_job_matches_sql(spark, job, grown, str(tmp_path), batches=1)
+
+
 @pytest.mark.parametrize("job", FEED_JOBS)
 def test_a_stopped_job_resumes_with_other_batches_and_a_rerun_changes_nothing(spark, awkward_shop, tmp_path, job):
     with pytest.raises(Stopped), stopping_before_commit(3):
@@ -56,15 +84,15 @@ def test_only_touched_months_are_recomputed_and_emptied_ones_vanish(spark, worke
     now = datetime(2025, 1, 2)
     redated = [(1, 102, 1, date(2024, 3, 1), "Completed", None, now, now)]
     later = write_shop(tmp_path / "later", **read_shop(worked_example) | {"order_updates": redated})
-    recomputed, monthly_totals = [], totals.monthly_totals
+    recomputed, contributions = set(), OrderLedger._contributions
 
-    def recording(shop, staged):
-        recomputed.extend(rows(staged, "order_id"))
-        return monthly_totals(shop, staged)
+    def recording(ledger, orders):
+        recomputed.update(rows(orders, "order_id"))
+        return contributions(ledger, orders)
 
-    monkeypatch.setattr(totals, "monthly_totals", recording)
+    monkeypatch.setattr(OrderLedger, "_contributions", recording)
     mart = rows(refresh_mart_incrementally(spark, later, str(tmp_path)), "month", "revenue", "mom_growth_pct")
-    assert recomputed == [(102,)]
+    assert recomputed == {(102,)}
     assert [month for month, _, _ in mart] == ["2023-12", "2024-03", "2024-07", "2024-10", "2024-12"]
     assert mart[1] == ("2024-03", 48, Decimal("-91.1"))
 

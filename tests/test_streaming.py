@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import (
     assert_job_matches_sql,
     assert_same_rows,
+    largest_task,
     read_shop,
     rows,
     sql_rows,
@@ -23,13 +24,13 @@ from tests.support import (
 from tillwise.churn import scoring
 from tillwise.churn.forest import ChurnSettings
 from tillwise.models.current import current_shop
-from tillwise.sources import batch_store
+from tillwise.sources import batch_store, key_ranges
 from tillwise.sources.batch_store import BatchStore
 from tillwise.sources.folders import Folder
 from tillwise.sources.shop import open_shop
 from tillwise.streaming.churn import stream_churn_alerts, stream_churn_scoring
 from tillwise.streaming.ingest import stream_csv_order_ingest
-from tillwise.streaming.orders import stream_order_line_match, stream_order_status_board
+from tillwise.streaming.orders import match_lines, stream_order_line_match, stream_order_status_board
 from tillwise.streaming.runner import Intake
 from tillwise.streaming.sales import (
     MONTHLY_REVENUE,
@@ -68,6 +69,7 @@ def catch_up(spark, job, shop, landing, **options):
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_shuffled_arrival_and_a_stop_change_nothing(spark, awkward_shop, tmp_path, monkeypatch, job):
     monkeypatch.setattr(batch_store, "PARTS_PER_MERGE", 2)
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", 100)
     intake = land_shuffled(awkward_shop, tmp_path / "landing", STREAMED_TABLES[job])
     with pytest.raises(StreamingQueryException, match="Stopped"), stopping_before_commit(2):
         job(spark, awkward_shop, str(tmp_path), intake=intake)
@@ -151,12 +153,23 @@ def test_csv_files_are_ingested_once_as_they_land(spark, empty_shop, tmp_path):
     # The open quote is made up for the test; it must not swallow the record after it.
     first = ("a.csv", 2, 1, date(2024, 1, 2), date(2024, 3, 4))
     assert land("a.csv", "1,1,2024-01-02,x,y", '2,1,,"open,y', "3,1,2024-03-04,x,y") == [first]
-    assert land("b.csv", "", "4,,,,") == [first, ("b.csv", 1, 0, None, None)]
+    assert land("b.csv", "", "4,,,,", '5,,,"two', 'lines",') == [first, ("b.csv", 2, 0, None, None)]
+
+
+def test_the_lines_of_a_bulk_order_are_matched_in_many_tasks(spark, many_partitions):
+    at = F.lit("2025-01-02 12:00:00").cast("timestamp_ntz").alias("at")
+    order_id = F.when(F.col("id") % 2 == 0, 7).alias("order_id").cast("long")
+    lines = spark.range(8_000).select(F.col("id").alias("item_id"), order_id, at)
+    updates = spark.range(7, 9).select("id", "id", "id", at).toDF("update_id", "order_id", "customer_id", "at")
+    matched = match_lines(lines, updates)
+    assert_same_rows(rows(matched.groupBy("first_update_id").count()), [(7, 4_000), (None, 4_000)])
+    assert largest_task(matched) < 2_000
 
 
 def test_streamed_scores_equal_batch_scores(spark, awkward_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", 100)
     options = {"intake": land_shuffled(awkward_shop, tmp_path / "landing", ["order_updates"]), "settings": SMALL_FOREST}
-    with pytest.raises(StreamingQueryException, match="Stopped"), stopping_before_commit(2):
+    with pytest.raises(StreamingQueryException, match="Stopped"), stopping_before_commit(3):
         stream_churn_scoring(spark, awkward_shop, str(tmp_path), **options)
     monkeypatch.delattr(scoring, "train_churn_model")
     streamed = stream_churn_scoring(spark, awkward_shop, str(tmp_path), **options)

@@ -1,4 +1,4 @@
-"""Working through change feeds in batches, each exactly once."""
+"""Working through change feeds in batches, each row exactly once."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,22 +7,33 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.frames import union_all
 from tillwise.operators.ranges import equal_ranges
-from tillwise.sources.batch_store import BatchStore
-from tillwise.sources.scratch import short_lived_scratch
+from tillwise.session import concurrently
+from tillwise.sources.batch_store import BatchStore, Table
+from tillwise.sources.schemas import FEEDS
+from tillwise.sources.scratch import materialize, short_lived_scratch
+from tillwise.sources.shop import Shop
 
 BATCHES = 3
 
 
-def apply_feeds(store: BatchStore, feeds: Sequence[DataFrame], batches: int, apply: Callable[..., None]) -> None:
-    """Call ``apply`` with one batch of each feed, in order of ``received_at``, and commit after every call.
+def _consumed(feed: str) -> Table:
+    return Table(f"consumed_{feed}", f"{FEEDS[feed].names[0]} bigint")
 
-    The store remembers up to which receipt time it is current. A rerun or a restart takes only what was
-    received after that, however the earlier runs were batched.
+
+def apply_feeds(store: BatchStore, shop: Shop, feeds: Sequence[str], batches: int, apply: Callable[..., None]) -> None:
+    """Call ``apply`` with one batch of each named feed, in order of ``received_at``, and commit after every call.
+
+    The ids of a batch are committed with its effects. A rerun or a restart takes exactly the rows whose id has
+    not been applied, whenever they claim to have been received, and a row delivered twice comes once.
     """
-    received = F.col("received_at")
-    pending = union_all(feed.select(received) for feed in feeds)
-    if done := store.progress.get("received_until"):
-        pending = pending.where(received > F.lit(done).cast("timestamp_ntz"))
-    for until, in_batch in equal_ranges(pending, received, batches).items():
-        with short_lived_scratch(store.spark), store.batch(received_until=until):
-            apply(*(feed.where(in_batch) for feed in feeds))
+
+    def unconsumed(feed: str) -> DataFrame:
+        done = store.read(_consumed(feed))
+        return materialize(shop.table(feed).dropDuplicates(done.columns).join(done, done.columns, "left_anti"))
+
+    pending, received = concurrently(store.spark, unconsumed, feeds), F.col("received_at")
+    for in_batch in equal_ranges(union_all(rows.select(received) for rows in pending), received, batches).values():
+        with short_lived_scratch(store.spark), store.batch():
+            apply(*(rows.where(in_batch) for rows in pending))
+            for feed, rows in zip(feeds, pending):
+                store.write(_consumed(feed), rows.where(in_batch))

@@ -9,6 +9,7 @@ from tillwise.incremental.feeds import BATCHES, apply_feeds
 from tillwise.models.current import CHANGE_ORDER
 from tillwise.operators.groups import latest_per_key
 from tillwise.sources.batch_store import BatchStore, Table
+from tillwise.sources.key_ranges import RangedTable
 from tillwise.sources.scratch import output_folder
 from tillwise.sources.shop import Source, open_shop
 
@@ -37,7 +38,8 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def merge_order_updates(store: BatchStore, updates: DataFrame) -> None:
     """Write the orders that this batch changes, and no others. Merging a batch again changes nothing."""
-    store.write(ORDERS, winning_updates(store.read(ORDERS), updates))
+    orders = RangedTable(store, ORDERS, "order_id")
+    orders.write(winning_updates(orders.near(updates), updates))
 
 
 def upsert_orders(
@@ -49,8 +51,9 @@ def upsert_orders(
     """
     shop = open_shop(spark, source)
     store = BatchStore(output_folder(spark, destination) / "current_orders")
+    orders = RangedTable(store, ORDERS, "order_id")
     if not store.version:
         with store.batch():
-            store.replace(ORDERS, as_unchanged(shop.orders))
-    apply_feeds(store, [shop.order_updates], batches, partial(merge_order_updates, store))
-    return store.read(ORDERS).drop("changed_at").withColumnRenamed("update_id", "last_update_id")
+            orders.replace(as_unchanged(shop.orders))
+    apply_feeds(store, shop, ["order_updates"], batches, partial(merge_order_updates, store))
+    return orders.read().drop("changed_at").withColumnRenamed("update_id", "last_update_id")

@@ -10,6 +10,7 @@ from tillwise.incremental.orders import as_unchanged
 from tillwise.operators.groups import latest_per_key
 from tillwise.operators.ordered import with_previous, with_running_sums
 from tillwise.sources.batch_store import BatchStore, Table
+from tillwise.sources.key_ranges import RangedTable
 from tillwise.sources.scratch import materialize, output_folder
 from tillwise.sources.shop import Source, open_shop
 
@@ -41,11 +42,15 @@ def profile_versions(states: DataFrame) -> DataFrame:
     return versions.join(endings, ["customer_id", "version"], "left")
 
 
+def _tables(store: BatchStore) -> tuple[RangedTable, RangedTable]:
+    return RangedTable(store, STATES, "customer_id"), RangedTable(store, HISTORY, "customer_id")
+
+
 def merge_profile_updates(store: BatchStore, updates: DataFrame) -> None:
     """Rebuild the versions of the customers in this batch, so that a late edit takes its place in between."""
-    touched = materialize(store.write(STATES, updates).select("customer_id").distinct())
-    states, outdated = (store.read(table).join(touched, "customer_id", "left_semi") for table in (STATES, HISTORY))
-    store.write(HISTORY, profile_versions(states), remove=outdated)
+    states, history = _tables(store)
+    touched = materialize(states.write(updates).select("customer_id").distinct())
+    history.write(profile_versions(states.matching(touched)), remove=history.matching(touched))
 
 
 def customer_profile_history(
@@ -57,10 +62,11 @@ def customer_profile_history(
     """
     shop = open_shop(spark, source)
     store = BatchStore(output_folder(spark, destination) / "profile_history")
+    states, history = _tables(store)
     if not store.version:
         with store.batch():
-            exported = store.replace(STATES, as_unchanged(shop.customers))
+            exported = states.replace(as_unchanged(shop.customers))
             first_version = {"version": F.lit(1), "valid_from": F.lit(None), "valid_to": F.lit(None)}
-            store.replace(HISTORY, exported.withColumns(first_version))
-    apply_feeds(store, [shop.customer_updates], batches, partial(merge_profile_updates, store))
-    return store.read(HISTORY).withColumn("is_current", F.col("valid_to").isNull())
+            history.replace(exported.withColumns(first_version))
+    apply_feeds(store, shop, ["customer_updates"], batches, partial(merge_profile_updates, store))
+    return history.read().withColumn("is_current", F.col("valid_to").isNull())

@@ -1,36 +1,29 @@
-"""Keeping monthly and per-customer totals current from the order and line feeds.
+"""Keeping monthly and per-customer totals current from the order and line feeds."""
 
-Both jobs store every order with its total. A batch re-totals only the orders it touches, and the months or
-customers of those orders are then recomputed from the stored orders, without going back to the item rows.
-"""
-
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import has_churned, month_label
-from tillwise.functions.money import or_zero
+from tillwise.functions.dates import has_churned, month_label, month_start
+from tillwise.functions.money import or_zero, total
 from tillwise.incremental.feeds import BATCHES, apply_feeds
-from tillwise.incremental.orders import as_unchanged
-from tillwise.models.current import CHANGE_ORDER, replace_rows
-from tillwise.models.facts import order_totals
-from tillwise.models.mart import in_month_order, monthly_totals, with_growth
-from tillwise.models.staging import order_history, staged_orders
+from tillwise.incremental.ledger import OrderLedger, remaining_revenue, totals_per_customer, withdrawn
+from tillwise.models.mart import in_month_order, with_growth
 from tillwise.operators.frames import union_all
-from tillwise.operators.groups import latest_per_key
-from tillwise.operators.joins import lookup_join
-from tillwise.rules import AS_OF, CHURN_DAYS, FEEDS_AS_OF
+from tillwise.rules import AS_OF, CHURN_DAYS, COMPLETED, FEEDS_AS_OF
 from tillwise.sources.batch_store import BatchStore, Table
-from tillwise.sources.scratch import materialize, output_folder
-from tillwise.sources.shop import Shop, Source, open_shop
+from tillwise.sources.key_ranges import RangedTable
+from tillwise.sources.scratch import output_folder
+from tillwise.sources.shop import Source, open_shop
+
+ORDER_FEEDS = ("order_updates", "order_item_feed")
 
-FEED_ITEMS = Table("feed_items", "item_id bigint, order_id bigint, subtotal decimal(18,2)", keys=("item_id",))
+MONTH_COUNTS = ("total_orders", "unique_customers", "priced_lines")
 MART = Table(
     "mart_revenue_summary",
     "month string, total_orders bigint, unique_customers bigint, revenue decimal(18,2), "
-    "prev_month_revenue decimal(18,2), mom_growth_pct decimal(18,1)",
+    "prev_month_revenue decimal(18,2), mom_growth_pct decimal(18,1), priced_lines bigint",
 )
 CUSTOMER_TOTALS = Table(
     "customer_totals",
@@ -40,51 +33,24 @@ CUSTOMER_TOTALS = Table(
 CHURN_STATUS = Table("churn_status", f"{CUSTOMER_TOTALS.schema}, is_churned boolean")
 
 
-class OrderLedger:
-    """The staged orders, stored with their totals and with the change that each reflects."""
-
-    def __init__(self, store: BatchStore, shop: Shop, partition_by: Sequence[str] = ()):
-        self.store = store
-        self.shop = shop
-        self.table = Table(
-            "staged_orders",
-            "order_id bigint, customer_id bigint, order_date date, month string, status string, "
-            "order_total decimal(18,2), changed_at timestamp_ntz, update_id bigint",
-            keys=("order_id",),
-            partition_by=tuple(partition_by),
-        )
-
-    def read(self) -> DataFrame:
-        return self.store.read(self.table)
-
-    def load_export(self) -> DataFrame:
-        staged = as_unchanged(staged_orders(self.store.spark, self.shop))
-        return self.store.replace(self.table, staged.withColumn("month", month_label("order_date")))
-
-    def apply(self, updates: DataFrame, lines: DataFrame) -> DataFrame:
-        """Merge one batch of both feeds. Returns the orders it touched, both as they were and as they are."""
-        exported = self.shop.order_items.select("item_id", "order_id", "subtotal")
-        lines = self.store.write(FEED_ITEMS, lines.select(*exported.columns).distinct())
-        # A correction can move a line to another order, which changes the total of the order it leaves.
-        corrected = lookup_join(exported, lines.select("item_id"), "item_id", "left_semi")
-        touched = materialize(union_all(rows.select("order_id") for rows in (updates, lines, corrected)).distinct())
-        current = replace_rows(exported, self.store.read(FEED_ITEMS), "item_id")
-        items = lookup_join(current, touched, "order_id", "left_semi", origin=exported)
-        before = materialize(self.read().join(touched, "order_id", "left_semi"))
-        versions = union_all([before, updates]).select(
-            "order_id", "customer_id", "order_date", F.lower("status").alias("status"), *CHANGE_ORDER
-        )
-        after = (
-            latest_per_key(versions, ["order_id"], CHANGE_ORDER)
-            .join(order_totals(items).withColumnRenamed("revenue", "order_total"), "order_id", "left")
-            .withColumn("month", month_label("order_date"))
-        )
-        return union_all([before, self.store.write(self.table, after)])
-
-
-def _in_months(months: Sequence[str | None]) -> Column:
-    """A filter that is never null, since null is a month too and the filter is also negated."""
-    return F.coalesce("month", F.lit("")).isin([month or "" for month in months])
+def _is_completed() -> Column:
+    return F.lower("status") == COMPLETED
+
+
+def _month_shares(periods: DataFrame) -> DataFrame:
+    """What some customers contribute to each month. Each has one row per month, so distinct counts add up."""
+    return periods.groupBy(month_label("period").alias("month")).agg(
+        F.sum("orders").alias("total_orders"),
+        F.count("customer_id").alias("unique_customers"),
+        F.sum("priced_lines").alias("priced_lines"),
+        total("revenue").alias("revenue"),
+    )
+
+
+def _mart(*shares: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in MONTH_COUNTS)
+    months = union_all(shares).groupBy("month").agg(remaining_revenue().alias("revenue"), *counts)
+    return with_growth(months.where(F.col("total_orders") > 0))
 
 
 def refresh_mart_incrementally(
@@ -92,28 +58,28 @@ def refresh_mart_incrementally(
 ) -> DataFrame:
     """Bring the stored revenue mart up to date from new, late and corrected orders and lines.
 
-    Only the months that a batch touches are recomputed, including those that an order leaves. The result
-    equals a full rebuild.
+    A batch exchanges only the share of the customers whose orders it touches, so only their months change,
+    including those that an order leaves. The result equals a full rebuild.
     """
     shop = open_shop(spark, source)
     store = BatchStore(output_folder(spark, destination) / "current_mart")
-    ledger = OrderLedger(store, shop, partition_by=["month"])
+    ledger = OrderLedger(store, _is_completed(), month_start("order_date"))
     if not store.version:
         with store.batch():
-            store.replace(MART, with_growth(monthly_totals(shop, ledger.load_export())))
+            periods = ledger.load(shop.orders, ledger.load_lines(shop.order_items))
+            store.replace(MART, _mart(_month_shares(periods)))
 
     def refresh_months(updates: DataFrame, lines: DataFrame) -> None:
-        touched = _in_months([row.month for row in ledger.apply(updates, lines).select("month").distinct().collect()])
-        recomputed = monthly_totals(shop, ledger.read().where(touched))
-        kept = store.read(MART).where(~touched).select(*recomputed.columns)
-        store.replace(MART, with_growth(kept.unionByName(recomputed)))
+        _, before, after = ledger.apply(updates, ledger.apply_lines(lines))
+        outdated = withdrawn(_month_shares(before), [*MONTH_COUNTS, "revenue"])
+        store.replace(MART, _mart(store.read(MART), outdated, _month_shares(after)))
 
-    apply_feeds(store, [shop.order_updates, shop.order_item_feed], batches, refresh_months)
-    return in_month_order(store.read(MART))
+    apply_feeds(store, shop, ORDER_FEEDS, batches, refresh_months)
+    return in_month_order(store.read(MART).drop("priced_lines"))
 
 
-def _with_history(customers: DataFrame, shop: Shop, staged: DataFrame) -> DataFrame:
-    joined = customers.join(order_history(shop, staged), "customer_id", "left")
+def _with_history(customers: DataFrame, days: DataFrame) -> DataFrame:
+    joined = customers.join(totals_per_customer(days), "customer_id", "left")
     return joined.withColumn("total_orders", or_zero("total_orders"))
 
 
@@ -134,20 +100,19 @@ def refresh_churn_status_incrementally(
     """
     shop = open_shop(spark, source)
     store = BatchStore(output_folder(spark, destination) / "current_churn_status")
-    ledger = OrderLedger(store, shop)
+    ledger = OrderLedger(store, _is_completed(), F.col("order_date"))
+    customers = RangedTable(store, CUSTOMER_TOTALS, "customer_id")
     if not store.version:
         with store.batch():
-            totals = _with_history(shop.customers.select("customer_id"), shop, ledger.load_export())
-            was_churned = has_churned("last_order_date", exported_on, churn_days)
-            store.replace(CUSTOMER_TOTALS, totals.withColumn("was_churned", was_churned))
+            days = ledger.load(shop.orders, ledger.load_lines(shop.order_items))
+            totals = _with_history(shop.customers.select("customer_id"), days)
+            customers.replace(totals.withColumn("was_churned", has_churned("last_order_date", exported_on, churn_days)))
 
     def refresh_customers(updates: DataFrame, lines: DataFrame) -> None:
-        touched = materialize(ledger.apply(updates, lines).select("customer_id").distinct())
-        customers = store.read(CUSTOMER_TOTALS).join(touched, "customer_id", "left_semi")
-        orders = lookup_join(ledger.read(), touched, "customer_id", "left_semi", origin=shop.orders)
-        store.write(CUSTOMER_TOTALS, _with_history(customers.select("customer_id", "was_churned"), shop, orders))
+        owners, _, days = ledger.apply(updates, ledger.apply_lines(lines))
+        customers.write(_with_history(customers.matching(owners).select("customer_id", "was_churned"), days))
 
-    apply_feeds(store, [shop.order_updates, shop.order_item_feed], batches, refresh_customers)
+    apply_feeds(store, shop, ORDER_FEEDS, batches, refresh_customers)
     with store.batch():
         is_churned = has_churned("last_order_date", as_of, churn_days)
-        return store.replace(CHURN_STATUS, store.read(CUSTOMER_TOTALS).withColumn("is_churned", is_churned))
+        return store.replace(CHURN_STATUS, customers.read().withColumn("is_churned", is_churned))

@@ -7,12 +7,14 @@ such file, so a stop in the middle of a batch leaves the last complete version r
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +41,10 @@ class _Part(NamedTuple):
     merges: int
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _without_removals(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("_removed")).drop("_removed")
 
@@ -53,8 +59,14 @@ class BatchStore:
         self._open_last_commit()
 
     def _open_last_commit(self) -> None:
-        names = self._commits.names()
-        commit = json.loads(self._commits.read_marker(names[-1])) if names else {}
+        """Commits are numbered without gaps, so the last is found by bisection rather than by listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not (self._commits / _commit_name(version)).exists()
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        last = bisect_left(range(1, beyond), True, key=is_missing)
+        commit = json.loads(self._commits.read_marker(_commit_name(last))) if last else {}
         self.version: int = commit.get("version", 0)
         self.progress: dict = commit.get("progress", {})
         self._parts = {table: list(map(_Part._make, parts)) for table, parts in commit.get("parts", {}).items()}
@@ -67,16 +79,16 @@ class BatchStore:
             self.version += 1
             self.progress |= progress
             commit = {"version": self.version, "progress": self.progress, "parts": self._parts}
-            self._commits.write_marker(f"{self.version:012d}.json", json.dumps(commit))
+            self._commits.write_marker(_commit_name(self.version), json.dumps(commit))
         except BaseException:
             self._open_last_commit()
             raise
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. The frame keeps showing this version after later writes."""
+    def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
+        """The table, or some of its ``partitions``, as it is now. The frame keeps showing this version."""
         if table.name not in self._parts:
             return small_table(self.spark, [], table.schema).limit(0)
-        return _without_removals(self._latest_changes(table, self._parts[table.name]))
+        return _without_removals(self._latest_changes(table, self._parts[table.name], partitions))
 
     def write(self, table: Table, rows: DataFrame, remove: DataFrame | None = None, bulk: bool = False) -> DataFrame:
         """Upsert ``rows``, or append them to a table without keys, and return the stored copy of them.
@@ -91,7 +103,8 @@ class BatchStore:
         columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema))
         changes = rows.select(*columns, F.lit(False).alias("_removed"))
         if remove is not None:
-            changes = union_all([changes, remove.select(*table.keys, F.lit(True).alias("_removed"))])
+            placing = dict.fromkeys([*table.keys, *table.partition_by])
+            changes = union_all([changes, remove.select(*placing, F.lit(True).alias("_removed"))])
         added = _Part(self._store(table, changes, table.partition_by if bulk else ()), merges=0)
         self._parts[table.name] = [*parts, added]
         return _without_removals(self._latest_changes(table, [added]))
@@ -117,7 +130,7 @@ class BatchStore:
         changes.write.partitionBy(*partition_by).parquet((self.folder / table.name / name).path)
         return name
 
-    def _latest_changes(self, table: Table, parts: list[_Part]) -> DataFrame:
+    def _latest_changes(self, table: Table, parts: list[_Part], partitions: Column | None = None) -> DataFrame:
         """The rows and removals in these parts, oldest first, that no later part among them overrides."""
         schema = StructType.fromDDL(f"{table.schema}, _removed boolean")
         reader, folder = self.spark.read.schema(schema), self.folder / table.name
@@ -125,6 +138,8 @@ class BatchStore:
             reader.parquet((folder / part.name).path).withColumn("_position", F.lit(position))
             for position, part in enumerate(parts)
         ]
+        if partitions is not None:
+            frames = [frame.where(partitions) for frame in frames]
         changes = union_all(frames)
         if table.keys and len(parts) > 1:
             later = union_all(frames[1:]).select(F.struct(*table.keys, "_position").alias("_later"))

@@ -5,22 +5,24 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.churn.features import labelled_buyers
+from tillwise.churn.features import PROFILE, labelled_totals
 from tillwise.churn.forest import ChurnModel, ChurnSettings, score_churn
 from tillwise.churn.scoring import ensure_saved_model
-from tillwise.incremental.orders import ORDERS, merge_order_updates
-from tillwise.models.current import replace_rows
+from tillwise.incremental.ledger import OrderLedger, totals_per_customer
+from tillwise.models.current import current_items
 from tillwise.operators.frames import spread, union_all
-from tillwise.operators.joins import lookup_join
 from tillwise.rules import AS_OF, CHURN_DAYS, COMPLETED
 from tillwise.sources.batch_store import BatchStore, Table
+from tillwise.sources.key_ranges import RangedTable
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Source
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.orders import current_order_totals
+from tillwise.streaming.deliveries import day_number
 from tillwise.streaming.runner import Intake, StreamJob
 
+# The same days twice: to find a customer's days, and to find the customers whose order has just come of age.
 ORDER_DAYS = Table("order_days", "customer_id bigint, order_date date")
+CUSTOMERS_BY_DAY = Table("customers_by_day", "day int, customer_id bigint")
 ALERTS = Table(
     "alerts",
     "customer_id bigint, last_order_date date, churned_on date, returned_on date",
@@ -50,19 +52,18 @@ def silence_alerts(order_days: DataFrame, today: Column, churn_days: int) -> Dat
     )
 
 
-def _advance_alerts(store: BatchStore, new_days: DataFrame, until: date, churn_days: int) -> None:
+def _advance_alerts(store: BatchStore, until: date, churn_days: int, *new_days: DataFrame) -> None:
     """Move the job's clock on to ``until``, and redo the alerts that this or the new orders can change."""
     last_run = store.progress.get("today", until.isoformat())
     store.progress["today"] = max(last_run, until.isoformat())
-    before, today = (F.lit(day).cast("date") for day in (last_run, store.progress["today"]))
-
-    def has_turned(days_old: int) -> Column:
-        return F.col("order_date").between(F.date_sub(before, days_old - 1), F.date_sub(today, days_old))
-
-    all_days = store.read(ORDER_DAYS)
-    due = all_days.where(has_turned(0) | has_turned(churn_days + 1))
-    affected = materialize(union_all([new_days, due]).select("customer_id").distinct())
-    alerts = silence_alerts(all_days.join(affected, "customer_id", "left_semi"), today, churn_days)
+    today = F.lit(store.progress["today"]).cast("date")
+    passed = (date.fromisoformat(store.progress["today"]) - date.fromisoformat(last_run)).days
+    # An order matters on the day on which it is placed, and again on the day on which it is too old.
+    turning = F.array(*(F.unix_date(today) - F.col("id") - age for age in (0, churn_days + 1)))
+    due_days = store.spark.range(passed, numPartitions=1).select(F.explode(turning).alias("day"))
+    due = RangedTable(store, CUSTOMERS_BY_DAY, "day").matching(due_days)
+    affected = materialize(union_all([*new_days, due]).select("customer_id").distinct())
+    alerts = silence_alerts(RangedTable(store, ORDER_DAYS, "customer_id").matching(affected), today, churn_days)
     store.write(ALERTS, alerts, remove=affected)
 
 
@@ -84,15 +85,16 @@ def stream_churn_alerts(
     store = job.store
 
     def add_orders(orders: DataFrame) -> None:
-        new_days = store.write(ORDER_DAYS, orders.distinct())
+        new_days = RangedTable(store, ORDER_DAYS, "customer_id").write(orders.distinct())
+        RangedTable(store, CUSTOMERS_BY_DAY, "day").write(new_days.withColumn("day", day_number("order_date")))
         if newest := new_days.agg(F.max("order_date")).first()[0]:
-            _advance_alerts(store, new_days, min(newest, as_of), churn_days)
+            _advance_alerts(store, min(newest, as_of), churn_days, new_days)
 
     completed = job.read("orders", arrival=F.col("order_id")).where(F.lower("status") == COMPLETED)
     job.run(completed.select("customer_id", "order_date").dropna(), add_orders)
     if store.progress.get("today", "") < as_of.isoformat():
         with store.batch():
-            _advance_alerts(store, store.read(ORDER_DAYS).limit(0), as_of, churn_days)
+            _advance_alerts(store, as_of, churn_days)
     return store.read(ALERTS)
 
 
@@ -112,21 +114,16 @@ def stream_churn_scoring(
     job = StreamJob(spark, source, destination, "live_churn_scores", intake)
     store, shop = job.store, job.shop
     model = ChurnModel.load(ensure_saved_model(Warehouse(spark, job.root.path), shop, settings))
-    totals = current_order_totals(shop)
+    profiles = RangedTable.of(shop.customers.select("customer_id", *PROFILE), "customer_id")
+    ledger = OrderLedger(store, (F.col("status") == COMPLETED) & (F.col("item_count") > 0), F.col("order_date"))
+    if not store.version:
+        with store.batch():
+            ledger.load(shop.orders, current_items(shop.order_items, shop.order_item_feed))
 
     def rescore(updates: DataFrame) -> None:
-        changed = updates.select("order_id").distinct()
-        earlier = union_all([shop.orders, store.read(ORDERS)]).join(changed, "order_id", "left_semi")
-        owners = materialize(union_all([updates, earlier]).select("customer_id").dropna().distinct())
-        merge_order_updates(store, updates)
-        orders = (
-            replace_rows(shop.orders, store.read(ORDERS), "order_id")
-            .where(F.col("status") == COMPLETED)
-            .transform(lookup_join, owners, "customer_id", "left_semi", origin=shop.orders)
-            .join(totals, "order_id")
-        )
-        features = spread(labelled_buyers(shop, orders), "customer_id")
-        store.write(SCORES, score_churn(model, features), remove=owners)
+        owners, _, days = ledger.apply(updates)
+        features = labelled_totals(shop.with_tables(customers=profiles.near(owners)), totals_per_customer(days))
+        store.write(SCORES, score_churn(model, spread(features, "customer_id")), remove=owners)
 
     job.run(job.read("order_updates", arrival=F.col("received_at")), rescore)
     return store.read(SCORES)

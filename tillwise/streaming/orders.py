@@ -10,11 +10,13 @@ from tillwise.incremental.orders import winning_updates
 from tillwise.models.current import current_items
 from tillwise.models.facts import order_totals
 from tillwise.operators.frames import summed, union_all
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.ordered import with_running_sums
 from tillwise.session import concurrently
 from tillwise.sources.batch_store import Table
+from tillwise.sources.key_ranges import RangedTable
 from tillwise.sources.scratch import materialize
-from tillwise.sources.shop import Shop, Source
+from tillwise.sources.shop import Source
 from tillwise.streaming.deliveries import MAX_DELAY, days_of, delay, delivery_log, log_new_rows, logged_near
 from tillwise.streaming.runner import Intake, StreamJob
 
@@ -37,11 +39,6 @@ MATCHES = Table(
 MATCH_WITHIN = timedelta(hours=1)
 
 
-def current_order_totals(shop: Shop) -> DataFrame:
-    """``order_totals`` of the exported and fed lines, stored once so that no batch reads the item rows."""
-    return materialize(order_totals(current_items(shop.order_items, shop.order_item_feed)))
-
-
 def stream_order_status_board(
     spark: SparkSession, source: Source, destination: str | None = None, *, intake: Intake = Intake()
 ) -> DataFrame:
@@ -51,19 +48,21 @@ def stream_order_status_board(
     """
     job = StreamJob(spark, source, destination, "live_status_board", intake)
     store, group = job.store, ["status", "shipping_country"]
-    values = current_order_totals(job.shop)
+    orders = RangedTable(store, BOARD_ORDERS, "order_id")
+    totals = order_totals(current_items(job.shop.order_items, job.shop.order_item_feed))
+    values = RangedTable.of(materialize(totals.select("order_id", "revenue")), "order_id")
 
-    def entries(orders: DataFrame, sign: int) -> DataFrame:
-        return orders.select(*group, F.lit(sign).alias("orders"), (sign * F.col("order_value")).alias("order_value"))
+    def entries(moved: DataFrame, sign: int) -> DataFrame:
+        return moved.select(*group, F.lit(sign).alias("orders"), (sign * F.col("order_value")).alias("order_value"))
 
     def move_orders(updates: DataFrame) -> None:
-        known = store.read(BOARD_ORDERS)
+        known = orders.near(updates)
         changed = (
             winning_updates(known, updates)
-            .join(values, "order_id", "left")
+            .join(values.near(updates), "order_id", "left")
             .withColumns({"status": F.lower("status"), "order_value": or_zero("revenue")})
         )
-        changed = store.write(BOARD_ORDERS, changed)
+        changed = orders.write(changed)
         withdrawn = known.join(changed, "order_id", "left_semi")
         board = summed(group, store.read(BOARD), entries(changed, 1), entries(withdrawn, -1))
         store.replace(BOARD, board.where(F.col("orders") > 0))
@@ -95,11 +94,12 @@ def match_lines(lines: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.min("updates_before").alias("start"), F.max("updates_before").alias("end"))
         .withColumn("matching_updates", F.col("end") - F.col("start"))
         .withColumn("updates_before", F.when(F.col("matching_updates") > 0, F.col("start")))
+        .drop("start", "end")
     )
     firsts = counted.where(F.col("update_id").isNotNull()).select(
         "order_id", "updates_before", F.col("update_id").alias("first_update_id"), "customer_id"
     )
-    return ranges.join(firsts, ["order_id", "updates_before"], "left").drop("start", "end", "updates_before")
+    return lookup_join(ranges, firsts, ["order_id", "updates_before"], "left", origin=counted).drop("updates_before")
 
 
 def stream_order_line_match(
@@ -125,7 +125,7 @@ def stream_order_line_match(
         orders = materialize(union_all([new_lines, new_updates]).select("order_id").distinct())
         # New updates affect lines up to an hour away, whose other matches lie up to another hour away.
         lines, updates = (
-            logged_near(store, log, days, margin_days).join(orders, "order_id", "left_semi")
+            lookup_join(logged_near(store, log, days, margin_days), orders, "order_id", "left_semi")
             for log, margin_days in ((SEEN_LINES, 1), (SEEN_UPDATES, 2))
         )
         store.write(MATCHES, match_lines(union_all([lines, new_lines.where(F.col("order_id").isNull())]), updates))

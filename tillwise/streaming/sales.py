@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import hour_start, month_label, month_start
 from tillwise.functions.money import total
-from tillwise.models.facts import sold_lines
+from tillwise.models.facts import orders_with_status
 from tillwise.operators.frames import join_groups, summed
 from tillwise.operators.groups import top_per_group
 from tillwise.operators.joins import lookup_join
 from tillwise.sources.batch_store import Table
+from tillwise.sources.key_ranges import RangedTable
 from tillwise.sources.shop import Source
 from tillwise.streaming.deliveries import (
     MAX_DELAY,
@@ -57,17 +58,19 @@ def stream_monthly_revenue(
     As in the batch reports, repeated rows each count and no row is too late.
     """
     job = StreamJob(spark, source, destination, "live_monthly_revenue", intake)
+    orders = RangedTable.of(orders_with_status(job.shop).select("order_id", "order_date"), "order_id")
+    products = RangedTable.of(job.shop.products.select("product_id", "category"), "product_id")
 
     def add_lines(items: DataFrame) -> None:
         added = (
-            sold_lines(job.shop.with_tables(order_items=items))
+            lookup_join(items, orders.near(items), "order_id")
             .groupBy(month_start("order_date").alias("month"), "product_id")
             .agg(
                 F.count("*").alias("line_count"),
                 F.sum("quantity").alias("units_sold"),
                 total("subtotal").alias("revenue"),
             )
-            .join(job.shop.products.select("product_id", "category"), "product_id")
+            .join(products.near(items), "product_id")
             .withColumn("month", month_label("month"))
             .drop("product_id")
         )
