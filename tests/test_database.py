@@ -4,14 +4,23 @@ import traceback
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_job_matches_sql, assert_matches_sql, assert_same_rows, read_shop, rows
+from tests.support import assert_job_matches_sql, assert_matches_sql, assert_same_rows, largest_task, read_shop, rows
+from tillwise.churn.forest import ChurnSettings
 from tillwise.models.mart import MART_TABLE, build_revenue_models
 from tillwise.plain_sql import plain_sql
-from tillwise.plans.database_exchange import copy_results_to_database, extract_orders, load_tables_into_database
-from tillwise.sources.database import Database, open_database, read_jdbc_table, write_jdbc_table
+from tillwise.plans.database_exchange import (
+    copy_results_to_database,
+    extract_orders,
+    load_tables_into_database,
+    publish_results_to_database,
+)
+from tillwise.reports.dashboard import kpi_summary
+from tillwise.sources import synthetic
+from tillwise.sources.database import Connections, Database, open_database, read_jdbc_table, write_jdbc_table
 from tillwise.sources.schemas import BASE_TABLES
-from tillwise.sources.shop import open_shop
+from tillwise.sources.shop import Shop, open_shop
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +37,7 @@ def test_tables_come_back_unchanged(spark, awkward_shop, database, table):
     schema = BASE_TABLES[table]
     stored = read_jdbc_table(spark, database, table, split_by=schema.names[0])
     assert stored.schema.simpleString() == schema.simpleString()
-    assert stored.rdd.getNumPartitions() == database.readers
+    assert stored.rdd.getNumPartitions() == database.connections.readers
     assert_same_rows(rows(stored), read_shop(awkward_shop)[table])
 
 
@@ -47,7 +56,43 @@ def test_jobs_read_loosely_typed_tables_from_a_database_and_publish_back(spark,
         mart = build_revenue_models(spark, database.url, str(tmp_path))
         assert_matches_sql(mart, worked_example, plain_sql(build_revenue_models))
         copy_results_to_database(spark, str(tmp_path), url=database.url, tables=(MART_TABLE,))
-        assert_same_rows(rows(read_jdbc_table(spark, database, "mart_revenue_summary")), rows(mart))
+        assert_same_rows(rows(read_jdbc_table(spark, database, '"analytics".mart_revenue_summary')), rows(mart))
+
+
+def test_a_failed_load_leaves_the_earlier_tables_readable(spark, awkward_shop, worked_example, database):
+    shop = open_shop(spark, worked_example)
+    failing = shop.with_tables(orders=shop.orders.withColumn("customer_id", F.expr("1 div (order_id - 103)")))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        load_tables_into_database(spark, failing, url=database.url)
+    for table in BASE_TABLES:
+        assert read_jdbc_table(spark, database, table).count() == len(read_shop(awkward_shop)[table])
+
+
+def test_results_replace_only_the_tables_of_their_own_schemas(spark, awkward_shop, database, tmp_path):
+    write_jdbc_table(spark.range(3), database, "churn_predictions")
+    settings = ChurnSettings(num_trees=3, max_depth=3)
+    mart, scores = rows(publish_results_to_database(spark, awkward_shop, tmp_path, url=database.url, settings=settings))
+    copy_results_to_database(spark, str(tmp_path), url=database.url)
+    revenue, orders, *_ = kpi_summary(spark, awkward_shop).first()
+    assert (*mart[:2], *mart[-2:]) == ("analytics", "mart_revenue_summary", orders, revenue)
+    published = read_jdbc_table(spark, database, '"public".churn_predictions')
+    assert scores[:3] == ("public", "churn_predictions", published.count())
+    assert read_jdbc_table(spark, database, "churn_predictions").count() == 3
+
+
+def test_the_extract_uses_the_given_schema_and_readers_and_splits_a_hot_customer(spark, database, many_partitions):
+    orders = synthetic.generate_orders(spark, 50, 3_000).withColumn("customer_id", F.lit(1).cast("long"))
+    products = synthetic.generate_products(spark, 1)
+    shop = Shop.of(
+        customers=synthetic.generate_customers(spark, 50),
+        products=products,
+        orders=orders,
+        order_items=synthetic.generate_order_items(orders.limit(1), products),
+    )
+    place = {"schema": "Busy Shop", "connections": Connections(readers=5, writers=2)}
+    load_tables_into_database(spark, shop, url=database.url, **place)
+    extracted = extract_orders(spark, database.url, start=date(2000, 1, 1), **place)
+    assert (extracted.count(), largest_task(extracted)) == (3_000, pytest.approx(600, abs=5))
 
 
 def test_very_long_text_survives(spark, database):

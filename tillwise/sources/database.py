@@ -3,8 +3,9 @@
 import os
 import tempfile
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,18 +20,39 @@ ROWS_PER_TRIP = 10_000
 
 
 @dataclass(frozen=True)
-class Database:
-    """A JDBC address, and how many connections one table may use at a time."""
+class Connections:
+    """How many connections one table may use at a time."""
 
-    url: str = field(repr=False)
     readers: int = 8
     writers: int = 8
 
+    def __post_init__(self):
+        if min(self.readers, self.writers) < 1:
+            raise ValueError("A table needs at least one connection for reading and one for writing.")
+
+
+@dataclass(frozen=True)
+class Database:
+    """A JDBC address, and the connections that may be opened to it."""
+
+    url: str = field(repr=False)
+    connections: Connections = Connections()
+
     def options(self) -> dict[str, str]:
         given = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
         return {"url": self.url, **given}
 
 
+class TableName(NamedTuple):
+    """A table in a schema that is spelled exactly so, or in the connection's own. As text it is SQL."""
+
+    table: str
+    schema: str | None = None
+
+    def __str__(self) -> str:
+        return f"{quoted(self.schema)}.{self.table}" if self.schema else self.table
+
+
 def quoted(column: str) -> str:
     """A column's name in standard SQL, in the letter case that ``write_jdbc_table`` gave it."""
     return '"' + column.replace('"', '""') + '"'
@@ -49,22 +71,21 @@ def read_jdbc_table(spark: SparkSession, database: Database, table: str, split_b
         bounds = f"SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {table}"
         low, high = read_jdbc_query(spark, database, bounds).first()
         if low is not None:
-            reader = reader.options(
-                partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=database.readers
-            )
+            ranges = database.connections.readers
+            reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=ranges)
     return reader.load()
 
 
 def write_jdbc_table(rows: DataFrame, database: Database, table: str, mode: str = "overwrite") -> None:
     """Drop, recreate and fill a table, or add to it with the mode ``append``."""
     rows.write.format("jdbc").options(
-        **database.options(), dbtable=table, batchsize=ROWS_PER_TRIP, numPartitions=database.writers
+        **database.options(), dbtable=table, batchsize=ROWS_PER_TRIP, numPartitions=database.connections.writers
     ).save(mode=mode)
 
 
-def connect(spark: SparkSession, url: str) -> Database:
+def connect(spark: SparkSession, url: str, connections: Connections = Connections()) -> Database:
     """The database at this address, once it has answered."""
-    database = Database(url)
+    database = Database(url, connections)
     try:
         read_jdbc_query(spark, database, "SELECT answer FROM (VALUES (1)) AS probe (answer)")
     except (Py4JJavaError, PySparkException):
@@ -76,8 +97,57 @@ def connect(spark: SparkSession, url: str) -> Database:
     return database
 
 
+class Transaction:
+    """Changes to a database's own catalog, which Spark's JDBC source cannot make."""
+
+    def __init__(self, connection):
+        self._connection, self._catalog = connection, connection.getMetaData()
+
+    def _run(self, statement: str) -> None:
+        self._connection.createStatement().executeUpdate(statement)
+
+    @staticmethod
+    def _holds(listing, **wanted: str) -> bool:
+        with closing(listing):
+            while listing.next():
+                if all(listing.getString(column) == value for column, value in wanted.items()):
+                    return True
+        return False
+
+    def ensure_schema(self, schema: str) -> None:
+        if not self._holds(self._catalog.getSchemas(), TABLE_SCHEM=schema):
+            self._run(f"CREATE SCHEMA {quoted(schema)}")
+
+    def drop_if_present(self, name: TableName) -> None:
+        schema = name.schema or self._connection.getSchema()
+        table = name.table.upper() if self._catalog.storesUpperCaseIdentifiers() else name.table
+        if self._holds(self._catalog.getTables(None, schema, table, None), TABLE_SCHEM=schema, TABLE_NAME=table):
+            self._run(f"DROP TABLE {name}")
+
+    def rename(self, name: TableName, table: str) -> None:
+        is_derby = self._catalog.getDatabaseProductName() == "Apache Derby"
+        self._run(f"RENAME TABLE {name} TO {table}" if is_derby else f"ALTER TABLE {name} RENAME TO {table}")
+
+
+@contextmanager
+def transaction(spark: SparkSession, database: Database) -> Iterator[Transaction]:
+    """The block's changes take effect together, on a database whose catalog is transactional."""
+    java, options = spark._jvm.java, database.options()
+    credentials = java.util.Properties()
+    for key in options.keys() & CREDENTIAL_VARIABLES.keys():
+        credentials.setProperty(key, options[key])
+    with closing(java.sql.DriverManager.getConnection(database.url, credentials)) as connection:
+        connection.setAutoCommit(False)
+        try:
+            yield Transaction(connection)
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+
+
 @contextmanager
-def _embedded_database(spark: SparkSession) -> Iterator[Database]:
+def _embedded_database(spark: SparkSession, readers: int) -> Iterator[Database]:
     if not is_single_process(spark):
         raise ValueError("Executors cannot see an embedded database; on a cluster, give a JDBC address.")
     java = spark._jvm.java
@@ -87,13 +157,17 @@ def _embedded_database(spark: SparkSession) -> Iterator[Database]:
         connect(spark, f"{url};create=true")
         try:
             # Several writers to one Derby table only slow each other down.
-            yield Database(url, writers=1)
+            yield Database(url, Connections(readers, writers=1))
         finally:
             # Derby reports a successful shutdown as an error.
             with suppress(Py4JJavaError):
                 java.sql.DriverManager.getConnection(f"{url};shutdown=true")
 
 
-def open_database(spark: SparkSession, url: str | None) -> AbstractContextManager[Database]:
+def open_database(
+    spark: SparkSession, url: str | None, connections: Connections = Connections()
+) -> AbstractContextManager[Database]:
     """A database that answers. Without an address, one inside this process that lasts as long as the block."""
-    return _embedded_database(spark) if url is None else nullcontext(connect(spark, url))
+    if url is None:
+        return _embedded_database(spark, connections.readers)
+    return nullcontext(connect(spark, url, connections))
