@@ -35,6 +35,11 @@ def _spark_would_broadcast(rows: DataFrame) -> bool:
     return _size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcasting if its files are small, to spare a much wider side the shuffle."""
+    return F.broadcast(stored) if _size_in_bytes(stored) <= MAX_BROADCAST_BYTES else stored
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key``, null included, that would overload a task; one more than ``MAX_LISTED_KEYS`` at most."""
     count = rows.count()
