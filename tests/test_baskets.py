@@ -7,10 +7,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, duck, rows, sql_rows
+from tests.support import (
+    assert_job_matches_sql,
+    assert_same_rows,
+    duck,
+    largest_task,
+    rows,
+    sql_rows,
+    write_shop,
+)
 from tillwise.baskets import recommendations
-from tillwise.baskets.network import product_centrality
-from tillwise.baskets.recommendations import product_recommendations, recommend
+from tillwise.baskets.affinity import frequent_product_bundles, product_pair_affinity
+from tillwise.baskets.network import product_centrality, product_families
+from tillwise.baskets.recommendations import best_offers, candidates, product_ranges, product_recommendations
 from tillwise.operators import cooccurrence, graphs
 from tillwise.operators.cooccurrence import frequent_itemsets, frequent_pairs
 from tillwise.sources.scratch import materialize
@@ -25,6 +34,7 @@ KNOWN_LINES = """
 @pytest.mark.parametrize("min_shared", [2, 4])
 def test_itemsets_equal_a_count_of_all_subsets(spark, many_partitions, monkeypatch, min_shared):
     monkeypatch.setattr(cooccurrence, "TILE_SIZE", 3)
+    monkeypatch.setattr(cooccurrence, "ORDINARY_BASKET", 4)
     rng = random.Random(min_shared)
     baskets = [sorted(rng.sample(range(25), rng.choice([1, 2, 3, 3, 5, 9, 9, 14]))) for _ in range(40)]
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
@@ -49,11 +59,10 @@ def test_components_follow_chains_of_any_length(spark):
     assert sorted(found.values(), key=len) == [set(pair), set(star), set(chain)]
 
 
-def test_centrality_equals_power_iteration_on_the_full_matrix(spark, awkward_shop, monkeypatch):
-    monkeypatch.setattr(graphs, "EDGES_PER_PART", 7)
-    products = [key for (key,) in sql_rows(awkward_shop, "SELECT product_id FROM shop_products")]
+def power_iteration(shop, iterations):
+    products = [key for (key,) in sql_rows(shop, "SELECT product_id FROM shop_products")]
     weights = np.zeros((len(products), len(products)))
-    for (basket,) in sql_rows(awkward_shop, f"SELECT list(DISTINCT product_id) {KNOWN_LINES} GROUP BY order_id"):
+    for (basket,) in sql_rows(shop, f"SELECT list(DISTINCT product_id) {KNOWN_LINES} GROUP BY order_id"):
         for first, second in permutations(basket, 2):
             weights[products.index(first), products.index(second)] += 1
     weights[weights < 2] = 0
@@ -61,9 +70,58 @@ def test_centrality_equals_power_iteration_on_the_full_matrix(spark, awkward_sho
     assert neighbours.min() == 0
     weights[neighbours == 0] = 1
     scores = np.full(len(products), 1 / len(products))
-    for _ in range(20):
+    for _ in range(iterations):
         scores = 0.15 / len(products) + 0.85 * (scores / weights.sum(axis=1)) @ weights
-    assert_same_rows(rows(product_centrality(spark, awkward_shop)), zip(products, neighbours.tolist(), scores.tolist()))
+    return list(zip(products, neighbours.tolist(), scores.tolist()))
+
+
+def test_centrality_equals_power_iteration_on_the_full_matrix(spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_PART", 7)
+    assert_same_rows(rows(product_centrality(spark, awkward_shop)), power_iteration(awkward_shop, 20))
+
+
+def shop_of_baskets(folder, products, baskets):
+    lines = [(order, product) for order, basket in enumerate(baskets) for product in basket]
+    return write_shop(
+        folder,
+        customers=[(order,) for order in range(len(baskets))],
+        products=[(product,) for product in range(products)],
+        orders=[(order, order, date(2024, 1, 1), "completed") for order in range(len(baskets))],
+        order_items=[(key, *line) for key, line in enumerate(lines)],
+    )
+
+
+def test_overlapping_bulk_baskets_count_as_if_their_pairs_were_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "ORDINARY_BASKET", 4)
+    rng = random.Random(1)
+    bulk = [range(30), range(30), range(10, 45), range(20, 50), range(0, 50, 2), *[range(52, 58)] * 3]
+    small = [rng.choices(range(55), [1 / (1 + place % 25) for place in range(55)], k=2) for _ in range(600)]
+    shop = shop_of_baskets(tmp_path, 60, bulk + small)
+    for job in (product_pair_affinity, product_families):
+        assert_job_matches_sql(spark, job, shop)
+    assert_same_rows(rows(product_centrality(spark, shop, iterations=3)), power_iteration(shop, 3))
+
+
+def test_two_equal_baskets_of_the_whole_catalogue_never_become_pairs(spark, tmp_path):
+    size = 100_000
+    shop = shop_of_baskets(tmp_path, size, [range(size), range(size), [7, 70_000]])
+    partners = product_pair_affinity(spark, shop).where("product_id = 7").orderBy("pair_rank")
+    assert rows(partners, "other_product_id", "shared_baskets") == [(70_000, 3), (0, 2), (1, 2), (2, 2), (3, 2)]
+    assert rows(frequent_product_bundles(spark, shop)) == []
+    families = product_families(spark, shop, min_shared=2).drop("product_id").distinct()
+    assert rows(families) == [(0, size, size - 1)]
+    central = product_centrality(spark, shop, iterations=2).agg(F.min("neighbours"), F.sum("score"))
+    assert_same_rows(rows(central), [(size - 1, 1.0)])
+    offers = product_recommendations(spark, shop, taste_weights=(0.1,)).orderBy("offer_rank")
+    assert rows(offers, "customer_id", "product_id") == [(2, product) for product in range(5)]
+
+
+def test_the_links_of_a_hub_are_joined_in_many_tasks(spark, many_partitions):
+    spokes = spark.range(16_000).select(F.col("id").alias("basket"), (F.col("id") % 8_000 + 1).alias("item"))
+    star = frequent_pairs(materialize(spokes.union(spokes.withColumn("item", F.lit(0)))), 2)
+    assert largest_task(star.with_baskets(star.pairs, "first")) < 4_000
+    components = graphs.connected_components(star.pairs.select("first", "second"))
+    assert largest_task(components) < 4_000 and components.select("component").distinct().count() == 1
 
 
 def test_offers_are_the_exact_best_of_the_whole_catalogue(spark, monkeypatch):
@@ -76,15 +134,16 @@ def test_offers_are_the_exact_best_of_the_whole_catalogue(spark, monkeypatch):
         owned[customer].update(basket)
     sold = Counter(product for _, basket in orders for product in basket)
     shared = Counter(pair for _, basket in orders for pair in permutations(basket, 2))
-    buyers = Counter(product for products in owned.values() for product in products)
+    together = {product: {product} for product in sold}
+    for product in sold:
+        ties = [(-shared[product, other] / sold[other] ** 0.5, other) for other in sold if shared[product, other] > 1]
+        if ties:
+            together |= dict.fromkeys(united := together[product] | together[min(ties)[1]], united)
 
     def score(customer, product):
-        taste = 0
-        for other, purchases in owned[customer].items():
-            gain = shared[other, product] / sold[other] - sold[product] / len(orders)
-            if shared[other, product] >= 2 and gain >= 0.2:
-                taste += round(purchases * gain, 6)
-        return buyers[product] / buyers.total() + recommendations.TASTE_WEIGHT * round(taste, 6)
+        share_of_range = sold[product] / sum(sold[other] for other in together[product])
+        taste = sum(owned[customer][other] for other in together[product]) * share_of_range
+        return sold[product] / sold.total() + 0.2 * taste
 
     expected = []
     for customer, products in owned.items():
@@ -92,7 +151,8 @@ def test_offers_are_the_exact_best_of_the_whole_catalogue(spark, monkeypatch):
         expected += [(customer, product, -negated, rank) for rank, (negated, product) in enumerate(ranked[:5], 1)]
     lines = [(number, customer, product) for number, (customer, basket) in enumerate(orders) for product in basket]
     history = materialize(spark.createDataFrame(lines, "order_id long, customer_id long, product_id long"))
-    assert_same_rows(rows(recommend(history, 5, 0.2)), expected)
+    offers = best_offers(candidates(history, product_ranges(history), 5), 5, (0.2,))
+    assert_same_rows(rows(offers, "customer_id", "product_id", "score", "offer_rank"), expected)
 
 
 def test_recommendations_are_bought_more_often_than_random_products_and_best_sellers(spark, large_shop):
@@ -107,8 +167,8 @@ def test_recommendations_are_bought_more_often_than_random_products_and_best_sel
     assert offers.bought_later.sum() == offers.merge(bought).bought_later.sum() == len(offers.merge(bought))
     by_chance = bought.later.sum() / (history.customer_id.nunique() * history.product_id.nunique())
     assert offers.bought_later.mean() > 10 * by_chance
-    without_rules = product_recommendations(spark, large_shop, min_gain=1.0)
-    assert offers.bought_later.sum() > 1.1 * without_rules.where("bought_later").count()
+    best_sellers = product_recommendations(spark, large_shop, taste_weights=(0,))
+    assert offers.bought_later.sum() > 1.1 * best_sellers.where("bought_later").count()
 
 
 def test_later_orders_change_no_recommendation(spark, awkward_shop):

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import fraction
 from tillwise.models.facts import sold_lines
-from tillwise.operators.cooccurrence import frequent_itemsets, frequent_pairs
-from tillwise.operators.graphs import both_directions
-from tillwise.operators.groups import top_per_group
+from tillwise.operators.cooccurrence import closest_partners, frequent_itemsets, frequent_pairs
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Source, open_shop
 
@@ -25,28 +23,19 @@ def basket_count(members: DataFrame) -> int:
     return members.select("basket").distinct().count()
 
 
-def with_confidence(pairs: DataFrame, items: DataFrame, baskets: int) -> DataFrame:
-    """Add how often ``neighbour`` is in the baskets of ``node`` (``confidence``) and in all (``base_rate``)."""
-    return (
-        pairs.join(items.toDF("node", "node_baskets"), "node")
-        .join(items.toDF("neighbour", "neighbour_baskets"), "neighbour")
-        .withColumn("confidence", fraction("shared", "node_baskets"))
-        .withColumn("base_rate", fraction("neighbour_baskets", F.lit(baskets)))
-    )
-
-
 def product_pair_affinity(spark: SparkSession, source: Source, *, count: int = 5, min_shared: int = 2) -> DataFrame:
     """For every product, those most often in the same completed order, with confidence and lift."""
     members = basket_members(sold_lines(open_shop(spark, source)))
     found = frequent_pairs(members, min_shared)
-    best = top_per_group(both_directions(found.pairs), ["node"], [F.desc("shared"), "neighbour"], count, "pair_rank")
-    return with_confidence(best, found.items, basket_count(members)).select(
+    best = materialize(closest_partners(found, count, lambda shared, _: shared))
+    confidence = fraction("shared", "node_baskets")
+    return found.with_baskets(best, "node").select(
         F.col("node").alias("product_id"),
         F.col("neighbour").alias("other_product_id"),
-        "pair_rank",
+        F.col("rank").alias("pair_rank"),
         F.col("shared").alias("shared_baskets"),
-        "confidence",
-        fraction("confidence", "base_rate").alias("lift"),
+        confidence.alias("confidence"),
+        fraction(confidence, fraction("neighbour_baskets", F.lit(basket_count(members)))).alias("lift"),
     )
 
 

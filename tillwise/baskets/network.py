@@ -1,18 +1,54 @@
 """The catalogue as a network in which products are linked by being bought together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.baskets.affinity import basket_members
 from tillwise.functions.money import or_zero
 from tillwise.models.facts import catalogue_lines
-from tillwise.operators.cooccurrence import frequent_pairs
-from tillwise.operators.graphs import both_directions, connected_components, pagerank
+from tillwise.operators.cooccurrence import Cooccurrence, frequent_pairs
+from tillwise.operators.frames import summed
+from tillwise.operators.graphs import Blocks, both_directions, connected_components, pagerank
 from tillwise.operators.groups import with_group_aggregates
+from tillwise.operators.joins import lookup_join
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Source, open_shop
 
 
+def strong_links(found: Cooccurrence, min_overlap_percent: int) -> tuple[DataFrame, DataFrame]:
+    """Stored edges that connect whatever the strong links connect, and ``node, links``: how many each item has.
+
+    Within a block, strength depends only on how many baskets the two items are in. Its links are therefore
+    counted between such numbers, and each item needs an edge only to the rarest item of the other group.
+    """
+
+    def is_strong(shared: str, baskets: str = "first_baskets", other_baskets: str = "second_baskets") -> Column:
+        either = F.col(baskets) + F.col(other_baskets) - F.col(shared)
+        return (F.col(shared) > 0) & (100 * F.col(shared) >= min_overlap_percent * either)
+
+    pairs = found.with_baskets(found.pairs, "first", "second")
+    edges = materialize(pairs.where(is_strong("shared") & ~is_strong("in_block")).select("first", "second"))
+    degrees = both_directions(edges).select("node", F.lit(1).alias("links"))
+    if found.blocks is not None:
+        kinds = found.grouped_items().groupBy("group", "baskets").agg(F.count("*"), F.min("item"))
+        others = materialize(kinds.toDF("other_group", "other_baskets", "others", "other"))
+        own = others.select("other_group", "other_baskets").toDF("group", "baskets")
+        is_own_kind = (F.col("group") == F.col("other_group")) & (F.col("baskets") == F.col("other_baskets"))
+        reach = materialize(
+            lookup_join(lookup_join(found.block_arcs(), own, "group"), others, "other_group")
+            .where(is_strong("shared", "baskets", "other_baskets"))
+            .groupBy("group", "baskets", "other_group")
+            .agg(
+                F.sum(F.col("others") - is_own_kind.cast("int")).alias("links"),
+                F.min_by("other", "other_baskets").alias("rarest"),
+            )
+        )
+        in_blocks = lookup_join(found.grouped_items(), reach, ["group", "baskets"])
+        edges = materialize(edges.union(in_blocks.select("item", "rarest")))
+        degrees = degrees.union(in_blocks.select("item", "links"))
+    return edges, summed(["node"], degrees)
+
+
 def product_families(
     spark: SparkSession, source: Source, *, min_shared: int = 3, min_overlap_percent: int = 5
 ) -> DataFrame:
@@ -23,14 +59,7 @@ def product_families(
     """
     shop = open_shop(spark, source)
     found = frequent_pairs(basket_members(catalogue_lines(shop)), min_shared)
-    either = F.col("first_baskets") + F.col("second_baskets") - F.col("shared")
-    links = materialize(
-        found.pairs.join(found.items.toDF("first", "first_baskets"), "first")
-        .join(found.items.toDF("second", "second_baskets"), "second")
-        .where(100 * F.col("shared") >= min_overlap_percent * either)
-        .select("first", "second")
-    )
-    degrees = both_directions(links).groupBy("node").agg(F.count("*").alias("links"))
+    links, degrees = strong_links(found, min_overlap_percent)
     linked = with_group_aggregates(
         materialize(connected_components(links).join(degrees, "node")),
         ["component"],
@@ -56,5 +85,9 @@ def product_centrality(
     shop = open_shop(spark, source)
     found = frequent_pairs(basket_members(catalogue_lines(shop)), min_shared)
     edges = found.pairs.withColumnRenamed("shared", "weight")
+    blocks = None
+    if found.blocks is not None:
+        groups = found.grouped_items().select(F.col("item").alias("node"), "group")
+        blocks = Blocks(groups, materialize(found.block_arcs().withColumnRenamed("shared", "weight")))
     nodes = shop.products.select(F.col("product_id").alias("node"))
-    return pagerank(nodes, edges, iterations, damping).withColumnRenamed("node", "product_id")
+    return pagerank(nodes, edges, iterations, damping, blocks).withColumnRenamed("node", "product_id")

@@ -1,104 +1,136 @@
-"""Products to offer each customer, learned from what is bought together."""
+"""Products to offer each customer, learned from what is bought together.
 
-from datetime import date
+Every product is tied to the one with which it is most typically ordered, and chains of such ties are product
+ranges. A customer's taste for a product is how often they bought from its range, times the product's share of
+the range's sales. Offers are ranked by popularity plus a weight times taste.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.baskets.affinity import basket_count, with_confidence
 from tillwise.functions.money import fraction, or_zero
 from tillwise.models.facts import catalogue_lines
-from tillwise.operators.cooccurrence import frequent_pairs
+from tillwise.operators.cooccurrence import closest_partners, frequent_pairs
 from tillwise.operators.frames import spread, union_all
-from tillwise.operators.graphs import both_directions
+from tillwise.operators.graphs import connected_components
 from tillwise.operators.groups import top_per_group
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.ordered import with_running_sums
+from tillwise.session import together
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Source, open_shop
 
 HISTORY_END = date(2024, 9, 30)
 OFFER = ["customer_id", "product_id"]
 
-# What a customer's own purchases count for, against general popularity.
-TASTE_WEIGHT = 0.02
-
-# A customer who owns much of the catalogue walks down the best-seller list in stretches of this length.
+# A customer who owns much of the catalogue walks down a best-seller list in stretches of this length.
 STRETCH = 1_000
 
 
-def association_rules(history: DataFrame, min_gain: float) -> DataFrame:
-    """``owned, product_id, gain``: how much likelier the product is in an order that holds the owned one."""
-    members = history.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
-    found = frequent_pairs(members, min_shared=2)
-    return (
-        with_confidence(both_directions(found.pairs), found.items, basket_count(members))
-        .select("node", "neighbour", F.col("confidence") - F.col("base_rate"))
-        .toDF("owned", "product_id", "gain")
-        .where(F.col("gain") >= min_gain)
-    )
-
-
-def _best_seller_chart(owned: DataFrame) -> DataFrame:
-    """Every product's ``place``, from 0, and its ``popularity``: its share of everything that customers own."""
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"), F.lit(1).alias("products"))
-    return with_running_sums(buyers, [], [F.desc("buyers"), "product_id"], ["buyers", "products"]).select(
-        F.col("products_before").alias("place"), "product_id", fraction("buyers", "buyers_total").alias("popularity")
+def product_ranges(history: DataFrame) -> DataFrame:
+    """``product_id, range_id, orders`` for every product sold. Ties go by the cosine of two products' baskets."""
+    found = frequent_pairs(history.select("order_id", "product_id").toDF("basket", "item"), min_shared=2)
+    ties = closest_partners(found, 1, lambda shared, baskets: shared / F.sqrt(baskets))
+    ranges = connected_components(materialize(ties.select("node", "neighbour").toDF("first", "second")))
+    sales = history.groupBy("product_id").agg(F.count("*").alias("orders"))
+    joined = sales.join(ranges.toDF("product_id", "range_id"), "product_id", "left")
+    return materialize(joined.select("product_id", F.coalesce("range_id", "product_id").alias("range_id"), "orders"))
+
+
+def _chart(products: DataFrame, *within: str) -> DataFrame:
+    """Every product's ``place``, from 0, and its ``share`` of the orders, among all or ``within`` its range."""
+    order, amounts = [F.desc("orders"), "product_id"], ["orders", "products"]
+    return with_running_sums(products.withColumn("products", F.lit(1)), within, order, amounts).select(
+        "range_id",
+        "product_id",
+        F.col("products_before").alias("place"),
+        fraction("orders", "orders_total").alias("share"),
     )
 
 
-def _chart_places(owned: DataFrame, count: int) -> DataFrame:
-    """Whoever owns ``n`` products finds their ``count`` most popular others in the first ``n + count`` places."""
+def _places(owned: DataFrame, count: int, *within: str) -> DataFrame:
+    """Whoever owns ``n`` products of a chart finds its ``count`` best others in the first ``n + count`` places."""
     return (
-        owned.groupBy("customer_id")
-        .agg((F.count("*") + count - 1).alias("last"))
+        owned.groupBy("customer_id", *within)
+        .agg((F.count("*") + count - 1).alias("last"), F.sum("purchases").alias("purchases"))
         .withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(STRETCH))))
-        .transform(spread, "customer_id", "first")
-        .withColumn("last", F.least("last", F.col("first") + STRETCH - 1))
-        .select("customer_id", F.explode(F.sequence("first", "last")).alias("place"))
+        .transform(spread, "customer_id", *within, "first")
+        .withColumn("place", F.explode(F.sequence("first", F.least("last", F.col("first") + STRETCH - 1))))
+        .drop("first", "last")
     )
 
 
-def recommend(history: DataFrame, count: int, min_gain: float) -> DataFrame:
-    """Each customer's ``count`` best products among those they have not bought, with ``score`` and ``offer_rank``.
+def candidates(history: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """``customer_id, product_id, popularity, taste`` of every product that can be among a customer's best offers.
 
-    ``history`` has distinct rows of ``order_id, customer_id, product_id`` and should be stored. A product's
-    score is its popularity, raised by every purchase of the customer from which a rule leads to it. Only
-    products so raised and the top of the chart can win, so the ranking is exact over the whole catalogue
-    although no other product is ever scored.
+    ``history`` has distinct rows of ``order_id, customer_id, product_id`` and should be stored; ``products`` are
+    its ``product_ranges``. Within a range the score follows popularity, so only the top of the customer's own
+    ranges and of the whole chart can win, whatever the weight. That is a few rows per purchase, and exact.
     """
-    owned = materialize(history.groupBy(*OFFER).agg(F.count("*").alias("orders")))
-    chart = materialize(_best_seller_chart(owned))
-    rules = materialize(association_rules(history, min_gain).join(chart, "product_id"))
-    # A decimal, so that equal scores stay equal in whatever order the rules are added.
-    taste = (F.col("orders") * F.col("gain")).cast("decimal(18,6)")
-    raised = lookup_join(owned.withColumnRenamed("product_id", "owned"), rules, "owned").withColumn("taste", taste)
-    scores = (
-        union_all([raised, lookup_join(_chart_places(owned, count), chart, "place")])
-        .groupBy(*OFFER)
-        .agg((F.max("popularity") + TASTE_WEIGHT * or_zero(F.sum("taste"))).alias("score"))
-        .join(owned, OFFER, "left_anti")
+    purchases = materialize(history.groupBy(*OFFER).agg(F.count("*").alias("purchases")))
+    owned = lookup_join(purchases, products.drop("orders"), "product_id")
+    overall = materialize(_chart(products).drop("range_id").withColumnRenamed("share", "popularity"))
+    by_range = materialize(_chart(products, "range_id").join(overall.drop("place"), "product_id"))
+    liked = lookup_join(_places(owned, count, "range_id"), by_range, ["range_id", "place"])
+    popular = lookup_join(_places(purchases, count), overall, "place")
+    return (
+        union_all([liked, popular])
+        .groupBy(*OFFER, "popularity")
+        .agg(or_zero(F.max(F.col("purchases") * F.col("share"))).alias("taste"))
+        .join(purchases, OFFER, "left_anti")
     )
-    return top_per_group(scores, ["customer_id"], [F.desc("score"), "product_id"], count, "offer_rank")
+
+
+def best_offers(possible: DataFrame, count: int, weights: tuple[float, ...]) -> DataFrame:
+    """For each ``weight``, each customer's ``count`` best ``candidates``, with ``score`` and ``offer_rank``."""
+    weighted = possible.withColumn("weight", F.explode(F.lit([float(weight) for weight in weights])))
+    scored = weighted.withColumn("score", F.col("popularity") + F.col("weight") * F.col("taste"))
+    return top_per_group(scored, ["weight", "customer_id"], [F.desc("score"), "product_id"], count, "offer_rank")
 
 
 def product_recommendations(
-    spark: SparkSession, source: Source, *, cutoff: date = HISTORY_END, count: int = 5, min_gain: float = 0.05
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: date = HISTORY_END,
+    count: int = 5,
+    taste_weights: tuple[float, ...] = (0.003, 0.01, 0.03, 0.1, 0.3),
+    trial_days: int = 90,
 ) -> DataFrame:
-    """Recommend products that each buyer has not bought by the cutoff, and mark those they bought later."""
-    if min_gain <= 0:
-        raise ValueError(f"min_gain must be positive, not {min_gain}.")
+    """Recommend products that each buyer has not bought by the cutoff, and mark those they bought later.
+
+    Of ``taste_weights``, that one is used whose offers, made ``trial_days`` before the cutoff, were bought most
+    often by the cutoff; ties go to the smaller. Nothing after the cutoff has a say.
+    """
+    if min(taste_weights, default=-1) < 0:
+        raise ValueError("At least one taste weight is needed, and none may be negative.")
     shop = open_shop(spark, source)
     dated = shop.orders.where(F.col("order_date").isNotNull())
     orders = lookup_join(dated, shop.customers.select("customer_id"), "customer_id", "left_semi")
-    lines = materialize(
-        catalogue_lines(shop.with_tables(orders=orders))
-        .select("order_id", *OFFER, (F.col("order_date") > cutoff).alias("bought_later"))
-        .distinct()
-    )
-    later = lines.where("bought_later").drop("order_id").distinct()
+    lines = catalogue_lines(shop.with_tables(orders=orders)).select("order_id", *OFFER, "order_date")
+    lines = materialize(lines.distinct())
+
+    def until(day: date) -> Column:
+        return F.col("order_date") <= day
+
+    def candidates_on(day: date) -> DataFrame:
+        history = lines.where(until(day))
+        return candidates(history, product_ranges(history), count)
+
+    def best_weight() -> float:
+        if len(taste_weights) == 1:
+            return taste_weights[0]
+        trial = best_offers(candidates_on(cutoff - timedelta(trial_days)), count, taste_weights)
+        bought = lines.where(until(cutoff)).select(*OFFER).distinct()
+        hits = dict(trial.join(bought, OFFER).groupBy("weight").count().collect())
+        return max(sorted(taste_weights), key=lambda weight: hits.get(weight, 0))
+
+    weight, possible = together(spark, best_weight, lambda: candidates_on(cutoff))
+    later = lines.where(~until(cutoff)).select(*OFFER, F.lit(True).alias("bought_later")).distinct()
     return (
-        recommend(lines.where(~F.col("bought_later")), count, min_gain)
+        best_offers(possible, count, (weight,))
         .join(later, OFFER, "left")
         .fillna({"bought_later": False})
         .select("customer_id", "offer_rank", "product_id", "score", "bought_later")

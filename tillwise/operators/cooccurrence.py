@@ -1,117 +1,184 @@
 """Exact counts of the items that share several baskets, whatever the size of a basket.
 
-Listing the pairs of a bulk basket costs the square of its size, and nearly all of them occur nowhere else.
-Two measures avoid that without dropping anything.
-
-1. Every item sets its largest bulk basket aside and is not paired there (the prefix filter of
-   set-similarity joins). Two items that share two baskets still meet in one that neither set aside, and
-   the only basket left to check is the smaller of their two set-aside ones. So the largest basket of all is
-   never expanded, and an item is paired in a bulk basket only if it is in a still larger one too.
-2. What remains of a bulk basket is cut into tiles, so that its work spreads over many tasks.
+Listing the pairs of a bulk basket costs the square of its size. Only ordinary baskets are listed here. Items that
+lie in exactly the same bulk baskets form a group, and bulk baskets are counted between groups: two groups that
+share enough of them are a block, which stands for all pairs of their items without naming any. The two baskets
+of a wholesaler who twice orders the whole catalogue are one group and one block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.money import or_zero
 from tillwise.operators.frames import union_all
+from tillwise.operators.graphs import both_directions
+from tillwise.operators.groups import top_per_group
 from tillwise.operators.joins import lookup_join
 from tillwise.sources.scratch import materialize
 
-# A basket with more items than one tile holds is a bulk basket.
-TILE_SIZE = 32
+# A basket with more items than this is a bulk basket. The limit changes the plan, never a count.
+ORDINARY_BASKET = 256
+# A join of many rows with many is cut into tiles of this many rows on one side.
+TILE_SIZE = 64
+
+PAIR = ["first", "second"]
 
 
 @dataclass(frozen=True)
 class Cooccurrence:
-    """The outcome of ``frequent_pairs``. Every frame also has the scope's columns."""
+    """The outcome of ``frequent_pairs``: two items share enough baskets if they are in ``pairs`` or in a block."""
 
-    # item, baskets: the items that are in enough baskets to be part of a pair.
+    # item, baskets, group: the items that are in enough baskets. The group is null without a bulk basket.
     items: DataFrame
-    # first, second, shared: each pair once, with first < second.
+    # first, second, shared, in_block: the pairs that meet in an ordinary basket, with first < second.
+    # ``in_block`` is how much of ``shared`` a block holds too, or 0.
     pairs: DataFrame
-    # basket, first, second: where those pairs occur. Not computed unless it is read.
-    occurrences: DataFrame
+    # first, second, shared: groups, with first <= second, and their common bulk baskets. None if there is no block.
+    blocks: DataFrame | None
+    # basket, item of the ordinary baskets, and basket, group of the bulk ones if there are any.
+    ordinary: DataFrame
+    bulk: DataFrame | None
 
+    def grouped_items(self) -> DataFrame:
+        return self.items.where(F.col("group").isNotNull())
 
-def _meetings(members: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """One row per basket and pair of its items, where neither has set that basket aside.
+    def block_arcs(self) -> DataFrame:
+        """``group, other_group, shared``: each block seen from both of its groups."""
+        return both_directions(self.blocks).distinct().toDF("group", "other_group", "shared")
+
+    def with_baskets(self, rows: DataFrame, *ends: str) -> DataFrame:
+        """For each named column of items, add ``<column>_baskets``."""
+        joined, counts = rows, self.items.select("item", "baskets")
+        for end in ends:
+            joined = lookup_join(joined, counts.toDF(end, f"{end}_baskets"), end, origin=rows)
+        return joined
+
+
+def _tiled_join(left: DataFrame, right: DataFrame, on: str, right_id: str) -> DataFrame:
+    """An inner join in which a key with many rows on both sides spreads over many tasks."""
+    tiles = right.groupBy(on).agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles"))
+    copied = lookup_join(left, tiles, on).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    placed = lookup_join(right, tiles, on).withColumn("tile", F.pmod(F.xxhash64(right_id), "tiles"))
+    return copied.join(placed.hint("merge"), [on, "tiles", "tile"]).drop("tiles", "tile")
+
+
+def _meetings(ordinary: DataFrame) -> DataFrame:
+    first, second = (ordinary.withColumnRenamed("item", end) for end in PAIR)
+    return first.join(second, "basket").where(F.col("first") < F.col("second"))
+
+
+def _with_groups(pairs: DataFrame, items: DataFrame, how: str) -> DataFrame:
+    joined, groups = pairs, items.select("item", "group").dropna()
+    for end in PAIR:
+        joined = lookup_join(joined, groups.toDF(end, f"{end}_group"), end, how, origin=pairs)
+    return joined
 
-    The pair shares one more basket if ``open_basket`` holds ``open_item``.
-    """
-    tiles = F.coalesce(F.ceil(F.col("size") / TILE_SIZE), F.lit(1))
-    paired = members.where(~F.col("basket").eqNullSafe(F.col("aside.basket")))
-
-    def side(name: str, tile: Column) -> DataFrame:
-        placed = paired.select(*scope, "basket", tile.alias("tile"), "item", "aside")
-        return placed.withColumnsRenamed({"item": name, "aside": f"{name}_aside"})
-
-    first = side("first", F.pmod(F.xxhash64("item"), tiles))
-    second = side("second", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    first_aside, second_aside = F.col("first_aside"), F.col("second_aside")
-    return (
-        first.join(second.hint("merge"), [*scope, "basket", "tile"])
-        .where(F.col("first") < F.col("second"))
-        .select(
-            *scope,
-            "basket",
-            "first",
-            "second",
-            F.when(first_aside <= second_aside, first_aside.basket)
-            .when(first_aside > second_aside, second_aside.basket)
-            .alias("open_basket"),
-            F.when(first_aside > second_aside, F.col("first")).otherwise(F.col("second")).alias("open_item"),
-        )
-    )
 
+def _common_bulk_baskets(pairs: DataFrame, bulk: DataFrame) -> DataFrame:
+    """Each pair once per ``basket`` of both its groups. Those of the group with fewer are looked up in the other."""
+    ends = ("first_group", "second_group")
+    memberships = bulk.select("basket", "group")
+    listed = _tiled_join(pairs.withColumn("group", F.least(*ends)), memberships, "group", "basket")
+    return listed.withColumn("group", F.greatest(*ends)).join(memberships, ["basket", "group"], "left_semi")
 
-def frequent_pairs(members: DataFrame, min_shared: int, scope: Sequence[str] = ()) -> Cooccurrence:
-    """The pairs of items that share at least ``min_shared`` baskets, separately for each value of ``scope``.
 
-    ``members`` has distinct rows of the scope's columns, ``basket`` and ``item``, without nulls. It is read
-    several times and should be stored.
+def frequent_pairs(members: DataFrame, min_shared: int) -> Cooccurrence:
+    """The pairs of items that share at least ``min_shared`` baskets.
+
+    ``members`` has distinct rows of ``basket`` and ``item``, without nulls. It is read several times and should
+    be stored.
     """
     if min_shared < 2:
         raise ValueError(f"A pair must share at least two baskets, not {min_shared}.")
-    basket, item, pair = ["basket", *scope], ["item", *scope], [*scope, "first", "second"]
-    bulk = materialize(members.groupBy(*basket).agg(F.count("*").alias("size")).where(F.col("size") > TILE_SIZE))
-    sized = lookup_join(members, bulk, basket, "left")
-    largest_bulk = F.max(F.when(F.col("size").isNotNull(), F.struct("size", "basket")))
-    items = materialize(
-        sized.groupBy(*item)
-        .agg(F.count("*").alias("baskets"), largest_bulk.alias("aside"))
-        .where(F.col("baskets") >= min_shared)
-    )
-    meetings = _meetings(lookup_join(sized, items, item, origin=members), scope)
-    bulk_members = sized.where(F.col("size").isNotNull()).select(
-        *scope, F.col("basket").alias("open_basket"), F.col("item").alias("open_item"), "basket"
-    )
-    pairs = materialize(
-        meetings.groupBy(*pair, "open_basket", "open_item")
-        .agg(F.count("*").alias("met"))
-        .join(bulk_members, [*scope, "open_basket", "open_item"], "left")
-        .select(*pair, "basket", (F.col("met") + F.col("basket").isNotNull().cast("int")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    bulk_sizes = materialize(sizes.where(F.col("size") > ORDINARY_BASKET))
+    sized, in_bulk = lookup_join(members, bulk_sizes, "basket", "left"), F.col("size").isNotNull()
+    # A group is named by the number of its baskets and 128 bits of their hashes.
+    hashes = (F.bit_xor(F.when(in_bulk, F.xxhash64(F.lit(half), "basket"))).alias(half) for half in ("high", "low"))
+    group = F.when(F.count("size") > 0, F.struct(F.count("size").alias("bulk_baskets"), *hashes))
+    counted = sized.groupBy("item").agg(F.count("*").alias("baskets"), group.alias("group"))
+    items = materialize(counted.where(F.col("baskets") >= min_shared))
+    frequent = materialize(lookup_join(sized, items.drop("baskets"), "item", origin=members))
+    ordinary = frequent.where(~in_bulk).select("basket", "item")
+    met = _meetings(ordinary).groupBy(*PAIR).agg(F.count("*").alias("shared"))
+    is_frequent = F.col("shared") >= min_shared
+    if bulk_sizes.isEmpty():
+        pairs = materialize(met.where(is_frequent).withColumn("in_block", F.lit(0)))
+        return Cooccurrence(items, pairs, None, ordinary, None)
+
+    bulk = materialize(frequent.where(in_bulk).select("basket", "group").distinct())
+    grouped, ends = materialize(_with_groups(materialize(met), items, "left")), ["first_group", "second_group"]
+    common = _common_bulk_baskets(grouped.select(*ends).dropna().distinct(), bulk).groupBy(*ends).count()
+    pairs = lookup_join(grouped, materialize(common), ends, "left").select(
+        *PAIR,
+        (F.col("shared") + or_zero("count")).alias("shared"),
+        F.when(F.col("count") >= min_shared, F.col("count")).otherwise(0).alias("in_block"),
     )
-    found = [meetings.join(pairs, pair, "left_semi"), pairs.where(F.col("basket").isNotNull())]
-    occurrences = union_all(rows.select("basket", *pair) for rows in found)
-    return Cooccurrence(items.drop("aside"), pairs.drop("basket"), occurrences)
+    first, second = (bulk.where(F.col("group.bulk_baskets") >= min_shared).toDF("basket", end) for end in PAIR)
+    group_pairs = _tiled_join(first, second, "basket", "second").where(F.col("first") <= F.col("second"))
+    blocks = materialize(group_pairs.groupBy(*PAIR).agg(F.count("*").alias("shared")).where(is_frequent))
+    pairs = materialize(pairs.where(is_frequent))
+    return Cooccurrence(items, pairs, None if blocks.isEmpty() else blocks, ordinary, bulk)
+
+
+def closest_partners(found: Cooccurrence, count: int, closeness: Callable[[Column, Column], Column]) -> DataFrame:
+    """``node, neighbour, shared, neighbour_baskets, rank``: each item's closest others; ties to the smaller one.
+
+    ``closeness`` is given the shared baskets and the neighbour's baskets, and must be proportional to the first.
+    Of a block, only the ``count + 1`` closest items can rank, one of them being the node itself.
+    """
+    columns = ("neighbour", "neighbour_baskets", "shared")
+    order = [closeness(F.col("shared"), F.col("neighbour_baskets")).desc(), "neighbour"]
+    candidates = found.with_baskets(both_directions(found.pairs), "neighbour").select("node", *columns)
+    if found.blocks is not None:
+        members = found.grouped_items()
+        offered = members.select("group", "item", "baskets", F.lit(1)).toDF("other_group", *columns)
+        leading = top_per_group(offered, ["other_group"], order, count + 1, "rank").drop("shared", "rank")
+        reachable = lookup_join(found.block_arcs(), leading, "other_group")
+        best = materialize(top_per_group(reachable, ["group"], order, count + 1, "rank"))
+        from_blocks = lookup_join(members, best, "group").select(F.col("item").alias("node"), *columns)
+        candidates = (
+            candidates.union(from_blocks.where(F.col("node") != F.col("neighbour")))
+            .groupBy("node", "neighbour", "neighbour_baskets")
+            .agg(F.max("shared").alias("shared"))
+        )
+    return top_per_group(candidates, ["node"], order, count, "rank")
+
+
+def _listed_pairs(found: Cooccurrence) -> DataFrame:
+    """``first, second, shared`` of all pairs, those of the blocks spelled out, for a result that holds them all."""
+    pairs = found.pairs.drop("in_block")
+    if found.blocks is None:
+        return pairs
+    members = found.grouped_items().select("group", "item")
+    half = _tiled_join(found.block_arcs(), members.toDF("group", "first"), "group", "first")
+    spelled = _tiled_join(half, members.toDF("other_group", "second"), "other_group", "second")
+    spelled = spelled.where(F.col("first") < F.col("second")).select(*pairs.columns)
+    return materialize(pairs.union(spelled).groupBy(*PAIR).agg(F.max("shared").alias("shared")))
 
 
 def frequent_itemsets(members: DataFrame, min_shared: int, max_size: int) -> DataFrame:
     """``items, shared`` for every set of 2 to ``max_size`` items, in ascending order, in enough baskets.
 
-    Sets grow as in Eclat: those that begin with the same items are the frequent pairs within that prefix.
-    MLlib's FP-growth has no size limit, so a few equal bulk baskets would make it list every subset.
+    Sets grow as in Eclat: a frequent set is an item of the next level, in a basket of its own prefix. MLlib's
+    FP-growth has no size limit, so a few equal bulk baskets would make it list every subset.
     """
-    levels, prefix = [], []
+    members, levels = members.withColumn("item", F.array("item")), []
+    united = F.array_append("first", F.element_at("second", -1))
     for size in range(2, max_size + 1):
-        found = frequent_pairs(members, min_shared, prefix)
-        levels.append(found.pairs.select(F.array(*prefix, "first", "second").alias("items"), "shared"))
-        if size == max_size or found.pairs.isEmpty():
+        found = frequent_pairs(members, min_shared)
+        pairs = _listed_pairs(found)
+        levels.append(pairs.select(united.alias("items"), "shared"))
+        if size == max_size or pairs.isEmpty():
             break
-        prefix = [*prefix, f"item_{size - 1}"]
-        members = materialize(found.occurrences.withColumnsRenamed({"first": prefix[-1], "second": "item"}))
+        firsts = found.ordinary.withColumnRenamed("item", "first")
+        occurrences = [lookup_join(_meetings(found.ordinary), pairs, PAIR, "left_semi", origin=firsts)]
+        if found.bulk is not None:
+            grouped = materialize(_with_groups(pairs, found.items, "inner"))
+            occurrences.append(_common_bulk_baskets(grouped, found.bulk))
+        grown = union_all(occurrences).select(F.struct("basket", "first").alias("basket"), united.alias("item"))
+        members = materialize(grown)
     return union_all(levels)

@@ -1,11 +1,15 @@
 """Algorithms on undirected graphs held as DataFrames of edges ``first, second``, each edge once."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.draws import shuffled
+from tillwise.operators.frames import summed
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.salting import aggregate_per_salt, salt, salted_join
 from tillwise.sources.scratch import materialize
 
@@ -54,45 +58,91 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+@dataclass(frozen=True)
+class Blocks:
+    """Edges that are not listed: every node of a group has one to every other node of the groups it is tied to."""
+
+    # node, group
+    groups: DataFrame
+    # group, other_group, weight, in both directions
+    arcs: DataFrame
+
+
+def _passing_on(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """For links of sender, receiver and weight: a function from the senders' ``key, value`` to weighted ones.
+
+    A sender with many links has them joined in several parts.
+    """
+    links = links.toDF("key", "receiver", "weight")
+    parts = materialize(links.groupBy("key").agg(F.ceil(F.count("*") / EDGES_PER_PART).alias("parts")))
+    dealt = lookup_join(links, parts, "key").withColumn("part", F.pmod(F.xxhash64("receiver"), "parts"))
+    dealt = materialize(dealt.drop("parts"))
+    busy = parts.where(F.col("parts") > 1)
+    any_busy = not busy.isEmpty()
+
+    def pass_on(values: DataFrame) -> DataFrame:
+        last_part = F.coalesce("parts", F.lit(1)) - 1 if any_busy else F.lit(0)
+        senders = values.join(busy, "key", "left") if any_busy else values
+        sent = senders.withColumn("part", F.explode(F.sequence(F.lit(0), last_part))).join(dealt, ["key", "part"])
+        return sent.select(F.col("receiver").alias("key"), (F.col("value") * F.col("weight")).alias("value"))
+
+    return pass_on
+
+
+def _neighbour_sums(edges: DataFrame, blocks: Blocks | None) -> Callable[[DataFrame], DataFrame]:
+    """A function from each node's ``key, value`` to the sum of its neighbours' values, times the edges' weights.
+
+    A block passes the total of one group to all nodes of another. A node's own part in that is taken back.
+    """
+    listed = both_directions(edges).select("node", "neighbour", F.col("weight") - F.col("in_block"))
+    if blocks is None:
+        directly = _passing_on(listed)
+        return lambda values: summed(["key"], directly(values))
+    within = lookup_join(blocks.groups, blocks.arcs.where(F.col("group") == F.col("other_group")), "group")
+    directly = _passing_on(listed.union(within.select("node", "node", -F.col("weight"))))
+    across, to_members = _passing_on(blocks.arcs), _passing_on(blocks.groups.select("group", "node", F.lit(1)))
+
+    def sums(values: DataFrame) -> DataFrame:
+        values = materialize(values)
+        totals = values.join(blocks.groups.toDF("key", "group"), "key").select(F.col("group").alias("key"), "value")
+        return summed(["key"], directly(values), to_members(summed(["key"], across(summed(["key"], totals)))))
+
+    return sums
+
+
+def _degrees(edges: DataFrame, blocks: Blocks | None) -> DataFrame:
+    """``node, neighbours, strength``: the number of each node's edges, and the sum of their weights."""
+    is_extra = (F.col("in_block") == 0).cast("long")
+    degrees = both_directions(edges).select("node", is_extra, F.col("weight") - F.col("in_block"))
+    if blocks is not None:
+        sizes = blocks.groups.groupBy(F.col("group").alias("other_group")).count()
+        others = F.col("count") - (F.col("group") == F.col("other_group")).cast("int")
+        reach = lookup_join(blocks.arcs, sizes, "other_group").groupBy("group")
+        reach = reach.agg(F.sum(others).alias("neighbours"), F.sum(others * F.col("weight")).alias("strength"))
+        degrees = degrees.union(lookup_join(blocks.groups, reach, "group").select("node", "neighbours", "strength"))
+    return summed(["node"], degrees.toDF("node", "neighbours", "strength")).where(F.col("neighbours") > 0)
+
+
+def pagerank(
+    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float, blocks: Blocks | None = None
+) -> DataFrame:
     """``node, neighbours, score``: PageRank over edges with a ``weight``, from an even start.
 
-    A node without edges spreads its score over all nodes. All such nodes hold the same score, so theirs is
-    a single number, and each iteration is one join and one aggregation over the linked nodes alone.
+    An edge's ``in_block`` is the part of its weight that ``blocks`` hold too. A node without edges spreads its
+    score over all nodes. All such nodes hold the same score, so theirs is a single number, and each iteration
+    works on the linked nodes alone.
     """
-    arcs = both_directions(edges)
-    linked = materialize(
-        arcs.groupBy("node")
-        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-        .withColumn("parts", F.ceil(F.col("neighbours") / EDGES_PER_PART))
-    )
-    links = materialize(
-        arcs.join(linked, "node")
-        .select(
-            "node",
-            F.pmod(F.xxhash64("neighbour"), "parts").alias("part"),
-            "neighbour",
-            (F.col("weight") / F.col("strength")).alias("share"),
-        )
-        .join(linked.select(F.col("node").alias("neighbour"), "parts"), "neighbour")
-    )
+    linked = materialize(_degrees(edges, blocks))
+    neighbour_sums = _neighbour_sums(edges, blocks)
     everyone = max(nodes.count(), 1)
     alone = everyone - linked.count()
     alone_score = 1 / everyone
-    scores = linked.select("node", "parts", F.lit(alone_score).alias("score"))
+    scores = linked.withColumn("score", F.lit(alone_score))
     for iteration in range(1, iterations + 1):
         alone_score = (1 - damping + damping * alone * alone_score) / everyone
-        received = F.sum(F.col("score") * F.col("share"))
-        scores = (
-            scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-            .join(links, ["node", "part"])
-            .groupBy(F.col("neighbour").alias("node"), "parts")
-            .agg((alone_score + damping * received).alias("score"))
-        )
+        received = neighbour_sums(scores.select("node", F.col("score") / F.col("strength")).toDF("key", "value"))
+        scores = linked.join(received.toDF("node", "score"), "node")
+        scores = scores.withColumn("score", alone_score + damping * F.col("score"))
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return (
-        nodes.join(linked.join(scores, "node"), "node", "left")
-        .select("node", "neighbours", "score")
-        .fillna({"neighbours": 0, "score": alone_score})
-    )
+    return nodes.join(scores.drop("strength"), "node", "left").fillna({"neighbours": 0, "score": alone_score})
