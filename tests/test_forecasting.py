@@ -105,16 +105,17 @@ def test_revenue_forecasts_cover_all_markets_and_ignore_their_own_month(spark, a
     assert seeing == dict.fromkeys(seeing, 0) | unseeing
 
 
-def test_a_repeating_season_is_forecast_exactly(spark, tmp_path):
+def test_a_repeating_season_is_forecast_exactly_however_steep(spark, tmp_path):
+    revenue = {month: 100 + 5 * month for month in range(1, 13)} | {11: 900}
     months = [(year, month) for year in (2023, 2024) for month in range(1, 13)]
     shop = write_shop(
         tmp_path,
         customers=[(1, None, None, "Norland")],
         orders=[(key, 1, date(*month, 5), "completed") for key, month in enumerate(months)],
-        order_items=[(key, key, 1, 1, None, Decimal(100 + 5 * month)) for key, (_, month) in enumerate(months)],
+        order_items=[(key, key, 1, 1, None, Decimal(revenue[month])) for key, (_, month) in enumerate(months)],
     )
     forecasts = rows(revenue_forecast_next_month(spark, shop).orderBy("month"), "forecast_revenue")
-    assert [value for (value,) in forecasts] == pytest.approx([135, 140, 145, 150, 155, 160, 105])
+    assert [value for (value,) in forecasts] == pytest.approx([135, 140, 145, 150, 900, 160, 105])
 
 
 def test_clusters_are_compact(spark, medium_shop):

@@ -31,18 +31,19 @@ SPEND_HORIZON = 90
 RECENT_SPANS = (30, 90, 180)
 HISTORY = ("recency_days", "tenure_days", "usual_orders", *(f"orders_{span}d" for span in RECENT_SPANS))
 
-# A day with more than this many times the median day's orders was a promotion.
-PROMOTION_FACTOR = 3
-
 # A customer's order values are blended with the shop's as if they had this many typical orders more.
 PRIOR_ORDERS = 3
 
 
-def _promotion_weights(shop: Shop, cutoff: date) -> DataFrame:
-    """``order_date, weight`` for promotion days, whose orders say less about a customer's habits."""
+def _day_weights(shop: Shop, cutoff: date) -> DataFrame:
+    """``order_date, weight``: one over the day's effect, since orders on a busy day say less about a customer.
+
+    The effect is learned from the data, as the mean of the day's own orders and the median day's, relative to
+    the median day's. Weekdays, seasons and promotions are all treated alike.
+    """
     days = orders_with_status(shop).where(F.col("order_date") <= cutoff).groupBy("order_date").count()
-    weight = PROMOTION_FACTOR * F.median("count").over(Window.partitionBy()) / F.col("count")
-    return materialize(days.select("order_date", weight.alias("weight")).where(F.col("weight") < 1))
+    typical = F.median("count").over(Window.partitionBy())
+    return materialize(days.select("order_date", (2 * typical / (typical + F.col("count"))).alias("weight")))
 
 
 def _snapshot(cutoff: date, horizon: int) -> Column:
@@ -78,7 +79,7 @@ def customer_snapshots(shop: Shop, cutoff: date, horizon: int) -> tuple[DataFram
     """The customers who had bought by one horizon before the cutoff, and by the cutoff, in one pass."""
     cutoffs = (cutoff - timedelta(horizon), cutoff)
     both = F.array(*(_snapshot(day, horizon) for day in cutoffs))
-    weighted = lookup_join(purchases(shop), _promotion_weights(shop, cutoff), "order_date", "left", shop.orders)
+    weighted = lookup_join(purchases(shop), _day_weights(shop, cutoff), "order_date", "left", shop.orders)
     per_customer = of_known_customers(shop, weighted.groupBy("customer_id").agg(both.alias("both")))
     stored = materialize(per_customer.select("customer_id", F.inline("both")).where(F.col("total_orders") > 0))
     snapshots = stored.withColumn("features", array_to_vector(F.array(*(F.log1p(name) for name in HISTORY))))

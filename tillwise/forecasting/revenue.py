@@ -14,9 +14,6 @@ from tillwise.sources.shop import Source, open_shop
 HISTORY_MONTHS = 24
 BASE_MONTHS = (1, 2, 3)
 
-# A month that differs from its neighbours by more than this factor was an event, not a season.
-LARGEST_SEASONAL_STEP = 2.0
-
 
 def seasonal_forecast(months: DataFrame) -> DataFrame:
     """Add ``forecast_revenue`` to a gapless series of ``country, month, revenue``, from earlier months only.
@@ -31,7 +28,7 @@ def seasonal_forecast(months: DataFrame) -> DataFrame:
 
     def projection(count: int) -> Column:
         step = F.try_divide(months_ago("all_markets", 12), months_ago("all_markets", 12 + count))
-        season = F.when(step.between(1 / LARGEST_SEASONAL_STEP, LARGEST_SEASONAL_STEP), step).otherwise(1.0)
+        season = F.when(step > 0, step).otherwise(1.0)
         return or_zero(months_ago("revenue", count)) * season
 
     median = F.sort_array(F.array(*map(projection, BASE_MONTHS)))[len(BASE_MONTHS) // 2]
