@@ -18,6 +18,7 @@ from tillwise.churn.forest import (
 )
 from tillwise.churn.tuning import churn_model_tuning
 from tillwise.functions.draws import uniform
+from tillwise.models.current import current_shop
 from tillwise.sources.shop import open_shop
 from tillwise.sources.warehouse import Warehouse
 
@@ -101,7 +102,9 @@ def test_a_saved_model_scores_as_before_and_takes_new_buyers(spark, awkward_shop
         WHERE status = 'completed' GROUP BY ALL"""
     assert_same_rows(rows(current, *current.columns[:4]), sql_rows(awkward_shop, expected))
     assert all(0 <= p <= 1 for (p,) in rows(current, "churn_probability"))
-    assert warehouse.read(scoring.PREDICTIONS_TABLE).count() == current.count()
+    today = churn_features(spark, current_shop(open_shop(spark, awkward_shop)), as_of=date(2025, 3, 31))
+    labels = ("customer_id", "days_since_last_order", "churned")
+    assert_same_rows(rows(warehouse.read(scoring.PREDICTIONS_TABLE), *labels), rows(today, *labels))
 
     again = scoring.score_buyers(spark, awkward_shop, warehouse.root.path)
     columns = ("customer_id", "churn_probability")

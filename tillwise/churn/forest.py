@@ -27,7 +27,7 @@ from tillwise.operators.splits import (
     stratified_split,
 )
 from tillwise.rules import AS_OF, CHURN_DAYS, SEED
-from tillwise.session import concurrently
+from tillwise.session import together
 from tillwise.sources.folders import Folder
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Source
@@ -69,47 +69,79 @@ class TrainingData:
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A fitted forest with everything that scoring must repeat from training."""
+    """A fitted forest with everything that scoring must repeat from training.
+
+    ``split`` has ``customer_id, is_test`` of the buyers it was trained and tested on. ``calibration`` lists the
+    lowest score and the value of each step of a rising step function, if one has been fitted.
+    """
 
     forest: RandomForestClassificationModel
     codes: DataFrame
+    split: DataFrame
     settings: ChurnSettings
     missing_value: float = MISSING_VALUE
+    test_auc: float | None = None
+    calibration: tuple[tuple[float, float], ...] = ()
 
     def feature_vectors(self, features: DataFrame) -> DataFrame:
         return assemble_features(model_inputs(features, self.codes), self.missing_value)
 
+    def calibrated(self, score: Column) -> Column:
+        def search(steps: tuple) -> Column:
+            if len(steps) == 1:
+                return F.lit(steps[0][1])
+            lower, upper = steps[: len(steps) // 2], steps[len(steps) // 2 :]
+            return F.when(score < upper[0][0], search(lower)).otherwise(search(upper))
+
+        return search(self.calibration)
+
     def save(self, folder: Folder) -> None:
         """Add a version to ``folder``. It takes over only once it is whole, so scoring never sees half a model."""
-        description = {"missing_value": self.missing_value, "settings": asdict(self.settings)}
+        description = {
+            "settings": asdict(self.settings),
+            "missing_value": self.missing_value,
+            "test_auc": self.test_auc,
+            "calibration": self.calibration,
+        }
         with folder.new_version() as version:
-            self.forest.save((version / "forest").path)
-            self.codes.write.parquet((version / "codes").path)
+            together(
+                folder.spark,
+                lambda: self.forest.save((version / "forest").path),
+                lambda: self.codes.write.parquet((version / "codes").path),
+                lambda: self.split.write.parquet((version / "split").path),
+            )
             version.write_marker("model.json", json.dumps(description, default=date.isoformat))
 
     @classmethod
-    def load(cls, folder: Folder) -> "ChurnModel":
-        """The newest whole version in ``folder``."""
-        version = folder.current_version()
+    def load(cls, folder: Folder, number: int | None = None) -> "ChurnModel":
+        """The newest whole version in ``folder``, or the one with this ``number``."""
+        version = folder.current_version() if number is None else folder.version(number)
         if version is None:
-            raise FileNotFoundError(f"No churn model has been saved in {folder}; train one first.")
+            raise FileNotFoundError(f"No such churn model has been saved in {folder}; train one first.")
         description = json.loads(version.read_marker("model.json"))
         settings = description["settings"]
         return cls(
             RandomForestClassificationModel.load((version / "forest").path),
-            folder.spark.read.parquet((version / "codes").path),
+            *(folder.spark.read.parquet((version / table).path) for table in ("codes", "split")),
             ChurnSettings(**settings | {"as_of": date.fromisoformat(settings["as_of"])}),
             description["missing_value"],
+            description["test_auc"],
+            tuple(map(tuple, description["calibration"])),
         )
 
 
 def split_buyers(features: DataFrame, settings: ChurnSettings) -> TrainingData:
     """Prepare ``churn_features`` for training. The category codes are taken from all buyers."""
     features = materialize(features)
-    sizes = SplitSizes.of(features, LABEL, settings.test_size)
-    buyers = stratified_split(features, LABEL, BUYER_KEY, sizes, settings.seed)
-    tables = [in_training_layout(buyers, BUYER_KEY, sum(sizes.train.values())), category_codes(features, CATEGORIES)]
-    return TrainingData(*concurrently(features.sparkSession, materialize, tables), sizes)
+
+    def split() -> tuple[DataFrame, SplitSizes]:
+        sizes = SplitSizes.of(features, LABEL, settings.test_size)
+        return materialize(stratified_split(features, LABEL, BUYER_KEY, sizes, settings.seed)), sizes
+
+    (buyers, sizes), codes = together(
+        features.sparkSession, split, lambda: materialize(category_codes(features, CATEGORIES))
+    )
+    return TrainingData(buyers, codes, sizes)
 
 
 def training_data(spark: SparkSession, source: Source, settings: ChurnSettings) -> TrainingData:
@@ -141,13 +173,19 @@ def train_churn_model(data: TrainingData, settings: ChurnSettings, only: Column
         featureSubsetStrategy="2",
         cacheNodeIds=True,
     )
-    return ChurnModel(classifier.fit(examples), data.codes, settings)
+    return ChurnModel(classifier.fit(examples), data.codes, data.buyers.select("customer_id", "is_test"), settings)
 
 
 def score_churn(model: ChurnModel, features: DataFrame) -> DataFrame:
-    """Add ``churn_probability`` and ``churn_prediction`` (1 above 0.5) to ``churn_features``."""
-    return (
+    """Add ``churn_probability`` and ``churn_prediction`` (1 above 0.5) to ``churn_features``.
+
+    A calibrated model adds ``calibrated_probability`` as well.
+    """
+    scored = (
         model.forest.transform(model.feature_vectors(features))
         .select(*features.columns, positive_probability().alias("churn_probability"))
         .withColumn("churn_prediction", (F.col("churn_probability") > 0.5).cast("int"))
     )
+    if model.calibration:
+        return scored.withColumn("calibrated_probability", model.calibrated(F.col("churn_probability")))
+    return scored
