@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,20 +32,18 @@ def test_later_models_learn_from_probabilities_that_did_not_see_the_example(spar
     records = [(number, prose(number, 12) + " zorb" * is_rude) for number, is_rude in flags]
     marks = [(number, int(is_rude), int(is_rude)) for number, is_rude in flags] + [(None, 1, 1), (0, None, None)]
     labels = spark.createDataFrame(marks, "doc_id bigint, rude int, text int")
-    fit_link, fits = toxicity._fit_link, []
+    fit_link, fits = toxicity.fit_link, []
 
-    def watched(examples, place, *options):
-        fits.append((place, examples.collect(), link := fit_link(examples, place, *options)))
+    def watched(examples, known, *options):
+        fits.append((examples, known >= 0, link := fit_link(examples, known, *options)))
         return link
 
-    monkeypatch.setattr(toxicity, "_fit_link", watched)
+    monkeypatch.setattr(toxicity, "fit_link", watched)
     chain = toxicity.fit_chain(documents(spark, [*records, *odd_rows()]), labels, ["rude", "text"], Training(folds=2))
-    trained_on = {frozenset(row.fold for row in seen): link for place, seen, link in fits if place == 0}
-    (later_examples,) = (seen for place, seen, _ in fits if place == 1)
-    assert len(later_examples) == len(records)
-    for row in later_examples:
-        link = trained_on[frozenset([1 - row.fold])]
-        assert row.probability_0 == pytest.approx(probability(link, row.words, row.asDict()))
+    _, *of_folds, (later_examples, used, _) = fits
+    assert used.sum() == len(records) and np.array_equal(of_folds[0][1], ~of_folds[1][1])
+    for examples, seen, link in of_folds:
+        assert later_examples.columns["probability_0"][~seen] == pytest.approx(examples.probabilities(link)[~seen])
     assert chain.links["text"].column_weights["probability_0"] > 0
     verdicts = chain.score(documents(spark, [(1, f"{prose('a', 12)} ZORB!"), (2, prose("b", 12))]))
     assert_same_rows(rows(verdicts, "doc_id", F.col("probabilities.text") > 0.5), [(1, True), (2, False)])

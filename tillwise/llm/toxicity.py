@@ -7,11 +7,12 @@ new documents. The words that a model uses are chosen without its held-out fold
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from math import log
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +21,12 @@ from tillwise.llm.corpus import keyed, text_or_empty, words
 from tillwise.operators.frames import row_sum
 from tillwise.operators.groups import top_per_group
 from tillwise.rules import SEED
-from tillwise.session import concurrently
 from tillwise.sources.folders import Folder
 from tillwise.sources.scratch import materialize, short_lived_scratch
 
 TOXIC = "toxic"
 MODEL_FILE = "chain.json"
-EXAMPLES_PER_TASK = 20_000
+LEARNING_RATE, MOMENTUM = 0.5, 0.9
 LENGTH = "log_words"
 NO_FOLD = -1
 
@@ -42,13 +42,14 @@ class Training:
     """The chain is fitted on ``max_examples`` labelled documents at most, drawn by a hash of their id.
 
     Each model uses the ``max_words`` words that point most clearly to its category, with an L1 ``penalty``.
+    Spark counts all words of the sample; only which of the chosen ones each example holds is collected.
     """
 
     max_examples: int = 50_000
     folds: int = 3
     max_words: int = 1_000
-    penalty: float = 0.0002
-    iterations: int = 25
+    penalty: float = 0.02
+    iterations: int = 200
     seed: int = SEED
 
     def __post_init__(self):
@@ -170,10 +171,11 @@ def _class_counts(rows: DataFrame, by: Sequence[str], categories: int, folds: in
     return rows.groupBy(*by).agg(*counts).selectExpr(*by, f"inline(array({models}))")
 
 
-def _telling_words(examples: DataFrame, totals: DataFrame, categories: int, training: Training) -> dict:
+def _telling_words(examples: DataFrame, categories: int, training: Training) -> dict:
     """By category and held-out fold, the words most over-represented among the positives, by chi-square."""
     occurrences = examples.withColumn("word", F.explode("words"))
     counts = _class_counts(occurrences, ["word"], categories, training.folds).where(F.col("positives") >= 2)
+    totals = _class_counts(examples, [], categories, training.folds)
     rates = totals.selectExpr("place", "held_out", "try_divide(positives, positives + negatives) AS rate")
     expected = (F.col("positives") + F.col("negatives")) * F.col("rate")
     scored = counts.join(F.broadcast(rates), ["place", "held_out"]).where(F.col("positives") > expected)
@@ -183,54 +185,80 @@ def _telling_words(examples: DataFrame, totals: DataFrame, categories: int, trai
     return {(place, held_out): chosen for place, held_out, chosen in lists.collect()}
 
 
-def _fit_link(examples: DataFrame, place: int, vocabulary: list[str], training: Training) -> Link:
-    columns = [LENGTH, *(f"probability_{earlier}" for earlier in range(place))]
-    present = CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "present", binary=True)
-    assembler = VectorAssembler(inputCols=[*columns, "present"], outputCol="features")
-    regression = LogisticRegression(
-        labelCol=f"label_{place}", regParam=training.penalty, elasticNetParam=1.0, maxIter=training.iterations
+@dataclass(frozen=True)
+class Examples:
+    """The bounded training sample. ``row, word`` list which example holds which word of the ``vocabulary``."""
+
+    vocabulary: np.ndarray
+    row: np.ndarray
+    word: np.ndarray
+    columns: dict[str, np.ndarray]
+
+    def probabilities(self, link: Link) -> np.ndarray:
+        weights = np.array([link.word_weights.get(word, 0.0) for word in self.vocabulary])
+        margins = link.intercept + np.bincount(self.row, weights[self.word], len(self.columns[LENGTH]))
+        return _sigmoid(margins + sum(self.columns[name] * weight for name, weight in link.column_weights.items()))
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2
+
+
+def fit_link(examples: Examples, labels: np.ndarray, usable: Sequence[str], training: Training) -> Link:
+    """A logistic regression on the columns and the ``usable`` words; a label of -1 leaves its example out.
+
+    The log loss and the L1 penalty on the words are minimised by proximal AdaGrad with momentum.
+    """
+    positives, negatives = np.count_nonzero(labels == 1), np.count_nonzero(labels == 0)
+    if not positives or not negatives:
+        return Link(log((positives + 0.5) / (negatives + 1)))
+    counted = np.isin(examples.vocabulary, usable)[examples.word] & (labels[examples.row] >= 0)
+    row, word = examples.row[counted], examples.word[counted]
+    columns = np.column_stack(list(examples.columns.values()))
+    centres = columns[labels >= 0].mean(axis=0)
+    dense, size = np.column_stack([columns - centres, np.ones(len(labels))]), len(examples.vocabulary)
+    penalties = np.repeat([training.penalty, 0.0], [size, dense.shape[1]])
+    weights = ahead = squares = np.zeros(len(penalties))
+    for _ in range(training.iterations):
+        margins = np.bincount(row, ahead[word], len(labels)) + dense @ ahead[size:]
+        errors = np.where(labels >= 0, _sigmoid(margins) - labels, 0)
+        gradient = np.concatenate([np.bincount(word, errors[row], size), errors @ dense])
+        squares = squares + gradient**2
+        steps = LEARNING_RATE / np.sqrt(squares + 1)
+        moved = ahead - steps * gradient
+        earlier, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - steps * penalties, 0)
+        ahead = weights + MOMENTUM * (weights - earlier)
+    return Link(
+        float(weights[-1] - weights[size:-1] @ centres),
+        {str(name): float(weight) for name, weight in zip(examples.vocabulary, weights) if weight},
+        dict(zip(examples.columns, weights[size:-1].tolist())),
     )
-    model = regression.fit(assembler.transform(present.transform(examples)))
-    weights = model.coefficients.toArray().tolist()
-    word_weights = {word: weight for word, weight in zip(vocabulary, weights[len(columns) :]) if weight}
-    return Link(model.intercept, word_weights, dict(zip(columns, weights)))
 
 
-def with_out_of_fold(examples: DataFrame, links: Sequence[Link], name: str) -> DataFrame:
-    """Add each example's probability under the link that was trained without its fold."""
-    sums = _with_word_sums(examples.select("digest", "words"), links)
-    probabilities = F.array(*(link.probability(F.col(f"sum_{fold}")) for fold, link in enumerate(links)))
-    return examples.join(sums, "digest").select(*examples.columns, probabilities[F.col("fold")].alias(name))
+def _collected(examples: DataFrame, vocabulary: list[str]) -> pa.Table:
+    """The examples in a fixed order, each with only the numbers of its ``words`` in the vocabulary."""
+    table = pa.table({"word": pa.array(vocabulary, pa.string()), "number": np.arange(len(vocabulary), dtype=np.int32)})
+    numbers = F.broadcast(examples.sparkSession.createDataFrame(table))
+    occurrences = examples.select("digest", F.explode("words").alias("word")).join(numbers, "word")
+    short_lists = occurrences.groupBy("digest").agg(F.sort_array(F.collect_list("number")).alias("words"))
+    return examples.drop("words").join(short_lists, "digest", "left").toArrow().sort_by("digest")
 
 
 def _fit(sample: DataFrame, labels: Mapping[str, Column], training: Training) -> ClassifierChain:
-    spark = sample.sparkSession
-    examples = materialize(_examples(sample, list(labels.values()), training))
-    totals = materialize(_class_counts(examples, [], len(labels), training.folds))
-    sizes = {(row.place, row.held_out): (row.positives, row.negatives) for row in totals.collect()}
-    vocabularies = _telling_words(examples, totals, len(labels), training)
-    in_use = F.from_json(F.lit(json.dumps(sorted(set().union(*vocabularies.values())))), "array<string>")
-    used = spark.range(1, numPartitions=1).select(F.explode(in_use).alias("word"))
-    occurrences = examples.select("digest", F.explode("words").alias("word")).join(F.broadcast(used), "word")
-    short_lists = occurrences.groupBy("digest").agg(F.collect_list("word").alias("words"))
-    examples = examples.drop("words").join(short_lists, "digest", "left")
-    examples = examples.withColumn("words", F.sort_array(F.coalesce("words", F.array())))
-    tasks = max(map(sum, sizes.values())) // EXAMPLES_PER_TASK + 1
-
-    def fit(model: tuple[int, int]) -> Link:
-        (place, held_out), (positives, negatives) = model, sizes[model]
-        if not positives or not negatives:
-            return Link(log((positives + 0.5) / (negatives + 1)))
-        rows = examples.where((F.col("fold") != held_out) & F.col(f"label_{place}").isNotNull())
-        return _fit_link(rows.coalesce(tasks), place, vocabularies.get(model, []), training)
-
-    links = {}
+    stored = materialize(_examples(sample, list(labels.values()), training))
+    telling = _telling_words(stored, len(labels), training)
+    vocabulary = sorted(set().union(*telling.values()))
+    table = _collected(stored, vocabulary)
+    held = (part(table["words"].fill_null([])).to_numpy() for part in (pc.list_parent_indices, pc.list_flatten))
+    examples = Examples(np.array(vocabulary, object), *held, {LENGTH: table[LENGTH].to_numpy()})
+    folds, links = table["fold"].to_numpy(), {}
     for place, category in enumerate(labels):
-        examples = materialize(examples)
-        folds = training.folds if place + 1 < len(labels) else 0
-        links[category], *held_out = concurrently(spark, fit, [(place, fold) for fold in range(NO_FOLD, folds)])
-        if held_out:
-            examples = with_out_of_fold(examples, held_out, f"probability_{place}")
+        known, out_of_fold = table[f"label_{place}"].fill_null(-1).to_numpy(), np.zeros(len(table))
+        links[category] = fit_link(examples, known, telling.get((place, NO_FOLD), []), training)
+        for fold in range(training.folds if place + 1 < len(labels) else 0):
+            link = fit_link(examples, np.where(folds == fold, -1, known), telling.get((place, fold), []), training)
+            out_of_fold[folds == fold] = examples.probabilities(link)[folds == fold]
+        examples = replace(examples, columns=examples.columns | {f"probability_{place}": out_of_fold})
     return ClassifierChain(links)
 
 
