@@ -62,7 +62,8 @@ def documents(spark, records):
 
 def with_other_columns(records):
     """The rows of ``documents``."""
-    return [(*record, *(name if place % 2 else None for place, name in enumerate(CLASHING_COLUMNS))) for record in records]
+    others = [name if place % 2 else None for place, name in enumerate(CLASHING_COLUMNS)]
+    return [(*record, *others) for record in records]
 
 
 def stored_records(folder, table="documents", key="doc_id"):

@@ -13,8 +13,8 @@ NOTICE = next(template.text for template in TEMPLATES if template.text.startswit
 def brute_force(text, templates):
     words = plain_words(text)
     phrases = [plain_words(template.text) for template in templates]
-    places = range(len(words))
-    return len(words), [(at, n) for at in places for n, each in enumerate(phrases) if words[at : at + len(each)] == each]
+    places = [(at, n) for at in range(len(words)) for n, one in enumerate(phrases) if words[at : at + len(one)] == one]
+    return len(words), places
 
 
 def test_every_exact_copy_is_found_in_odd_rows(spark):

@@ -34,7 +34,8 @@ def folder(tmp_path_factory):
 def test_each_stage_works_on_what_the_last_one_kept_and_a_rerun_resumes(spark, folder, tmp_path, monkeypatch):
     result = rows(corpus_pipeline.run(spark, folder, tmp_path), "doc_id", "token_ids")
     stored = [pq.read_table(tmp_path / name / "000001").to_pydict() for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert [sorted(table["doc_id"]) for table in stored] == [[1, 2, 4, 5, 6, 7], [1, 2, 5, 6, 7], [1, 2, 5, 7], [1, 2, 5]]
+    kept = [sorted(table["doc_id"]) for table in stored]
+    assert kept == [[1, 2, 4, 5, 6, 7], [1, 2, 5, 6, 7], [1, 2, 5, 7], [1, 2, 5]]
     assert all(table["n_chars"] == list(map(len, table["text"])) and len(table) == 3 for table in stored)
     tokenizer = Tokenizer.from_str(read_tokenizer(spark, None))
     texts = [RECORDS[0], (2, prose(2)), RECORDS[4]]

@@ -7,7 +7,6 @@ from the seeds to identifiers that no format describes.
 """
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
