@@ -75,7 +75,7 @@ def test_trust_spreads_from_seeds_over_two_patterns_and_no_further(spark):
         *(f"part number {badge}" for badge in badges[:3]),
         *["weather code 10.0.0.1"] * 50,
         "weather code WX-55555",
-        'my token = "0f3a9c0f3a9c0f3a9c", member AB-123456',
+        'my token = "0f3a9c0f3a9c0f3a9c", member AB-123456 AKIA' + "X" * 16,
     ]
     known = spark.createDataFrame([("ab-123456",), (None,)], "value string")
     findings = pii.find_personal_data(documents(spark, list(enumerate(texts))), known)
@@ -83,7 +83,7 @@ def test_trust_spreads_from_seeds_over_two_patterns_and_no_further(spark):
     assert redacted[texts[0]] == "😀 reach me at <email>"
     assert redacted["staff badge ZZ-90210"] == "staff badge <identifier>"
     assert redacted["part number QX-07731"] == "part number <identifier>"
-    assert redacted[texts[-1]] == 'my token = "<secret>", member <identifier>'
+    assert redacted[texts[-1]] == 'my token = "<secret>", member <identifier> <secret>'
     assert all(redacted[text] == text for text in ("part number PN-10042", "weather code WX-55555"))
     assert {"reach me at _", "staff badge _"} <= {pattern for (pattern,) in rows(findings.patterns, "pattern")}
 

@@ -22,6 +22,10 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 SECRET, DISCOVERED = "secret", "identifier"
 KINDS = (*BASE_KINDS, SECRET, DISCOVERED)
 
+# A secret is assigned to a telling name, or begins like a cloud access key or a code host's token.
+ASSIGNMENT = r"(?i:token|key|secret|password)[\"']? ?[=:] ?[\"']?"
+KEY_PREFIXES = "AKIA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36}"
+
 # The group "value" is the match. An alternative without it consumes a run in which no match can start, which
 # keeps the search linear on very long runs.
 FORMATS = {
@@ -29,7 +33,7 @@ FORMATS = {
     "ip": re.compile(r"(?P<value>[0-9]++(?:\.[0-9]++){3})|[0-9]+"),
     "card": re.compile(r"(?P<value>[0-9](?:[ -]?[0-9])++)"),
     "phone": re.compile(r"(?P<value>\+[0-9][ ().0-9-]+[0-9])"),
-    SECRET: re.compile(r"(?i:token|key|secret|password)[\"']? ?[=:] ?[\"']?(?P<value>[A-Za-z0-9_+/-]{12,})"),
+    SECRET: re.compile(rf"(?:{ASSIGNMENT}(?=[\w+/-]*[0-9])|\b(?={KEY_PREFIXES}))(?P<value>[A-Za-z0-9_+/-]{{12,}})"),
 }
 CANDIDATE = re.compile(r"(?<![\w@-])(?:[0-9](?:[ ./-]?[0-9]){5,}(?![\w@-])|(?=[\w-]*?[0-9@])[\w@-]{6,})")
 CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
@@ -84,8 +88,6 @@ def _is_valid(kind: str, value: str) -> bool:
             return 13 <= len(digits) <= 19 and _passes_luhn(digits)
         case "phone":
             return 9 <= len(digits) <= 15
-        case "secret":
-            return bool(digits)
     return True
 
 
@@ -122,10 +124,10 @@ def _mention_lists(texts: pa.Array) -> pa.Array:
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """``doc, kind, start, end, instance, patterns``. Every mention has a digit or an at sign."""
+    """``doc, kind, start, end, instance, patterns``. Texts that can hold none never reach Python."""
     found = blockwise(_mention_lists, MENTION_TYPE)(F.make_valid_utf8("text"))
     return (
-        texts.where(F.col("text").rlike("[0-9@]"))
+        texts.where(F.col("text").rlike(f"[0-9@]|{KEY_PREFIXES}"))
         .select("doc", F.inline(found))
         .withColumn("instance", F.xxhash64(F.lower("value")))
         .drop("value")
@@ -157,7 +159,7 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -> tuple
 def find_personal_data(
     documents: DataFrame, known_values: DataFrame | None = None, settings: Bootstrap = Bootstrap()
 ) -> Findings:
-    """Find e-mail and IP addresses, card and phone numbers, assigned secrets, and identifiers used like them.
+    """Find e-mail and IP addresses, card and phone numbers, secrets, and identifiers used like them.
 
     ``known_values`` adds seeds, in a column ``value``. Each input row gets its ``spans``: structs of ``kind``,
     ``start``, ``end`` (code points, end exclusive) and ``confidence``, in the order of ``KINDS`` and then by
