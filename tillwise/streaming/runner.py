@@ -31,6 +31,9 @@ class Intake:
     replay_batches: int = 3
     # Keep looking for new files at this interval. Without one, stop after those that are there.
     poll_seconds: int | None = None
+    # Spark remembers the name of every file up to this age, and ignores older files. Lowering it bounds that
+    # memory on a long-lived stream, but only if no file ever lands with an older modification time.
+    max_file_age_days: int = 36_500
 
 
 class StreamJob:
@@ -57,8 +60,8 @@ class StreamJob:
 
     def file_reader(self, files_per_batch: int) -> DataStreamReader:
         """By default Spark would ignore a file that lands with a modification time over a week old."""
-        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
-        return self.spark.readStream.options(**options)
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": f"{self.intake.max_file_age_days}d"}
+        return self.spark.readStream.options(**options, recursiveFileLookup=True)
 
     def _replay_folder(self, table: str, rows: DataFrame, arrival: Column) -> Folder:
         """Lay the table out as consecutive deliveries of files, once: a restart must meet the same files."""
