@@ -46,7 +46,9 @@ def test_itemsets_equal_a_count_of_all_subsets(spark, many_partitions, monkeypat
 def test_a_basket_of_the_whole_catalogue_counts_without_being_expanded(spark):
     everything = spark.range(300_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
     small = spark.createDataFrame([(1, 5), (1, 6), (2, 6), (2, 7), (3, 6), (3, 7)], "basket long, item long")
-    assert_same_rows(rows(frequent_pairs(everything.union(small), 2).pairs), [(5, 6, 2), (6, 7, 3)])
+    found = frequent_pairs(everything.union(small), 2)
+    assert_same_rows(rows(found.pairs, "first", "second", "shared"), [(5, 6, 2), (6, 7, 3)])
+    assert found.blocks is None
 
 
 def test_components_follow_chains_of_any_length(spark):

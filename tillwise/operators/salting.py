@@ -55,7 +55,11 @@ def with_group_aggregate(
     aggregate: Callable[[Column | str], Column],
     value: Column | str,
 ) -> DataFrame:
-    """Add ``aggregate(value).over(Window.partitionBy(by))`` for a key without nulls. ``rows`` is read twice."""
+    """Add ``aggregate(value).over(Window.partitionBy(by))`` for a key without nulls. ``rows`` is read twice.
+
+    Unlike ``groups.with_group_aggregates`` it takes only ``sum``, ``min`` or ``max``, and in return keeps no set
+    per key, which matters when nearly every row has a key of its own.
+    """
     salted = rows.withColumn(_SALT, salt(rows.sparkSession, *spread_by))
     return salted.join(aggregate_per_salt(rows, by, spread_by, name, aggregate, value), [by, _SALT]).drop(_SALT)
 
