@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.corpus import PLAIN_WORD, ascii_lower, indexes, merge_spans, packed, text_or_empty, words
 from tillwise.llm.phrase_index import PhraseIndex
 from tillwise.operators.frames import union_all
+from tillwise.operators.joins import broadcast_if_small
 from tillwise.sources.scratch import materialize, materialize_result
 
 
@@ -38,7 +39,7 @@ def _window_blocks(benchmark: DataFrame, rule: Overlap) -> Iterator[tuple]:
     count = F.greatest(F.size("words") - (rule.window_words - 1), F.least(F.size("words"), F.lit(1)))
     each = F.transform(indexes(count), lambda start: F.slice("words", start + 1, rule.window_words))
     items = benchmark.select("item_id", words(ascii_lower(text_or_empty()), PLAIN_WORD).alias("words"))
-    windows = items.select(F.col("item_id").cast("string"), F.explode(each).alias("window"))
+    windows = items.select(F.col("item_id").cast("string"), F.explode(F.array_distinct(each)).alias("window"))
     if total := windows.count():
         dealt = windows.repartition(-(-total // rule.block_windows))
         yield from batched(dealt.toLocalIterator(), rule.block_windows)
@@ -109,4 +110,4 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Overlap
         return _overlaps(PhraseIndex.build(documents), benchmark, rule).where("contaminated").select("doc")
 
     unwanted = materialize_result(documents.sparkSession, contaminated)
-    return packed(documents).join(unwanted, "doc", "left_anti").select("row.*")
+    return packed(documents).join(broadcast_if_small(unwanted), "doc", "left_anti").select("row.*")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import SPACED_WORD, indexes, keyed, packed, precedence, span_lists, text_or_empty
+from tillwise.operators.joins import broadcast_if_small
 from tillwise.operators.salting import with_group_aggregate, with_group_size
 from tillwise.sources.scratch import materialize, materialize_result
 
@@ -36,7 +37,7 @@ class Winnowing:
 
 
 def fingerprints(documents: DataFrame, settings: Winnowing = Winnowing()) -> DataFrame:
-    """``doc, fingerprint, lines``: each chosen gram, with ``number, hash`` of the lines of the windows that chose it."""
+    """``doc, fingerprint, lines``: each chosen gram, and ``number, hash`` of the lines in the windows choosing it."""
 
     def hashed(line: Column, number: Column) -> Column:
         return F.struct(number.alias("number"), F.xxhash64(F.btrim(line, F.lit(BLANKS))).alias("hash"))
@@ -100,7 +101,7 @@ def _cut(documents: DataFrame, settings: Winnowing) -> DataFrame:
     runs = materialize_result(documents.sparkSession, lambda: _later_runs(documents, settings))
     text, spans = F.col("row.text"), F.col("spans")
     remaining = F.when(spans.isNull(), text).otherwise(_without_lines(text_or_empty(text), spans))
-    joined = packed(documents).join(runs, "doc", "left")
+    joined = packed(documents).join(broadcast_if_small(runs), "doc", "left")
     return joined.select(F.col("row").withField("text", remaining).alias("row"), "spans")
 
 

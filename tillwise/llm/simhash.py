@@ -14,13 +14,15 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import whole_groups
 from tillwise.llm.corpus import SPACED_WORD, ascii_lower, keyed, packed, precedence, words
 from tillwise.operators.frames import spread
 from tillwise.operators.graphs import connected_components
+from tillwise.operators.groups import top_per_group
+from tillwise.operators.joins import broadcast_if_small
 from tillwise.operators.salting import salted_join, with_group_aggregate, with_group_size
 from tillwise.sources.scratch import materialize, materialize_result
 
@@ -199,12 +201,12 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) ->
     columns decide, so a repeated row stays once. All null and blank texts form one group.
     """
     prints = materialize(_fingerprints(documents, settings.shingle_words))
-    leaders = _leaders(prints, settings).select(F.col("leader").alias("doc")).distinct()
-    among_repeats = Window.partitionBy("doc").orderBy(F.col("row").dropFields("text").cast("string"))
-    return (
-        packed(documents)
-        .withColumn("copy", F.row_number().over(among_repeats))
-        .join(leaders, "doc")
-        .where(F.col("copy") == 1)
-        .select("row.*")
-    )
+    is_leader = F.col("doc") == F.col("leader")
+    led = salted_join(prints, _leaders(prints, settings), "fingerprint", ["doc"])
+    surplus = materialize(led.where(~is_leader | (F.col("rows") > 1)).select("doc", is_leader.alias("stays_once")))
+    kept = packed(documents).join(broadcast_if_small(surplus), "doc", "left_anti")
+    if (repeated := surplus.where("stays_once")).isEmpty():
+        return kept.select("row.*")
+    repeats = packed(documents).join(broadcast_if_small(repeated), "doc", "left_semi")
+    firsts = top_per_group(repeats, ["doc"], [F.col("row").dropFields("text").cast("string")], 1, "copy")
+    return kept.union(firsts.drop("copy")).select("row.*")
