@@ -83,6 +83,12 @@ def test_crowded_buckets_periods_and_odd_rows_match_brute_force(spark):
     assert_same_rows(deduplicated(spark, records, Repeats(part_size=16)), brute_force(records))
 
 
+def test_twins_in_different_parts_of_a_crowded_bucket_find_each_other(spark):
+    shared = prose("passage", 60).encode("ascii", "ignore").decode()[:197]
+    records = [(number, f"{shared}{number % 70:03d}") for number in range(120)]
+    assert_same_rows(deduplicated(spark, records, Repeats(part_size=16)), brute_force(records))
+
+
 def test_the_corpus_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     expected = [

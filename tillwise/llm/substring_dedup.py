@@ -167,7 +167,7 @@ def _repeated_leads(pieces: pa.RecordBatch, settings: Repeats) -> tuple[np.ndarr
 
 
 def _sort_parts(pieces: pa.RecordBatch, settings: Repeats) -> Iterator[pa.RecordBatch]:
-    """The repeated windows of whole parts, as pieces without text, then one of each kind from crowded buckets.
+    """The repeated windows of whole parts, as pieces without text, then one of each kind per crowded part.
 
     All windows of a piece overlap, so those between two repeated ones cover no further byte.
     """
@@ -181,7 +181,7 @@ def _sort_parts(pieces: pa.RecordBatch, settings: Repeats) -> Iterator[pa.Record
     }
     yield pa.record_batch(repeated).filter(greatest >= 0)
     crowded = np.flatnonzero(pieces["group_size"].to_numpy() > settings.part_size)
-    kinds = zip(*(pieces[name].take(crowded).to_pylist() for name in ("lead", "text")))
+    kinds = zip(*(pieces[name].take(crowded).to_pylist() for name in ("part", "lead", "text")))
     yield pa.record_batch(columns).take(np.fromiter(dict(zip(kinds, crowded)).values(), np.int64))
 
 
