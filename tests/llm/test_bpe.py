@@ -89,7 +89,7 @@ def test_the_corpus_has_the_digests_of_the_library(spark, small_corpus, capsys):
 
     found = bpe_round_trip(spark, small_corpus)
     found.explain()
-    assert capsys.readouterr().out.count("apply(") == 2
+    assert capsys.readouterr().out.count("apply(") == 1
     assert_same_rows(rows(found), [(i, *digests(ids)) for i, ids in zip(doc_ids, library_ids(library, texts))])
 
 

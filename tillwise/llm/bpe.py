@@ -214,3 +214,18 @@ def decode(sequences: DataFrame, tokenizer_file: str | None = None) -> DataFrame
 
     ids = F.col("token_ids") if is_packed else F.col("token_ids").try_cast("array<int>")
     return sequences.withColumn("decoded", blockwise(decode_block, "string")(ids))
+
+
+def round_trip(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The same as ``decode(encode(documents, packed=True))``, in one Python worker per task instead of two."""
+    definition = _definition(documents, tokenizer_file)
+    coders = once_per_worker(documents.sparkSession, lambda text: (Encoder(text), Decoder(text)), definition)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        encoder, decoder = coders()
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(id_lists(ids))], ["token_ids", "decoded"])
+
+    both = blockwise(both_ways, "token_ids binary, decoded string")(text_or_empty().cast("binary"))
+    paired = documents.withColumn("token_ids", both)
+    return paired.withColumns({name: paired["token_ids"][name] for name in ("token_ids", "decoded")})

@@ -66,7 +66,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    return bpe.decode(bpe.encode(_documents(spark, folder), packed=True)).select(
+    return bpe.round_trip(_documents(spark, folder)).select(
         "doc_id",
         F.expr("length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
