@@ -46,7 +46,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``decoded_sha256`` is that of the text which the ids decode to. A null or empty text has no tokens.
     """
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), packed=True)).select(
+    return bpe.round_trip(docs.select("doc_id", "text")).select(
         "doc_id",
         F.expr("length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
