@@ -15,11 +15,12 @@ Hashes only decide where a piece is sorted; bytes decide what is equal.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import flat_bytes, run_bounds, text_blocks, whole_groups
@@ -31,6 +32,7 @@ from tillwise.sources.scratch import materialize, materialize_result
 
 SCAN_BYTES = 2**16
 HASH_FACTOR = 0x9E3779B97F4A7C15
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A piece is ``windows`` consecutive windows from byte ``start``; the first begins ``lead`` bytes before the
 # anchor. It also stands for the equal pieces in the ``extra`` bytes of periodic text that follow it.
@@ -252,6 +254,17 @@ def _repeated_spans(texts: DataFrame, settings: Repeats) -> DataFrame:
     return span_lists(union_all(repeated).select("doc", "start", end.alias("end")))
 
 
+@contextmanager
+def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files once its table is written, not at a later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def _remaining(texts: pa.Array, spans: pa.Array) -> pa.Array:
     def between(text: bytes, cuts: list[dict]) -> bytes:
         starts, ends = [0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), len(text)]
@@ -271,7 +284,8 @@ def dedup_substrings(documents: DataFrame, settings: Repeats = Repeats()) -> Dat
     others. Null ids are kept, other columns are ignored, and no documents give no rows.
     """
     texts = keyed(documents).withColumn("text", F.col("text").cast("binary"))
-    spans = materialize_result(documents.sparkSession, lambda: _repeated_spans(texts, settings))
+    with _shuffle_files_released(documents.sparkSession):
+        spans = materialize_result(documents.sparkSession, lambda: _repeated_spans(texts, settings))
     is_cut, removed = F.col("spans").isNotNull(), F.coalesce("spans", F.array())
     # Only the texts that lose something pass through Python.
     remaining = F.arrow_udf(_remaining, "binary")(F.when(is_cut, F.col("text")).otherwise(F.lit(b"")), removed)
