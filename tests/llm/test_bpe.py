@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -35,6 +35,7 @@ def own_ids(encoder, texts):
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=4))
+@example(texts=["\n\n", "0", "\n\n<|endoftext|>"])
 def test_any_text_encodes_as_in_the_library(tokenizer_file, texts):
     library, encoder, _ = coders(tokenizer_file)
     assert own_ids(encoder, texts) == library_ids(library, texts)

@@ -22,13 +22,13 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 1_000_000
 NEW_BYTES_PER_CALL = 256 * 2**10
 
-WHITE_SPACE, LETTER, PUNCTUATION, MAY_BE_WHITE_SPACE = 1, 2, 4, 8
+WHITE_SPACE, LETTER, PUNCTUATION, MAY_NOT_BE_TEXT = 1, 2, 4, 8
 BYTE_CLASSES = {
     WHITE_SPACE: string.whitespace.encode(),
     LETTER: string.ascii_letters.encode(),
     PUNCTUATION: b'.,;:!?")#$%&*',
-    # The first bytes of the UTF-8 of all Unicode white space.
-    MAY_BE_WHITE_SPACE: string.whitespace.encode() + b"\xc2\xe1\xe2\xe3",
+    # The first bytes of the UTF-8 of all Unicode white space, and of the usual added tokens.
+    MAY_NOT_BE_TEXT: string.whitespace.encode() + b"\xc2\xe1\xe2\xe3<[",
 }
 CLASS_OF_BYTE = bytes(sum(flag for flag, members in BYTE_CLASSES.items() if byte in members) for byte in range(256))
 
@@ -76,7 +76,9 @@ def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Cut between texts, before the last white space of a run, and between a letter and punctuation."""
     classes = translated(data, CLASS_OF_BYTE)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = (classes[:-1] & WHITE_SPACE != 0) & (classes[1:] & MAY_BE_WHITE_SPACE == 0)
+    cuts[:-2] = (classes[:-1] & WHITE_SPACE != 0) & (classes[1:] & MAY_NOT_BE_TEXT == 0)
+    # What follows the last byte of a text belongs to another text, and says nothing about a run.
+    cuts[offsets - 1] = False
     cuts[1:-1] |= (classes[:-1] == LETTER) & (classes[1:] == PUNCTUATION)
     cuts[offsets] = True
     return np.flatnonzero(cuts)
@@ -85,7 +87,7 @@ def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     """Whether cutting texts into words changes neither how this tokenizer splits them nor their ids."""
     added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    text = f"{PROBE}{added} {PROBE}"
+    text = f"{PROBE}\n{added} {PROBE}"
     data, offsets = flat_bytes(pa.array([text]))
     cut = byte_strings(data, _word_bounds(data, offsets)).cast(pa.string()).to_pylist()
 
