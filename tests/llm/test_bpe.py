@@ -71,6 +71,28 @@ def test_merges_in_any_order_apply_as_in_the_library(splitter):
         assert own_ids(bpe.Encoder(library.to_str()), texts) == library_ids(library, texts)
 
 
+def test_distant_parts_of_long_words_merge_as_in_the_library():
+    draw = random.Random(2)
+    for _ in range(60):
+        tokens, merges = ["a", "b", "c"], []
+        while len(merges) < 14:
+            if len(token := "".join(pair := tuple(draw.choices(tokens, k=2)))) <= 5 and token not in tokens:
+                tokens.append(token)
+                merges.append(pair)
+        library = Tokenizer(models.BPE({token: place for place, token in enumerate(tokens)}, merges))
+        texts = ["".join(draw.choice(tokens) * draw.choice([1, 1, 2, 25]) for _ in range(size)) for size in range(25)]
+        assert own_ids(bpe.Encoder(library.to_str()), texts) == library_ids(library, texts)
+
+
+def test_a_long_word_needs_far_fewer_passes_than_it_has_different_merges(monkeypatch):
+    passes, due_places = [], bpe.MergeTable._due_places
+    monkeypatch.setattr(bpe.MergeTable, "_due_places", lambda *given: passes.append(1) or due_places(*given))
+    pairs = np.random.default_rng(1).permutation(4_000).reshape(-1, 2)
+    table = bpe.MergeTable(np.column_stack([pairs[np.argsort(pairs[:, 0])], 4_000 + np.arange(2_000)]))
+    symbols, _ = table.merge(pairs.ravel(), np.zeros(4_000, np.int64))
+    assert len(symbols) == 2_000 and len(passes) < 20
+
+
 def test_odd_rows_encode_and_decode_with_their_columns(spark, tokenizer_file):
     library = coders(tokenizer_file)[0]
     found = bpe.decode(bpe.encode(documents(spark, odd_rows()), tokenizer_file), tokenizer_file)

@@ -1,8 +1,9 @@
 """Byte-pair encoding and decoding in batched merge rounds.
 
 The symbols of many words lie in one flat array. A round looks up the rank of neighbouring symbols by binary
-search over the sorted pair keys, and merges the lowest-ranked pair of every word at once. The ``tokenizers``
-library only supplies the file's normalizer and word splitter, so that both use the very same Unicode tables.
+search over the sorted pair keys, and merges the lowest-ranked pair of every word at once. In a very long word it
+also merges each pair that no better one is near enough to disturb. The ``tokenizers`` library only supplies the
+file's normalizer and word splitter, so that both use the very same Unicode tables.
 """
 
 import json
@@ -39,6 +40,11 @@ class MergeTable:
         np.maximum.at(made_at, self._merged, ranks)
         # If no merge can enable a better one, all occurrences of a word's best pair may merge in one round.
         self._is_monotone = bool((np.maximum(made_at[left], made_at[right]) < ranks).all())
+        sizes: dict[int, int] = {}
+        for first, second, merged in zip(left.tolist(), right.tolist(), self._merged.tolist()):
+            sizes[merged] = max(sizes.get(merged, 1), sizes.get(first, 1) + sizes.get(second, 1))
+        # No token is made of this many symbols.
+        self._reach = max(sizes.values(), default=1) + 1
 
     def _pair_ranks(self, symbols: np.ndarray, word: np.ndarray, places: np.ndarray) -> np.ndarray:
         following = np.minimum(places + 1, len(symbols) - 1)
@@ -47,6 +53,21 @@ class MergeTable:
         can_merge = (self._keys[found] == keys) & (word[places] == word[following]) & (places < following)
         return np.where(can_merge, self._ranks[found], NO_MERGE)
 
+    def _due_places(self, ranks: np.ndarray, best: np.ndarray, longest_word: int) -> np.ndarray:
+        """The pairs that are the ``best`` of their word, or the best within the reach of a token.
+
+        A better pair further away could only get here by growing into a token longer than any there is.
+        """
+        if not self._is_monotone or longest_word <= 3 * self._reach:
+            return np.flatnonzero((ranks == best) & (ranks != NO_MERGE))
+        blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), self._reach)), 1, mode="edge")
+        nearby = np.repeat(np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]]), self._reach)[: len(ranks)]
+        places = np.flatnonzero(((ranks == best) | (ranks == nearby)) & (ranks != NO_MERGE))
+        # A run such as ``aaaaa`` pairs up from its left end, so it waits until that end is due.
+        runs = run_bounds(places - np.arange(len(places)))
+        firsts = places[runs[:-1]]
+        return places[np.repeat(ranks[firsts - 1] != ranks[firsts], np.diff(runs))]
+
     def _without_overlaps(self, places: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Of the pairs in a run such as ``aaaaa`` every second one merges, from the left."""
         if not self._is_monotone:
@@ -64,7 +85,7 @@ class MergeTable:
             best = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]), np.diff(bounds))
             stays = best != NO_MERGE
             finished.append((symbols[~stays], word[~stays]))
-            places = self._without_overlaps(np.flatnonzero(stays & (ranks == best)), word)
+            places = self._without_overlaps(self._due_places(ranks, best, np.diff(bounds).max()), word)
             symbols[places] = self._merged[ranks[places]]
             ranks[places] = -1
             stays[places + 1] = False
