@@ -5,7 +5,7 @@ import pytest
 from tests.llm.corpora import documents, odd_rows, plain_words, prose, with_other_columns
 from tests.support import assert_same_rows, rows
 from tillwise.llm import phrase_index
-from tillwise.llm.decontamination import Overlap, contamination_report, drop_contaminated
+from tillwise.llm.decontamination import Overlap, benchmark_matches, contamination_report, drop_contaminated
 from tillwise.llm.phrase_index import PhraseIndex
 
 
@@ -74,6 +74,12 @@ def test_odd_rows_and_items_match_brute_force_in_blocks(spark):
     assert rows(report.where("size(near_items) > 0"), "doc_id", "near_items") == [(4, ["10", "9"])]
 
 
+def test_a_window_that_all_items_share_is_matched_once(spark):
+    items = benchmark(spark, [(number, f"{FIRST_WINDOW} answer{number}") for number in range(300)])
+    matches = benchmark_matches(PhraseIndex.build(documents(spark, [(1, f"before {FIRST_WINDOW}")])), items)
+    assert rows(matches.selectExpr("start", "end", "size(array_distinct(item_ids))")) == [(1, 14, 300)]
+
+
 def test_only_contaminated_rows_go(spark):
     clean = [record for record in RECORDS if not brute_force(record[1], ITEMS)[2]]
     assert len(clean) == len(RECORDS) - 4

@@ -48,11 +48,17 @@ def _window_blocks(benchmark: DataFrame, rule: Overlap) -> Iterator[tuple]:
 
 
 def benchmark_matches(index: PhraseIndex, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
-    """``doc, start, end, skipped, item_id`` for every occurrence of a window; ``skipped`` is 0 for an exact one."""
+    """``doc, start, end, skipped, item_ids`` for every occurrence of a window; ``skipped`` is 0 for an exact one.
+
+    A window that many items share, such as a task's instruction, is searched and listed only once per block.
+    """
     found = []
     for block in _window_blocks(benchmark, rule):
-        items = {"phrase": pa.arange(0, len(block)), "item_id": pa.array([row.item_id for row in block], pa.string())}
-        matches = index.search([row.window for row in block], rule.slop)
+        holders: dict[tuple[str, ...], list[str | None]] = {}
+        for item_id, window in block:
+            holders.setdefault(tuple(window), []).append(item_id)
+        items = {"phrase": pa.arange(0, len(holders)), "item_ids": pa.array(holders.values(), pa.list_(pa.string()))}
+        matches = index.search(list(holders), rule.slop)
         named = matches.join(F.broadcast(benchmark.sparkSession.createDataFrame(pa.table(items))), "phrase")
         found.append(materialize(named.drop("phrase")))
     return union_all(found)
@@ -66,7 +72,8 @@ def _overlaps(index: PhraseIndex, benchmark: DataFrame, rule: Overlap) -> DataFr
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
     )
     exact = F.collect_set(F.when(is_exact, F.col("item_id")))
-    items = matches.groupBy("doc").agg(
+    per_item = matches.withColumn("item_id", F.explode("item_ids"))
+    items = per_item.groupBy("doc").agg(
         F.sort_array(exact).alias("items"),
         F.sort_array(F.array_except(F.collect_set("item_id"), exact)).alias("near_items"),
     )
