@@ -88,6 +88,17 @@ def test_trust_spreads_from_seeds_over_two_patterns_and_no_further(spark):
     assert {"reach me at _", "staff badge _"} <= {pattern for (pattern,) in rows(findings.patterns, "pattern")}
 
 
+def test_scoring_goes_on_while_trust_rises_without_a_new_find(spark):
+    # The second pattern scores 0.54 at first, and 0.72 once the badges have raised the trust in the first.
+    texts = [
+        "staff badge ZZ-90210",
+        *(f"reach me at user{number}@example.org" for number in range(22)),
+        *(f"{context} QX-{number}7731" for context in ("reach me at", "staff badge") for number in range(12)),
+    ]
+    found = pii.find_personal_data(documents(spark, list(enumerate(texts)))).documents
+    assert rows(found.where("doc_id = 0"), "spans.kind") == [([pii.DISCOVERED],)]
+
+
 def test_odd_rows_each_get_their_spans(spark):
     records = [*odd_rows(), (1, "a@b.c"), (1, "a@b.c"), (1, "x 1.2.3.4@b.c"), (None, "+1 (555) 555-0100")]
     found = rows(pii.find_personal_data(documents(spark, records)).documents, "doc_id", "spans")

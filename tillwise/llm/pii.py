@@ -8,6 +8,7 @@ from the seeds to identifiers that no format describes.
 
 import re
 from dataclasses import dataclass
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -134,10 +135,15 @@ def _mentions(texts: DataFrame) -> DataFrame:
     )
 
 
+def _total_confidence(known: DataFrame) -> Decimal | None:
+    """Scores never fall, so this exact sum stays the same only if each of them does."""
+    return known.agg(F.sum(F.col("confidence").cast("decimal(18,6)"))).first()[0]
+
+
 def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
-    """Score the graph of ``pattern, instance`` until nothing new is found: known instances, trusted patterns."""
+    """Score the graph of ``pattern, instance`` until no score rises: known instances, trusted patterns."""
     known = seeds = materialize(seeds.distinct().withColumn("confidence", F.lit(1.0)))
-    found = known.count()
+    reached = _total_confidence(known)
     for _ in range(settings.iterations):
         trusted = materialize(
             salted_join(edges, known, "instance", ["pattern"], "left")
@@ -150,8 +156,8 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -> tuple
         )
         vouched = salted_join(edges, trusted, "pattern", ["instance"]).select("instance", "confidence")
         known = materialize(vouched.union(seeds).groupBy("instance").agg(F.max("confidence").alias("confidence")))
-        before, found = found, known.count()
-        if found == before:
+        before, reached = reached, _total_confidence(known)
+        if reached == before:
             break
     return known, trusted
 
