@@ -1,15 +1,20 @@
 import struct
 import zlib
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, odd_rows, prose, stored_records
-from tests.support import assert_same_rows, rows
+from tests.support import Stopped, assert_same_rows, rows
+from tillwise.llm import token_records
 from tillwise.llm.checksums import Crc32c
 from tillwise.llm.queries import token_record_round_trip
 from tillwise.llm.token_records import read_index, read_token_records, write_token_records
@@ -92,5 +97,41 @@ def test_files_are_framed_indexed_shuffled_and_guarded(spark, tmp_path):
         read_token_records(spark, folder).collect()
 
 
+def test_a_write_that_stops_inside_the_index_leaves_no_readable_dataset(spark, tmp_path, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def stopping(writer, path):
+        if not path.endswith(token_records.INDEX):
+            return write(writer, path)
+        write(writer._df.limit(1).write, path)
+        raise Stopped
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    with pytest.raises(Stopped):
+        write_token_records(documents(spark, [(1, "one"), (2, "two")]), tmp_path / "records", files=1)
+    with pytest.raises(FileNotFoundError, match="no complete token records"):
+        read_token_records(spark, tmp_path / "records")
+
+
+def test_a_task_that_is_lost_half_way_spoils_no_file(tmp_path, monkeypatch):
+    def blocks(is_lost):
+        yield pa.array([1]), [bytes(8)]
+        if is_lost:
+            raise Stopped
+        yield pa.array([2]), [bytes(4)]
+
+    def attempt(number, is_lost):
+        monkeypatch.setattr(TaskContext, "get", lambda: Mock(partitionId=lambda: 0, taskAttemptId=lambda: number))
+        return pa.Table.from_batches(token_records._write_file(blocks(is_lost), f"file:{tmp_path}", 2))
+
+    with pytest.raises(Stopped):
+        attempt(1, is_lost=True)
+    assert not list(tmp_path.glob("tokens-*"))
+    indexed_bytes = sum(attempt(2, is_lost=False)["length"].to_pylist())
+    with pytest.raises(Stopped):
+        attempt(3, is_lost=True)
+    assert [file.stat().st_size for file in tmp_path.glob("tokens-*")] == [indexed_bytes]
+
+
 def test_no_documents_give_an_empty_dataset(spark):
     assert rows(read_token_records(spark, write_token_records(documents(spark, [])))) == []

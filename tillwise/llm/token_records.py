@@ -7,7 +7,7 @@ framed as in the TFRecord format, all little-endian::
     payload: int64 doc_id | uint8 whether it has an id | uint8 bytes per token id (2 or 4) | token ids
 
 The Parquet table ``index`` has a row per record: ``doc_id, file, offset, length, start, n_tokens``, where ``start``
-counts the ids of all records before. It is written last, and a dataset without it is incomplete.
+counts the ids of all records before. The file ``_COMPLETE`` is written last, and a dataset without it is not read.
 """
 
 import re
@@ -34,7 +34,7 @@ from tillwise.llm.checksums import Crc32c
 from tillwise.llm.corpus import text_or_empty
 from tillwise.llm.tokenizing import ID_TYPE, CachingEncoder, id_lists, load_tokenizer, pack_ids, read_tokenizer
 from tillwise.session import shuffle_partitions
-from tillwise.sources.folders import Folder
+from tillwise.sources.folders import COMPLETE, Folder
 from tillwise.sources.scratch import materialize, output_folder, short_lived_scratch
 
 INDEX = "index"
@@ -151,14 +151,16 @@ def write_token_records(
         )
         index = entries.join(F.broadcast(file_starts), "file").withColumn("start", F.col("start") + F.col("file_start"))
         index.select(*entries.columns).write.parquet((folder / INDEX).path)
+    folder.write_marker(COMPLETE)
     return folder.path
 
 
 def read_index(spark: SparkSession, source: str) -> DataFrame:
-    index = Folder(spark, source) / INDEX
-    if not index.exists():
-        raise FileNotFoundError(f"{source} holds no complete token records: {index} does not exist.")
-    return spark.read.parquet(index.path)
+    """The index of a dataset. A stopped write may have left part of one, which is refused."""
+    folder = Folder(spark, source)
+    if not (folder / COMPLETE).exists():
+        raise FileNotFoundError(f"{source} holds no complete token records: {folder / COMPLETE} does not exist.")
+    return spark.read.parquet((folder / INDEX).path)
 
 
 def _read_payloads(entries: pa.RecordBatch, file_system: FileSystem, folder: str, checksums: Crc32c) -> list[bytes]:
