@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import bpe
-from tillwise.llm.corpus import read_table
+from tillwise.llm.corpus import files_digest, read_table, table_path
 from tillwise.llm.decontamination import Overlap, drop_contaminated
 from tillwise.llm.line_dedup import drop_repeated_lines
 from tillwise.llm.quality import drop_low_quality
 from tillwise.llm.simhash import drop_near_duplicates
+from tillwise.sources.folders import Folder
 from tillwise.sources.scratch import output_folder
 
 
@@ -63,17 +64,29 @@ STAGES = [
     ("bpe_encoding", tokenize),
 ]
 
+# The tables that a stage reads beside its documents.
+OTHER_INPUTS = {"benchmark_decontamination": ["benchmark"]}
+INPUT_MARKER = "_INPUT"
+
+
+def _is_made_from(output: Folder | None, inputs: str) -> bool:
+    return output is not None and (output / INPUT_MARKER).exists() and output.read_marker(INPUT_MARKER) == inputs
+
 
 def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
     """Apply the stages in order, each to the stored Parquet output of the one before, and return the last.
 
-    With a ``destination`` the outputs stay there, and a second run continues after the last complete stage.
+    With a ``destination`` the outputs stay there, and a second run skips each complete stage whose input files
+    are unchanged. New documents therefore repeat all stages, and a new benchmark only the last two.
     """
     folder = output_folder(spark, destination)
-    docs = read_table(spark, sf_dir, "documents")
+    path = table_path(sf_dir, "documents")
     for name, stage in STAGES:
-        if not (folder / name).current_version():
-            with (folder / name).new_version() as version:
-                stage(spark, docs, sf_dir).write.parquet(version.path)
-        docs = spark.read.parquet((folder / name).current_version().path)
-    return docs
+        others = [table_path(sf_dir, table) for table in OTHER_INPUTS.get(name, [])]
+        inputs = "" if destination is None else files_digest(spark, [path, *others])
+        if not _is_made_from(output := (folder / name).current_version(), inputs):
+            with (folder / name).new_version() as output:
+                stage(spark, spark.read.parquet(path), sf_dir).write.parquet(output.path)
+                output.write_marker(INPUT_MARKER, inputs)
+        path = output.path
+    return spark.read.parquet(path)

@@ -46,6 +46,22 @@ def test_each_stage_works_on_what_the_last_one_kept_and_a_rerun_resumes(spark, f
     assert corpus_pipeline.run(spark, folder, tmp_path).count() == 3
 
 
+def test_a_rerun_repeats_exactly_the_stages_whose_input_changed(spark, tmp_path, monkeypatch):
+    names, ran = ["simhash_near_dedup", "benchmark_decontamination", "bpe_encoding"], []
+    stages = [(name, lambda _, docs, __, name=name: ran.append(name) or docs) for name in names]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    def run_with(**tables):
+        for table, records in tables.items():
+            pq.write_table(as_table(records), tmp_path / f"{table}.parquet")
+        ran.clear()
+        return corpus_pipeline.run(spark, tmp_path, tmp_path / "prepared").count(), ran
+
+    assert run_with(documents=RECORDS[:1], benchmark=[]) == (1, names)
+    assert run_with(benchmark=[(1, QUESTION)]) == (1, names[1:])
+    assert run_with(documents=RECORDS[:2]) == (2, names)
+
+
 @pytest.mark.parametrize("stage, kept", list(zip(dict(corpus_pipeline.STAGES).values(), [7, 13, 9, 13, 13])))
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, folder, stage, kept):
     odd = documents(spark, odd_rows())

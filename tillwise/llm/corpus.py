@@ -22,8 +22,19 @@ PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 DOC_TYPE = "struct<doc_id: bigint, digest: bigint>"
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
+
+
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes with the name, size or modification time of any file of these tables. None is opened."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count} files, digest {digest}"
 
 
 def text_or_empty(column: Column | str = "text") -> Column:
