@@ -2,17 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.churn.features import churn_features
-from tillwise.functions.money import fraction, or_zero, total_or_zero
-from tillwise.models.facts import with_stored_orders
+from tillwise.functions.dates import has_churned, month_start
+from tillwise.functions.money import fraction, or_zero, total, total_or_zero
+from tillwise.models.facts import totalled_orders, with_stored_orders
 from tillwise.models.mart import in_month_order, mart_months
 from tillwise.operators.frames import side_by_side
 from tillwise.reports.business import sales_by_category, sales_by_country, segment_performance
-from tillwise.rules import AS_OF, CHURN_DAYS, HIGH_RISK
-from tillwise.sources.shop import Source, open_shop
+from tillwise.rules import AS_OF, CHURN_DAYS, COMPLETED, HIGH_RISK
+from tillwise.sources.shop import Shop, Source, open_shop
 
 
 def revenue_trend(mart: DataFrame) -> DataFrame:
@@ -51,29 +52,68 @@ def segment_revenue(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _sales_figures() -> list[Column]:
+    return [
+        total_or_zero("revenue").alias("total_revenue"),
+        or_zero(F.sum("total_orders")).alias("total_orders"),
+        F.max("unique_customers").alias("active_customers"),
+    ]
+
+
 def headline_figures(mart: DataFrame, labelled_buyers: DataFrame) -> DataFrame:
     """The one row on top of the dashboard, from the mart and any table with a ``churned`` label per buyer.
 
     ``active_customers`` is the busiest month's count. The churn rate is observed, never predicted.
     """
-    sales = mart.agg(
-        total_or_zero("revenue").alias("total_revenue"),
-        or_zero(F.sum("total_orders")).alias("total_orders"),
-        F.max("unique_customers").alias("active_customers"),
-    )
     churn = labelled_buyers.agg(
         F.count("*").alias("scored_customers"),
         F.count_if(F.col("churned") == 1).alias("churned_customers"),
         fraction(100 * F.sum("churned"), F.count("*")).alias("churn_rate"),
     )
-    return side_by_side(sales, churn)
+    return side_by_side(mart.agg(*_sales_figures()), churn)
+
+
+def _months_with_last_buyers(shop: Shop, as_of: date, churn_days: int) -> DataFrame:
+    """The mart's totals per month, with the ``buyers`` whose last purchase lies in it and how many ``churned``.
+
+    The window holds one row per month of a customer, however many orders they placed.
+    """
+    is_purchase = (F.col("status") == COMPLETED) & F.col("priced_lines").isNotNull()
+    last_purchase = F.max("bought_on").over(Window.partitionBy("customer_id"))
+    is_buyer = F.col("is_last") & F.col("is_known")
+    return (
+        totalled_orders(shop)
+        .where(F.lower("status") == COMPLETED)
+        .groupBy("customer_id", month_start("order_date").alias("month"))
+        .agg(
+            F.count("*").alias("orders"),
+            total("revenue").alias("revenue"),
+            F.bool_or(is_purchase).alias("bought"),
+            F.max(F.when(is_purchase, F.col("order_date"))).alias("bought_on"),
+        )
+        .withColumn("is_last", F.col("bought") & F.col("bought_on").eqNullSafe(last_purchase))
+        .join(shop.customers.select("customer_id", F.lit(True).alias("is_known")), "customer_id", "left")
+        .groupBy("month")
+        .agg(
+            F.sum("orders").alias("total_orders"),
+            F.count("customer_id").alias("unique_customers"),
+            total("revenue").alias("revenue"),
+            F.count_if(is_buyer).alias("buyers"),
+            F.count_if(is_buyer & has_churned("bought_on", as_of, churn_days)).alias("churned"),
+        )
+    )
 
 
 def kpi_summary(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
     """Revenue, orders, active customers and churn rate, from one pass over the base tables."""
-    shop = with_stored_orders(open_shop(spark, source))
+    shop = open_shop(spark, source)
+    if shop.unique_ids:
+        churn_rate = fraction(100 * F.sum("churned"), F.sum("buyers")).alias("churn_rate")
+        return _months_with_last_buyers(shop, as_of, churn_days).agg(*_sales_figures(), churn_rate)
+    # A repeated order id can belong to several customers, so the months cannot be added up from theirs.
+    shop = with_stored_orders(shop)
     labelled = churn_features(spark, shop, as_of=as_of, churn_days=churn_days)
     return headline_figures(mart_months(shop), labelled).drop("scored_customers", "churned_customers")
 
