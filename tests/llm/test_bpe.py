@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from tests.llm.corpora import CLASHING_COLUMNS, documents, odd_rows, prose, stored_records
 from tests.support import assert_same_rows, rows
@@ -49,6 +49,29 @@ def test_any_ids_decode_as_in_the_library(tokenizer_file, sequences):
     assert decoded == library.decode_batch(sequences, skip_special_tokens=False)
 
 
+def test_words_of_any_letters_encode_as_in_the_library(tokenizer_file):
+    library, encoder, _ = coders(tokenizer_file)
+    draw = random.Random(1)
+    mixed = ["".join(draw.choices(bpe.PLAIN_LETTERS, k=draw.randint(2, 6))) for _ in range(2_000)]
+    texts = [draw.choice("   \n\t\r\v\f") + word for word in [*bpe.PLAIN_LETTERS, *mixed, "ΟΔΟΣ", "İSTANBUL"]]
+    assert own_ids(encoder, texts) == library_ids(library, texts)
+
+
+def test_plain_words_need_neither_normalizer_nor_splitter(tokenizer_file, monkeypatch):
+    library, encoder, _ = coders(tokenizer_file)
+    monkeypatch.setattr(encoder, "_words", None)
+    texts = [" Unseen größere Слова"]
+    assert own_ids(encoder, texts) == library_ids(library, texts)
+
+
+@pytest.mark.parametrize("normalizer, added", [(normalizers.Replace("bc", "a"), []), (None, ["bc"])])
+def test_a_tokenizer_that_looks_at_several_letters_sees_whole_words(normalizer, added):
+    library = Tokenizer(models.BPE({token: place for place, token in enumerate([*" abc", "aa"])}, [("a", "a")]))
+    library.normalizer = normalizer
+    library.add_special_tokens(added)
+    assert own_ids(bpe.Encoder(library.to_str()), [" abc", " acb"]) == library_ids(library, [" abc", " acb"])
+
+
 def test_very_long_words_and_a_full_cache_change_nothing(tokenizer_file, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHED_WORDS", 50)
     library, encoder, _ = coders(tokenizer_file)

@@ -8,6 +8,7 @@ file's normalizer and word splitter, so that both use the very same Unicode tabl
 
 import json
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,17 @@ NO_MERGE = np.iinfo(np.int32).max
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
+# The Latin, Greek and Cyrillic letters, no two of which compose.
+PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+# The types and patterns of the normalizer and splitter steps that treat each letter of a word on its own.
+LETTERWISE_STEPS = (
+    ("NFC", None),
+    ("Lowercase", None),
+    ("ByteLevel", None),
+    ("Replace", {"Regex": r"\s+"}),
+    ("Split", {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}),
+)
+
 
 class MergeTable:
     """The merges of a vocabulary, best first, as rows of the left, the right and the merged id."""
@@ -111,6 +123,14 @@ def _checked(definition: str) -> dict:
     return config
 
 
+def _is_letterwise(step: dict | None) -> bool:
+    if step is None:
+        return True
+    if step["type"] == "Sequence":
+        return all(map(_is_letterwise, step.get("normalizers", []) + step.get("pretokenizers", [])))
+    return (step["type"], step.get("pattern")) in LETTERWISE_STEPS and step.get("content", " ") == " "
+
+
 class Encoder:
     """Encodes strings to packed ids with the vocabulary of a ``tokenizers`` file."""
 
@@ -126,6 +146,10 @@ class Encoder:
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         tokenizer = load_tokenizer(definition)
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        is_letterwise = _is_letterwise(config["normalizer"]) and _is_letterwise(config["pre_tokenizer"])
+        blanks, letters = self._plain_spellings() if is_letterwise else ({}, {})
+        self._plain_word = re.compile(f"[{''.join(blanks)}][{''.join(letters)}]+" if letters else "(?!)")
+        self._spelling = str.maketrans(blanks | letters)
         self.encode = CachingEncoder(tokenizer, self._encode_strings)
 
     @staticmethod
@@ -145,8 +169,31 @@ class Encoder:
             elif part := self._normalizer.normalize_str(part) if self._normalizer else part:
                 yield from (word for word, _ in self._splitter.pre_tokenize_str(part)) if self._splitter else [part]
 
+    def _plain_spellings(self) -> tuple[dict[str, str], dict[str, str]]:
+        """What ``_words`` makes of each blank before a word and each letter inside one, where it stays one word.
+
+        Nearly every string is a blank and some letters, and these tables spare it the normalizer and the splitter.
+        """
+
+        def before_last_letter(text: str) -> str | None:
+            found = list(self._words(f"{text}a"))
+            return found[0].removesuffix("a") if len(found) == 1 else None
+
+        may_hide_added_token = any(not token.strip(string.whitespace + PLAIN_LETTERS) for token in self._added)
+        if may_hide_added_token or (opening := before_last_letter(" a")) is None:
+            return {}, {}
+        blanks = {blank: before_last_letter(blank) for blank in string.whitespace}
+        letters = {letter: before_last_letter(f" a{letter}") for letter in PLAIN_LETTERS}
+        return (
+            {blank: spelled for blank, spelled in blanks.items() if spelled is not None},
+            {letter: spelled.removeprefix(opening) for letter, spelled in letters.items() if spelled is not None},
+        )
+
+    def _split(self, text: str) -> list[str | int]:
+        return [text.translate(self._spelling)] if self._plain_word.fullmatch(text) else list(self._words(text))
+
     def _encode_strings(self, texts: list[str]) -> pa.Array:
-        split = [list(self._words(text)) for text in texts]
+        split = list(map(self._split, texts))
         found = [word for each in split for word in each]
         # An added token is a word of one symbol, which has nothing to merge with.
         added = {place: word for place, word in enumerate(found) if isinstance(word, int)}
