@@ -8,7 +8,7 @@ from tillwise.llm.line_dedup import Winnowing, dedup_lines, drop_repeated_lines,
 from tillwise.llm.queries import deduplicated_lines
 
 
-def brute_force(records, min_lines=3):
+def brute_force(records, min_lines=1):
     """For records with distinct ids."""
     first_seen, result = {}, []
     for doc_id, text in sorted(records):
@@ -22,7 +22,7 @@ def brute_force(records, min_lines=3):
     return result
 
 
-@pytest.mark.parametrize("settings", [Winnowing(), Winnowing(6, 2), Winnowing(1, 1)], ids=str)
+@pytest.mark.parametrize("settings", [Winnowing(3, 2), Winnowing(6, 2), Winnowing(1, 1)], ids=str)
 def test_winnowing_misses_no_run(spark, settings):
     draw = random.Random(1)
     lines = ["a", " a\r", "b", "b", "c", "é", "", " "]
@@ -37,6 +37,14 @@ def test_the_corpus_matches_brute_force(spark, small_corpus):
     assert_same_rows(found, brute_force(stored_records(small_corpus)))
 
 
+@pytest.mark.parametrize("words, line_words", [(60, 60), (60, 30), (4, 4)])
+def test_passages_and_copies_of_one_or_two_lines_go(spark, words, line_words):
+    passage = prose("passage", words, line_words)
+    records = [(1, passage), (2, passage), (3, f"above\n{passage}\nbelow")]
+    found = rows(dedup_lines(documents(spark, records)), "doc_id", "text")
+    assert_same_rows(found, [(1, passage), (2, ""), (3, "above\nbelow")])
+
+
 def test_only_about_two_grams_per_window_are_kept(spark):
     kept = fingerprints(documents(spark, [(1, prose(1, 4_000, line_words=2))]), Winnowing(10, 2)).count()
     assert kept == pytest.approx(2_000 * 2 / 10, rel=0.15)
@@ -45,8 +53,11 @@ def test_only_about_two_grams_per_window_are_kept(spark):
 def test_odd_rows_stay_and_later_copies_go(spark):
     run, own = prose("run", 30), prose("own", 20)
     copies = [(None, f"{own}\n{run}"), (2, f"{run}\n"), (3, f"{run}\n{own}"), (3, f"{run}\n{own}")]
-    kept = drop_repeated_lines(documents(spark, [*odd_rows(), (1, run), *copies]))
+    corpus = documents(spark, [*odd_rows(), (1, run), *copies])
+    kept = drop_repeated_lines(corpus, Winnowing(3, 2))
     assert_same_rows(rows(kept), with_other_columns([*odd_rows(), (1, run), (None, own), (3, own), (3, own)]))
+    kept = drop_repeated_lines(corpus)
+    assert_same_rows(rows(kept), with_other_columns([*odd_rows(), (1, run), (3, own), (3, own)]))
 
 
 def test_of_two_texts_with_one_id_exactly_one_keeps_the_run(spark):

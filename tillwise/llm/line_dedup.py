@@ -22,10 +22,14 @@ BLANKS = " \t\r\v\f"
 
 @dataclass(frozen=True)
 class Winnowing:
-    """Runs of ``min_lines`` lines or more are removed; ``gram_lines`` only sets how many fingerprints are kept."""
+    """Runs of ``min_lines`` lines or more are removed; ``gram_lines`` only sets how many fingerprints are kept.
 
-    min_lines: int = 3
-    gram_lines: int = 2
+    A line can be a whole paragraph or document, so by default each is a fingerprint and no repeat is too short.
+    A greater ``min_lines`` spares shorter runs however many words they hold, which suits texts such as code.
+    """
+
+    min_lines: int = 1
+    gram_lines: int = 1
 
     def __post_init__(self):
         if not 1 <= self.gram_lines <= self.min_lines:
@@ -109,8 +113,9 @@ def dedup_lines(documents: DataFrame, settings: Winnowing = Winnowing()) -> Data
     """One row per input row: ``doc_id``, the remaining ``text``, and the ``removed`` ranges of line numbers.
 
     A line goes if it lies in ``min_lines`` consecutive lines that stand whole at an earlier place: in a document
-    with a lower id, or further up in its own. Lines are compared without their outer blanks. Blank lines are
-    skipped, and go with a run that surrounds them. Ranges count from 0, and their end is exclusive.
+    with a lower id, or further up in its own. By default that is every later copy of a line. Lines are compared
+    without their outer blanks. Blank lines are skipped, and go only from between such ``min_lines`` lines, so by
+    default they stay. Ranges count from 0, and their end is exclusive.
 
     A null text stays null and an empty one empty; long texts are searched in full. Null ids come last, and a
     hash of the text orders rows that tie on the id. Of rows equal in id and text none is earlier, so they all
