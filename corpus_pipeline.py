@@ -24,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, drop the documents that held nothing else, and recount ``n_chars``.
+    """Delete every later copy of a line, drop the documents that held nothing else, and recount ``n_chars``.
 
     Null and empty texts pass. Null ids count as latest, and rows equal in id and text keep the same lines.
     """

@@ -46,6 +46,14 @@ def test_each_stage_works_on_what_the_last_one_kept_and_a_rerun_resumes(spark, f
     assert corpus_pipeline.run(spark, folder, tmp_path).count() == 3
 
 
+@pytest.mark.parametrize("words", [60, 4])
+def test_a_line_that_different_documents_share_stays_only_in_the_first(spark, folder, words):
+    shared = prose("shared", words, line_words=words)
+    records = [(1, f"{prose(1)}\n{shared}"), (2, f"{prose(2)}\n{shared}\n{prose(3)}")]
+    kept = dict(corpus_pipeline.STAGES)["line_dedup"](spark, documents(spark, records), folder)
+    assert_same_rows(rows(kept, "doc_id", "text"), [records[0], (2, f"{prose(2)}\n{prose(3)}")])
+
+
 def test_a_rerun_repeats_exactly_the_stages_whose_input_changed(spark, tmp_path, monkeypatch):
     names, ran = ["simhash_near_dedup", "benchmark_decontamination", "bpe_encoding"], []
     stages = [(name, lambda _, docs, __, name=name: ran.append(name) or docs) for name in names]
