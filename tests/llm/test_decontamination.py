@@ -80,6 +80,16 @@ def test_a_window_that_all_items_share_is_matched_once(spark):
     assert rows(matches.selectExpr("start", "end", "size(array_distinct(item_ids))")) == [(1, 14, 300)]
 
 
+def test_windows_are_grouped_across_blocks_without_being_fetched(spark, monkeypatch):
+    items = benchmark(spark, [(number, f"{FIRST_WINDOW} answer{number}") for number in range(30)])
+    index = PhraseIndex.build(documents(spark, [(1, f"before {FIRST_WINDOW}")]))
+    with monkeypatch.context() as patch:
+        for fetch in ("toLocalIterator", "collect", "toArrow", "toPandas"):
+            patch.setattr(type(items), fetch, lambda *_: pytest.fail("The windows left the cluster."))
+        matches = benchmark_matches(index, items, Overlap(block_windows=25))
+    assert rows(matches.selectExpr("start", "end", "size(item_ids)")) == [(1, 14, 30)]
+
+
 def test_only_contaminated_rows_go(spark):
     clean = [record for record in RECORDS if not brute_force(record[1], ITEMS)[2]]
     assert len(clean) == len(RECORDS) - 4

@@ -1,15 +1,12 @@
 """Finding and removing the training documents that hold passages of a benchmark."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import PLAIN_WORD, ascii_lower, indexes, merge_spans, packed, text_or_empty, words
-from tillwise.llm.phrase_index import PhraseIndex
+from tillwise.llm.phrase_index import PhraseIndex, store_blocks
 from tillwise.operators.frames import union_all
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.sources.scratch import materialize, materialize_result
@@ -34,32 +31,26 @@ class Overlap:
             raise ValueError("Windows and blocks of windows must not be empty.")
 
 
-def _window_blocks(benchmark: DataFrame, rule: Overlap) -> Iterator[tuple]:
-    """Blocks of ``item_id, window`` rows, fetched one at a time. An empty benchmark is one empty block."""
+def _windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:
+    """``words, item_ids, phrase``: each distinct window, the items that hold it, and a number of its own."""
     count = F.greatest(F.size("words") - (rule.window_words - 1), F.least(F.size("words"), F.lit(1)))
     each = F.transform(indexes(count), lambda start: F.slice("words", start + 1, rule.window_words))
     items = benchmark.select("item_id", words(ascii_lower(text_or_empty()), PLAIN_WORD).alias("words"))
-    windows = items.select(F.col("item_id").cast("string"), F.explode(F.array_distinct(each)).alias("window"))
-    if total := windows.count():
-        dealt = windows.repartition(-(-total // rule.block_windows))
-        yield from batched(dealt.toLocalIterator(), rule.block_windows)
-    else:
-        yield ()
+    windows = items.select(F.col("item_id").cast("string"), F.explode(F.array_distinct(each)).alias("words"))
+    # Inside a struct, null ids are collected too.
+    distinct = windows.groupBy("words").agg(F.collect_set(F.struct("item_id"))["item_id"].alias("item_ids"))
+    return materialize(distinct.withColumn("phrase", F.monotonically_increasing_id()))
 
 
 def benchmark_matches(index: PhraseIndex, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """``doc, start, end, skipped, item_ids`` for every occurrence of a window; ``skipped`` is 0 for an exact one.
 
-    A window that many items share, such as a task's instruction, is searched and listed only once per block.
+    A window that many items share, such as a task's instruction, is searched and listed only once.
     """
     found = []
-    for block in _window_blocks(benchmark, rule):
-        holders: dict[tuple[str, ...], list[str | None]] = {}
-        for item_id, window in block:
-            holders.setdefault(tuple(window), []).append(item_id)
-        items = {"phrase": pa.arange(0, len(holders)), "item_ids": pa.array(holders.values(), pa.list_(pa.string()))}
-        matches = index.search(list(holders), rule.slop)
-        named = matches.join(F.broadcast(benchmark.sparkSession.createDataFrame(pa.table(items))), "phrase")
+    for block in store_blocks(_windows(benchmark, rule), rule.block_windows):
+        items = benchmark.sparkSession.read.schema("phrase bigint, item_ids array<string>").parquet(block.path)
+        named = index.search_block(block, rule.slop).join(broadcast_if_small(items), "phrase")
         found.append(materialize(named.drop("phrase")))
     return union_all(found)
 

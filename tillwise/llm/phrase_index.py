@@ -14,19 +14,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import offsets_of, owners, ranges, run_bounds, slices_by_size, split_words, text_blocks
 from tillwise.llm.corpus import DOC_TYPE, PLAIN_WORD, keyed
+from tillwise.llm.token_records import _file_system
 from tillwise.operators.frames import spread
-from tillwise.sources.scratch import output_folder
+from tillwise.sources.folders import Folder
+from tillwise.sources.scratch import output_folder, scratch_folder
 
 SEGMENT_BYTES = 12 * 2**20
 CANDIDATES_AT_ONCE = 500_000
 
 INDEX_COLUMNS = f"segment bigint, term binary, gaps array<int>, doc {DOC_TYPE}, first bigint, n_words bigint"
+PHRASE_COLUMNS = "phrase bigint, words array<string>"
 MATCH_COLUMNS = f"doc {DOC_TYPE}, phrase bigint, start bigint, end bigint, skipped bigint"
 
 # Lower-cases A-Z and turns every byte that cannot be part of a word into a space.
@@ -115,6 +119,28 @@ def _search_segment(rows: pa.Table, terms: pa.Array, by_length: list[tuple], slo
             yield pa.record_batch(matches).filter(matches["end"] <= sizes[document])
 
 
+def store_blocks(phrases: DataFrame, block_size: int) -> list[Folder]:
+    """Deal the rows, which are read twice, into scratch files of at most ``block_size``. No rows give one file."""
+    folder = scratch_folder(phrases.sparkSession)
+    dealt = phrases.repartition(max(-(-phrases.count() // block_size), 1))
+    dealt.write.option("maxRecordsPerFile", block_size).parquet(folder.path)
+    return [folder / name for name in folder.names()]
+
+
+def _read_block(uri: str) -> tuple[pa.Array, list[tuple]]:
+    """A stored block's terms, and for each length the numbers of its phrases and their rows of term numbers."""
+    file_system, path = _file_system(uri)
+    with file_system.open_input_file(path) as file:
+        block = pq.ParquetFile(file).read(["phrase", "words"], use_threads=False)
+    numbers, words = block["phrase"].to_numpy(), block["words"].combine_chunks()
+    coded, lengths = words.flatten().cast(pa.binary()).dictionary_encode(), pc.list_value_length(words).to_numpy()
+    spelled, starts = coded.indices.to_numpy().astype(np.int64), offsets_of(lengths)[:-1]
+    return coded.dictionary, [
+        (numbers[lengths == length], spelled[starts[lengths == length, None] + np.arange(length)])
+        for length in np.unique(lengths[lengths > 0])
+    ]
+
+
 @dataclass(frozen=True)
 class PhraseIndex:
     """Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased."""
@@ -150,21 +176,21 @@ class PhraseIndex:
         is an exact match. ``phrase`` is the place in ``phrases``, which every task receives and which should
         therefore be a block of bounded size. Positions count words, and ``end`` is exclusive.
         """
+        numbered = self.rows.sparkSession.createDataFrame(list(enumerate(map(list, phrases))), PHRASE_COLUMNS)
+        (block,) = store_blocks(numbered, max(len(phrases), 1))
+        return self.search_block(block, slop)
+
+    def search_block(self, block: Folder, slop: int = 0) -> DataFrame:
+        """As ``search``, for a file of ``store_blocks`` with ``phrase, words``, which each task reads for itself."""
         if slop < 0:
             raise ValueError("The slop must not be negative.")
-        spark = self.rows.sparkSession
-        numbered: dict[str, int] = {}
-        alike: dict[int, list[list[int]]] = {}
-        for place, phrase in enumerate(phrases):
-            spelled = [numbered.setdefault(word, len(numbered)) for word in phrase]
-            alike.setdefault(len(phrase), []).append([place, *spelled])
-        tables = [np.array(rows) for length, rows in alike.items() if length]
-        terms = pa.array([word.encode() for word in numbered], pa.binary())
-        query = spark.sparkContext.broadcast((terms, [(table[:, 0], table[:, 1:]) for table in tables]))
+        uri = block.uri()
 
         def search_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _search_segment(pa.Table.from_batches(batches), *query.value, slop)
+            yield from _search_segment(pa.Table.from_batches(batches), *_read_block(uri), slop)
 
-        lists = self.rows.join(F.broadcast(spark.createDataFrame(pa.table({"term": terms}))), "term", "left_semi")
+        phrases = self.rows.sparkSession.read.schema(PHRASE_COLUMNS).parquet(block.path)
+        terms = phrases.select(F.explode(F.col("words").cast("array<binary>")).alias("term")).distinct()
+        lists = self.rows.join(F.broadcast(terms), "term", "left_semi")
         needed = lists.unionByName(self.rows.where(F.col("n_words") > 0).drop("term", "gaps"), allowMissingColumns=True)
         return spread(needed, "segment").groupBy("segment").applyInArrow(search_segment, MATCH_COLUMNS)
