@@ -99,6 +99,17 @@ def test_scoring_goes_on_while_trust_rises_without_a_new_find(spark):
     assert rows(found.where("doc_id = 0"), "spans.kind") == [([pii.DISCOVERED],)]
 
 
+def test_a_pattern_that_earns_trust_late_still_finds_its_identifiers(spark):
+    # The second pattern scores 0.596 in the third iteration, and 0.648 in the fourth.
+    texts = [
+        *(f"staff badge ZZ-9021{number}" for number in range(4)),
+        *(f"reach me at user{number}@example.org" for number in range(22)),
+        *(f"{context} QX-{number}7731" for context in ("reach me at", "staff badge") for number in range(12)),
+    ]
+    found = pii.find_personal_data(documents(spark, list(enumerate(texts)))).documents
+    assert rows(found.where("doc_id < 4"), "spans.kind") == [([pii.DISCOVERED],)] * 4
+
+
 def test_odd_rows_each_get_their_spans(spark):
     records = [*odd_rows(), (1, "a@b.c"), (1, "a@b.c"), (1, "x 1.2.3.4@b.c"), (None, "+1 (555) 555-0100")]
     found = rows(pii.find_personal_data(documents(spark, records)).documents, "doc_id", "spans")

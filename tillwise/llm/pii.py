@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import blockwise
@@ -57,14 +57,13 @@ class Bootstrap:
     ``doubt`` counts as that many unknown instances of every pattern, which holds back the rare ones.
     """
 
-    iterations: int = 3
     min_confidence: float = 0.6
     min_support: int = 3
     doubt: float = 1.0
 
     def __post_init__(self):
-        if self.iterations < 1:
-            raise ValueError("Bootstrapping needs at least one iteration.")
+        if self.doubt < 0:
+            raise ValueError("The doubt must not be negative, or scores could rise without end.")
 
 
 @dataclass(frozen=True)
@@ -135,21 +134,29 @@ def _mentions(texts: DataFrame) -> DataFrame:
     )
 
 
+def _confidence_sum() -> Column:
+    """Exact, and so the same in whatever order the rows arrive."""
+    return F.sum(F.col("confidence").cast("decimal(18,6)"))
+
+
 def _total_confidence(known: DataFrame) -> Decimal | None:
     """Scores never fall, so this exact sum stays the same only if each of them does."""
-    return known.agg(F.sum(F.col("confidence").cast("decimal(18,6)"))).first()[0]
+    return known.agg(_confidence_sum()).first()[0]
 
 
 def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
-    """Score the graph of ``pattern, instance`` until no score rises: known instances, trusted patterns."""
+    """Score the graph of ``pattern, instance`` until no score rises: known instances, trusted patterns.
+
+    That point always comes, because scores have six decimals, never fall and cannot exceed 1.
+    """
     known = seeds = materialize(seeds.distinct().withColumn("confidence", F.lit(1.0)))
     reached = _total_confidence(known)
-    for _ in range(settings.iterations):
+    while True:
         trusted = materialize(
             salted_join(edges, known, "instance", ["pattern"], "left")
             .groupBy("pattern")
             .agg(
-                F.round(F.sum("confidence") / (F.count("*") + settings.doubt), 6).alias("confidence"),
+                F.round(_confidence_sum().cast("double") / (F.count("*") + settings.doubt), 6).alias("confidence"),
                 F.count("confidence").alias("support"),
             )
             .where((F.col("confidence") >= settings.min_confidence) & (F.col("support") >= settings.min_support))
