@@ -1,5 +1,7 @@
 """Working on Arrow batches inside tasks, with memory bounded by a block of text or by the longest document."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -88,6 +90,17 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) ->
             yield batch[rows]
 
 
+def release_memory() -> None:
+    """Hand the memory that a task has freed back to the system.
+
+    Spark reuses its Python workers. The allocators of Arrow and of the C library would each hold on to their peak,
+    so that a step pays for the earlier ones as well.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def blockwise(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
     """A column function that maps strings or arrays to one result each, a block at a time."""
 
@@ -95,6 +108,7 @@ def blockwise(function: Callable[[pa.Array], pa.Array], result_type: str) -> Cal
         for values in batches:
             for rows in slices_by_size(_sizes(values), BLOCK_BYTES):
                 yield function(values[rows])
+        release_memory()
 
     return F.arrow_udf(apply, result_type)
 
@@ -119,6 +133,7 @@ def once_per_worker[Built](spark: SparkSession, build: Callable[[str], Built], d
         held = shared.value
         if "built" not in held:
             held["built"] = build(held["definition"])
+            release_memory()
         return held["built"]
 
     return built

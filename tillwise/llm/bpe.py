@@ -21,6 +21,7 @@ from pyspark.sql.types import BinaryType
 from tillwise.llm.batches import blockwise, offsets_of, once_per_worker, owners, run_bounds
 from tillwise.llm.corpus import text_or_empty
 from tillwise.llm.tokenizing import CachingEncoder, id_lists, load_tokenizer, pack_ids, read_tokenizer
+from tillwise.session import apply_plan_settings
 
 NO_MERGE = np.iinfo(np.int32).max
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -245,6 +246,7 @@ class Decoder:
 
 
 def _definition(rows: DataFrame, tokenizer_file: str | None) -> str:
+    apply_plan_settings(rows.sparkSession)
     definition = read_tokenizer(rows.sparkSession, tokenizer_file)
     _checked(definition)
     return definition

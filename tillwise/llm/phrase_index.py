@@ -19,7 +19,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import offsets_of, owners, ranges, run_bounds, slices_by_size, split_words, text_blocks
+from tillwise.llm.batches import (
+    offsets_of,
+    owners,
+    ranges,
+    release_memory,
+    run_bounds,
+    slices_by_size,
+    split_words,
+    text_blocks,
+)
 from tillwise.llm.corpus import DOC_TYPE, PLAIN_WORD, keyed
 from tillwise.llm.token_records import _file_system
 from tillwise.operators.frames import spread
@@ -155,6 +164,7 @@ class PhraseIndex:
             first_segment = TaskContext.get().partitionId() << 24
             for segment, block in enumerate(text_blocks(batches, SEGMENT_BYTES), first_segment):
                 yield from _segment_rows(segment, block).to_batches()
+            release_memory()
 
         spark = documents.sparkSession
         path = output_folder(spark, destination).path
@@ -188,6 +198,7 @@ class PhraseIndex:
 
         def search_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _search_segment(pa.Table.from_batches(batches), *_read_block(uri), slop)
+            release_memory()
 
         phrases = self.rows.sparkSession.read.schema(PHRASE_COLUMNS).parquet(block.path)
         terms = phrases.select(F.explode(F.col("words").cast("array<binary>")).alias("term")).distinct()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import whole_groups
+from tillwise.llm.batches import release_memory, whole_groups
 from tillwise.llm.corpus import SPACED_WORD, ascii_lower, keyed, packed, precedence, words
 from tillwise.operators.frames import spread
 from tillwise.operators.graphs import connected_components
@@ -157,6 +157,7 @@ def fingerprint_links(fingerprints: DataFrame, settings: SimHash = SimHash()) ->
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for blocks in whole_groups(batches, "block"):
             yield _range_join(blocks, max_distance)
+        release_memory()
 
     in_order = spread(points, "block").sortWithinPartitions("block", "weight")
     return in_order.mapInArrow(link, "first bigint, second bigint")
