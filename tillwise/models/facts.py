@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import rounded_ratio, total
-from tillwise.operators.joins import lookup_join
+from tillwise.operators.joins import bounded_groups, lookup_join
 from tillwise.rules import COMPLETED
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
@@ -118,15 +118,12 @@ def category_orders(shop: Shop, status: str = COMPLETED) -> DataFrame:
     products = shop.products.select("product_id", "category", "price")
     items = shop.order_items.withColumn("lines", F.lit(1).cast("long"))
     lines = join_lines(shop, order_heads(shop, status), items, "order_id", amounts)
-    return (
-        join_lines(shop, products, lines, "product_id", amounts, spread_by="order_id")
-        .groupBy("order_id", "customer_id", "order_date", "category")
-        .agg(
-            F.sum("quantity").alias("units_sold"),
-            total("subtotal").alias("revenue"),
-            total(F.col("price") * F.col("lines")).alias("list_prices"),
-            F.sum(F.when(F.col("price").isNotNull(), F.col("lines"))).alias("listed_lines"),
-        )
+    known = join_lines(shop, products, lines, "product_id", amounts, spread_by="order_id")
+    return bounded_groups(known, ["order_id", "customer_id", "order_date", "category"], shop.order_items).agg(
+        F.sum("quantity").alias("units_sold"),
+        total("subtotal").alias("revenue"),
+        total(F.col("price") * F.col("lines")).alias("list_prices"),
+        F.sum(F.when(F.col("price").isNotNull(), F.col("lines"))).alias("listed_lines"),
     )
 
 

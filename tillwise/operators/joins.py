@@ -2,15 +2,18 @@
 
 Adaptive execution splits a join partition by its compressed size, and so overlooks a key made of millions
 of equal rows. Here hot keys are found by counting, and their rows are joined where they lie.
+
+It also merges partitions by their compressed size, until a task sorts and groups millions of narrow rows. So the
+same count decides how many tasks a large table gets.
 """
 
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from tillwise.operators.salting import salt, salted_join
+from tillwise.operators.salting import salted_join
 from tillwise.rules import SEED
 from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import materialize
@@ -21,10 +24,13 @@ MAX_COLD_ROWS = 2_000_000
 # The sample is so large that it holds this many rows of a key that is just hot.
 SAMPLED_HOT_ROWS = 200
 
+ROWS_PER_TASK = 500_000
+
 MAX_LISTED_KEYS = 1_000
 MAX_BROADCAST_BYTES = 8 * 2**20
 
 _found_hot_keys: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
+_found_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
@@ -40,9 +46,31 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _size_in_bytes(stored) <= MAX_BROADCAST_BYTES else stored
 
 
+def _known_count(rows: DataFrame) -> int:
+    if rows not in _found_counts:
+        _found_counts[rows] = rows.count()
+    return _found_counts[rows]
+
+
+def task_count(origin: DataFrame, fan_out: int = 1) -> int:
+    """The session's shuffle partitions, or more if ``fan_out`` rows for each of ``origin`` would overfill them."""
+    return max(shuffle_partitions(origin.sparkSession), -(-_known_count(origin) * fan_out // ROWS_PER_TASK))
+
+
+def _is_large(origin: DataFrame) -> bool:
+    """Whether tasks get too many rows once Spark has merged them down to one per core."""
+    spark = origin.sparkSession
+    return _known_count(origin) > ROWS_PER_TASK * min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def in_bounded_tasks(rows: DataFrame, keys: list[str], origin: DataFrame) -> DataFrame:
+    """Deal rows by keys without hot values, to a number of tasks that grows with ``origin``, if that is large."""
+    return rows.repartition(task_count(origin), *keys) if _is_large(origin) else rows
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key``, null included, that would overload a task; one more than ``MAX_LISTED_KEYS`` at most."""
-    count = rows.count()
+    count = _known_count(rows)
     if count < MIN_HOT_ROWS:
         return []
     hot_rows = min(max(count // (2 * shuffle_partitions(rows.sparkSession)), MIN_HOT_ROWS), MAX_COLD_ROWS)
@@ -59,15 +87,29 @@ def _known_hot_keys(rows: DataFrame, key: str) -> list:
     return found[key]
 
 
+def bounded_groups(rows: DataFrame, keys: list[str], origin: DataFrame) -> GroupedData:
+    """``rows.groupBy(*keys)`` in bounded tasks, unless the first key has hot values, which must shrink first."""
+    is_dealt = _is_large(origin) and not _known_hot_keys(origin, keys[0])
+    return (in_bounded_tasks(rows, keys[:1], origin) if is_dealt else rows).groupBy(*keys)
+
+
 def _is_among(key: str, values: list) -> Column:
     return F.col(key).isNull() | F.col(key).isin([value for value in values if value is not None])
 
 
-def _one_pass_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, is_hot: Column, by: str) -> DataFrame:
+def _bounded_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, origin: DataFrame) -> DataFrame:
+    return in_bounded_tasks(rows, on, origin).join(in_bounded_tasks(lookup, on, origin), on, how)
+
+
+def _one_pass_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, origin: DataFrame, is_hot: Column, by: str
+) -> DataFrame:
     """Deal the rows of hot keys by another column, and give their entries to every task."""
-    salts = F.sequence(F.lit(0), F.when(is_hot, shuffle_partitions(rows.sparkSession) - 1).otherwise(0))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt(rows.sparkSession, by)).otherwise(0))
-    return salted.join(lookup.withColumn("_salt", F.explode(salts)), [*on, "_salt"], how).drop("_salt")
+    tasks = task_count(origin)
+    salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(by), F.lit(tasks)).cast("int")).otherwise(0))
+    entries = lookup.withColumn("_salt", F.explode(salts))
+    return _bounded_join(salted, entries, [*on, "_salt"], how, origin).drop("_salt")
 
 
 def lookup_join(
@@ -89,15 +131,17 @@ def lookup_join(
     from, if that is cheaper to read. The sample only steers the plan; it never affects the result.
     """
     on, origin = [on] if isinstance(on, str) else on, rows if origin is None else origin
-    hot = [] if _spark_would_broadcast(lookup) else _known_hot_keys(origin, on[0])
-    if not hot:
+    if _spark_would_broadcast(lookup):
         return rows.join(lookup, on, how)
+    hot = _known_hot_keys(origin, on[0])
+    if not hot:
+        return _bounded_join(rows, lookup, on, how, origin)
     if len(hot) <= MAX_LISTED_KEYS and isinstance(rows.schema[on[0]].dataType, AtomicType):
         is_hot = _is_among(on[0], hot)
         if spread_by and not _known_hot_keys(origin, spread_by):
-            return _one_pass_join(rows, lookup, on, how, is_hot, spread_by)
+            return _one_pass_join(rows, lookup, on, how, origin, is_hot, spread_by)
         entries = materialize(lookup.where(is_hot))
         if _size_in_bytes(entries) <= MAX_BROADCAST_BYTES:
             bypassing = rows.where(is_hot).join(F.broadcast(entries), on, how)
-            return rows.where(~is_hot).join(lookup, on, how).unionByName(bypassing)
+            return _bounded_join(rows.where(~is_hot), lookup, on, how, origin).unionByName(bypassing)
     return salted_join(rows, lookup, on, rows.columns, how)
