@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_job_matches_sql, assert_same_rows, largest_task, rows, session_settings, write_shop
 from tillwise.operators import joins
 from tillwise.reports.business import sales_by_category
+from tillwise.reports.markets import revenue_cube
 
 ROWS_PER_TASK = 500
 
@@ -68,3 +69,8 @@ def test_bounded_joins_keep_hot_and_null_keys(spark, small_tasks, how, spread_by
     joined = joins.lookup_join(facts, lookup, "key", how, spread_by=spread_by)
     assert_same_rows(rows(joined), rows(facts.join(lookup, "key", how)))
     assert largest_task(joined) < 4 * ROWS_PER_TASK
+
+
+def test_the_cube_shuffles_no_row_once_per_total_that_it_counts_in(spark, busy_shop, small_tasks, stages):
+    assert_job_matches_sql(spark, revenue_cube, busy_shop)
+    assert max(stage.shuffleWriteRecords() for stage in stages()) <= 12_000

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_label, month_start
 from tillwise.functions.money import fraction, growth_percent, total, total_or_zero
 from tillwise.models.facts import category_orders, sales_by_profile, sold_orders
+from tillwise.operators.joins import in_bounded_tasks
 from tillwise.rules import AS_OF
 from tillwise.sources.shop import Source, open_shop
 from tillwise.sources.warehouse import Warehouse
@@ -67,6 +68,15 @@ def cross_border_revenue(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _also_summed_over(rows: DataFrame, dimension: str, flag: str) -> DataFrame:
+    """Each row as it is, and again with a null ``dimension`` and a ``flag`` of 1.
+
+    Unlike grouping sets this keeps the partitioning, so that the totals need no shuffle of their own.
+    """
+    doubled = rows.withColumn(flag, F.explode(F.lit([0, 1])))
+    return doubled.withColumn(dimension, F.when(F.col(flag) == 0, F.col(dimension)))
+
+
 def revenue_cube(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Store revenue, exact orders and exact customers for every mix of month, country, segment and category.
 
@@ -77,21 +87,28 @@ def revenue_cube(spark: SparkSession, source: Source, destination: str | None =
     single-valued: category per order, month per customer, and country and segment last, where counts add.
     """
     shop = open_shop(spark, source)
-    order = ["order_id", "customer_id", "month"]
+    customer = ["customer_id", "category", "all_categories"]
     per_order = (
         category_orders(shop)
         .where(F.col("customer_id").isNotNull())
         .withColumn("month", month_start("order_date"))
-        .groupingSets([[*order, "category"], order], *order, "category")
-        .agg(F.grouping("category").alias("all_categories"), total("revenue").alias("revenue"))
+        .transform(in_bounded_tasks, ["order_id"], shop.order_items)
+        .transform(_also_summed_over, "category", "all_categories")
+        .groupBy("order_id", *customer, "month")
+        .agg(total("revenue").alias("revenue"))
     )
-    customer = ["customer_id", "category", "all_categories"]
-    per_customer = per_order.groupingSets([[*customer, "month"], customer], *customer, "month").agg(
-        F.grouping("month").alias("all_months"), total("revenue").alias("revenue"), F.count("*").alias("orders")
+    # A busy customer shrinks to a row per month and category before rows are dealt by customer.
+    per_customer = (
+        per_order.groupBy(*customer, "month")
+        .agg(total("revenue").alias("revenue"), F.count("*").alias("orders"))
+        .transform(in_bounded_tasks, ["customer_id"], shop.order_items)
+        .transform(_also_summed_over, "month", "all_months")
+        .groupBy(*customer, "month", "all_months")
+        .agg(total("revenue").alias("revenue"), F.sum("orders").alias("orders"))
     )
     cell = ["month", "all_months", "category", "all_categories"]
     per_profile = (
-        per_customer.join(shop.customers, "customer_id")
+        per_customer.join(in_bounded_tasks(shop.customers, ["customer_id"], shop.order_items), "customer_id")
         .groupBy(*cell, "country", "segment")
         .agg(total("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.count("*").alias("customers"))
     )
