@@ -9,6 +9,7 @@ from tests.support import assert_job_matches_sql, assert_same_rows, largest_task
 from tillwise.operators import joins
 from tillwise.reports.business import sales_by_category
 from tillwise.reports.markets import revenue_cube
+from tillwise.reports.quality import data_quality_audit
 
 ROWS_PER_TASK = 500
 
@@ -74,3 +75,15 @@ def test_bounded_joins_keep_hot_and_null_keys(spark, small_tasks, how, spread_by
 def test_the_cube_shuffles_no_row_once_per_total_that_it_counts_in(spark, busy_shop, small_tasks, stages):
     assert_job_matches_sql(spark, revenue_cube, busy_shop)
     assert max(stage.shuffleWriteRecords() for stage in stages()) <= 12_000
+
+
+def test_the_audit_checks_its_rules_in_bounded_tasks(spark, busy_shop, small_tasks, stages):
+    assert_job_matches_sql(spark, data_quality_audit, busy_shop)
+    assert rows_per_task(stages) < 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("key", ["CASE WHEN id % 2 = 0 THEN 7 WHEN id > 5 THEN id END", "nullif(id div 2, 3)"])
+def test_keys_are_counted_exactly_in_bounded_tasks(spark, small_tasks, key):
+    keys = spark.range(12_000).select(F.expr(key).alias("key"))
+    assert_same_rows(rows(joins.key_counts(keys, "key")), rows(keys.groupBy("key").count()))
+    assert largest_task(joins.key_counts(keys, "key")) < ROWS_PER_TASK

@@ -145,3 +145,13 @@ def lookup_join(
             bypassing = rows.where(is_hot).join(F.broadcast(entries), on, how)
             return _bounded_join(rows.where(~is_hot), lookup, on, how, origin).unionByName(bypassing)
     return salted_join(rows, lookup, on, rows.columns, how)
+
+
+def key_counts(rows: DataFrame, key: str) -> DataFrame:
+    """The same as ``rows.groupBy(key).count()``, in tasks of bounded size. Hot keys shrink before their shuffle."""
+    keys, hot = rows.select(key), _known_hot_keys(rows, key) if _is_large(rows) else []
+    if len(hot) > MAX_LISTED_KEYS:
+        return keys.groupBy(key).count()
+    is_hot = _is_among(key, hot) if hot else F.lit(False)
+    counts = in_bounded_tasks(keys.where(~is_hot), [key], rows).groupBy(key).count()
+    return counts.unionByName(keys.where(is_hot).groupBy(key).count()) if hot else counts

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_label, month_start
 from tillwise.functions.money import or_zero, rounded_ratio, total, total_or_zero
 from tillwise.operators.frames import side_by_side, small_table, table_row_counts, union_all
-from tillwise.operators.joins import lookup_join
+from tillwise.operators.joins import key_counts, lookup_join
 from tillwise.rules import COMPLETED, FINAL_STATUSES
 from tillwise.sources.schemas import BASE_TABLES
 from tillwise.sources.shop import Shop, Source, open_shop
@@ -53,7 +53,7 @@ def _unmatched(rows: DataFrame, targets: DataFrame, key: str) -> DataFrame:
 def _failing_rows(shop: Shop) -> dict[str, dict[str, DataFrame]]:
     """For each table and rule, the rows that break it. ``copies``, where present, counts equal rows."""
     items, orders, products = shop.order_items, shop.orders, shop.products
-    extra_copies = items.groupBy("item_id").agg((F.count("*") - 1).alias("copies"))
+    extra_copies = key_counts(items, "item_id").withColumn("copies", F.col("count") - 1)
     return {
         "order_items": {
             "repeated_item": extra_copies.where(F.col("copies") > 0),
@@ -66,7 +66,7 @@ def _failing_rows(shop: Shop) -> dict[str, dict[str, DataFrame]]:
             "unknown_customer": _unmatched(orders, shop.customers, "customer_id"),
             "missing_date": orders.where(F.col("order_date").isNull()),
             "unexpected_status": orders.where(F.col("status").isNull() | ~F.col("status").isin(*FINAL_STATUSES)),
-            "no_items": orders.join(items.select("order_id").distinct(), "order_id", "left_anti"),
+            "no_items": orders.join(key_counts(items, "order_id").select("order_id"), "order_id", "left_anti"),
         },
         "products": {"unusable_price": products.where(F.col("price").isNull() | (F.col("price") <= 0))},
     }
