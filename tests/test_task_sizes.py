@@ -9,6 +9,7 @@ from tests.support import assert_job_matches_sql, assert_same_rows, largest_task
 from tillwise.operators import joins
 from tillwise.reports.business import sales_by_category
 from tillwise.reports.markets import revenue_cube
+from tillwise.reports.products import product_return_rates
 from tillwise.reports.quality import data_quality_audit
 
 ROWS_PER_TASK = 500
@@ -87,3 +88,8 @@ def test_keys_are_counted_exactly_in_bounded_tasks(spark, small_tasks, key):
     keys = spark.range(12_000).select(F.expr(key).alias("key"))
     assert_same_rows(rows(joins.key_counts(keys, "key")), rows(keys.groupBy("key").count()))
     assert largest_task(joins.key_counts(keys, "key")) < ROWS_PER_TASK
+
+
+def test_return_rates_are_joined_in_bounded_tasks(spark, busy_shop, small_tasks, stages):
+    assert_job_matches_sql(spark, product_return_rates, busy_shop)
+    assert rows_per_task(stages) < 10 * ROWS_PER_TASK
