@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_job_matches_sql, assert_same_rows, largest_task, rows, session_settings, write_shop
 from tillwise.operators import joins
+from tillwise.plans.publishing import publish_business_reports
 from tillwise.reports.business import sales_by_category
 from tillwise.reports.markets import revenue_cube
 from tillwise.reports.products import product_return_rates
@@ -93,3 +94,8 @@ def test_keys_are_counted_exactly_in_bounded_tasks(spark, small_tasks, key):
 def test_return_rates_are_joined_in_bounded_tasks(spark, busy_shop, small_tasks, stages):
     assert_job_matches_sql(spark, product_return_rates, busy_shop)
     assert rows_per_task(stages) < 10 * ROWS_PER_TASK
+
+
+def test_no_task_of_the_published_reports_takes_all_lines(spark, busy_shop, small_tasks, stages):
+    assert_job_matches_sql(spark, publish_business_reports, busy_shop)
+    assert rows_per_task(stages) < 9_000
