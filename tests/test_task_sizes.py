@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_job_matches_sql, assert_same_rows, largest_task, rows, session_settings, write_shop
+from tillwise.baskets.recommendations import best_offers, candidates
 from tillwise.operators import joins
 from tillwise.plans.publishing import publish_business_reports
 from tillwise.reports.business import sales_by_category
 from tillwise.reports.markets import revenue_cube
 from tillwise.reports.products import product_return_rates
 from tillwise.reports.quality import data_quality_audit
+from tillwise.sources.scratch import materialize
 
 ROWS_PER_TASK = 500
 
@@ -99,3 +101,11 @@ def test_return_rates_are_joined_in_bounded_tasks(spark, busy_shop, small_tasks,
 def test_no_task_of_the_published_reports_takes_all_lines(spark, busy_shop, small_tasks, stages):
     assert_job_matches_sql(spark, publish_business_reports, busy_shop)
     assert rows_per_task(stages) < 9_000
+
+
+def test_offers_are_ranked_without_shuffling_every_candidate(spark, many_partitions, stages):
+    history = spark.range(2_000).selectExpr("id AS order_id", "id div 4 AS customer_id", "id % 200 AS product_id")
+    products = spark.range(200).selectExpr("id AS product_id", "id % 20 AS range_id", "10L AS orders")
+    offers = best_offers(candidates(materialize(history), materialize(products), 5), 5, (0.1, 0.2, 0.3))
+    assert len(rows(offers)) == 500 * 5 * 3
+    assert max(stage.shuffleWriteRecords() for stage in stages()) < 3 * 2_000

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import fraction, or_zero
 from tillwise.models.facts import catalogue_lines
 from tillwise.operators.cooccurrence import closest_partners, frequent_pairs
-from tillwise.operators.frames import spread, union_all
+from tillwise.operators.frames import union_all
 from tillwise.operators.graphs import connected_components
 from tillwise.operators.groups import top_per_group
-from tillwise.operators.joins import lookup_join
+from tillwise.operators.joins import lookup_join, task_count
 from tillwise.operators.ordered import with_running_sums
 from tillwise.session import together
 from tillwise.sources.scratch import materialize
@@ -50,16 +50,28 @@ def _chart(products: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def _places(owned: DataFrame, count: int, *within: str) -> DataFrame:
-    """Whoever owns ``n`` products of a chart finds its ``count`` best others in the first ``n + count`` places."""
-    return (
-        owned.groupBy("customer_id", *within)
+def _entry(**figures: Column) -> Column:
+    """A product with its figures from a chart. One without any says that the customer owns the product."""
+    fields = (figures.get(name, F.lit(None)).cast("double").alias(name) for name in ("popularity", "share"))
+    return F.struct("product_id", *fields)
+
+
+def _leaders(owned: DataFrame, chart: DataFrame, entry: Column, count: int, *within: str) -> DataFrame:
+    """Whoever owns ``n`` products of a chart finds its ``count`` best others in the first ``n + count`` places.
+
+    These come as one array of ``entries`` per stretch, which is far smaller to shuffle than a row per place.
+    """
+    place = F.col("place")
+    in_order = F.sort_array(F.collect_list(F.struct(place, entry.alias("entry"))))["entry"]
+    stretches = chart.groupBy(*within, (place - place % STRETCH).alias("first")).agg(in_order.alias("entries"))
+    wanted = (
+        owned.groupBy("customer_id", "parts", *within)
         .agg((F.count("*") + count - 1).alias("last"), F.sum("purchases").alias("purchases"))
         .withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(STRETCH))))
-        .transform(spread, "customer_id", *within, "first")
-        .withColumn("place", F.explode(F.sequence("first", F.least("last", F.col("first") + STRETCH - 1))))
-        .drop("first", "last")
     )
+    length = F.least(F.col("last") - F.col("first") + 1, F.lit(STRETCH)).cast("int")
+    found = lookup_join(materialize(wanted), materialize(stretches), [*within, "first"])
+    return found.select("customer_id", "parts", "purchases", F.slice("entries", 1, length).alias("entries"))
 
 
 def candidates(history: DataFrame, products: DataFrame, count: int) -> DataFrame:
@@ -68,26 +80,52 @@ def candidates(history: DataFrame, products: DataFrame, count: int) -> DataFrame
     ``history`` has distinct rows of ``order_id, customer_id, product_id`` and should be stored; ``products`` are
     its ``product_ranges``. Within a range the score follows popularity, so only the top of the customer's own
     ranges and of the whole chart can win, whatever the weight. That is a few rows per purchase, and exact.
+
+    The rows are partitioned by customer and ``part``, which is null unless the customer owns more than a stretch
+    of products and is therefore divided among several tasks.
     """
     purchases = materialize(history.groupBy(*OFFER).agg(F.count("*").alias("purchases")))
-    owned = lookup_join(purchases, products.drop("orders"), "product_id")
+    parts = purchases.groupBy("customer_id").agg(F.ceil(F.count("*") / STRETCH).alias("parts"))
+    owned = lookup_join(purchases, materialize(parts.where(F.col("parts") > 1)), "customer_id", "left")
+    in_ranges = lookup_join(owned, products.drop("orders"), "product_id", origin=purchases)
     overall = materialize(_chart(products).drop("range_id").withColumnRenamed("share", "popularity"))
-    by_range = materialize(_chart(products, "range_id").join(overall.drop("place"), "product_id"))
-    liked = lookup_join(_places(owned, count, "range_id"), by_range, ["range_id", "place"])
-    popular = lookup_join(_places(purchases, count), overall, "place")
+    by_range = _chart(products, "range_id").join(overall.drop("place"), "product_id")
+    popularity, entries = F.col("popularity"), F.col("entries")
+    liked = _leaders(in_ranges, by_range, _entry(popularity=popularity, share=F.col("share")), count, "range_id")
+    popular = _leaders(owned, overall, _entry(popularity=popularity), count).drop("purchases")
+    excluded = owned.select("customer_id", "parts", F.array(_entry()).alias("entries"))
+    pieces = F.when(F.isnull("parts"), F.array(entries)).otherwise(F.transform(entries, lambda entry: F.array(entry)))
     return (
-        union_all([liked, popular])
-        .groupBy(*OFFER, "popularity")
-        .agg(or_zero(F.max(F.col("purchases") * F.col("share"))).alias("taste"))
-        .join(purchases, OFFER, "left_anti")
+        union_all([liked, popular, excluded])
+        .withColumn("entries", F.explode(pieces))
+        .withColumn("part", F.pmod(F.xxhash64(entries[0]["product_id"]), "parts"))
+        .repartition(task_count(purchases, fan_out=count), "customer_id", "part")
+        .select("customer_id", "part", "purchases", F.inline(entries))
+        .groupBy(*OFFER, "part")
+        .agg(
+            F.max(popularity).alias("popularity"),
+            or_zero(F.max(F.col("purchases") * F.col("share"))).alias("taste"),
+            F.bool_or(popularity.isNull()).alias("is_owned"),
+        )
+        .where(~F.col("is_owned"))
+        .drop("is_owned")
     )
 
 
 def best_offers(possible: DataFrame, count: int, weights: tuple[float, ...]) -> DataFrame:
-    """For each ``weight``, each customer's ``count`` best ``candidates``, with ``score`` and ``offer_rank``."""
+    """For each ``weight``, each customer's ``count`` best ``candidates``, with ``score`` and ``offer_rank``.
+
+    Candidates are ranked where they lie. Only the winners of a divided customer's parts are shuffled again.
+    """
     weighted = possible.withColumn("weight", F.explode(F.lit([float(weight) for weight in weights])))
     scored = weighted.withColumn("score", F.col("popularity") + F.col("weight") * F.col("taste"))
-    return top_per_group(scored, ["weight", "customer_id"], [F.desc("score"), "product_id"], count, "offer_rank")
+
+    def best(rows: DataFrame, *within: str) -> DataFrame:
+        order = [F.desc("score"), "product_id"]
+        return top_per_group(rows, ["customer_id", *within, "weight"], order, count, "offer_rank")
+
+    undivided = best(scored.where(F.isnull("part")), "part")
+    return undivided.unionByName(best(best(scored.where(F.isnotnull("part")), "part"))).drop("part")
 
 
 def product_recommendations(
