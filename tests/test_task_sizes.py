@@ -13,6 +13,9 @@ from tillwise.reports.business import sales_by_category
 from tillwise.reports.markets import revenue_cube
 from tillwise.reports.products import product_return_rates
 from tillwise.reports.quality import data_quality_audit
+from tillwise.sources import key_ranges
+from tillwise.sources.batch_store import BatchStore, Table
+from tillwise.sources.folders import Folder
 from tillwise.sources.scratch import materialize
 
 ROWS_PER_TASK = 500
@@ -109,3 +112,24 @@ def test_offers_are_ranked_without_shuffling_every_candidate(spark, many_partiti
     offers = best_offers(candidates(materialize(history), materialize(products), 5), 5, (0.1, 0.2, 0.3))
     assert len(rows(offers)) == 500 * 5 * 3
     assert max(stage.shuffleWriteRecords() for stage in stages()) < 3 * 2_000
+
+
+def test_a_batch_with_keys_everywhere_shuffles_only_its_own_rows(spark, tmp_path, monkeypatch, small_tasks, request):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", 1_000)
+    store = BatchStore(Folder(spark, tmp_path))
+    table = key_ranges.RangedTable(store, Table("values", "id bigint, value bigint", keys=("id",)), "id")
+    table.replace(spark.range(6_000).withColumn("value", F.lit(1)))
+    table.write(spark.range(0, 6_000, 3).withColumn("value", F.lit(2)), remove=spark.range(100, 101))
+    stages = request.getfixturevalue("stages")
+    found = rows(table.matching(spark.range(0, 6_000, 100)))
+    assert_same_rows(found, [(key, 1 if key % 3 else 2) for key in range(0, 6_000, 100) if key != 100])
+    assert max(stage.shuffleWriteRecords() for stage in stages()) < 200
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_a_sieve_loses_no_wanted_key_however_full_it_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    keys = spark.range(-500, 500).selectExpr("nullif(id, 0) AS key")
+    wanted = keys.where("key IS NULL OR key % 40 = 0").selectExpr("int(key) AS key")
+    passed = rows(joins.key_sieve(wanted, "key")(keys))
+    assert set(rows(wanted)) <= set(passed) and len(set(passed)) == len(passed) < 500

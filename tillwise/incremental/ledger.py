@@ -90,7 +90,7 @@ class OrderLedger:
 
         owners = materialize(versions.select("customer_id").distinct())
         is_owner = F.col("customer_id").eqNullSafe(F.col("owner"))
-        earlier = materialize(self._periods.near(owners).join(owners.toDF("owner"), is_owner, "left_semi"))
+        earlier = materialize(self._periods.sifted(owners).join(owners.toDF("owner"), is_owner, "left_semi"))
         changes = (self._contributions(after), withdrawn(self._contributions(before), PERIOD_AMOUNTS))
         current = summed(["customer_id", "period"], earlier, *changes).where(F.col("orders") > 0)
         return owners, earlier, self._periods.write(current, remove=owners)

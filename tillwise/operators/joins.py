@@ -7,6 +7,7 @@ It also merges partitions by their compressed size, until a task sorts and group
 same count decides how many tasks a large table gets.
 """
 
+from collections.abc import Callable
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -28,6 +29,8 @@ ROWS_PER_TASK = 500_000
 
 MAX_LISTED_KEYS = 1_000
 MAX_BROADCAST_BYTES = 8 * 2**20
+# A sieve has at most this many words of 64 bits, however many keys it stands for.
+SIEVE_WORDS = 2**20
 
 _found_hot_keys: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
 _found_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -155,3 +158,16 @@ def key_counts(rows: DataFrame, key: str) -> DataFrame:
     is_hot = _is_among(key, hot) if hot else F.lit(False)
     counts = in_bounded_tasks(keys.where(~is_hot), [key], rows).groupBy(key).count()
     return counts.unionByName(keys.where(is_hot).groupBy(key).count()) if hot else counts
+
+
+def key_sieve(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops, without a shuffle, most of the rows whose ``key`` does not occur in ``wanted``.
+
+    It broadcasts one bit per hash of a wanted key, null included. No matching row is lost, but others pass too, the
+    more the fuller the bitmap is, so an exact join must follow.
+    """
+    place = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(64 * SIEVE_WORDS))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    bitmap = F.broadcast(materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return lambda rows: rows.join(bitmap, is_set, "left_semi")

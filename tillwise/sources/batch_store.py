@@ -8,7 +8,7 @@ such file, so a stop in the middle of a batch leaves the last complete version r
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
@@ -25,6 +25,8 @@ from tillwise.sources.folders import Folder
 # log n parts, and no row has been rewritten more than log n times.
 PARTS_PER_MERGE = 8
 
+Sieve = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -84,11 +86,14 @@ class BatchStore:
             self._open_last_commit()
             raise
 
-    def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
-        """The table, or some of its ``partitions``, as it is now. The frame keeps showing this version."""
+    def read(self, table: Table, partitions: Column | None = None, sieve: Sieve | None = None) -> DataFrame:
+        """The table, or some of its ``partitions``, as it is now. The frame keeps showing this version.
+
+        A ``sieve`` drops rows before their versions are compared, and so must judge them by their keys alone.
+        """
         if table.name not in self._parts:
             return small_table(self.spark, [], table.schema).limit(0)
-        return _without_removals(self._latest_changes(table, self._parts[table.name], partitions))
+        return _without_removals(self._latest_changes(table, self._parts[table.name], partitions, sieve))
 
     def write(self, table: Table, rows: DataFrame, remove: DataFrame | None = None, bulk: bool = False) -> DataFrame:
         """Upsert ``rows``, or append them to a table without keys, and return the stored copy of them.
@@ -130,7 +135,9 @@ class BatchStore:
         changes.write.partitionBy(*partition_by).parquet((self.folder / table.name / name).path)
         return name
 
-    def _latest_changes(self, table: Table, parts: list[_Part], partitions: Column | None = None) -> DataFrame:
+    def _latest_changes(
+        self, table: Table, parts: list[_Part], partitions: Column | None = None, sieve: Sieve | None = None
+    ) -> DataFrame:
         """The rows and removals in these parts, oldest first, that no later part among them overrides."""
         schema = StructType.fromDDL(f"{table.schema}, _removed boolean")
         reader, folder = self.spark.read.schema(schema), self.folder / table.name
@@ -140,6 +147,8 @@ class BatchStore:
         ]
         if partitions is not None:
             frames = [frame.where(partitions) for frame in frames]
+        if sieve is not None:
+            frames = list(map(sieve, frames))
         changes = union_all(frames)
         if table.keys and len(parts) > 1:
             later = union_all(frames[1:]).select(F.struct(*table.keys, "_position").alias("_later"))

@@ -1,13 +1,14 @@
 """Stored tables that are partitioned by ranges of an integer key, so that a batch reads only what it touches."""
 
 import math
+from copy import copy
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup_join
-from tillwise.sources.batch_store import BatchStore, Table
+from tillwise.operators.joins import key_sieve, lookup_join
+from tillwise.sources.batch_store import BatchStore, Sieve, Table
 from tillwise.sources.scratch import scratch_folder
 
 ROWS_PER_RANGE = 1_000_000
@@ -25,6 +26,7 @@ class RangedTable:
     def __init__(self, store: BatchStore, table: Table, key: str):
         self._store, self._key, self._note = store, key, f"{table.name}_ranges"
         self._table = replace(table, schema=f"{table.schema}, {KEY_RANGE} int", partition_by=(KEY_RANGE,))
+        self._sieve: Sieve | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "RangedTable":
@@ -67,8 +69,15 @@ class RangedTable:
         if self._layout["measured"] <= ROWS_PER_RANGE:
             return self.read()
         ranges = [number for (number,) in batch.select(self._range()).distinct().collect()]
-        return self._store.read(self._table, F.col(KEY_RANGE).isin(ranges)).drop(KEY_RANGE)
+        return self._store.read(self._table, F.col(KEY_RANGE).isin(ranges), self._sieve).drop(KEY_RANGE)
+
+    def sifted(self, batch: DataFrame) -> DataFrame:
+        """The rows ``near`` the batch, less most of those whose key it lacks, which then never reach a shuffle."""
+        view = copy(self)
+        if self._layout["measured"] > ROWS_PER_RANGE:
+            view._sieve = key_sieve(batch, self._key)
+        return view.near(batch)
 
     def matching(self, batch: DataFrame) -> DataFrame:
         """The rows whose non-null key occurs in ``batch``."""
-        return lookup_join(self.near(batch), batch.select(self._key).distinct(), self._key, "left_semi")
+        return lookup_join(self.sifted(batch), batch.select(self._key).distinct(), self._key, "left_semi")
