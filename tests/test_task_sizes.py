@@ -44,6 +44,19 @@ def busy_shop(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def bulk_order_shop(tmp_path_factory):
+    """4,000 orders of three lines, and one of 3,000 lines. A few lines have no order."""
+    statuses = ("completed", "Returned", "cancelled", "pending")
+    order_ids = [key // 3 if key % 500 else None for key in range(12_000)] + [4_001] * 3_000
+    return write_shop(
+        tmp_path_factory.mktemp("bulk"),
+        products=[(key, None, f"category {key % 2}", 3, 2) for key in range(4)],
+        orders=[(key, key % 901, date(2024, 1, 1), statuses[key % 4]) for key in range(4_002)],
+        order_items=[(key, order, key % 5, 1, 3, 3 if key % 7 else None) for key, order in enumerate(order_ids)],
+    )
+
+
 @pytest.fixture
 def stages(spark, request):
     """A function that lists the stages which have run since the test began."""
@@ -101,6 +114,11 @@ def test_return_rates_are_joined_in_bounded_tasks(spark, busy_shop, small_tasks,
     assert rows_per_task(stages) < 10 * ROWS_PER_TASK
 
 
+def test_a_bulk_order_leaves_return_rates_in_bounded_tasks(spark, bulk_order_shop, small_tasks, stages):
+    assert_job_matches_sql(spark, product_return_rates, bulk_order_shop)
+    assert rows_per_task(stages) < 2 * ROWS_PER_TASK
+
+
 def test_no_task_of_the_published_reports_takes_all_lines(spark, busy_shop, small_tasks, stages):
     assert_job_matches_sql(spark, publish_business_reports, busy_shop)
     assert rows_per_task(stages) < 9_000

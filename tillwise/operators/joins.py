@@ -150,14 +150,22 @@ def lookup_join(
     return salted_join(rows, lookup, on, rows.columns, how)
 
 
+def bounded_totals(rows: DataFrame, keys: list[str], origin: DataFrame, *aggregates: Column) -> DataFrame:
+    """The same as ``rows.groupBy(*keys).agg(*aggregates)``, in tasks of bounded size.
+
+    Values of the first key that are hot in ``origin`` shrink before their shuffle, for which ``rows`` is read twice.
+    """
+    hot = _known_hot_keys(origin, keys[0]) if _is_large(origin) else []
+    if not hot or len(hot) > MAX_LISTED_KEYS:
+        return bounded_groups(rows, keys, origin).agg(*aggregates)
+    is_hot = _is_among(keys[0], hot)
+    totals = in_bounded_tasks(rows.where(~is_hot), keys[:1], origin).groupBy(*keys).agg(*aggregates)
+    return totals.unionByName(rows.where(is_hot).groupBy(*keys).agg(*aggregates))
+
+
 def key_counts(rows: DataFrame, key: str) -> DataFrame:
     """The same as ``rows.groupBy(key).count()``, in tasks of bounded size. Hot keys shrink before their shuffle."""
-    keys, hot = rows.select(key), _known_hot_keys(rows, key) if _is_large(rows) else []
-    if len(hot) > MAX_LISTED_KEYS:
-        return keys.groupBy(key).count()
-    is_hot = _is_among(key, hot) if hot else F.lit(False)
-    counts = in_bounded_tasks(keys.where(~is_hot), [key], rows).groupBy(key).count()
-    return counts.unionByName(keys.where(is_hot).groupBy(key).count()) if hot else counts
+    return bounded_totals(rows.select(key), [key], rows, F.count("*").alias("count"))
 
 
 def key_sieve(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

@@ -9,7 +9,7 @@ from tillwise.functions.dates import days_since, month_label, month_start
 from tillwise.functions.money import fraction, money, or_zero, percent, total, total_or_zero
 from tillwise.models.facts import sold_lines
 from tillwise.operators.groups import top_per_group, with_group_aggregates
-from tillwise.operators.joins import lookup_join
+from tillwise.operators.joins import bounded_totals, lookup_join
 from tillwise.operators.ordered import with_running_sums
 from tillwise.reports.business import product_profitability
 from tillwise.rules import AS_OF, COMPLETED, FINAL_STATUSES
@@ -60,10 +60,9 @@ def product_return_rates(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     status = F.col("status")
     settled = shop.orders.select("order_id", F.lower(status).alias("status")).where(status.isin(*FINAL_STATUSES))
+    lines, revenue = lookup_join(shop.order_items, settled, "order_id"), total("subtotal").alias("revenue")
     per_product = (
-        lookup_join(shop.order_items, settled, "order_id")
-        .groupBy("order_id", "status", "product_id")
-        .agg(total("subtotal").alias("revenue"))
+        bounded_totals(lines, ["order_id", "status", "product_id"], shop.order_items, revenue)
         .groupBy("product_id")
         .agg(
             *(F.count_if(status == name).alias(f"{name}_orders") for name in FINAL_STATUSES),
