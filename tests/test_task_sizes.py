@@ -5,8 +5,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_job_matches_sql, assert_same_rows, largest_task, rows, session_settings, write_shop
+from tests.support import (
+    assert_job_matches_sql,
+    assert_same_rows,
+    largest_task,
+    rows,
+    session_settings,
+    sql_rows,
+    write_shop,
+)
 from tillwise.baskets.recommendations import best_offers, candidates
+from tillwise.models.facts import totalled_orders
 from tillwise.operators import joins
 from tillwise.plans.publishing import publish_business_reports
 from tillwise.reports.business import sales_by_category
@@ -17,6 +26,7 @@ from tillwise.sources import key_ranges
 from tillwise.sources.batch_store import BatchStore, Table
 from tillwise.sources.folders import Folder
 from tillwise.sources.scratch import materialize
+from tillwise.sources.shop import open_shop
 
 ROWS_PER_TASK = 500
 
@@ -124,6 +134,17 @@ def test_no_task_of_the_published_reports_takes_all_lines(spark, busy_shop, smal
     assert rows_per_task(stages) < 9_000
 
 
+@pytest.mark.parametrize("source", ["busy_shop", "bulk_order_shop"])
+def test_orders_get_their_totals_in_bounded_tasks(spark, small_tasks, stages, request, source):
+    folder = request.getfixturevalue(source)
+    orders = totalled_orders(open_shop(spark, folder))
+    expected = """SELECT order_id, nullif(count(item_id), 0), if(count(item_id) > 0, count(subtotal), NULL),
+                         sum(subtotal)
+                  FROM shop_orders LEFT JOIN shop_order_items USING (order_id) GROUP BY ALL"""
+    assert_same_rows(rows(orders, "order_id", "item_count", "priced_lines", "revenue"), sql_rows(folder, expected))
+    assert rows_per_task(stages) < 2 * ROWS_PER_TASK
+
+
 def test_offers_are_ranked_without_shuffling_every_candidate(spark, many_partitions, stages):
     history = spark.range(2_000).selectExpr("id AS order_id", "id div 4 AS customer_id", "id % 200 AS product_id")
     products = spark.range(200).selectExpr("id AS product_id", "id % 20 AS range_id", "10L AS orders")

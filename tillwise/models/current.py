@@ -1,5 +1,7 @@
 """The shop as it is now: the export with the change feeds applied."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tillwise.operators.groups import latest_per_key
@@ -30,8 +32,9 @@ def current_items(exported: DataFrame, feed: DataFrame) -> DataFrame:
 
 def current_shop(shop: Shop) -> Shop:
     """A shop that every job can read, holding today's customers, orders and items."""
-    return shop.with_tables(
+    current = shop.with_tables(
         customers=with_updates(shop.customers, shop.customer_updates, "customer_id"),
         orders=with_updates(shop.orders, shop.order_updates, "order_id"),
         order_items=current_items(shop.order_items, shop.order_item_feed),
     )
+    return replace(current, item_origin=shop.order_items.unionByName(shop.order_item_feed, allowMissingColumns=True))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import rounded_ratio, total
-from tillwise.operators.joins import bounded_groups, lookup_join
+from tillwise.operators.joins import bounded_groups, bounded_totals, in_bounded_tasks, lookup_join
 from tillwise.rules import COMPLETED
 from tillwise.sources.scratch import materialize
 from tillwise.sources.shop import Shop
@@ -35,14 +35,23 @@ def _times_copies(shop: Shop, rows: DataFrame, amounts: Sequence[str]) -> DataFr
 
 
 def join_totals(
-    shop: Shop, records: DataFrame, totals: DataFrame, key: str, amounts: Sequence[str], how: str = "inner"
+    shop: Shop,
+    records: DataFrame,
+    totals: DataFrame,
+    key: str,
+    amounts: Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join customer, product or order ``records`` to totals per key.
 
     Where records can repeat, every copy counts. Copies are merged first and multiply the ``amounts``, so
-    that they do not multiply the rows.
+    that they do not multiply the rows. If the ``origin`` of the totals is given, it bounds the size of the tasks.
     """
-    return _times_copies(shop, _merged_copies(shop, records).join(totals, key, how), amounts)
+    records = _merged_copies(shop, records)
+    if origin is not None:
+        records, totals = (in_bounded_tasks(side, [key], origin) for side in (records, totals))
+    return _times_copies(shop, records.join(totals, key, how), amounts)
 
 
 def join_lines(
@@ -53,17 +62,20 @@ def join_lines(
     return _times_copies(shop, joined, amounts)
 
 
-def order_totals(items: DataFrame) -> DataFrame:
-    """Per order id: its ``item_count``, the ``priced_lines`` that have a subtotal, and their ``revenue``."""
-    return (
-        items.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("item_count"),
-            F.count("subtotal").alias("priced_lines"),
-            total("subtotal").alias("revenue"),
-        )
+def order_totals(items: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """Per order id: its ``item_count``, the ``priced_lines`` that have a subtotal, and their ``revenue``.
+
+    If the ``origin`` of the items is given, it is counted at once, to bound the size of the tasks.
+    """
+    lines = items.where(F.col("order_id").isNotNull())
+    amounts = (
+        F.count("*").alias("item_count"),
+        F.count("subtotal").alias("priced_lines"),
+        total("subtotal").alias("revenue"),
     )
+    if origin is None:
+        return lines.groupBy("order_id").agg(*amounts)
+    return bounded_totals(lines, ["order_id"], origin, *amounts)
 
 
 def orders_with_status(shop: Shop, status: str = COMPLETED) -> DataFrame:
@@ -92,8 +104,9 @@ def totalled_orders(shop: Shop) -> DataFrame:
     """Every order, with its status as stored and its ``order_totals``, which are null if it has no item rows."""
     if shop.stored_orders is not None:
         return shop.stored_orders
+    origin = shop.order_items if shop.item_origin is None else shop.item_origin
     amounts = ["item_count", "priced_lines", "revenue"]
-    return join_totals(shop, shop.orders, order_totals(shop.order_items), "order_id", amounts, "left")
+    return join_totals(shop, shop.orders, order_totals(shop.order_items, origin), "order_id", amounts, "left", origin)
 
 
 def with_stored_orders(shop: Shop) -> Shop:

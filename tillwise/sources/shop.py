@@ -25,12 +25,14 @@ class Shop:
 
     ``unique_ids`` says that no customer, product or order id occurs twice, which lets the core reports
     count rows instead of distinct ids. Tables loaded from CSV carry no such guarantee. ``stored_orders``
-    holds all orders already joined to their totals, for jobs that run several reports.
+    holds all orders already joined to their totals, for jobs that run several reports. Where the item rows are
+    costly to compute, ``item_origin`` holds the rows that they come from, which are counted in their place.
     """
 
     table: Callable[[str], DataFrame]
     unique_ids: bool = True
     stored_orders: DataFrame | None = None
+    item_origin: DataFrame | None = None
 
     customers = _table("customers")
     products = _table("products")
