@@ -3,14 +3,17 @@
 from dataclasses import replace
 from itertools import product
 from statistics import mean
+from threading import Semaphore
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.churn.depths import at_depth
 from tillwise.churn.evaluation import churn_auc
 from tillwise.churn.forest import ChurnSettings, NotEnoughClasses, score_churn, train_churn_model, training_data
 from tillwise.churn.scoring import MODEL_FOLDER
 from tillwise.operators.frames import small_table
+from tillwise.operators.splits import fits_at_once
 from tillwise.session import concurrently
 from tillwise.sources.shop import Source
 from tillwise.sources.warehouse import Warehouse
@@ -34,7 +37,7 @@ def churn_model_tuning(
     """Cross-validate each depth and number of trees on the training buyers, then refit and save the best.
 
     All settings see the same stratified folds. Ties go to the smaller forest. The test buyers are scored
-    once, after the choice has been made.
+    once, after the choice has been made. Settings that differ only in depth share the fit of their common levels.
     """
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {folds}.")
@@ -45,16 +48,24 @@ def churn_model_tuning(
         replace(settings, max_depth=depth, num_trees=trees)
         for depth, trees in sorted(set(product(depths, tree_counts)))
     ]
+    train_buyers = sum(data.sizes.train.values())
+    fitting = Semaphore(fits_at_once(spark, train_buyers - train_buyers // folds))
 
-    def validate(trial: tuple[ChurnSettings, int]) -> float:
-        candidate, fold = trial
+    def validate(trial: tuple[int, int]) -> dict[int, float]:
+        trees, fold = trial
         in_fold = F.col("class_position") % folds == fold
-        model = train_churn_model(data, candidate, only=~in_fold)
-        return churn_auc(score_churn(model, data.buyers.where(in_fold & ~F.col("is_test"))))
+        with fitting:
+            deepest = train_churn_model(data, replace(settings, max_depth=max(depths), num_trees=trees), only=~in_fold)
+        held_out = data.buyers.where(in_fold & ~F.col("is_test"))
+        return {depth: churn_auc(score_churn(at_depth(deepest, depth), held_out)) for depth in set(depths)}
 
-    trials = list(product(grid, range(folds)))
+    # The largest forests go first, so that the cluster does not wait for one of them at the end.
+    trials = list(product(sorted(set(tree_counts), reverse=True), range(folds)))
     measured = dict(zip(trials, concurrently(spark, validate, trials)))
-    aucs = {candidate: [measured[candidate, fold] for fold in range(folds)] for candidate in grid}
+    aucs = {
+        candidate: [measured[candidate.num_trees, fold][candidate.max_depth] for fold in range(folds)]
+        for candidate in grid
+    }
     best = max(grid, key=lambda candidate: mean(aucs[candidate]))
 
     model = train_churn_model(data, best)
@@ -64,7 +75,7 @@ def churn_model_tuning(
         (
             candidate.max_depth,
             candidate.num_trees,
-            sum(data.sizes.train.values()),
+            train_buyers,
             mean(values),
             min(values),
             max(values),

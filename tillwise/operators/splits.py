@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.draws import shuffled
@@ -82,3 +82,11 @@ def in_training_layout(rows: DataFrame, keys: Sequence[str], row_count: int) ->
     """
     tasks = max(min(1 + row_count // SMALL_TASK_ROWS, FEW_TASKS), row_count // FULL_TASK_ROWS)
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+
+def fits_at_once(spark: SparkSession, row_count: int) -> int:
+    """How many fits to so many rows give every core a full task.
+
+    Each keeps its rows cached until it ends, so further ones would only push each other's rows out of memory.
+    """
+    return math.ceil(spark.sparkContext.defaultParallelism * FULL_TASK_ROWS / row_count)
